@@ -11,7 +11,7 @@ from marquee.operators.moments import moments, principal_axes
 from marquee.sources.outputs import measure
 from marquee.sources.scratch import materialize
 
-_TOLERANCE = 1e-7
+_TOLERANCE = 1e-5
 _MAX_ITERATIONS = 2000
 
 

@@ -1,22 +1,23 @@
 """Greedy forward selection of model inputs.
 
-Sets of inputs are judged by a least-squares linear classifier. Its fit on any set follows from the covariances of
-all inputs and the class, so the data is read once for all fits, and once per step to score all candidates together.
+Sets of inputs are judged by naive Bayes on decile bins, with missing values as a bin of their own. Like a tree it
+follows effects that are not monotonic, but its verdict on a set is just a sum of per-input log odds. So one count
+fits the models of all sets, and one pass per step scores all candidates together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.vectors import from_matrix, to_matrix
 from marquee.models.metrics import f1_per_variant
 from marquee.models.validation import Folds
-from marquee.operators.moments import Moments, moments
-from marquee.session import concurrently
+from marquee.sources.scratch import materialize
+
+_CUTS = [tenth / 10 for tenth in range(1, 10)]
+_BINS = len(_CUTS) + 2
 
 
 class Attempt(NamedTuple):
@@ -28,33 +29,38 @@ class Attempt(NamedTuple):
     is_chosen: bool
 
 
-def _with_means_filled_in(rows: DataFrame, width: int) -> DataFrame:
-    means = dict(rows.select(F.posexplode("inputs")).groupBy("pos").agg(F.avg("col")).collect())
-    values = ", ".join(f"nvl(inputs[{place}], {means.get(place) or 0.0}d)" for place in range(width))
-    return rows.withColumn("inputs", F.expr(f"array({values})"))
-
-
-def _linear_fit(spread: Moments, places: Sequence[int]) -> np.ndarray:
-    """Least-squares weights of the inputs at `places`, 0 for the others. The class is last; its slot is the intercept."""
-    scales = spread.scales()[places]
-    correlations = spread.covariance[np.ix_(places, places)] / np.outer(scales, scales)
-    weights = np.zeros(len(spread.mean))
-    weights[places] = np.linalg.lstsq(correlations, spread.covariance[places, -1] / scales, rcond=1e-9)[0] / scales
-    weights[-1] = spread.mean[-1] - weights @ spread.mean
-    return weights
-
-
-def _held_out_classes(weights: np.ndarray) -> Column:
-    """Each candidate's class for a row, from `weights[fold, input, candidate]` fitted without the row's fold."""
-
-    def classify(inputs: pa.Array, folds: pa.Array) -> pa.Array:
-        values, fold_of_row = to_matrix(inputs, weights.shape[1] - 1), folds.to_numpy()
-        classes = np.zeros((len(values), weights.shape[2]), dtype=np.int32)
-        for fold, fitted in enumerate(weights):
-            classes[fold_of_row == fold] = values[fold_of_row == fold] @ fitted[:-1] + fitted[-1] > 0.5
-        return from_matrix(classes)
-
-    return F.arrow_udf(classify, "array<int>")("inputs", "fold")
+def _array_literal(numbers: Iterable[float]) -> str:
+    return f"array({', '.join(f'{number}d' for number in numbers)})"
+
+
+def _with_bins(rows: DataFrame, width: int) -> DataFrame:
+    """Add `bins`: for each input, 0 if it is missing, else 1 plus the number of its deciles that it exceeds."""
+    deciles = dict(rows.select(F.posexplode("inputs")).groupBy("pos").agg(F.percentile_approx("col", _CUTS)).collect())
+    edges = ", ".join(_array_literal(sorted(set(deciles.get(place) or [0.0]))) for place in range(width))
+    bin_no = f"if(value IS NULL, 0, 1 + size(filter(array({edges})[place], edge -> value > edge)))"
+    return rows.withColumn("bins", F.expr(f"transform(inputs, (value, place) -> {bin_no})"))
+
+
+def _held_out_evidence(folds: Folds) -> DataFrame:
+    """Each row's `prior` log odds of a hit and the `evidence` of each of its inputs, learned without its fold."""
+    width = len(folds.examples.names)
+    binned = _with_bins(folds.examples.rows, width)
+    counts = np.zeros((2, folds.count, width, _BINS))
+    cells = binned.select("success_class", "fold", F.posexplode("bins"))
+    for *cell, count in cells.groupBy(*cells.columns).count().collect():
+        counts[tuple(cell)] = count
+
+    # Two imaginary rows per bin, split like the prior, keep the odds finite and pull sparse bins towards it.
+    flops, hits = counts.sum(axis=1, keepdims=True) - counts
+    hit_share = (hits.sum(axis=2, keepdims=True) + 1) / ((hits + flops).sum(axis=2, keepdims=True) + 2)
+    prior = np.log(hit_share / (1 - hit_share))
+    evidence = np.log((hits + 2 * hit_share) / (flops + 2 * (1 - hit_share))) - prior
+    entry = f"{_array_literal(evidence.ravel())}[(fold * {width} + place) * {_BINS} + bin_no]"
+    return binned.select(
+        "success_class",
+        F.expr(f"{_array_literal(prior[:, 0, 0])}[fold]").alias("prior"),
+        F.expr(f"transform(bins, (bin_no, place) -> {entry})").alias("evidence"),
+    )
 
 
 def select_inputs(folds: Folds) -> list[Attempt]:
@@ -62,20 +68,13 @@ def select_inputs(folds: Folds) -> list[Attempt]:
 
     F1 is taken over all train rows, each classified by the fit that left its fold out.
     """
-    names = folds.examples.names
-    rows = _with_means_filled_in(folds.examples.rows, len(names))
-    with_class = F.array_append("inputs", F.col("success_class").cast("double"))
-    spreads = concurrently(
-        rows.sparkSession,
-        lambda fold: moments(rows.where(F.col("fold") != fold), with_class, len(names) + 1),
-        range(folds.count),
-    )
+    names, rows = folds.examples.names, materialize(_held_out_evidence(folds))
     attempts, chosen, best_f1 = [], [], -1.0
     while unused := sorted(set(names) - set(chosen)):
-        sets = [[names.index(name) for name in (*chosen, candidate)] for candidate in unused]
-        weights = np.array([np.column_stack([_linear_fit(spread, places) for places in sets]) for spread in spreads])
-        found = dict(f1_per_variant(rows, _held_out_classes(weights)).select("variant", "weighted_f1").collect())
-        scores = {name: found.get(variant, 0.0) for variant, name in enumerate(unused)}
+        so_far = " + ".join(["prior", *(f"evidence[{names.index(name)}]" for name in chosen)])
+        classes = F.expr(f"transform(evidence, added -> int({so_far} + added > 0))")
+        found = dict(f1_per_variant(rows, classes).select("variant", "weighted_f1").collect())
+        scores = {name: found.get(names.index(name), 0.0) for name in unused}
         winner = max(scores, key=scores.get)
         improves = scores[winner] > best_f1
         attempts += [Attempt(len(chosen) + 1, name, f1, improves and name == winner) for name, f1 in scores.items()]

@@ -8,9 +8,10 @@ from dataclasses import dataclass, field, replace
 from itertools import product
 from statistics import fmean, pstdev
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.numbers import flag
 from marquee.models.classifiers import SEED, Boosting, Classifier, Examples
 from marquee.models.metrics import f1_per_variant
 from marquee.operators.ordering import with_position
@@ -95,13 +96,18 @@ def _with_trees(trial: Trial, n_trees: int) -> Trial:
 def _staged_classes(classifier: Classifier, examples: Examples, tree_counts: list[int]) -> DataFrame:
     """Add `classes`: the class predicted by the first trees, for each rising count. The last count is all of them."""
     model, early_counts = classifier.model, tree_counts[:-1]
-    rows, votes = model.transform(examples.with_features(classifier.inputs)), []
-    if early_counts:
-        for number, (tree, weight) in enumerate(zip(model.trees[: early_counts[-1]], model.treeWeights, strict=False)):
-            rows = tree.setPredictionCol(f"tree_{number}").transform(rows)
-            votes.append(f"{weight}d * tree_{number}")
-    early_classes = [f"int({' + '.join(votes[:count])} > 0)" for count in early_counts]
-    return rows.withColumn("classes", F.expr(f"array({', '.join([*early_classes, 'int(prediction)'])})"))
+    rows, classes = model.transform(examples.with_features(classifier.inputs)), F.array(F.col("prediction").cast("int"))
+    if not early_counts:
+        return rows.withColumn("classes", classes)
+    weights = model.treeWeights[: early_counts[-1]]
+    for number, tree in enumerate(model.trees[: len(weights)]):
+        rows = tree.setPredictionCol(f"tree_{number}").transform(rows)
+    votes = F.array(*(weight * F.col(f"tree_{number}") for number, weight in enumerate(weights)))
+
+    def class_after(count: Column) -> Column:
+        return flag(F.aggregate(F.slice(votes, 1, count), F.lit(0.0), lambda margin, vote: margin + vote) > 0)
+
+    return rows.withColumn("classes", F.concat(F.transform(F.lit(early_counts), class_after), classes))
 
 
 @dataclass(frozen=True)

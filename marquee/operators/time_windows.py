@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from marquee.operators.joins import lookup
 
 
-def events_in_windows(events: DataFrame, day: str, windows: DataFrame, key: str, end: str, days: int) -> DataFrame:
-    """Pair each event with the distinct windows of its key that run from `days` days before `end` through `end`.
+def with_window_aggregates(
+    rows: DataFrame, key: str, end: str, days: int, events: DataFrame, day: str, aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Add aggregates of the events of each row's key from `days` days before its `end` through it; 0 if none.
 
     The calendar is cut into periods as long as a window, so a window touches at most two of them and the range join
-    becomes an equi-join on key and period. However many windows a key has, an event meets fewer than two per day of
-    a period. `events` may be a stream.
+    becomes an equi-join on key and period. Rows that share a window share its work, so however many rows a key has,
+    an event meets at most two windows per day of a period.
     """
 
     def period(date: Column) -> Column:
@@ -21,17 +23,13 @@ def events_in_windows(events: DataFrame, day: str, windows: DataFrame, key: str,
 
     start = F.date_sub(end, days)
     touched = F.explode(F.sequence(period(start), period(F.col(end)))).alias("_period")
-    periods = windows.select(key, end).dropna().distinct().select(key, end, touched)
-    paired = lookup(events.withColumn("_period", period(F.col(day))), periods, [key, "_period"], "inner")
-    return paired.where(F.col(day).between(start, F.col(end))).drop("_period")
-
-
-def with_window_aggregates(
-    rows: DataFrame, key: str, end: str, days: int, events: DataFrame, day: str, aggregates: Mapping[str, Column]
-) -> DataFrame:
-    """Add aggregates of the events of each row's key from `days` days before its `end` through it; 0 if none."""
-    in_window = events_in_windows(events, day, rows, key, end, days)
-    totals = in_window.groupBy(key, end).agg(*(value.alias(name) for name, value in aggregates.items()))
+    windows = rows.select(key, end).dropna().distinct().select(key, end, touched)
+    totals = (
+        lookup(events.withColumn("_period", period(F.col(day))), windows, [key, "_period"], "inner")
+        .where(F.col(day).between(start, F.col(end)))
+        .groupBy(key, end)
+        .agg(*(value.alias(name) for name, value in aggregates.items()))
+    )
     return lookup(rows, totals, [key, end]).fillna(0, list(aggregates))
 
 

@@ -1,35 +1,56 @@
-"""Pre-release search interest, kept current as readings and their revisions arrive."""
+"""Pre-release search interest, kept current as readings and their revisions arrive.
 
-from pyspark.sql import DataFrame, SparkSession
+The calendar is covered by overlapping blocks, laid out so that every window lies wholly inside one of them. The
+state of a keyword's block is one slot per day with that day's latest reading. So the state has a fixed size however
+often a keyword is polled, and a changed block holds all that is needed to update its movies.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup
-from marquee.operators.time_windows import events_in_windows
 from marquee.plans.signals.interest import WINDOW_DAYS
 from marquee.plans.titles.matching import listed_movies
 from marquee.sources.outputs import Outputs
 from marquee.sources.tables import Tables
 from marquee.streaming.running import upsert_stream
 
-_WINDOW = ("keyword", "release_day")
+_WINDOW_LENGTH = WINDOW_DAYS + 1
+_BLOCK_LENGTH = _WINDOW_LENGTH + WINDOW_DAYS
+
+# Marks a slot whose latest reading has no value, as opposed to a slot without readings. No 32-bit value equals it.
+_NO_VALUE = 2**32
+
+
+def _latest_block_start(day_no: Column) -> Column:
+    return day_no - F.pmod(day_no, F.lit(_WINDOW_LENGTH))
 
 
-def window_interest(readings: DataFrame, movies: DataFrame) -> DataFrame:
-    """`day_count` and `interest_average` of each keyword and release day that has readings in its window.
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """The `slots` of each `keyword` and block; a block is known by `block_start`, the number of its first day."""
+    day_no = F.unix_date("interest_date")
+    starts = F.array(_latest_block_start(day_no), _latest_block_start(day_no) - _WINDOW_LENGTH)
+    slots = ", ".join(f"max_by(reading, if(slot = {slot}, fetched_at, null))" for slot in range(_BLOCK_LENGTH))
+    return (
+        readings.withColumn("block_start", F.explode(starts))
+        .withColumns({"slot": day_no - F.col("block_start"), "reading": F.coalesce("interest", F.lit(_NO_VALUE))})
+        .groupBy("keyword", "block_start")
+        .agg(F.expr(f"array({slots})").alias("slots"))
+    )
+
 
-    The state of a window is one slot per day, holding that day's latest reading. So it has a fixed size however often
-    a keyword is polled, and a batch never has to look at earlier readings again.
-    """
-    in_window = events_in_windows(readings, "interest_date", movies, *_WINDOW, WINDOW_DAYS)
-    slots = ", ".join(f"max_by(interest, if(days_ahead = {day}, fetched_at, null))" for day in range(WINDOW_DAYS + 1))
-    windows = (
-        in_window.withColumn("days_ahead", F.datediff("release_day", "interest_date"))
-        .groupBy(*_WINDOW)
-        .agg(F.array_compact(F.expr(f"array({slots})")).alias("values"))
+def movie_interest(movies: DataFrame, blocks: DataFrame) -> DataFrame:
+    """`row_id`, `day_count` and `interest_average` of the movies that have a reading in one of the blocks."""
+    first_day = F.unix_date("release_day") - WINDOW_DAYS
+    keyed = movies.withColumns({"keyword": F.col("title"), "block_start": _latest_block_start(first_day)})
+    window = F.array_compact(F.slice("slots", first_day - F.col("block_start") + 1, _WINDOW_LENGTH))
+    values = F.array_remove(window, _NO_VALUE)
+    average = F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
+    return (
+        lookup(keyed, blocks, ["keyword", "block_start"], "inner")
+        .where(F.size(window) > 0)
+        .select("row_id", F.size(values).alias("day_count"), F.zeroifnull(average).alias("interest_average"))
     )
-    total = F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value)
-    average = F.zeroifnull(F.try_divide(total, F.size("values")))
-    return windows.select(*_WINDOW, F.size("values").alias("day_count"), average.alias("interest_average"))
 
 
 def stream_prerelease_interest(
@@ -41,11 +62,6 @@ def stream_prerelease_interest(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each listed movie's search interest of the month before its release up to date."""
-    tables = Tables(spark, data_dir)
-    movies = listed_movies(tables).select("row_id", F.col("title").alias("keyword"), "release_day")
-
-    def changed_movies(windows: DataFrame) -> DataFrame:
-        return lookup(movies, windows, _WINDOW, "inner").drop(*_WINDOW)
-
-    windows = window_interest(tables.stream("search_interest", files_per_batch), movies)
-    return upsert_stream(windows, Outputs(spark, output_dir), "live_interest", ["row_id"], every, changed_movies)
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
+    blocks, movies = latest_readings(tables.stream("search_interest", files_per_batch)), listed_movies(tables)
+    return upsert_stream(blocks, outputs, "live_interest", ["row_id"], every, lambda new: movie_interest(movies, new))
