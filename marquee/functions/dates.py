@@ -1,5 +1,7 @@
 """Reading dates from text. Only real dates in exactly the expected form are read; the rest become null."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def utc_timestamp(text: Column | str) -> Column:
     return F.substring(stamp, 1, 19).try_cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """A constant date, passed as text so that no time zone can shift it."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def is_summer(month: Column) -> Column:
     """Whether a release month lies in the summer season, May to August."""
     return month.between(5, 8)

@@ -15,26 +15,33 @@ from marquee.functions.arrow import map_texts
 
 _ENTRIES = pa.list_(pa.struct([("id", pa.int64()), ("name", pa.string()), ("job", pa.string())]))
 
-_ESCAPE = r"""\\(?:[\\'"nrt]|x\p{XDigit}{2}|u(?![dD][89a-fA-F])\p{XDigit}{4})"""
-_STRING = rf"""(?:'(?:[^'\\\x00-\x1f]++|{_ESCAPE})*+'|"(?:[^"\\\x00-\x1f]++|{_ESCAPE})*+")"""
 _INTEGER = r"-?(?:0|[1-9][0-9]{0,17}+)"
+_JSON_SPELLINGS = {": None": ": null", ": True": ": true", ": False": ": false", "\\x": "\\u00"}
+
+
+def _string(without: str, escapes: str) -> str:
+    escape = rf"""\\(?:['"nrt{escapes}]|x\p{{XDigit}}{{2}}|u(?![dD][89a-fA-F])\p{{XDigit}}{{4}})"""
+    plain = {quote: rf"[^{quote}{without}\\\x00-\x1f]*+" for quote in "'\""}
+    return "|".join(f"{quote}{run}(?:{escape}{run})*+{quote}" for quote, run in plain.items())
+
+
+# Respelling must not touch a name or job, so in the regular form these hold neither a colon nor a backslash.
+_KEPT_STRING = _string(without=":", escapes="")
+_OTHER_STRING = _string(without="", escapes=r"\\")
 _FIELD = (
-    rf"(?:'id': (?:{_INTEGER}|None)"
-    rf"|'(?:name|job)': (?:{_STRING}|None)"
-    rf"|'(?!id'|name'|job')\w++': (?:{_STRING}|{_INTEGER}(?:\.[0-9]{{1,20}}+)?|None|True|False))"
+    rf"'(?:id': (?:{_INTEGER}|None)"
+    rf"|(?:name|job)': (?:{_KEPT_STRING}|None)"
+    rf"|(?!id'|name'|job')\w++': (?:{_OTHER_STRING}|{_INTEGER}(?:\.[0-9]{{1,20}}+)?|None|True|False))"
 )
-_ENTRY = rf"\{{(?:{_FIELD}(?:, (?!\}})|(?=\}})))*+\}}"
-_REGULAR_LIST = rf"\A\[(?:{_ENTRY}(?:, (?!\])|(?=\])))*+\]\z"
-
-_NEXT_CONSTANT = rf"""\G((?:[^'"NTF]++|{_STRING})*+)(?:None|True|False)"""
-_NEXT_HEX_ESCAPE = r"\G((?:[^\\]++|\\[^x])*+)\\x"
+_ENTRY = rf"\{{(?:{_FIELD}(?:, {_FIELD})*+)?+\}}"
+_REGULAR_LIST = rf"\A\[(?:{_ENTRY}(?:, {_ENTRY})*+)?+\]\z"
 
 
 def _regular_entries(literal: Column) -> Column:
-    # In the regular form only unused fields hold True or False, so all three constants can become null.
-    as_json = F.regexp_replace(F.regexp_replace(literal, _NEXT_CONSTANT, "$1null"), _NEXT_HEX_ESCAPE, r"$1\\u00")
+    for python, json in _JSON_SPELLINGS.items():
+        literal = F.replace(literal, F.lit(python), F.lit(json))
     options = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
-    return F.from_json(as_json, "array<struct<id: bigint, name: string, job: string>>", options)
+    return F.from_json(literal, "array<struct<id: bigint, name: string, job: string>>", options)
 
 
 def _text_or_none(value: object) -> str | None:

@@ -9,7 +9,7 @@ from marquee.functions.pages import page_tables, rows_of
 from marquee.functions.text import blank_to_null, trimmed
 from marquee.operators.joins import lookup
 from marquee.sources.delimited import read_csv
-from marquee.sources.outputs import Outputs, check_row_count
+from marquee.sources.outputs import Outputs
 from marquee.sources.responses import current_pages
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
@@ -110,7 +110,6 @@ def with_problems(budgets: DataFrame) -> DataFrame:
 def budget_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the budget list as CSV, load it back without loss, and flag the rows that later jobs cannot use."""
     budgets = Tables(spark, data_dir)["movie_budgets"].select("row_id", "release_date", "title", *AMOUNTS)
-    folder = Outputs(spark, output_dir).export_csv("budgets_csv", budgets)
-    loaded = read_csv(spark, folder, budgets.schema)
-    check_row_count(folder, loaded.count(), budgets.count())
-    return with_problems(loaded)
+    outputs = Outputs(spark, output_dir)
+    loaded = read_csv(spark, outputs.export_csv("budgets_csv", budgets), budgets.schema)
+    return outputs.publish("checked_budgets", with_problems(loaded), expected_rows=budgets.count())

@@ -124,4 +124,4 @@ def budget_coverage_report(
 
     sources = dict(zip(COVERED_TABLES, concurrently(spark, checked, COVERED_TABLES), strict=True))
     outputs.report("budget_coverage", problems=problems)
-    return budget_coverage(us_movies(Tables(spark, data_dir)), sources)
+    return outputs.publish("budget_coverage", budget_coverage(us_movies(Tables(spark, data_dir)), sources))

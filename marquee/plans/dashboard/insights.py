@@ -154,10 +154,9 @@ def approx_budget_quartiles(spark: SparkSession, data_dir: str, *, accuracy: int
 
 def genre_roi_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare budget, gross, return and hit rate across genres. `movie_returns` gets the movies behind it."""
-    movies = _cleaned_list(spark, data_dir)
-    points = labelled(movies).select("row_id", "title", primary_genre(), "budget", "worldwide_gross", "roi")
-    Outputs(spark, output_dir).publish("movie_returns", points)
-    return genre_returns(movies)
+    movies, outputs = labelled(_cleaned_list(spark, data_dir)), Outputs(spark, output_dir)
+    points = movies.select("row_id", "title", "genre", "budget", "worldwide_gross", "roi", "success_class")
+    return outputs.publish("genre_roi_summary", genre_returns(outputs.publish("movie_returns", points)))
 
 
 def numeric_outliers(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -146,7 +146,7 @@ SELECT factor, factor_level, count(*) AS movie_count, avg(success_class) AS hit_
 ) GROUP BY factor, factor_level
 """
 
-_PUBLISHED = {
+PUBLISHED_TABLES = {
     "movie_master_table": MOVIE_MASTER_TABLE_SQL,
     "budgets_by_year": BUDGETS_BY_YEAR_SQL,
     "completeness_matrix": COMPLETENESS_MATRIX_SQL,
@@ -159,5 +159,5 @@ _PUBLISHED = {
 }
 
 DASHBOARD_PUBLISH_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({statement})" for name, statement in _PUBLISHED.items()
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({statement})" for name, statement in PUBLISHED_TABLES.items()
 )

@@ -83,30 +83,37 @@ def feature_importances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, top: int = TOP_INPUTS, as_of: date = AS_OF
 ) -> DataFrame:
     """Rank the inputs that matter most to the boosted trees, next to their weight in the other two models."""
-    classifiers = Study.read(spark, data_dir, as_of).fit(MODELS)
-    Outputs(spark, output_dir).publish("input_importances", importance_table(spark, classifiers))
+    classifiers, outputs = Study.read(spark, data_dir, as_of).fit(MODELS), Outputs(spark, output_dir)
+    outputs.publish("input_importances", importance_table(spark, classifiers))
     tree, forest, boosted = (dict(classifiers[name].importances()) for name in MODELS)
     leaders = sorted(boosted, key=lambda name: (-boosted[name], name))[:top]
-    return small_table(
+    ranking = small_table(
         spark,
         [(rank, name, tree[name], forest[name], boosted[name]) for rank, name in enumerate(leaders, 1)],
         """importance_rank int, feature string,
         tree_importance double, forest_importance double, boosted_importance double""",
     )
+    return outputs.publish("feature_importances", ranking)
 
 
-def _publish_test_predictions(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date) -> DataFrame:
-    study = Study.read(spark, data_dir, as_of)
-    return Outputs(spark, output_dir).publish("test_predictions", study.predict(study.fit(MODELS), "test"))
+def _publish_test_predictions(study: Study, outputs: Outputs) -> DataFrame:
+    return outputs.publish("test_predictions", study.predict(study.fit(MODELS), "test"))
 
 
-def model_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF) -> DataFrame:
+def model_confusion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
     """Tabulate each classifier's right and wrong calls on the test side, and which kind of error it leans to."""
-    predictions = _publish_test_predictions(spark, data_dir, output_dir, as_of)
-    models = small_table(spark, [(name,) for name in MODELS], "model string")
-    return confusion_cells(confusion_counts(predictions, ["model"], models), ["model"])
+    outputs = Outputs(spark, output_dir)
+    predictions = _publish_test_predictions(Study.read(spark, data_dir, as_of), outputs)
+    counts = confusion_counts(predictions, ["model"], small_table(spark, [(name,) for name in MODELS], "model string"))
+    return outputs.publish("model_confusion", confusion_cells(counts, ["model"]))
 
 
-def model_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF) -> DataFrame:
+def model_curves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
     """Compute each classifier's whole ROC and precision-recall curves on the test side."""
-    return threshold_curves(_publish_test_predictions(spark, data_dir, output_dir, as_of), "model")
+    outputs = Outputs(spark, output_dir)
+    predictions = _publish_test_predictions(Study.read(spark, data_dir, as_of), outputs)
+    return outputs.publish("model_curves", threshold_curves(predictions, "model"))

@@ -141,11 +141,12 @@ def runtime_impute_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_encodings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode genres and creative type as numbers. The table `category_codes` tells what each code and flag means."""
-    movies = cleaned(listed_movies(Tables(spark, data_dir)))
+    movies, outputs = cleaned(listed_movies(Tables(spark, data_dir))), Outputs(spark, output_dir)
     encoder = CategoryEncoder(movies)
-    Outputs(spark, output_dir).publish("category_codes", encoder.codes.table())
+    outputs.publish("category_codes", encoder.codes.table())
     encoded = encoder.apply(movies.select("row_id", "genre", "creative_type"))
-    return encoded.select("row_id", primary_genre(), "primary_genre_encoded", "creative_type_encoded", "genre_flags")
+    columns = ["row_id", primary_genre(), "primary_genre_encoded", "creative_type_encoded", "genre_flags"]
+    return outputs.publish("category_encodings", encoded.select(*columns))
 
 
 def hit_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF) -> DataFrame:

@@ -36,16 +36,16 @@ def missing_cast_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, examples: int = EXAMPLES
 ) -> DataFrame:
     """Count the rows that the credibility merge leaves without actors; the first go to `missing_cast_examples`."""
-    tables = Tables(spark, data_dir)
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     shown = ["row_id", "list_rank", "title", "release_date"]
     movies = materialize(with_cast_gaps(listed_movies(tables), tables).select(*shown, "merged_rows", "without_cast"))
     first = movies.where(F.col("without_cast") > 0).orderBy("row_id").limit(examples)
     once_per_gap = first.select(*shown, F.explode(F.sequence(F.lit(1), F.least("without_cast", F.lit(examples)))))
-    sample = once_per_gap.orderBy("row_id").limit(examples).select(*shown)
-    Outputs(spark, output_dir).publish("missing_cast_examples", sample)
+    outputs.publish("missing_cast_examples", once_per_gap.orderBy("row_id").limit(examples).select(*shown))
 
     totals = movies.agg(F.sum("merged_rows").alias("total_movies"), F.sum("without_cast").alias("missing_count"))
-    return totals.fillna(0).withColumn("missing_share", F.round(F.try_divide("missing_count", "total_movies"), 3))
+    share = F.round(F.try_divide("missing_count", "total_movies"), 3)
+    return outputs.publish("missing_cast_totals", totals.fillna(0).withColumn("missing_share", share))
 
 
 def missing_cast_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,4 +69,6 @@ def revenue_model_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, alpha: float = ALPHA
 ) -> DataFrame:
     """Measure the ridge model on both sides against the baseline of always predicting the mean."""
-    return revenue_errors(_publish_predictions(Tables(spark, data_dir), Outputs(spark, output_dir), alpha))
+    outputs = Outputs(spark, output_dir)
+    predictions = _publish_predictions(Tables(spark, data_dir), outputs, alpha)
+    return outputs.publish("revenue_model_metrics", revenue_errors(predictions))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import hour_stamp_date, utc_timestamp
+from marquee.functions.dates import date_literal, hour_stamp_date, utc_timestamp
 from marquee.functions.text import UNKNOWN, or_unknown
 from marquee.operators.joins import lookup
 from marquee.plans.signals.interest import AS_OF, WINDOW_DAYS
@@ -47,7 +47,7 @@ def page_view_summary(
     """Add the total, mean and peak daily article views of the month up to `window_end` to the stored US movies."""
     tables, catalog = Tables(spark, data_dir), stored_catalog(Outputs(spark, output_dir))
     figures = {"total_views": F.sum("views"), "avg_daily_views": F.avg("views"), "peak_views": F.max("views")}
-    last_month = F.datediff(F.lit(window_end.isoformat()), "view_date").between(0, WINDOW_DAYS)
+    last_month = F.datediff(date_literal(window_end), "view_date").between(0, WINDOW_DAYS)
     per_title = (
         daily_views(tables["fetch_log"])
         .where(last_month)
@@ -65,7 +65,7 @@ def dated_edits(edits: DataFrame) -> DataFrame:
 
 
 def _recent_edits_per_editor(edits: DataFrame, window_end: date) -> DataFrame:
-    start, end = (F.lit(str(window_end + timedelta(days))).cast("timestamp_ntz") for days in (-WINDOW_DAYS, 1))
+    start, end = (date_literal(window_end + timedelta(days)).cast("timestamp_ntz") for days in (-WINDOW_DAYS, 1))
     recent = dated_edits(edits.where((F.col("edited_at") >= start) & (F.col("edited_at") < end)))
     return recent.groupBy("article", "editor").agg(F.count_distinct("rev_id").alias("edit_count"))
 

@@ -1,12 +1,18 @@
-"""Search interest in the month before a release."""
+"""Search interest in the month before a release.
+
+Readings are by far the largest input, so they are shuffled only once, and packed: the calendar is cut into periods
+as long as a window, and each keyword and period becomes one row with a slot per day. A window lies within two
+neighbouring periods, so a movie needs just two lookups and there is no range join.
+"""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.dates import date_literal
+from marquee.operators.joins import lookup
 from marquee.operators.resume import fill_missing
-from marquee.operators.time_windows import with_window_aggregates
 from marquee.plans.titles.matching import listed_movies
 from marquee.sources.outputs import Outputs
 from marquee.sources.tables import Tables
@@ -17,23 +23,59 @@ WINDOW_DAYS = 30
 # Search data does not reach back further than this year.
 FIRST_SEARCH_YEAR = 1991
 
+PERIOD_KEY = ("keyword", "period")
+
+_PERIOD_DAYS = WINDOW_DAYS + 1
+
+# Marks a day whose latest reading has no value, as opposed to a day without readings. No 32-bit value equals it.
+_NO_VALUE = 2**32
+
 
 def in_search_era() -> Column:
     """Whether `release_day` is known and recent enough to have been searched for."""
     return F.year("release_day") >= FIRST_SEARCH_YEAR
 
 
-def with_interest(movies: DataFrame, keyword: Column, readings: DataFrame, as_of: date | None = None) -> DataFrame:
+def _period_and_slot(day: Column | str) -> dict[str, Column]:
+    day_no = F.unix_date(day)
+    return {"period": F.floor(day_no / _PERIOD_DAYS), "slot": F.pmod(day_no, F.lit(_PERIOD_DAYS))}
+
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """One row per `keyword` and `period`, whose `slots` hold each day's latest reading. `readings` may be a stream."""
+    slots = ", ".join(f"max_by(reading, fetched_at) FILTER (WHERE slot = {slot})" for slot in range(_PERIOD_DAYS))
+    placed = {**_period_and_slot("interest_date"), "reading": F.coalesce("interest", F.lit(_NO_VALUE))}
+    return readings.withColumns(placed).groupBy(*PERIOD_KEY).agg(F.expr(f"array({slots})").alias("slots"))
+
+
+def with_window_readings(movies: DataFrame, keyword: Column, periods: DataFrame) -> DataFrame:
+    """Sum up a keyword's `latest_readings` from 30 days before `release_day` through it.
+
+    Adds `days_read`, `day_count` (those of them with a value) and `interest_average` (0 if there are none).
+    """
+    keyed = movies.withColumns({"keyword": keyword, **_period_and_slot(F.date_sub("release_day", WINDOW_DAYS))})
+    with_first = lookup(keyed, periods.withColumnRenamed("slots", "first_slots"), PERIOD_KEY)
+    with_both = lookup(with_first.withColumn("period", F.col("period") + 1), periods, PERIOD_KEY)
+    halves = [F.slice("first_slots", F.col("slot") + 1, _PERIOD_DAYS), F.slice("slots", 1, F.col("slot"))]
+    window = F.array_compact(F.concat(*(F.coalesce(half, F.array()) for half in halves)))
+    values = F.array_remove("window", _NO_VALUE)
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    return with_both.withColumn("window", window).select(
+        *movies.columns,
+        F.size("window").alias("days_read"),
+        F.size(values).alias("day_count"),
+        (total / F.greatest(F.size(values), F.lit(1))).alias("interest_average"),
+    )
+
+
+def with_interest(movies: DataFrame, keyword: Column, readings: DataFrame, as_of: date = date.max) -> DataFrame:
     """Add `interest_average`, the keyword's mean daily interest from 30 days before `release_day` through it.
 
     A day's latest reading counts, and days without a value are skipped; with none at all the average is 0. It is
     null for a movie without a release day or with one after `as_of`, whose window is not over yet.
     """
-    daily = readings.groupBy("keyword", "interest_date").agg(F.max_by("interest", "fetched_at").alias("interest"))
-    keyed, average = movies.withColumn("keyword", keyword), {"interest_average": F.avg("interest")}
-    averaged = with_window_aggregates(keyed, "keyword", "release_day", WINDOW_DAYS, daily, "interest_date", average)
-    is_due = F.isnotnull("release_day") if as_of is None else F.col("release_day") <= F.lit(as_of.isoformat()).cast("date")
-    return averaged.withColumn("interest_average", F.when(is_due, F.col("interest_average"))).drop("keyword")
+    average = F.when(F.col("release_day") <= date_literal(as_of), F.col("interest_average")).alias("interest_average")
+    return with_window_readings(movies, keyword, latest_readings(readings)).select(*movies.columns, average)
 
 
 def prerelease_interest(

@@ -5,12 +5,13 @@ from pyspark.sql.types import StructType
 
 from marquee.sources.tables import DUMP_NULL
 
-# Quotes are doubled rather than escaped by backslash, nothing is trimmed, and a fixed line separator stops the
-# reader from rewriting carriage returns inside values.
+# Quotes are doubled and no other character escapes anything, nothing is trimmed, and a fixed line separator stops
+# the reader from rewriting carriage returns inside values.
 _CSV = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -29,6 +29,7 @@ from marquee.sources.tables import MissingInputError
 log = logging.getLogger(__name__)
 
 _MARKER = "_COMMITTED"
+_SCHEMA = "_schema.json"
 _VERSION = re.compile(r"(\d+)-(?:full|added)")
 
 
@@ -36,12 +37,6 @@ class RowCountError(RuntimeError):
     """A step that must keep its rows lost or multiplied some."""
 
 
-def check_row_count(what: str, found: int, expected: int) -> None:
-    """Stop the job unless the two counts agree."""
-    if found != expected:
-        raise RowCountError(f"{what} has {found} rows instead of {expected}")
-
-
 class Output:
     """One named result with its numbered folders."""
 
@@ -97,11 +92,15 @@ class Document(Output):
 class Table(Output):
     """A Parquet table that is replaced or appended to, all or nothing."""
 
-    _schema: StructType | None = None
-
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*self.require())
+        folders = self.require()
+        schema = StructType.fromJson(json.loads(Location(self.spark, f"{folders[-1]}/{_SCHEMA}").read_text()))
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        rows.write.parquet(folder)
+        Location(self.spark, f"{folder}/{_SCHEMA}").create(rows.schema.json())
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
         """Make the rows, which may be derived from this table, its whole content. Returns them read back.
@@ -109,17 +108,15 @@ class Table(Output):
         If their number is not `expected_rows`, the table stays as it was.
         """
         with self.new_folder() as folder:
-            rows.write.parquet(folder)
-            stored = self.spark.read.schema(rows.schema).parquet(folder)
-            if expected_rows is not None:
-                check_row_count(self.path, stored.count(), expected_rows)
-        self._schema = rows.schema
+            stored = self._write(rows, folder)
+            if expected_rows is not None and (found := stored.count()) != expected_rows:
+                raise RowCountError(f"{self.path} would have {found} rows instead of {expected_rows}")
         return stored
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add the rows to the table. Returns them read back."""
         with self.new_folder(adds=True) as folder:
-            rows.write.parquet(folder)
-        self._schema = rows.schema
+            return self._write(rows, folder)
 
     def read_or_create(self, initial: DataFrame) -> DataFrame:
         """The stored rows; if there is no table yet, `initial` is stored first."""
@@ -138,20 +135,24 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.max_folders = max_folders
 
-    def _latest_rows(self) -> DataFrame:
+    def _latest_rows(self, matching: DataFrame | None = None) -> DataFrame:
         rows = super().read()
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
         if len(self.folders()) == 1:
             return rows
         return rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_upsert_no").alias("row")).select("row.*")
 
-    def read(self) -> DataFrame:
-        return self._latest_rows().drop("_upsert_no")
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The present rows; with `matching`, a table of some key columns, only those that occur in it."""
+        return self._latest_rows(matching).drop("_upsert_no")
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or overwrite rows, at most one per key. Repeating an upsert changes nothing."""
-        self.append(changes.withColumn("_upsert_no", F.lit(self._next_number())))
+    def upsert(self, changes: DataFrame) -> DataFrame:
+        """Insert or overwrite rows, at most one per key, and return them read back. Repeating it changes nothing."""
+        written = self.append(changes.withColumn("_upsert_no", F.lit(self._next_number())))
         if len(self.folders()) > self.max_folders:
             self.replace(self._latest_rows())
+        return written.drop("_upsert_no")
 
 
 class Outputs:

@@ -7,7 +7,9 @@ from marquee.operators.small_tables import one_row_each
 from marquee.plans.signals.encyclopedia import dated_edits
 from marquee.sources.outputs import Outputs
 from marquee.sources.tables import Tables
-from marquee.streaming.running import upsert_stream
+from marquee.streaming.running import run_updates
+
+TABLE = "live_edit_activity"
 
 _DAY = ("article", "edit_date")
 
@@ -40,5 +42,8 @@ def stream_edit_activity(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each article's daily numbers of edits and editors, and its size at the end of the day, up to date."""
+    outputs = Outputs(spark, output_dir)
+    table = outputs.keyed_table(TABLE, _DAY)
     activity = edit_activity(Tables(spark, data_dir).stream("page_edits", files_per_batch))
-    return upsert_stream(activity, Outputs(spark, output_dir), "live_edit_activity", _DAY, every)
+    run_updates(activity, table.upsert, outputs, TABLE, every)
+    return table.read()

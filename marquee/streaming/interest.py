@@ -1,56 +1,16 @@
-"""Pre-release search interest, kept current as readings and their revisions arrive.
+"""Pre-release search interest, kept current as readings and their revisions arrive."""
 
-The calendar is covered by overlapping blocks, laid out so that every window lies wholly inside one of them. The
-state of a keyword's block is one slot per day with that day's latest reading. So the state has a fixed size however
-often a keyword is polled, and a changed block holds all that is needed to update its movies.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup
-from marquee.plans.signals.interest import WINDOW_DAYS
+from marquee.plans.signals.interest import PERIOD_KEY, latest_readings, with_window_readings
 from marquee.plans.titles.matching import listed_movies
 from marquee.sources.outputs import Outputs
 from marquee.sources.tables import Tables
-from marquee.streaming.running import upsert_stream
-
-_WINDOW_LENGTH = WINDOW_DAYS + 1
-_BLOCK_LENGTH = _WINDOW_LENGTH + WINDOW_DAYS
-
-# Marks a slot whose latest reading has no value, as opposed to a slot without readings. No 32-bit value equals it.
-_NO_VALUE = 2**32
-
-
-def _latest_block_start(day_no: Column) -> Column:
-    return day_no - F.pmod(day_no, F.lit(_WINDOW_LENGTH))
-
+from marquee.streaming.running import run_updates
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """The `slots` of each `keyword` and block; a block is known by `block_start`, the number of its first day."""
-    day_no = F.unix_date("interest_date")
-    starts = F.array(_latest_block_start(day_no), _latest_block_start(day_no) - _WINDOW_LENGTH)
-    slots = ", ".join(f"max_by(reading, if(slot = {slot}, fetched_at, null))" for slot in range(_BLOCK_LENGTH))
-    return (
-        readings.withColumn("block_start", F.explode(starts))
-        .withColumns({"slot": day_no - F.col("block_start"), "reading": F.coalesce("interest", F.lit(_NO_VALUE))})
-        .groupBy("keyword", "block_start")
-        .agg(F.expr(f"array({slots})").alias("slots"))
-    )
-
-
-def movie_interest(movies: DataFrame, blocks: DataFrame) -> DataFrame:
-    """`row_id`, `day_count` and `interest_average` of the movies that have a reading in one of the blocks."""
-    first_day = F.unix_date("release_day") - WINDOW_DAYS
-    keyed = movies.withColumns({"keyword": F.col("title"), "block_start": _latest_block_start(first_day)})
-    window = F.array_compact(F.slice("slots", first_day - F.col("block_start") + 1, _WINDOW_LENGTH))
-    values = F.array_remove(window, _NO_VALUE)
-    average = F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
-    return (
-        lookup(keyed, blocks, ["keyword", "block_start"], "inner")
-        .where(F.size(window) > 0)
-        .select("row_id", F.size(values).alias("day_count"), F.zeroifnull(average).alias("interest_average"))
-    )
+TABLE = "live_interest"
 
 
 def stream_prerelease_interest(
@@ -61,7 +21,19 @@ def stream_prerelease_interest(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each listed movie's search interest of the month before its release up to date."""
+    """Keep each listed movie's search interest of the month before its release up to date.
+
+    The state is each keyword's latest reading per day, packed by period, so it does not grow when a keyword is polled
+    again. A window spans two periods of which a batch may change just one, so the periods are kept as a table too.
+    """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    blocks, movies = latest_readings(tables.stream("search_interest", files_per_batch)), listed_movies(tables)
-    return upsert_stream(blocks, outputs, "live_interest", ["row_id"], every, lambda new: movie_interest(movies, new))
+    periods, averages = outputs.keyed_table(f"{TABLE}_periods", PERIOD_KEY), outputs.keyed_table(TABLE, ["row_id"])
+
+    def update_movies(changed_periods: DataFrame) -> None:
+        keywords = periods.upsert(changed_periods).select("keyword").distinct()
+        movies = lookup(listed_movies(tables), keywords.toDF("title"), "title", "left_semi")
+        windows = with_window_readings(movies, F.col("title"), periods.read(keywords))
+        averages.upsert(windows.where(F.col("days_read") > 0).select("row_id", "day_count", "interest_average"))
+
+    run_updates(latest_readings(tables.stream("search_interest", files_per_batch)), update_movies, outputs, TABLE, every)
+    return averages.read()

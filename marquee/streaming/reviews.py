@@ -1,25 +1,39 @@
 """Each title's mean review vector, kept current as reviews arrive."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.vectors import or_zeros
-from marquee.plans.signals.review_vectors import VECTOR_LENGTH, mean_vector, usable_embedding
+from marquee.operators.lists import collect_in_order
+from marquee.plans.signals.review_vectors import VECTOR_LENGTH, usable_embedding
 from marquee.sources.outputs import Outputs
 from marquee.sources.tables import Tables
-from marquee.streaming.running import upsert_stream
+from marquee.streaming.running import run_updates
 
+TABLE = "live_review_vectors"
 
-def review_means(reviews: DataFrame) -> DataFrame:
-    """`review_count`, `vector_count` and `review_mean` per title. The state is the ids seen and one sum per title."""
+# Vectors are summed in parts of this length, which is few enough columns for Spark to compile the aggregate.
+_PART_LENGTH = 64
+
+
+def running_means(reviews: DataFrame) -> DataFrame:
+    """Per title and `part_no`: its counts and that part of its mean vector. The state is these and the ids seen."""
     distinct = reviews.select("review_id", "tconst", usable_embedding().alias("vector")).dropDuplicates(["review_id"])
-    vector_sum = vector_to_array(Summarizer.sum(array_to_vector(or_zeros("vector", VECTOR_LENGTH))))
-    totals = distinct.groupBy("tconst").agg(
-        F.count("*").alias("review_count"), F.count("vector").alias("vector_count"), vector_sum.alias("vector_sum")
+    parts = F.array(*(F.slice("vector", start + 1, _PART_LENGTH) for start in range(0, VECTOR_LENGTH, _PART_LENGTH)))
+    means = ", ".join(f"nvl(sum(part[{place}]), 0) / greatest(count(part), 1)" for place in range(_PART_LENGTH))
+    return (
+        distinct.select("tconst", F.posexplode(parts).alias("part_no", "part"))
+        .groupBy("tconst", "part_no")
+        .agg(F.count("*").alias("reviews"), F.count("part").alias("vectors"), F.expr(f"array({means})").alias("mean"))
+    )
+
+
+def whole_vectors(parts: DataFrame) -> DataFrame:
+    """Put each title's parts together again. A review changes all of them, so a batch always holds them all."""
+    return parts.groupBy("tconst").agg(
+        F.max("reviews").alias("review_count"),
+        F.max("vectors").alias("vector_count"),
+        F.flatten(collect_in_order(F.col("mean"), "part_no")).alias("review_mean"),
     )
-    return totals.withColumn("review_mean", or_zeros(mean_vector(), VECTOR_LENGTH)).drop("vector_sum")
 
 
 def stream_review_vectors(
@@ -31,5 +45,8 @@ def stream_review_vectors(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each title's number of reviews and their mean sentence vector up to date."""
-    means = review_means(Tables(spark, data_dir).stream("user_reviews", files_per_batch))
-    return upsert_stream(means, Outputs(spark, output_dir), "live_review_vectors", ["tconst"], every)
+    outputs = Outputs(spark, output_dir)
+    table = outputs.keyed_table(TABLE, ["tconst"])
+    means = running_means(Tables(spark, data_dir).stream("user_reviews", files_per_batch))
+    run_updates(means, lambda parts: table.upsert(whole_vectors(parts)), outputs, TABLE, every)
+    return table.read()

@@ -1,6 +1,6 @@
 """Starting streams and committing their batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,20 +14,13 @@ def run_stream(writer: DataStreamWriter, outputs: Outputs, name: str, every: str
     writer.option("checkpointLocation", f"{outputs.folder}/{name}_checkpoint").trigger(**trigger).start().awaitTermination()
 
 
-def upsert_stream(
-    aggregates: DataFrame,
-    outputs: Outputs,
-    name: str,
-    keys: Sequence[str],
-    every: str | None,
-    to_rows: Callable[[DataFrame], DataFrame] = lambda changes: changes,
-) -> DataFrame:
-    """Upsert the groups that each batch changes into a table, and return that table.
+def run_updates(
+    aggregates: DataFrame, apply: Callable[[DataFrame], object], outputs: Outputs, name: str, every: str | None
+) -> None:
+    """Run a streaming aggregate, and hand the groups that each batch changes to `apply`.
 
-    A changed group arrives with its whole new value, not a difference, so a batch that is replayed after a crash
-    writes the same rows again and nothing counts twice.
+    A changed group arrives with its whole new value, not a difference. If `apply` upserts it, a batch that is replayed
+    after a crash writes the same rows again and nothing counts twice.
     """
-    table = outputs.keyed_table(name, keys)
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(to_rows(batch)))
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changes, _: apply(changes))
     run_stream(writer, outputs, name, every)
-    return table.read()
