@@ -46,7 +46,7 @@ def projected(vector: Column | str, centre: np.ndarray, axes: np.ndarray) -> Col
     """The coordinates of `vector - centre` along the columns of `axes`; a null vector counts as zeros."""
 
     def project(batch: pa.Array) -> pa.Array:
-        # einsum treats every row alike, whereas a blocked matrix product rounds by the row's place in the batch.
+        # einsum treats every row alike, whereas the last bits of a blocked product depend on the row's place.
         return from_matrix(np.einsum("ij,jk->ik", to_matrix(batch, len(centre)) - centre, axes))
 
     return F.arrow_udf(project, "array<double>")(vector)

@@ -102,7 +102,8 @@ class Examples:
         """A copy in a fixed order and in partitions sized to it, so that fits are quick and repeatable."""
         count, cores = self.rows.count(), self.rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(1, min(count // _MIN_PARTITION_ROWS, cores), math.ceil(count / _MAX_PARTITION_ROWS))
-        return replace(self, rows=checkpointed(self.rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")))
+        arranged = self.rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+        return replace(self, rows=checkpointed(arranged))
 
 
 @dataclass(frozen=True)

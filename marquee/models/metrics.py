@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ordering import with_running_totals
@@ -69,7 +69,8 @@ def confusion_cells(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         for cell, (actual, predicted, outcome) in CELLS.items()
     }
     spread = counts.select(*by, one_row_each("outcome", cells))
-    return spread.select(*by, "actual_class", "predicted_class", "outcome", "movie_count", "actual_total", "error_share")
+    columns = ["actual_class", "predicted_class", "outcome", "movie_count", "actual_total", "error_share"]
+    return spread.select(*by, *columns)
 
 
 def threshold_curves(predictions: DataFrame, model: str) -> DataFrame:

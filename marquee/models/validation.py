@@ -149,5 +149,6 @@ def search_settings(folds: Folds, space: SearchSpace, inputs: Sequence[str] = ()
     everything = list(product(space.n_trees, space.max_depth, space.learning_rate))
     drawn = stage("random", random.Random(SEED).sample(everything, min(space.draws, len(everything))))
     winner = drawn.best()
-    tree_counts, depths = _and_neighbour(space.n_trees, winner.n_trees), _and_neighbour(space.max_depth, winner.max_depth)
+    tree_counts = _and_neighbour(space.n_trees, winner.n_trees)
+    depths = _and_neighbour(space.max_depth, winner.max_depth)
     return [drawn, stage("grid", product(tree_counts, depths, [winner.learning_rate]))]

@@ -77,7 +77,8 @@ def _walked_review_pages(fetch_log: DataFrame) -> DataFrame:
         .where(F.isnotnull("page_no"))
     )
     page_no = F.col("page_no")
-    led_to = pages.where(page_no < F.col("total_pages")).select("api_key", F.try_add(page_no, F.lit(1)).alias("page_no"))
+    next_page = F.try_add(page_no, F.lit(1)).alias("page_no")
+    led_to = pages.where(page_no < F.col("total_pages")).select("api_key", next_page)
     cut_off = pages.where(page_no > 1).join(led_to, ["api_key", "page_no"], "left_anti")
     ends = cut_off.groupBy("api_key").agg(F.min("page_no").alias("end"))
     return lookup(pages, ends, "api_key").where(F.isnull("end") | (page_no < F.col("end")))

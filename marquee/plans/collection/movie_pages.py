@@ -82,7 +82,8 @@ def _with_credits(pages: DataFrame) -> DataFrame:
     cast_rows = rows_of(tables, F.coalesce(*(sections[heading] for heading in CAST_HEADINGS)))
     crew_rows = rows_of(tables, sections[CREW_HEADING])
     director_rows = F.filter(crew_rows, lambda row: F.lower(F.get(row["cells"], 2)["text"]) == "director")
-    names = {"lead_cast": F.slice(_linked_names(cast_rows), 1, LEAD_CAST_SIZE), "director": _linked_names(director_rows)}
+    lead_cast = F.slice(_linked_names(cast_rows), 1, LEAD_CAST_SIZE)
+    names = {"lead_cast": lead_cast, "director": _linked_names(director_rows)}
     return pages.withColumns(names).withColumns({name: joined_or_null(name, ", ") for name in names})
 
 
@@ -116,7 +117,8 @@ def page_financials(movies: DataFrame, fetch_log: DataFrame) -> DataFrame:
         return row["text"].contains(REVENUE_LABEL) & ~is_budget(row)
 
     names = F.array(*_page_names(word_slug("primary_title"), F.col("start_year")))
-    candidates = movies.where(F.col("primary_title") != "").select("tconst", F.posexplode(names).alias("try", "page_key"))
+    titled = movies.where(F.col("primary_title") != "")
+    candidates = titled.select("tconst", F.posexplode(names).alias("try", "page_key"))
     amounts = _parsed_pages(fetch_log, candidates.select("page_key")).select(
         "page_key",
         last_amount(F.filter("tables.rows", is_budget)).alias("budget"),

@@ -34,7 +34,8 @@ WITH ids AS (
     FROM {current_json("find")}
 )
 SELECT tconst, api_id, id_kind, doc ->> 'title' AS title, doc ->> 'release_date' AS release_date,
-       try_cast(doc ->> 'vote_average' AS DOUBLE) AS vote_average, try_cast(doc ->> 'vote_count' AS BIGINT) AS vote_count
+       try_cast(doc ->> 'vote_average' AS DOUBLE) AS vote_average,
+       try_cast(doc ->> 'vote_count' AS BIGINT) AS vote_count
 FROM ids LEFT JOIN {current_json("movie")} ON request_key = api_id::VARCHAR
 """
 

@@ -84,7 +84,8 @@ def outlier_counts(movies: DataFrame) -> DataFrame:
     """Quartiles, fences and outliers of each of SPREAD_COLUMNS. The movies are read more than once."""
     values, value = _long_form(movies, SPREAD_COLUMNS), F.col("value")
     low, high = outlier_fences(F.col("q1"), F.col("q3"))
-    quartiles = exact_quantiles(values, ["feature"], value, {"q1": 0.25, "q3": 0.75}, F.count(value).alias("value_count"))
+    value_count = F.count(value).alias("value_count")
+    quartiles = exact_quantiles(values, ["feature"], value, {"q1": 0.25, "q3": 0.75}, value_count)
     fences = quartiles.select("feature", "value_count", "q1", "q3", low.alias("lower_fence"), high.alias("upper_fence"))
     counted = (
         values.join(F.broadcast(fences), "feature")
@@ -181,7 +182,9 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("movie_count") / F.sum("movie_count").over(Window.partitionBy("split")))
 
 
-def pair_plot_sample(spark: SparkSession, data_dir: str, *, share: float = PLOTTED_SHARE, as_of: date = AS_OF) -> DataFrame:
+def pair_plot_sample(
+    spark: SparkSession, data_dir: str, *, share: float = PLOTTED_SHARE, as_of: date = AS_OF
+) -> DataFrame:
     """Draw a repeatable sample of labelled movies and lay out the six panels of a pair plot of the top features."""
     sample = labelled(movies_with_track_records(spark, data_dir, as_of)).where(in_sample(F.col("row_id"), share))
     features = measured_features()

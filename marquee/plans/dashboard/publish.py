@@ -15,7 +15,9 @@ from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 
 
-def dashboard_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF) -> DataFrame:
+def dashboard_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
     """Replace the master table and the eight tables derived from it, and return their sizes.
 
     The budget list is read, matched and joined once, so all nine show the same state of it. Each table is replaced

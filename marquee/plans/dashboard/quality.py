@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup
 from marquee.operators.ordering import with_position
-from marquee.operators.small_tables import one_row_each, with_rank
+from marquee.operators.small_tables import with_rank
 from marquee.plans.collection.movie_pages import with_page_key
 from marquee.plans.hits.master import DESCRIPTIVE_COLUMNS, master_rows, matched_figures
 from marquee.plans.people.credits import CATALOG_KEY, catalog_ids, with_catalog_key
@@ -77,7 +77,12 @@ def match_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = with_catalog_key(with_page_key(matched_movies(tables), tables["fetch_log"]))
     flagged = lookup(lookup(movies, in_catalog, CATALOG_KEY), searched, "title")
 
-    proofs = {"title_basics": "tconst", "catalog_movies": "in_catalog", "movie_page": "page_key", "search_interest": "searched"}
+    proofs = {
+        "title_basics": "tconst",
+        "catalog_movies": "in_catalog",
+        "movie_page": "page_key",
+        "search_interest": "searched",
+    }
     counts = flagged.agg(F.count("*").alias("total_rows"), *(F.count(proofs[name]).alias(name) for name in proofs))
     return counts.unpivot("total_rows", list(proofs), "source", "matched_rows").select(
         "source",

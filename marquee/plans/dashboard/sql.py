@@ -60,20 +60,24 @@ WHERE release_year IS NOT NULL GROUP BY release_year
 
 GENRE_ROI_SUMMARY_SQL = f"""
 SELECT {PRIMARY_GENRE} AS primary_genre, count(*) AS movie_count, avg(budget) AS mean_budget,
-       avg(worldwide_gross) AS mean_gross, avg(roi) AS mean_roi, median(roi) AS median_roi, avg(success_class) AS hit_rate
+       avg(worldwide_gross) AS mean_gross, avg(roi) AS mean_roi, median(roi) AS median_roi,
+       avg(success_class) AS hit_rate
 FROM ({CLEANED_MOVIES_SQL}) WHERE success_class IS NOT NULL GROUP BY primary_genre
 """
 
 _SPREAD = ["budget", "worldwide_gross", "roi", "runtime_minutes", "interest_average"]
 
 NUMERIC_OUTLIERS_SQL = f"""
-WITH amounts AS (SELECT * FROM {_names(_SPREAD)} LEFT JOIN {_long_form(MOVIE_MASTER_TABLE_SQL, _SPREAD)} USING (feature)),
+WITH amounts AS (
+    SELECT * FROM {_names(_SPREAD)} LEFT JOIN {_long_form(MOVIE_MASTER_TABLE_SQL, _SPREAD)} USING (feature)
+),
 fences AS (
     SELECT feature, count(amount) AS value_count, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3,
            q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
     FROM amounts GROUP BY feature
 )
-SELECT fences.*, count(*) FILTER (amount < lower_fence) AS low_count, count(*) FILTER (amount > upper_fence) AS high_count
+SELECT fences.*, count(*) FILTER (amount < lower_fence) AS low_count,
+       count(*) FILTER (amount > upper_fence) AS high_count
 FROM fences JOIN amounts USING (feature) GROUP BY ALL
 """
 
@@ -135,7 +139,8 @@ WITH graded AS (
         if(franchise IS NULL, 'no', 'yes'),
         CASE WHEN release_month IS NULL THEN 'unknown' WHEN release_month BETWEEN 5 AND 8 THEN 'summer'
              WHEN release_month >= 11 THEN 'holiday' ELSE 'other' END,
-        {_grade("budget")}, {_grade("interest_average")}, {_grade("director_prior_gross")}, {_grade("writer_prior_gross")}
+        {_grade("budget")}, {_grade("interest_average")},
+        {_grade("director_prior_gross")}, {_grade("writer_prior_gross")}
     ] AS levels
     FROM ({TRACKED_MOVIES_SQL}) WHERE success_class IS NOT NULL
 )
@@ -159,5 +164,6 @@ PUBLISHED_TABLES = {
 }
 
 DASHBOARD_PUBLISH_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({statement})" for name, statement in PUBLISHED_TABLES.items()
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({statement})"
+    for name, statement in PUBLISHED_TABLES.items()
 )

@@ -41,7 +41,8 @@ class RuntimeRule:
     """
 
     def __init__(self, movies: DataFrame) -> None:
-        self._medians = movies.groupBy(primary_genre().alias("_genre")).agg(F.median("runtime_minutes").alias("_median"))
+        by_genre = movies.groupBy(primary_genre().alias("_genre"))
+        self._medians = by_genre.agg(F.median("runtime_minutes").alias("_median"))
         self._overall = measure(movies, median=F.median("runtime_minutes"))["median"]
         quartiles = F.percentile("runtime_filled", [0.25, 0.75])
         low, high = outlier_fences(quartiles[0], quartiles[1])
@@ -149,7 +150,9 @@ def category_encodings(spark: SparkSession, data_dir: str, output_dir: str | Non
     return outputs.publish("category_encodings", encoded.select(*columns))
 
 
-def hit_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF) -> DataFrame:
+def hit_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
     """Write every listed movie's features with its label and side, and the list `model_inputs` of their names."""
     features, outputs = Features.read(spark, data_dir, as_of), Outputs(spark, output_dir)
     outputs.document("model_inputs").write(features.examples().names)

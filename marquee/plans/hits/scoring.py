@@ -42,7 +42,8 @@ def unlabelled_movie_scores(
     saved = outputs.output("decision_model")
     _fit_and_save(examples, settings, inputs, saved)
     scores = Classifier.load_boosted(saved).score(examples.where(F.isnull("success_class")))
-    return outputs.publish("movie_scores", scores.select("row_id", "hit_probability", "predicted_class", expected_roi()))
+    columns = ["row_id", "hit_probability", "predicted_class", expected_roi()]
+    return outputs.publish("movie_scores", scores.select(*columns))
 
 
 def with_scenarios(movies: DataFrame) -> DataFrame:

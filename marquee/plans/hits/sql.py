@@ -53,7 +53,8 @@ WITH categories AS (
     SELECT *, (SELECT list(DISTINCT one ORDER BY one) FROM (SELECT unnest(genres) AS one FROM categories)) AS all_genres
     FROM categories
 )
-SELECT row_id, genres[1] AS primary_genre, (dense_rank() OVER (ORDER BY genres[1]) - 1)::INTEGER AS primary_genre_encoded,
+SELECT row_id, genres[1] AS primary_genre,
+       (dense_rank() OVER (ORDER BY genres[1]) - 1)::INTEGER AS primary_genre_encoded,
        (dense_rank() OVER (ORDER BY creative) - 1)::INTEGER AS creative_type_encoded,
        [list_contains(genres, one)::INTEGER FOR one IN all_genres] AS genre_flags
 FROM known
@@ -67,18 +68,22 @@ SELECT row_id, {SPLIT} AS split, success_class, release_year, release_month,
        {logarithm("1 + interest_average")} AS log_interest,
        {logarithm("1 + director_prior_gross")} AS director_avg_gross,
        {logarithm("1 + writer_prior_gross")} AS writer_avg_gross, runtime_capped AS runtime_minutes,
-       if(release_month BETWEEN 5 AND 8, 1, 0) AS is_summer_release, if(release_month >= 11, 1, 0) AS is_holiday_release,
-       if(franchise IS NULL, 0, 1) AS is_franchise, list_contains({items("languages")}, 'English')::INTEGER AS is_english,
+       if(release_month BETWEEN 5 AND 8, 1, 0) AS is_summer_release,
+       if(release_month >= 11, 1, 0) AS is_holiday_release,
+       if(franchise IS NULL, 0, 1) AS is_franchise,
+       list_contains({items("languages")}, 'English')::INTEGER AS is_english,
        len({items("genre")})::INTEGER AS genre_count, len({items("production_countries")})::INTEGER AS country_count,
        len({items("languages")})::INTEGER AS language_count,
        len({items("production_companies")})::INTEGER AS num_production_companies,
        creative_type_encoded, primary_genre_encoded, genre_flags
-FROM ({TRACKED_MOVIES_SQL}) JOIN ({RUNTIME_IMPUTE_CAP_SQL}) USING (row_id) JOIN ({CATEGORY_ENCODINGS_SQL}) USING (row_id)
+FROM ({TRACKED_MOVIES_SQL})
+JOIN ({RUNTIME_IMPUTE_CAP_SQL}) USING (row_id) JOIN ({CATEGORY_ENCODINGS_SQL}) USING (row_id)
 """
 
 RULE_SCORES_SQL = f"""
 SELECT row_id,
-       (2 * coalesce(budget::DOUBLE, 0) + 1.5 * coalesce(director_prior_gross, 0) + coalesce(writer_prior_gross, 0)) / 1e8
+       2 * coalesce(budget / 1e8, 0) + 1.5 * coalesce(director_prior_gross / 1e8, 0)
+           + coalesce(writer_prior_gross / 1e8, 0)
            + 0.5 * coalesce(interest_average, 0) / 50 + if(franchise IS NULL, 0, 1.5)
            + if(release_month BETWEEN 5 AND 8, 0.8, 0) + if(release_month >= 11, 0.6, 0)
            + if(list_has_any({items("genre")}, ['Action', 'Adventure']), 0.5, 0) AS score,
@@ -103,6 +108,7 @@ WITH scored AS (
 SELECT *, tp / nullif(tp + fn, 0) AS true_positive_rate, fp / nullif(fp + tn, 0) AS false_positive_rate,
        tp / nullif(tp + fp, 0) AS hit_precision, (tp + tn) / nullif(tp + fp + fn + tn, 0) AS accuracy,
        ((tp + fn) * coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0)
-           + (tn + fp) * coalesce(2 * tn / nullif(2 * tn + fp + fn, 0), 0)) / nullif(tp + fp + fn + tn, 0) AS weighted_f1
+           + (tn + fp) * coalesce(2 * tn / nullif(2 * tn + fp + fn, 0), 0)
+       ) / nullif(tp + fp + fn + tn, 0) AS weighted_f1
 FROM counts
 """

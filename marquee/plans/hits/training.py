@@ -48,9 +48,14 @@ def hit_model_training(
 
     runs = small_table(
         spark,
-        [(name, side, json.dumps(asdict(settings[name])), classifiers[name].inputs) for name in settings for side in SIDES],
+        [
+            (name, side, json.dumps(asdict(settings[name])), classifiers[name].inputs)
+            for name in settings
+            for side in SIDES
+        ],
         "model string, split string, settings string, inputs array<string>",
     )
     scores = metrics("row_count", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
-    stored = outputs.publish("model_metrics", confusion_counts(predictions, ["model", "split"], runs).select("*", *scores))
+    counts = confusion_counts(predictions, ["model", "split"], runs)
+    stored = outputs.publish("model_metrics", counts.select("*", *scores))
     return stored.drop("settings", "inputs", *CELLS)

@@ -28,7 +28,8 @@ def _train_folds(spark: SparkSession, data_dir: str, as_of: date) -> Folds:
 
 def publish_selection(folds: Folds, outputs: Outputs) -> DataFrame:
     """Select inputs; write every attempt to `selection_attempts` and the chosen ones to `selected_features`."""
-    attempts = small_table(outputs.spark, select_inputs(folds), "step_no int, feature string, f1 double, is_chosen boolean")
+    schema = "step_no int, feature string, f1 double, is_chosen boolean"
+    attempts = small_table(outputs.spark, select_inputs(folds), schema)
     outputs.publish("selection_attempts", attempts)
     return outputs.publish("selected_features", attempts.where("is_chosen").drop("is_chosen"))
 
@@ -51,7 +52,9 @@ def publish_search(
     return outputs.publish("search_results", small_table(outputs.spark, results, schema)), best, tuned
 
 
-def forward_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF) -> DataFrame:
+def forward_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
     """Find a few inputs that are enough: add the most helpful one at a time for as long as held-out F1 rises."""
     return publish_selection(_train_folds(spark, data_dir, as_of), Outputs(spark, output_dir))
 

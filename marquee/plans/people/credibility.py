@@ -41,7 +41,8 @@ _PERSON = ["person_id", "person_name"]
 
 def credibility_score(mean_revenue: Column, hit_rate: Column, movie_count: Column) -> Column:
     """The score of a track record; null where the logarithm is undefined."""
-    return REVENUE_WEIGHT * F.log1p(mean_revenue) + HIT_WEIGHT * (10 * hit_rate) + EXPERIENCE_WEIGHT * F.log1p(movie_count)
+    earnings, acclaim, experience = F.log1p(mean_revenue), 10 * hit_rate, F.log1p(movie_count)
+    return REVENUE_WEIGHT * earnings + HIT_WEIGHT * acclaim + EXPERIENCE_WEIGHT * experience
 
 
 def _result_totals() -> list[Column]:

@@ -58,7 +58,8 @@ _SCORE = f"0.5 * {logarithm('1 + avg(revenue)')} + 0.3 * (10 * avg(is_hit)) + 0.
 def _credibility(role: str) -> str:
     return f"""
     SELECT person_id, person_name, avg(revenue) AS avg_box_office, median(revenue) AS median_box_office,
-           max(revenue) AS max_box_office, count(*) AS movie_count, avg(is_hit) AS hit_rate, {_SCORE} AS credibility_score
+           max(revenue) AS max_box_office, count(*) AS movie_count, avg(is_hit) AS hit_rate,
+           {_SCORE} AS credibility_score
     FROM {_PAIRS} WHERE credit_role = '{role}' AND person_name IS NOT NULL
     GROUP BY person_id, person_name HAVING count(*) >= 3"""
 
@@ -121,7 +122,8 @@ principals AS (
     WHERE category IN ('actor', 'actress') AND {unmarked("primary_name")} IS NOT NULL GROUP BY tconst
 ), graph AS (
     SELECT tconst, string_agg(DISTINCT actor, ', ' ORDER BY actor) AS bound
-    FROM (SELECT request_key AS tconst, unnest({bound_values("actorLabel")}) AS actor FROM {current_json("graph_facts")})
+    FROM (SELECT request_key AS tconst, unnest({bound_values("actorLabel")}) AS actor
+          FROM {current_json("graph_facts")})
     GROUP BY tconst
 )
 SELECT row_id, tconst, coalesce(billed, bound) AS actors,

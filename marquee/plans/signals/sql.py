@@ -5,7 +5,8 @@ from marquee.plans.sql import LISTED_MOVIES_SQL, integer, json_elements, stamp,
 from marquee.plans.titles.sql import MATCHED_MOVIES_SQL, US_MOVIE_CATALOG_SQL
 
 DAILY_INTEREST_SQL = """
-SELECT * FROM search_interest QUALIFY row_number() OVER (PARTITION BY keyword, interest_date ORDER BY fetched_at DESC) = 1
+SELECT * FROM search_interest
+QUALIFY row_number() OVER (PARTITION BY keyword, interest_date ORDER BY fetched_at DESC) = 1
 """
 
 RELEASE_INTEREST_SQL = f"""
@@ -22,7 +23,8 @@ PRERELEASE_INTEREST_SQL = f"SELECT * FROM ({RELEASE_INTEREST_SQL}) WHERE year(re
 def early_reviews(movies: str, key: str) -> str:
     """A subquery of each movie's distinct reviews before the first one that is dated after its release."""
     return f"""(
-        SELECT m.{key}, r.* EXCLUDE (tconst) FROM ({movies}) m JOIN (SELECT DISTINCT * FROM user_reviews) r USING (tconst)
+        SELECT m.{key}, r.* EXCLUDE (tconst)
+        FROM ({movies}) m JOIN (SELECT DISTINCT * FROM user_reviews) r USING (tconst)
         WHERE release_day IS NOT NULL
         QUALIFY count(*) FILTER ({written_date("review_date")} > release_day)
             OVER (PARTITION BY m.{key} ORDER BY review_id) = 0)"""
@@ -65,7 +67,8 @@ WHERE release_day IS NOT NULL
 """
 
 LISTED_REVIEW_MEANS_SQL = f"""
-SELECT row_id, coalesce(vectors, 0) AS vector_count, coalesce([x / vectors FOR x IN totals], {ZERO_VECTOR}) AS review_mean
+SELECT row_id, coalesce(vectors, 0) AS vector_count,
+       coalesce([x / vectors FOR x IN totals], {ZERO_VECTOR}) AS review_mean
 FROM movie_budgets LEFT JOIN {vector_sums(early_reviews(MATCHED_MOVIES_SQL, "row_id"), "row_id")} USING (row_id)
 """
 

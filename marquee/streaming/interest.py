@@ -35,5 +35,6 @@ def stream_prerelease_interest(
         windows = with_window_readings(movies, F.col("title"), periods.read(keywords))
         averages.upsert(windows.where(F.col("days_read") > 0).select("row_id", "day_count", "interest_average"))
 
-    run_updates(latest_readings(tables.stream("search_interest", files_per_batch)), update_movies, outputs, TABLE, every)
+    readings = tables.stream("search_interest", files_per_batch)
+    run_updates(latest_readings(readings), update_movies, outputs, TABLE, every)
     return averages.read()

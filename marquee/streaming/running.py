@@ -11,7 +11,8 @@ from marquee.sources.outputs import Outputs
 def run_stream(writer: DataStreamWriter, outputs: Outputs, name: str, every: str | None) -> None:
     """Work through the files that have arrived, then return; with `every`, such as '1 minute', keep going."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.option("checkpointLocation", f"{outputs.folder}/{name}_checkpoint").trigger(**trigger).start().awaitTermination()
+    query = writer.option("checkpointLocation", f"{outputs.folder}/{name}_checkpoint").trigger(**trigger).start()
+    query.awaitTermination()
 
 
 def run_updates(

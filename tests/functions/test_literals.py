@@ -41,7 +41,8 @@ def test_generated_and_damaged_literals(spark):
         return draw.choice([None, True, -7, 0, 2**63, 1.5, *["".join(draw.choices(pieces, k=draw.randrange(4)))] * 8])
 
     def literal() -> str:
-        entries = [{"id": draw.choice([1, 2, value()]), draw.choice(["name", "job", "other"]): value()} for _ in range(2)]
+        keys = draw.choices(["name", "job", "other"], k=2)
+        entries = [{"id": draw.choice([1, 2, value()]), key: value()} for key in keys]
         printed = repr(entries)
         cut = draw.randrange(len(printed))
         return draw.choice([printed, printed[:cut] + draw.choice(["", *pieces]) + printed[cut + 1 :]])

@@ -37,7 +37,13 @@ def test_nested_tables_count_inside_their_cell():
 
 _LEAVES = st.sampled_from(["a", " b ", "&amp;", "&nbsp;", "<br>", "<br/>", "<!-- <a>x</a> -->", "<script><a></script>"])
 _WRAPPERS = st.sampled_from(
-    ['<div class="p q">{}</div>', "<SPAN>{}</span>", '<a href="?a>b">{}</a>', "<b>{}</b>", "<table><tr><td>{}</td></tr></table>"]
+    [
+        '<div class="p q">{}</div>',
+        "<SPAN>{}</span>",
+        '<a href="?a>b">{}</a>',
+        "<b>{}</b>",
+        "<table><tr><td>{}</td></tr></table>",
+    ]
 )
 _PAGES = st.recursive(_LEAVES, lambda inner: st.builds(str.format, _WRAPPERS, st.lists(inner, max_size=4).map("".join)))
 

@@ -54,4 +54,5 @@ def test_metrics_follow_from_the_written_predictions_and_test_revenues_play_no_p
 def test_errors_without_train_rows_or_variation(spark):
     schema = "split string, revenue double, predicted_revenue double"
     assert revenue_errors(small_table(spark, [("test", 1.0, None)], schema)).collect() == [("test", 1, *[None] * 4)]
-    assert revenue_errors(small_table(spark, [("train", 3.0, 1.0)] * 2, schema)).collect() == [("train", 2, 2, 2, None, 0)]
+    constant = small_table(spark, [("train", 3.0, 1.0)] * 2, schema)
+    assert revenue_errors(constant).collect() == [("train", 2, 2, 2, None, 0)]

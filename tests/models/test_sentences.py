@@ -19,7 +19,9 @@ def varint(number: int) -> bytes:
 def message(*fields: tuple[int, int | bytes]) -> bytes:
     """Numbered fields in the protocol buffer wire format, in which ONNX files are written."""
     return b"".join(
-        varint(number << 3) + varint(value) if isinstance(value, int) else varint(number << 3 | 2) + varint(len(value)) + value
+        varint(number << 3) + varint(value)
+        if isinstance(value, int)
+        else varint(number << 3 | 2) + varint(len(value)) + value
         for number, value in fields
     )
 

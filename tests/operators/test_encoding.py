@@ -25,7 +25,8 @@ def test_codes_follow_code_point_order_whether_inlined_or_joined(spark, max_inli
     table = small_table(spark, rows, "id int, tags array<string>, kinds array<string>")
     codes = CategoryCodes(table, ["tags", "kinds"], max_inline)
     encoded = codes.encode(table, "id").withColumn("flags", one_hot("tags", codes.count("tags")))
-    assert sorted(encoded.collect()) == [(1, [1, 0, 1], [1], [1, 1, 0]), (2, [2], [0], [0, 0, 1]), (3, [0], [0], [1, 0, 0])]
+    expected = [(1, [1, 0, 1], [1], [1, 1, 0]), (2, [2], [0], [0, 0, 1]), (3, [0], [0], [1, 0, 0])]
+    assert sorted(encoded.collect()) == expected
     assert codes.values("tags") == ["Z", "b", "é"]
     assert by_key(codes.table().where("category = 'kinds'"), "code", "value") == {0: "ｚ", 1: "𝔊"}
 

@@ -57,7 +57,7 @@ def test_nearest_year_match(spark):
     }
     rows = small_table(spark, expected, "title string, released int")
     options = small_table(spark, candidates, "name string, year int, id string")
-    matched = match_nearest_year(rows, F.col("title"), F.col("released"), options).select("title", "released", "match.id")
+    matched = match_nearest_year(rows, F.col("title"), F.col("released"), options).select(*rows.columns, "match.id")
     assert {(title, year): found for title, year, found in matched.collect()} == expected
 
 
@@ -79,7 +79,7 @@ def test_lists_keep_order_repeats_and_their_row(spark):
 
 def test_windows_include_both_ends_wherever_they_fall(spark):
     days = [date(1969, 12, 10) + timedelta(number) for number in range(40)]
-    events = small_table(spark, [("k", day, 2**number) for number, day in enumerate(days)], "key string, day date, v long")
+    events = small_table(spark, [("k", day, 2**n) for n, day in enumerate(days)], "key string, day date, v bigint")
     rows = small_table(spark, [(n, "k", day) for n, day in enumerate([*days, None])], "id int, key string, end date")
     sums = with_window_aggregates(rows, "key", "end", 6, events, "day", {"total": F.sum("v")})
     expected = {number: 2 ** (number + 1) - 2 ** max(number - 6, 0) for number in range(40)}
@@ -87,6 +87,7 @@ def test_windows_include_both_ends_wherever_they_fall(spark):
 
 
 def test_earlier_totals_leave_out_the_same_day(spark):
-    rows = small_table(spark, [("a", 1, 1), ("a", 2, 10), ("a", 2, 100), ("a", 5, 7), ("b", 9, 3)], "k string, d int, v int")
+    amounts = [("a", 1, 1), ("a", 2, 10), ("a", 2, 100), ("a", 5, 7), ("b", 9, 3)]
+    rows = small_table(spark, amounts, "k string, d int, v int")
     totals = earlier_totals(rows, ["k"], "d", {"before": F.col("v")})
     assert by_key(totals, "d", "before") == {1: None, 2: 1, 5: 111, 9: None}

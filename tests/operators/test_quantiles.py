@@ -23,8 +23,9 @@ def test_weighted_quantiles_are_exact_for_any_distribution(spark, max_values):
         "single": np.array([3.0]),
     }
     weights = {name: 1 + np.arange(len(values)) % 2 for name, values in groups.items()}
-    rows = [(name, *pair) for name in groups for pair in zip(groups[name].tolist(), weights[name].tolist(), strict=True)]
-    table = small_table(spark, [*rows, ("long tail", None, 1), ("no values", None, 1)], "name string, v double, w bigint")
+    rows = [(name, float(v), int(w)) for name in groups for v, w in zip(groups[name], weights[name], strict=True)]
+    nulls = [("long tail", None, 1), ("no values", None, 1)]
+    table = small_table(spark, rows + nulls, "name string, v double, w bigint")
 
     size = F.count("*").alias("size")
     result = exact_quantiles(table, ["name"], F.col("v"), QUANTILES, size, weight=F.col("w"), max_values=max_values)

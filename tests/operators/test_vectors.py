@@ -19,8 +19,8 @@ def tiny_batches(configure):
 def test_plain_and_running_sums(spark):
     draw = np.random.default_rng(0)
     rows = [
-        (str(draw.choice(list("aaabcdef"))), int(draw.integers(12)), draw.normal(size=3).tolist() if number % 5 else None)
-        for number in range(400)
+        (str(draw.choice(list("aaabcdef"))), int(draw.integers(12)), draw.normal(size=3).tolist() if n % 5 else None)
+        for n in range(400)
     ] + [("none", 0, None)]
     table = small_table(spark, rows, "key string, step int, v array<double>")
 

@@ -15,8 +15,9 @@ HEADER = ["", "Released", "Movie", "Budget", "Domestic", "Worldwide"]
 
 
 def test_listing_pages_without_a_table_are_reported(spark, tables, outputs):
-    listing = html_table(HEADER, ["too", "short"], ["1,001", "Unknown", "<b>A &amp; B</b>", "&nbsp;$1,000", "$0", "-$5"])
-    log = fetches(("budget_list", "1", listing), ("budget_list", "2", "<p>Back soon</p>"), ("budget_list", "3", "", 503))
+    movie = ["1,001", "Unknown", "<b>A &amp; B</b>", "&nbsp;$1,000", "$0", "-$5"]
+    listing = html_table(HEADER, ["too", "short"], movie)
+    log = fetches(("budget_list", "1", listing), ("budget_list", "2", "<p>Closed</p>"), ("budget_list", "3", "", 503))
     result = budget_listing_ingest(spark, tables(fetch_log=log), outputs.folder)
     assert result.collect() == [("1", 1, 1001, "Unknown", "A & B", 1000, 0, None)]
     problems = outputs.table("budget_listing_problems").read()
@@ -73,8 +74,9 @@ def test_a_worldwide_line_always_wins_and_a_domestic_one_only_fills_a_gap(spark,
 def test_collected_movies_are_done_even_without_a_page(spark, tables, outputs):
     box_office_collect(spark, tables(**us_titles(t1="One")), outputs.folder)
     page = box_office_page([("Domestic", "$4")])
-    later = tables(**us_titles(t1="One", t2="Two"), fetch_log=fetches(("box_office", "t1", page), ("box_office", "t2", page)))
-    assert by_key(box_office_collect(spark, later, outputs.folder), "tconst", "domestic_revenue") == {"t1": None, "t2": 4}
+    log = fetches(("box_office", "t1", page), ("box_office", "t2", page))
+    later = box_office_collect(spark, tables(**us_titles(t1="One", t2="Two"), fetch_log=log), outputs.folder)
+    assert by_key(later, "tconst", "domestic_revenue") == {"t1": None, "t2": 4}
 
 
 def test_each_amount_comes_from_the_first_source_that_has_it(spark, tables, outputs):

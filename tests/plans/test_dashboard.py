@@ -19,7 +19,7 @@ def test_publishing_replaces_every_table_by_the_result_of_its_job(spark, dataset
 def test_approximate_quartiles_are_values_near_the_right_place(spark, tables):
     amounts = {2000: [7], 2001: [5, 9], 2002: sorted(1 + number**3 % 99_991 for number in range(40_000))}
     pairs = [(year, amount) for year in amounts for amount in [*amounts[year], 0, -1, None]]
-    rows = [{"row_id": id, "release_date": f"{year}-01-01", "budget": amount} for id, (year, amount) in enumerate(pairs)]
+    rows = [{"row_id": n, "release_date": f"{year}-01-01", "budget": amount} for n, (year, amount) in enumerate(pairs)]
     found = by_key(approx_budget_quartiles(spark, tables(movie_budgets=rows)), "release_year")
     for year, values in amounts.items():
         assert (found[year]["measure_name"], found[year]["value_count"]) == ("budget", len(values))

@@ -22,7 +22,9 @@ def fail(*_):
 def data_dir(tables) -> str:
     return tables(
         movie_budgets=[{"row_id": number, "title": "One", "release_date": "1980-01-02"} for number in (3, 1, 2)],
-        search_interest=[{"keyword": "One", "interest_date": date(1980, 1, 1), "interest": 8, "fetched_at": CRAWL_START}],
+        search_interest=[
+            {"keyword": "One", "interest_date": date(1980, 1, 1), "interest": 8, "fetched_at": CRAWL_START}
+        ],
         **us_titles(t1="One"),
     )
 

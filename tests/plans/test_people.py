@@ -28,7 +28,8 @@ def test_credibility_with_other_parameters(spark, tables, outputs):
     assert outputs.table("actor_credibility").read().collect() == [(7, "Ann", 300, 100, 800, 3, 2 / 3, score)]
     assert by_key(outputs.table("movie_credibility").read(), "row_id", "budget") == {1: 5, 2: None}
     assert outputs.document("actor_credibility_report").read() == {"history_rows": 3, "pairs": 3}
-    assert outputs.document("movie_credibility_report").read() == {"total_rows": 2, "matched_rows": 1, "match_rate": 0.5}
+    report = outputs.document("movie_credibility_report").read()
+    assert report == {"total_rows": 2, "matched_rows": 1, "match_rate": 0.5}
 
 
 def test_the_first_movies_without_a_cast_are_listed(spark, tables, outputs):

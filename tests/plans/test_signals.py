@@ -33,9 +33,11 @@ def test_a_rerun_keeps_finished_interest_and_fills_in_the_rest(spark, tables, ou
 
 
 def test_an_empty_review_list_counts_as_finished(spark, tables, outputs):
-    prerelease_reviews_collect(spark, tables(movie_budgets=releases("2020-05-05"), **us_titles(t1="One")), outputs.folder)
+    without_page = tables(movie_budgets=releases("2020-05-05"), **us_titles(t1="One"))
+    prerelease_reviews_collect(spark, without_page, outputs.folder)
     # These reviews are made up for the test.
-    page = review_page((None, "Undated", "a<br>b"), ("May 5, 2020", None, None), ("May 6, 2020", "Late", ""), (None, "x", ""))
+    early = [(None, "Undated", "a<br>b"), ("May 5, 2020", None, None)]
+    page = review_page(*early, ("May 6, 2020", "Late", ""), (None, "After the late one", ""))
     log = fetches(("review_page", "t1", page))
     later = tables(movie_budgets=releases("2020-05-05", "2020-05-05"), **us_titles(t1="One"), fetch_log=log)
     assert by_key(prerelease_reviews_collect(spark, later, outputs.folder), "row_id", "reviews") == {
@@ -104,5 +106,6 @@ def test_editor_estimates_are_close_for_small_and_large_articles(spark, tables):
 def test_editor_estimates_come_with_exact_dates(spark, datasets):
     exact = by_key(run_sql(sql.EXACT_EDITOR_COUNTS_SQL, datasets["sample"]), "article")
     assert by_key(approx_editor_counts(spark, datasets["sample"]), "article") == {
-        article: {"approx_editors": pytest.approx(row.pop("editors"), rel=0.05), **row} for article, row in exact.items()
+        article: {"approx_editors": pytest.approx(row.pop("editors"), rel=0.05), **row}
+        for article, row in exact.items()
     }

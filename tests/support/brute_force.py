@@ -64,7 +64,8 @@ def text(element: Element | None) -> str:
 
 
 def _integer(value: str | None, bits: int = 64) -> int | None:
-    readable = value and re.fullmatch(r"[+-]?[0-9]+", value.strip()) and -(2 ** (bits - 1)) <= int(value) < 2 ** (bits - 1)
+    limit = 2 ** (bits - 1)
+    readable = value and re.fullmatch(r"[+-]?[0-9]+", value.strip()) and -limit <= int(value) < limit
     return int(value) if readable else None
 
 
@@ -116,7 +117,8 @@ def budget_listing_upsert(data_dir: str) -> list[dict]:
         news = {name: value for name in AMOUNTS if (value := winners.get(identity, row)[name]) not in (None, row[name])}
         merged.append(row | news | {"change_type": "updated" if news else "unchanged"})
     merged += [row | {"row_id": None, "change_type": "inserted"} for row in unseen.values()]
-    return [{name: row[name] for name in ("row_id", "title", "release_date", *AMOUNTS, "change_type")} for row in merged]
+    columns = ("row_id", "title", "release_date", *AMOUNTS, "change_type")
+    return [{name: row[name] for name in columns} for row in merged]
 
 
 def movie_page_lookup(data_dir: str) -> list[dict]:
@@ -207,7 +209,8 @@ def movie_page_financials(data_dir: str) -> list[dict]:
     for movie in run_sql(US_MOVIE_CATALOG_SQL, data_dir):
         slug = "-".join(re.findall(r"[^\W_]+", re.sub("[:']", "", movie["primary_title"] or "")))
         tried = [money(slug), money(f"{slug}-({movie['start_year']})")] if movie["primary_title"] else []
-        rows.append({"tconst": movie["tconst"]} | (first([t for t in tried if t["budget"] or t["revenue"]]) or money(None)))
+        with_money = [page for page in tried if page["budget"] or page["revenue"]]
+        rows.append({"tconst": movie["tconst"]} | (first(with_money) or money(None)))
     return rows
 
 
@@ -219,7 +222,7 @@ def _lines(page: Element, box: str) -> list[tuple[str, int | None]]:
 def _revenues(body: str | None) -> dict:
     markets = ("Domestic", "International", "Worldwide")
     lines = _lines(parse(body), "performance-summary-table")
-    found = {first([each for each in markets if each in label]): amount for label, amount in lines if amount is not None}
+    found = {first([m for m in markets if m in label]): amount for label, amount in lines if amount is not None}
     return {f"{market.lower()}_revenue": found.get(market) for market in markets}
 
 
@@ -230,7 +233,8 @@ def box_office_collect(data_dir: str) -> list[dict]:
 
 def stream_box_office_append(data_dir: str) -> list[dict]:
     return [
-        {"fetch_id": row["fetch_id"], "tconst": row["request_key"], "fetched_at": row["fetched_at"]} | _revenues(row["body"])
+        {"fetch_id": row["fetch_id"], "tconst": row["request_key"], "fetched_at": row["fetched_at"]}
+        | _revenues(row["body"])
         for row in _successes(data_dir, "box_office")
     ]
 
@@ -271,7 +275,10 @@ def budget_coverage_report(data_dir: str) -> list[dict]:
         "api": run_sql(collection.API_FINANCIALS_SQL, data_dir),
         "backfill": financials_backfill(data_dir),
     }
-    counts = {name: sum(r["tconst"] in movies and r["budget"] is not None for r in rows) for name, rows in sources.items()}
+    counts = {
+        name: sum(row["tconst"] in movies and row["budget"] is not None for row in rows)
+        for name, rows in sources.items()
+    }
     return [
         {"source": name, "total_movies": len(movies), "with_budget": count, "missing_budget": len(movies) - count}
         | {"percent_missing": 100 * (1 - count / len(movies)) if movies else None}
@@ -306,7 +313,8 @@ def prerelease_reviews_collect(data_dir: str) -> list[dict]:
             if (article.pop("review_day") or movie["release_day"]) > movie["release_day"]:
                 break
             reviews.append(article)
-        rows.append({"row_id": movie["row_id"], "tconst": movie["tconst"], "review_count": len(reviews), "reviews": reviews})
+        ids = {"row_id": movie["row_id"], "tconst": movie["tconst"]}
+        rows.append(ids | {"review_count": len(reviews), "reviews": reviews})
     return rows
 
 
@@ -315,7 +323,9 @@ def match_rate_report(data_dir: str) -> list[dict]:
     keywords = {row["keyword"] for row in read_table(data_dir, "search_interest")}
     counts = {
         "title_basics": sum(movie["tconst"] is not None for movie in movies),
-        "catalog_movies": len({r["row_id"] for r in run_sql(MOVIE_CREDIBILITY_SQL, data_dir) if r["movie_id"] is not None}),
+        "catalog_movies": len(
+            {row["row_id"] for row in run_sql(MOVIE_CREDIBILITY_SQL, data_dir) if row["movie_id"] is not None}
+        ),
         "movie_page": sum(row["page_key"] is not None for row in movie_page_lookup(data_dir)),
         "search_interest": sum(movie["title"] in keywords for movie in movies),
     }

@@ -27,7 +27,7 @@ FAR_DATES = ["Jan 1, 1990", "1991-01-01", "2026-01-01", "Jan 02, 2026", "1582-10
 NUMBERS = [None, "", "0", " 7.0\t", "1e3", "-5", "+.5", "NaN", "1,200", "Infinity", "1e999", "0x10", "1d", "٣"]
 MONEY = ["$1,000", "&nbsp;$25", "$0", "-", "", "-$5", "$1.5 million", "$ 7", "$99999999999999999999", "+3", "$70,000"]
 LISTS = [None, "", " , ", "Action", "action", "Drama, Action", "English,English", " Adventure\xa0,", "count", "A.`b`"]
-BROKEN_BODIES = [None, "", "<html><p>Back soon</p></html>", '{"results": {"bindings": [', "{} trailing", "<table><tr><td"]
+BROKEN_BODIES = [None, "", "<html><p>Back soon</p></html>", '{"results": {"bindings": [', "{} x", "<table><tr><td"]
 
 TITLE_IDS = [f"tt{number}" for number in range(90)]
 PERSON_IDS = [f"nm{number}" for number in range(22)]
@@ -106,7 +106,8 @@ class _Maker(random.Random):
         def entry() -> dict:
             number, job = self.hot(range(len(NAMES))), self.choice(["Director", "Director", "director", "Writer"])
             person_id = self.mostly(2**62 + number if number == 3 else number, [number, "7", 1.5, True, 2**70])
-            return self.sparse(note="x, 'id': 9", id=person_id, name=self.mostly(NAMES[number], NAMES), job=job, ok=False)
+            name = self.mostly(NAMES[number], NAMES)
+            return self.sparse(note="x, 'id': 9", id=person_id, name=name, job=job, ok=False)
 
         literal = repr(self.some(entry, 5))
         return self.mostly(literal, [literal, None, "", literal[:-2], literal + " x", "{'id': 1}", "[{'id': null}]"])
@@ -151,7 +152,8 @@ class _Maker(random.Random):
         ]
         values = [*MONEY, "98 minutes", "98&nbsp;minutes", "about 98", "<a>X</a> / <a> Y </a>", "<a></a>Z", "$, or $5"]
         facts = self.some(lambda: [self.choice(labels), *self.some(lambda: self.choice(values), 2)], 16)
-        headings = ["Cast", "PRINCIPAL CAST", " Lead Ensemble Members ", "Supporting Cast", "Production and Technical Credits"]
+        headings = ["Cast", "PRINCIPAL CAST", " Lead Ensemble Members ", "Supporting Cast"]
+        headings.append("Production and Technical Credits")
         sections = self.some(lambda: f"<h3>{self.choice(headings)}</h3>" + self.mostly(self.people_table(24), [""]), 5)
         hidden = "<!-- <table><tr><td>Genre</td><td>No</td></tr></table> --><script>t = '<table>Cast'</script>"
         return hidden + self.mostly(html_table(*facts), [html_table(["Outer", html_table(*facts)])]) + "".join(sections)
@@ -159,7 +161,8 @@ class _Maker(random.Random):
     def listing_page(self, budgets: list[dict]) -> str:
         def row() -> list[str]:
             movie = self.choice(budgets[:25])
-            cells = [self.choice(["1,001", " 7 ", "-2", "n/a"]), movie["release_date"] or "", escape(movie["title"] or "New")]
+            rank = self.choice(["1,001", " 7 ", "-2", "n/a"])
+            cells = [rank, movie["release_date"] or "", escape(movie["title"] or "New")]
             return cells + self.choices(MONEY, k=self.choice([2, 3, 3, 3, 4]))
 
         return html_table(*self.some(row, 14)) + html_table(row(), row())
@@ -174,10 +177,12 @@ class _Maker(random.Random):
         def review() -> dict:
             details = self.sparse(rating=self.choice([4, 7.5]))
             created = self.choice(["2020-01-02T03:04:05Z", "", "Today"])
-            return self.sparse(author=self.choice(NAMES), author_details=details, created_at=created, content=self.title_name())
+            author, content = self.choice(NAMES), self.title_name()
+            return self.sparse(author=author, author_details=details, created_at=created, content=content)
 
         def fact() -> dict:
-            labels = {f"{name}Label": self.choice(NAMES) for name in ("actor", "director", "company", "genre", "rating")}
+            kinds = ("actor", "director", "company", "genre", "rating")
+            labels = {f"{name}Label": self.choice(NAMES) for name in kinds}
             figures = {"budget": self.choice(NUMBERS), "runtime": self.choice([*NUMBERS, "-1.9", "1e12"])}
             return self.sparse(**labels, **figures, date=self.date_text())
 
@@ -190,8 +195,9 @@ class _Maker(random.Random):
             return self.sparse(timestamp=self.choice(stamps), views=self.mostly(self.randrange(99), [1.5, -1]))
 
         def revision() -> dict:
-            stamp = self.mostly("2025-03-09T02:30:00Z", ["2025-02-30T00:00:00Z", "2025-03-09 02:30:00", "2025-03-09T24:00:00Z"])
-            return self.sparse(revid=self.randint(390, 420), timestamp=stamp, user=self.choice(NAMES), size=self.randrange(99))
+            unreadable = ["2025-02-30T00:00:00Z", "2025-03-09 02:30:00", "2025-03-09T24:00:00Z"]
+            stamp, revid = self.mostly("2025-03-09T02:30:00Z", unreadable), self.randint(390, 420)
+            return self.sparse(revid=revid, timestamp=stamp, user=self.choice(NAMES), size=self.randrange(99))
 
         texts = [None, "", " A &amp; B ", "One<br/> <br>two <i>three</i>"]
         markets = ["Domestic (<i>60%</i>)", "International", "Worldwide", "worldwide", "Worldwide less Domestic"]
@@ -215,7 +221,9 @@ class _Maker(random.Random):
             ),
             "graph_dates": lambda: bindings(*self.some(dated, 12)),
             "page_views": lambda: {"items": self.some(views, 12)},
-            "revisions": lambda: {"query": {"pages": {page: self.sparse(revisions=self.some(revision, 4)) for page in "91"}}},
+            "revisions": lambda: {
+                "query": {"pages": {page: self.sparse(revisions=self.some(revision, 4)) for page in ("9", "1")}}
+            },
         }[kind]()
 
     def fetch_log(self, budgets: list[dict]) -> list[dict]:
@@ -226,7 +234,7 @@ class _Maker(random.Random):
             "budget_list": [str(rank) for rank in range(1, 300, 25)],
             "movie_page": [slug + year for slug in slugs for year in ("", "-(2017)", "-(2019)")],
             "movie": [str(api_id) for api_id in API_IDS],
-            "movie_reviews": [f"{api_id}/{page}" for api_id in API_IDS[:12] for page in ("1", "2", "3", "4", "0", "01")],
+            "movie_reviews": [f"{api_id}/{page}" for api_id in API_IDS[:12] for page in (1, 2, 3, 4, 0, "01")],
             "graph_dates": [f"batch-{number}" for number in range(9)],
             "page_views": articles,
             "revisions": articles,

@@ -70,7 +70,8 @@ def us_titles(**titles: str | None) -> dict[str, list[dict]]:
 
 
 def html_table(*rows: Iterable[str]) -> str:
-    return "<table>" + "".join("<tr>" + "".join(f"<td>{cell}</td>" for cell in row) + "</tr>" for row in rows) + "</table>"
+    cells = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)
+    return "<table>" + "".join(f"<tr>{row}</tr>" for row in cells) + "</table>"
 
 
 def box_office_page(performance: Iterable[tuple] = (), summary: Iterable[tuple] = ()) -> str:
@@ -95,7 +96,10 @@ def review_page(*reviews: tuple) -> str:
         '<div data-testid="review-summary"><a><h3>{}</h3></a></div>',
         '<div class="review-body">{}</div>',
     )
-    articles = ("".join(part.format(text) for part, text in zip(parts, each, strict=True) if text is not None) for each in reviews)
+    articles = (
+        "".join(part.format(text) for part, text in zip(parts, review, strict=True) if text is not None)
+        for review in reviews
+    )
     return "".join(f'<article class="card user-review-item">{article}</article>' for article in articles)
 
 
