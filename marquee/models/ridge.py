@@ -1,8 +1,10 @@
 """Ridge regression on wide, mostly sparse inputs."""
 
+import math
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +14,7 @@ from marquee.sources.outputs import measure
 from marquee.sources.scratch import materialize
 
 _TOLERANCE = 1e-5
-_MAX_ITERATIONS = 2000
+_MAX_PASSES = 2000
 
 
 def decorrelated(train: DataFrame, vector: Column, length: int) -> tuple[Column, int]:
@@ -27,31 +29,49 @@ def decorrelated(train: DataFrame, vector: Column, length: int) -> tuple[Column,
     return projected(vector, spread.mean, axes / scales[:, None]), axes.shape[1]
 
 
-def with_sparse_features(rows: DataFrame, keep: list[str], size: int, places: Column, values: Column) -> DataFrame:
-    """The columns `keep`, materialized together with `features`: a vector with `values` at the rising `places`."""
+def _with_features(rows: DataFrame, size: int) -> DataFrame:
+    """Materialize the rows with the sparse vector `features` in place of `places` and `values`."""
+    others = rows.drop("places", "values")
     # SQL has no constructor for sparse vectors, but a struct with their stored layout reads back as one.
-    layout = F.struct(F.lit(0), F.lit(size), places, values).cast(VectorUDT.sqlType().toNullable())
-    schema = StructType(list(rows.select(*keep).schema)).add("features", VectorUDT())
-    return materialize(rows.select(*keep, layout.alias("features")), schema)
+    layout = F.struct(F.lit(0), F.lit(size), "places", "values").cast(VectorUDT.sqlType().toNullable())
+    schema = StructType(list(others.schema)).add("features", VectorUDT())
+    return materialize(rows.select(*others.columns, layout.alias("features")), schema)
+
+
+def _penalty_rows(spark: SparkSession, size: int, alpha: float, total_weight: int) -> DataFrame:
+    """One row per input, whose weighted squared error is `alpha` times the square of that input's coefficient."""
+    weight = total_weight / size
+    rows = spark.range(size, numPartitions=1).select(
+        F.lit(0.0).alias("label"),
+        F.lit(weight).alias("weight"),
+        F.array("id").alias("places"),
+        F.array(F.lit(math.sqrt(alpha / weight))).alias("values"),
+    )
+    return _with_features(rows, size + 1)
+
 
+def ridge_predictions(rows: DataFrame, size: int, is_train: Column, label: str, alpha: float) -> DataFrame:
+    """Add the `prediction` of the model that minimises squared train errors plus `alpha` times squared coefficients.
 
-def ridge_predictions(rows: DataFrame, train: DataFrame, label: str, prediction: str, alpha: float) -> DataFrame:
-    """Predict `label` from `features` with the model that minimises squared errors plus `alpha` times squared weights.
+    A row has `size` inputs, given as `values` at rising `places`. The intercept is free of the penalty, and without
+    train rows the predictions are null.
 
-    The intercept is free of the penalty. Without train rows, predictions are null.
+    The penalty enters as extra rows rather than as Spark's `regParam`. The optimum is the same, but the solver scales
+    each input by its deviation, and only this way does the penalty count in that. With thousands of rare terms it
+    then needs less than half as many passes. Together the extra rows weigh as much as the data, which keeps the
+    intercept's column of ones well scaled too.
     """
-    labels = measure(train, count=F.count("*"), low=F.min(label), high=F.max(label), deviation=F.stddev_samp(label))
+    intercept = {"places": F.array_append("places", size), "values": F.array_append("values", 1.0)}
+    examples = _with_features(rows.withColumns(intercept), size + 1)
+    train = examples.where(is_train)
+    labels = measure(train, count=F.count("*"), low=F.min(label), high=F.max(label), mean=F.avg(label))
     if labels["low"] == labels["high"]:
-        return rows.withColumn(prediction, F.lit(labels["low"]).cast("double"))
-    # Spark averages the errors and scales the label to unit deviation; this penalty undoes both.
-    penalty = alpha * labels["deviation"] / labels["count"]
-    regression = LinearRegression(
-        labelCol=label,
-        predictionCol=prediction,
-        regParam=penalty,
-        standardization=False,
-        solver="l-bfgs",
-        tol=_TOLERANCE,
-        maxIter=_MAX_ITERATIONS,
+        return examples.withColumn("prediction", F.lit(labels["low"]).cast("double")).drop("features")
+
+    centred = train.select((F.col(label) - labels["mean"]).alias("label"), F.lit(1.0).alias("weight"), "features")
+    penalized = centred.unionByName(_penalty_rows(rows.sparkSession, size, alpha, labels["count"]))
+    solver = LinearRegression(
+        weightCol="weight", fitIntercept=False, solver="l-bfgs", tol=_TOLERANCE, maxIter=_MAX_PASSES
     )
-    return regression.fit(train).transform(rows)
+    predicted = solver.fit(penalized).transform(examples)
+    return predicted.withColumn("prediction", F.col("prediction") + labels["mean"]).drop("features")

@@ -42,8 +42,8 @@ def with_release_day(movies: DataFrame, fetch_log: DataFrame) -> DataFrame:
 
 
 def dated_us_movies(tables: Tables) -> DataFrame:
-    """The US movies whose `release_day` the API knows."""
-    return with_release_day(us_movies(tables), tables["fetch_log"]).where(F.isnotnull("release_day"))
+    """The US movies whose `release_day` the API knows, materialized because every user reads them several times."""
+    return materialize(with_release_day(us_movies(tables), tables["fetch_log"]).where(F.isnotnull("release_day")))
 
 
 def api_money(fetch_log: DataFrame) -> DataFrame:

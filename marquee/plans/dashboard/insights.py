@@ -14,10 +14,8 @@ from marquee.operators.correlation import correlations
 from marquee.operators.quantiles import exact_quantiles
 from marquee.operators.small_tables import one_row_each, small_table, with_rank
 from marquee.plans.hits.features import Features, measured_features
-from marquee.plans.hits.master import cleaned, hit_split, labelled, movie_figures, primary_genre
-from marquee.plans.hits.rule import movies_with_track_records
+from marquee.plans.hits.master import cleaned_list, hit_split, labelled, movie_figures, primary_genre, tracked_figures
 from marquee.plans.signals.interest import AS_OF
-from marquee.plans.titles.matching import listed_movies
 from marquee.sources.outputs import Outputs
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
@@ -41,10 +39,6 @@ GRADED_FACTORS = {
 QUANTILE_ACCURACY = 1000
 
 
-def _cleaned_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(listed_movies(Tables(spark, data_dir)))
-
-
 def _long_form(movies: DataFrame, columns: Iterable[str]) -> DataFrame:
     return movies.select(one_row_each("feature", {name: {"value": F.col(name).cast("double")} for name in columns}))
 
@@ -140,12 +134,12 @@ def factor_hit_rates(movies: DataFrame) -> DataFrame:
 
 def budgets_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the movies of each release year and give the exact spread of their budgets."""
-    return yearly_budgets(_cleaned_list(spark, data_dir))
+    return yearly_budgets(cleaned_list(Tables(spark, data_dir)))
 
 
 def approx_budget_quartiles(spark: SparkSession, data_dir: str, *, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Estimate the yearly quartiles of budget and gross in a single pass, from small mergeable summaries."""
-    movies = _cleaned_list(spark, data_dir).where(F.isnotnull("release_year"))
+    movies = cleaned_list(Tables(spark, data_dir)).where(F.isnotnull("release_year"))
     values = movies.unpivot("release_year", ["budget", "worldwide_gross"], "measure_name", "value")
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
     named = [quartiles[place].alias(name) for place, name in enumerate(("approx_q1", "approx_median", "approx_q3"))]
@@ -155,7 +149,7 @@ def approx_budget_quartiles(spark: SparkSession, data_dir: str, *, accuracy: int
 
 def genre_roi_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare budget, gross, return and hit rate across genres. `movie_returns` gets the movies behind it."""
-    movies, outputs = labelled(_cleaned_list(spark, data_dir)), Outputs(spark, output_dir)
+    movies, outputs = labelled(cleaned_list(Tables(spark, data_dir))), Outputs(spark, output_dir)
     points = movies.select("row_id", "title", "genre", "budget", "worldwide_gross", "roi", "success_class")
     return outputs.publish("genre_roi_summary", genre_returns(outputs.publish("movie_returns", points)))
 
@@ -177,7 +171,7 @@ def target_correlations(spark: SparkSession, data_dir: str, *, as_of: date = AS_
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the shares of hits and flops on the train and test sides: the accuracy that guessing would reach."""
-    movies = labelled(_cleaned_list(spark, data_dir))
+    movies = labelled(cleaned_list(Tables(spark, data_dir)))
     counts = movies.groupBy(hit_split(), "success_class").agg(F.count("*").alias("movie_count"))
     return counts.withColumn("share", F.col("movie_count") / F.sum("movie_count").over(Window.partitionBy("split")))
 
@@ -186,7 +180,7 @@ def pair_plot_sample(
     spark: SparkSession, data_dir: str, *, share: float = PLOTTED_SHARE, as_of: date = AS_OF
 ) -> DataFrame:
     """Draw a repeatable sample of labelled movies and lay out the six panels of a pair plot of the top features."""
-    sample = labelled(movies_with_track_records(spark, data_dir, as_of)).where(in_sample(F.col("row_id"), share))
+    sample = labelled(tracked_figures(Tables(spark, data_dir), as_of)).where(in_sample(F.col("row_id"), share))
     features = measured_features()
     panels = [
         F.struct(
@@ -202,6 +196,6 @@ def pair_plot_sample(
 
 def hit_rate_by_factor(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Show how hit rate and return differ with franchise, season, budget, interest and the crew's track record."""
-    movies = labelled(movies_with_track_records(spark, data_dir, as_of))
+    movies = labelled(tracked_figures(Tables(spark, data_dir), as_of))
     needed = ["franchise", "release_month", *GRADED_FACTORS.values(), "success_class", "roi"]
     return factor_hit_rates(materialize(movies.select(*needed)))

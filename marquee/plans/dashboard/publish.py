@@ -8,12 +8,26 @@ from marquee.operators.small_tables import small_table
 from marquee.plans.dashboard import insights, quality
 from marquee.plans.hits.features import Features
 from marquee.plans.hits.master import master_rows, matched_figures
+from marquee.plans.people.prior_gross import with_prior_gross
 from marquee.plans.signals.interest import AS_OF
-from marquee.session import concurrently
+from marquee.session import concurrently, side_by_side
 from marquee.sources.outputs import Outputs
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 
+MASTER = "movie_master_table"
+
+# The tables that are computed from the master table alone.
+FROM_MASTER = {
+    "budgets_by_year": insights.yearly_budgets,
+    "completeness_matrix": quality.presence_matrix,
+    "missing_by_feature": quality.missing_counts,
+    "missing_patterns": quality.pattern_counts,
+    "genre_roi_summary": insights.genre_returns,
+    "numeric_outliers": insights.outlier_counts,
+    "correlation_matrix": insights.column_correlations,
+}
+
 
 def dashboard_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
@@ -25,16 +39,18 @@ def dashboard_publish(
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     matched = materialize(matched_figures(tables, as_of))
-    master = outputs.publish("movie_master_table", master_rows(matched, tables))
-    derived = {
-        "budgets_by_year": lambda: insights.yearly_budgets(master),
-        "completeness_matrix": lambda: quality.presence_matrix(master),
-        "missing_by_feature": lambda: quality.missing_counts(master),
-        "missing_patterns": lambda: quality.pattern_counts(master),
-        "genre_roi_summary": lambda: insights.genre_returns(master),
-        "numeric_outliers": lambda: insights.outlier_counts(master),
-        "correlation_matrix": lambda: insights.column_correlations(master),
-        "target_correlations": lambda: insights.class_correlations(Features.of(matched, tables)),
-    }
-    sizes = concurrently(spark, lambda name: (name, outputs.publish(name, derived[name]()).count()), derived)
-    return small_table(spark, [("movie_master_table", master.count()), *sizes], "table_name string, row_count bigint")
+
+    def publish(name: str, rows: DataFrame) -> tuple[str, int]:
+        return name, outputs.publish(name, rows).count()
+
+    def publish_master_tables() -> list[tuple[str, int]]:
+        master = outputs.publish(MASTER, master_rows(matched, tables))
+        derived = concurrently(spark, lambda name: publish(name, FROM_MASTER[name](master)), FROM_MASTER)
+        return [(MASTER, master.count()), *derived]
+
+    def publish_correlations() -> tuple[str, int]:
+        features = Features.of(matched, lambda: with_prior_gross(matched, tables))
+        return publish("target_correlations", insights.class_correlations(features))
+
+    sizes, last = side_by_side(spark, publish_master_tables, publish_correlations)
+    return small_table(spark, [*sizes, last], "table_name string, row_count bigint")

@@ -1,5 +1,6 @@
 """The inputs of the hit classifiers, all of which are known before a movie's release."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,11 +13,9 @@ from marquee.functions.text import items, or_unknown
 from marquee.models.classifiers import Examples
 from marquee.operators.encoding import CategoryCodes, one_hot
 from marquee.operators.joins import lookup
-from marquee.plans.hits.master import cleaned, genres, hit_split, matched_figures, primary_genre
-from marquee.plans.people.prior_gross import with_prior_gross
+from marquee.plans.hits.master import cleaned_list, genres, hit_split, primary_genre, tracked_figures
 from marquee.plans.signals.interest import AS_OF
-from marquee.plans.titles.matching import listed_movies
-from marquee.session import concurrently
+from marquee.session import side_by_side
 from marquee.sources.outputs import Outputs, measure
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
@@ -42,7 +41,7 @@ class RuntimeRule:
 
     def __init__(self, movies: DataFrame) -> None:
         by_genre = movies.groupBy(primary_genre().alias("_genre"))
-        self._medians = by_genre.agg(F.median("runtime_minutes").alias("_median"))
+        self._medians = materialize(by_genre.agg(F.median("runtime_minutes").alias("_median")))
         self._overall = measure(movies, median=F.median("runtime_minutes"))["median"]
         quartiles = F.percentile("runtime_filled", [0.25, 0.75])
         low, high = outlier_fences(quartiles[0], quartiles[1])
@@ -107,17 +106,21 @@ class Features:
     genre_names: list[str]
 
     @classmethod
-    def of(cls, matched: DataFrame, tables: Tables) -> "Features":
-        """Learn the runtime rule and the codes from materialized `matched_figures`, and apply them."""
-        runtimes, encoder = concurrently(tables.spark, lambda step: step(matched), [RuntimeRule, CategoryEncoder])
-        movies = encoder.apply(runtimes.apply(with_prior_gross(matched, tables)))
-        return cls(movies, encoder.codes.values("genres"))
+    def of(cls, cleaned_movies: DataFrame, tracked: Callable[[], DataFrame]) -> "Features":
+        """Learn runtimes and codes from the cleaned list while `tracked` adds interest and prior grosses to it."""
+        movies, runtimes, encoder = side_by_side(
+            cleaned_movies.sparkSession,
+            tracked,
+            lambda: RuntimeRule(cleaned_movies),
+            lambda: CategoryEncoder(cleaned_movies),
+        )
+        return cls(encoder.apply(runtimes.apply(movies)), encoder.codes.values("genres"))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> "Features":
         """The features of all listed movies in a folder of raw tables."""
         tables = Tables(spark, data_dir)
-        return cls.of(materialize(matched_figures(tables, as_of)), tables)
+        return cls.of(cleaned_list(tables), lambda: tracked_figures(tables, as_of))
 
     def table(self, *extra: str) -> DataFrame:
         """Id, side, class and all features of each movie, followed by any `extra` columns."""
@@ -135,14 +138,14 @@ class Features:
 
 def runtime_impute_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing runtimes with their genre's median, and pull extreme ones back to the outlier fences."""
-    movies = cleaned(listed_movies(Tables(spark, data_dir)))
+    movies = cleaned_list(Tables(spark, data_dir))
     original = F.col("runtime_minutes").alias("runtime_original")
     return RuntimeRule(movies).apply(movies).select("row_id", original, "runtime_filled", "runtime_capped")
 
 
 def category_encodings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode genres and creative type as numbers. The table `category_codes` tells what each code and flag means."""
-    movies, outputs = cleaned(listed_movies(Tables(spark, data_dir))), Outputs(spark, output_dir)
+    movies, outputs = cleaned_list(Tables(spark, data_dir)), Outputs(spark, output_dir)
     encoder = CategoryEncoder(movies)
     outputs.publish("category_codes", encoder.codes.table())
     encoded = encoder.apply(movies.select("row_id", "genre", "creative_type"))

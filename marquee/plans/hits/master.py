@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.sampling import train_or_test
 from marquee.functions.text import UNKNOWN, blank_to_null, items, or_unknown
+from marquee.plans.people.prior_gross import with_prior_gross
 from marquee.plans.signals.interest import AS_OF, in_search_era, with_interest
 from marquee.plans.titles.matching import listed_movies, with_crew_names, with_title_id
 from marquee.sources.outputs import Outputs
+from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 
 # A hit grosses at least this multiple of its budget.
@@ -72,6 +74,11 @@ def primary_genre() -> Column:
     return or_unknown(F.get(items("genre"), 0)).alias("primary_genre")
 
 
+def cleaned_list(tables: Tables) -> DataFrame:
+    """The cleaned budget list: all of the master table that needs no other table."""
+    return cleaned(listed_movies(tables))
+
+
 def _with_era_interest(tables: Tables, as_of: date) -> DataFrame:
     movies = with_interest(listed_movies(tables), F.col("title"), tables["search_interest"], as_of)
     return movies.withColumn("interest_average", F.when(in_search_era(), F.col("interest_average")))
@@ -87,6 +94,11 @@ def matched_figures(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     return cleaned(with_title_id(_with_era_interest(tables, as_of), tables))
 
 
+def tracked_figures(tables: Tables, as_of: date = AS_OF) -> DataFrame:
+    """`matched_figures` with the prior grosses of each movie's directors and writers."""
+    return with_prior_gross(materialize(matched_figures(tables, as_of)), tables)
+
+
 def master_rows(matched: DataFrame, tables: Tables) -> DataFrame:
     """The master table, made from `matched_figures`."""
     kept = [name for name in DESCRIPTIVE_COLUMNS if name in matched.columns]

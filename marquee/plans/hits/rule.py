@@ -10,10 +10,8 @@ from marquee.functions.numbers import flag
 from marquee.functions.text import items
 from marquee.models.metrics import CELLS, metrics
 from marquee.operators.small_tables import small_table
-from marquee.plans.hits.master import labelled, matched_figures
-from marquee.plans.people.prior_gross import with_prior_gross
+from marquee.plans.hits.master import labelled, tracked_figures
 from marquee.plans.signals.interest import AS_OF
-from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 
 # Points per 100 million dollars, points per 50 of search interest, and the score above which the rule says hit.
@@ -55,15 +53,9 @@ def with_rule_score(movies: DataFrame) -> DataFrame:
     )
 
 
-def movies_with_track_records(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The cleaned movies with their search interest and their crews' prior grosses."""
-    tables = Tables(spark, data_dir)
-    return with_prior_gross(materialize(matched_figures(tables, as_of)), tables)
-
-
 def rule_scores(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Score every listed movie by adding up points for money, track records, interest, franchise, season and genre."""
-    scored = with_rule_score(movies_with_track_records(spark, data_dir, as_of))
+    scored = with_rule_score(tracked_figures(Tables(spark, data_dir), as_of))
     return scored.select("row_id", "score", "predicted_class", "hit_probability", expected_roi())
 
 
@@ -84,4 +76,4 @@ def percent_thresholds(predictions: DataFrame) -> DataFrame:
 
 def rule_threshold_curves(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Show how the rule of thumb does on movies with a known outcome, at every threshold from 0 to 100 percent."""
-    return percent_thresholds(labelled(with_rule_score(movies_with_track_records(spark, data_dir, as_of))))
+    return percent_thresholds(labelled(with_rule_score(tracked_figures(Tables(spark, data_dir), as_of))))

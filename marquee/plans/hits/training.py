@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.functions.sampling import SIDES
 from marquee.models.classifiers import Boosting, Classifier
 from marquee.models.metrics import CELLS, confusion_counts, metrics
 from marquee.models.validation import Folds, SearchSpace
@@ -13,11 +14,10 @@ from marquee.operators.small_tables import small_table
 from marquee.plans.hits.classifiers import MODELS, Study, importance_table
 from marquee.plans.hits.tuning import SEARCH_SPACE, publish_search, publish_selection
 from marquee.plans.signals.interest import AS_OF
-from marquee.session import concurrently
+from marquee.session import side_by_side
 from marquee.sources.outputs import Outputs
 
 TUNED = "boosted_tuned"
-SIDES = ("train", "test")
 
 
 def hit_model_training(
@@ -41,7 +41,7 @@ def hit_model_training(
         selected = [step.feature for step in sorted(publish_selection(folds, outputs).collect())]
         return publish_search(folds, outputs, space, selected)[1:]
 
-    (best, tuned), untuned = concurrently(spark, lambda step: step(), [tune, lambda: study.fit(MODELS)])
+    (best, tuned), untuned = side_by_side(spark, tune, lambda: study.fit(MODELS))
     settings, classifiers = {**MODELS, TUNED: best}, {**untuned, TUNED: tuned}
     outputs.publish("tuned_importances", importance_table(spark, {TUNED: tuned}))
     predictions = outputs.publish("model_predictions", study.predict(classifiers, *SIDES))

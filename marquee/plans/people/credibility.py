@@ -26,7 +26,7 @@ from marquee.plans.people.credits import (
     with_catalog_key,
 )
 from marquee.plans.titles.matching import listed_movies
-from marquee.session import concurrently
+from marquee.session import concurrently, side_by_side
 from marquee.sources.outputs import Outputs, measure
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
@@ -88,17 +88,20 @@ class _Scoring:
         return cls(*concurrently(tables.spark, materialize, inputs), min_movies)
 
     def publish(self, outputs: Outputs, role: str) -> DataFrame:
-        """Write the table `<role>_credibility` and its report."""
+        """Write the table `<role>_credibility` and its report. Only actors get a median."""
         credits = self.credits.where(F.col("credit_role") == role)
-        records = materialize(track_records(credits, self.results))
-        pairs = measure(records, pairs=F.coalesce(F.sum("movie_count"), F.lit(0)))
-        outputs.report(f"{role}_credibility", history_rows=self.results.count(), **pairs)
-        scored = records.where(F.col("movie_count") >= self.min_movies)
-        if role == ACTOR:
-            medians = median_revenues(credits, self.results)
-            columns = [*records.columns[:3], "median_box_office", *records.columns[3:]]
-            scored = scored.join(medians, _PERSON).select(*columns)
-        return outputs.publish(f"{role}_credibility", scored)
+
+        def reported_records() -> DataFrame:
+            records = materialize(track_records(credits, self.results))
+            pairs = measure(records, pairs=F.zeroifnull(F.sum("movie_count")))
+            outputs.report(f"{role}_credibility", history_rows=self.results.count(), **pairs)
+            return records.where(F.col("movie_count") >= self.min_movies)
+
+        if role != ACTOR:
+            return outputs.publish(f"{role}_credibility", reported_records())
+        scored, medians = side_by_side(outputs.spark, reported_records, lambda: median_revenues(credits, self.results))
+        columns = dict.fromkeys([*_PERSON, "avg_box_office", "median_box_office", *scored.columns])
+        return outputs.publish(f"{role}_credibility", scored.join(medians, _PERSON).select(*columns))
 
 
 def actor_credibility(

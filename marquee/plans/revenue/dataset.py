@@ -1,11 +1,9 @@
 """The table that the revenue model learns from, and its two sides."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.sampling import train_or_test
+from marquee.functions.sampling import SIDES, train_or_test
 from marquee.functions.text import name_tokens
 from marquee.functions.vectors import or_zeros
 from marquee.plans.collection.financials import backfilled_money
@@ -15,13 +13,12 @@ from marquee.plans.signals.review_cutoffs import with_stop_id
 from marquee.plans.signals.review_vectors import VECTOR_LENGTH, mean_vector, with_vector_sums
 from marquee.plans.titles.catalog import feature_films
 from marquee.plans.titles.matching import with_crew_names
-from marquee.session import concurrently
+from marquee.session import concurrently, side_by_side
 from marquee.sources.outputs import Outputs
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 
 TEST_SHARE = 0.2
-SIDES = ("train", "test")
 
 NAME_FIELDS = ("director_names", "writer_names", "cast_members")
 DATASET_COLUMNS = ("tconst", "start_year", "runtime_minutes", "genres", "budget", "revenue", *NAME_FIELDS)
@@ -32,20 +29,22 @@ def revenue_split() -> Column:
     return train_or_test(F.col("tconst"), TEST_SHARE).alias("split")
 
 
-def earning_movies(tables: Tables) -> DataFrame:
-    """The US movies with a revenue and a `release_day`, with their money, year, runtime and genres."""
-    priced = backfilled_money(materialize(dated_us_movies(tables)), tables["fetch_log"])
-    earning = priced.where(F.isnotnull("revenue")).select("tconst", "release_day", "start_year", "budget", "revenue")
+def earning_movies(dated: DataFrame, tables: Tables) -> DataFrame:
+    """Those of the dated US movies that have a revenue, with their money, year, runtime and genres."""
+    priced = backfilled_money(dated, tables["fetch_log"])
+    earning = priced.where(F.isnotnull("revenue")).select("tconst", "start_year", "budget", "revenue")
     return earning.join(feature_films(tables).select("tconst", "runtime_minutes", "genres"), "tconst")
 
 
-def revenue_rows(tables: Tables, after_step: Callable[[str, DataFrame], DataFrame] = lambda _, rows: rows) -> DataFrame:
-    """DATASET_COLUMNS and `release_day` of the earning movies. `after_step` may save each intermediate table."""
-    fetch_log = tables["fetch_log"]
-    crews = with_crew_names(after_step("regression_titles", earning_movies(tables)), "tconst", tables)
+def _with_tokens(crewed: DataFrame, tables: Tables) -> DataFrame:
     cast_text = F.translate(F.array_join("cast_members", ","), "[]'\"", "")
-    casts = with_cast_members(after_step("regression_crews", crews), fetch_log).withColumn("cast_members", cast_text)
-    return casts.withColumns({name: name_tokens(name) for name in NAME_FIELDS}).select(*DATASET_COLUMNS, "release_day")
+    named = with_cast_members(crewed, tables["fetch_log"]).withColumn("cast_members", cast_text)
+    return named.withColumns({name: name_tokens(name) for name in NAME_FIELDS}).select(*DATASET_COLUMNS)
+
+
+def revenue_rows(dated: DataFrame, tables: Tables) -> DataFrame:
+    """The DATASET_COLUMNS of the earning movies among the dated US movies."""
+    return _with_tokens(with_crew_names(earning_movies(dated, tables), "tconst", tables), tables)
 
 
 def regression_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,21 +52,32 @@ def regression_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The title join and the crew join are saved as tables on the way, and the result as both Parquet and CSV.
     """
-    outputs = Outputs(spark, output_dir)
-    rows = revenue_rows(Tables(spark, data_dir), outputs.publish).select(*DATASET_COLUMNS)
-    stored = outputs.publish("regression_dataset", rows)
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
+    titled = outputs.publish("regression_titles", earning_movies(dated_us_movies(tables), tables))
+    crewed = outputs.publish("regression_crews", with_crew_names(titled, "tconst", tables))
+    stored = outputs.publish("regression_dataset", _with_tokens(crewed, tables))
     outputs.export_csv("regression_dataset_csv", stored)
     return stored
 
 
+def _review_sums(dated: DataFrame, reviews: DataFrame) -> DataFrame:
+    summed = with_vector_sums(materialize(with_stop_id(dated, reviews)), reviews).where(F.col("vector_count") > 0)
+    return summed.select("tconst", "vector_count", "vector_sum")
+
+
 def publish_sides(tables: Tables, outputs: Outputs) -> DataFrame:
     """Write the tables `revenue_train` and `revenue_test`, and return both read back, told apart by `split`."""
-    reviews = tables["user_reviews"]
-    summed = with_vector_sums(with_stop_id(materialize(revenue_rows(tables)), reviews), reviews)
+    dated = dated_us_movies(tables)
+    movies, sums = side_by_side(
+        tables.spark,
+        lambda: materialize(revenue_rows(dated, tables)),
+        lambda: materialize(_review_sums(dated, tables["user_reviews"])),
+    )
     review_mean = or_zeros(mean_vector(), VECTOR_LENGTH).alias("review_mean")
-    rows = materialize(summed.select(*DATASET_COLUMNS, revenue_split(), "vector_count", review_mean))
+    rows = movies.join(sums, "tconst", "left").fillna(0, "vector_count")
+    sided = rows.select(*DATASET_COLUMNS, revenue_split(), "vector_count", review_mean)
     train, test = concurrently(
-        tables.spark, lambda side: outputs.publish(f"revenue_{side}", rows.where(F.col("split") == side)), SIDES
+        tables.spark, lambda side: outputs.publish(f"revenue_{side}", sided.where(F.col("split") == side)), SIDES
     )
     return train.union(test)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators.quantiles import exact_quantiles
 from marquee.operators.small_tables import one_row_each
 from marquee.operators.tfidf import TfIdf
+from marquee.plans.collection.movie_api import dated_us_movies
 from marquee.plans.revenue.dataset import NAME_FIELDS, earning_movies, revenue_rows, revenue_split
 from marquee.sources.outputs import measure
 from marquee.sources.scratch import materialize
@@ -51,7 +52,9 @@ def with_scaled_numbers(filled: DataFrame) -> DataFrame:
 
 def scaled_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in budget, runtime and year with the train median, and standardise them by the train side."""
-    rows = materialize(earning_movies(Tables(spark, data_dir)).select("tconst", revenue_split(), *NUMBERS.values()))
+    tables = Tables(spark, data_dir)
+    movies = earning_movies(dated_us_movies(tables), tables)
+    rows = materialize(movies.select("tconst", revenue_split(), *NUMBERS.values()))
     return with_scaled_numbers(with_filled_numbers(rows)).drop(*NUMBERS.values())
 
 
@@ -59,6 +62,7 @@ def name_tfidf(
     spark: SparkSession, data_dir: str, *, stop_words: Sequence[str] = STOP_WORDS, max_terms: int = MAX_TERMS
 ) -> DataFrame:
     """Weigh each movie's genres, directors, writers and cast by TF-IDF, so that rare names count for more."""
-    rows = materialize(revenue_rows(Tables(spark, data_dir)).select("tconst", revenue_split(), *TEXT_FIELDS))
+    tables = Tables(spark, data_dir)
+    rows = materialize(revenue_rows(dated_us_movies(tables), tables).select("tconst", revenue_split(), *TEXT_FIELDS))
     tfidf = TfIdf(TEXT_FIELDS, stop_words, max_terms)
     return tfidf.weights(rows, "tconst", tfidf.vocabulary(train_side(rows))).drop("term_no")

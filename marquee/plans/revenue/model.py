@@ -4,41 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.models.metrics import regression_errors
-from marquee.models.ridge import decorrelated, ridge_predictions, with_sparse_features
+from marquee.models.ridge import decorrelated, ridge_predictions
 from marquee.operators.tfidf import TfIdf
 from marquee.plans.revenue.dataset import publish_sides
 from marquee.plans.revenue.features import MAX_TERMS, NUMBERS, STOP_WORDS, TEXT_FIELDS, train_side, with_filled_numbers
 from marquee.plans.signals.review_vectors import VECTOR_LENGTH
+from marquee.session import side_by_side
 from marquee.sources.outputs import Outputs
+from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 
 ALPHA = 1.0
 
 
-def _model_inputs(sides: DataFrame) -> DataFrame:
-    """`features` of each movie: its standardised numbers and review vector, then one block of weights per field."""
+def _dense_inputs(sides: DataFrame) -> tuple[DataFrame, int]:
+    """The movies with `dense`, made of their standardised numbers and review vector, and its length."""
     filled = with_filled_numbers(sides)
-    numbers = F.array(*(F.coalesce(f"{name}_filled", F.lit(0.0)) for name in NUMBERS))
+    numbers = F.array(*(F.zeroifnull(f"{name}_filled") for name in NUMBERS))
     dense, width = decorrelated(train_side(filled), F.concat(numbers, "review_mean"), len(NUMBERS) + VECTOR_LENGTH)
+    return filled.withColumn("dense", dense), width
 
+
+def _term_inputs(sides: DataFrame) -> DataFrame:
+    """`terms` of each movie that has any: TF-IDF weights with their places, in one block of places per field."""
     tfidf = TfIdf(TEXT_FIELDS, STOP_WORDS, MAX_TERMS)
     block = F.array_position(F.lit(list(TEXT_FIELDS)), F.col("field_name")) - 1
-    place = (width + block * MAX_TERMS + F.col("term_no")).cast("int").alias("place")
-    terms = (
-        tfidf.weights(sides, "tconst", tfidf.vocabulary(train_side(sides)))
-        .groupBy("tconst")
-        .agg(F.sort_array(F.collect_list(F.struct(place, "weight"))).alias("terms"))
-    )
-    rows = filled.join(terms, "tconst", "left").withColumn("terms", F.coalesce("terms", F.array()))
-    places = F.concat(F.slice(F.sequence(F.lit(0), F.lit(width)), 1, width), "terms.place")
-    size = width + len(TEXT_FIELDS) * MAX_TERMS
-    return with_sparse_features(rows, ["tconst", "split", "revenue"], size, places, F.concat(dense, "terms.weight"))
+    entry = F.struct((block * MAX_TERMS + F.col("term_no")).cast("int").alias("place"), "weight")
+    weights = tfidf.weights(sides, "tconst", tfidf.vocabulary(train_side(sides)))
+    return materialize(weights.groupBy("tconst").agg(F.sort_array(F.collect_list(entry)).alias("terms")))
 
 
 def predict_revenue(sides: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Fit on the train side, and give `tconst`, `split`, `revenue` and `predicted_revenue` of both sides."""
-    rows = _model_inputs(sides)
-    return ridge_predictions(rows, train_side(rows), "revenue", "predicted_revenue", alpha).drop("features")
+    (movies, width), terms = side_by_side(sides.sparkSession, lambda: _dense_inputs(sides), lambda: _term_inputs(sides))
+    term_places = len(TEXT_FIELDS) * MAX_TERMS
+    dense_places = F.slice(F.sequence(F.lit(term_places), F.lit(term_places + width)), 1, width)
+    rows = (
+        movies.join(terms, "tconst", "left")
+        .withColumn("terms", F.coalesce("terms", F.array()))
+        .withColumns({"places": F.concat("terms.place", dense_places), "values": F.concat("terms.weight", "dense")})
+        .select("tconst", "split", "revenue", "places", "values")
+    )
+    predictions = ridge_predictions(rows, term_places + width, F.col("split") == "train", "revenue", alpha)
+    return predictions.withColumnRenamed("prediction", "predicted_revenue")
 
 
 def revenue_errors(predictions: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from marquee.operators.time_windows import with_window_aggregates
 from marquee.plans.collection.movie_api import dated_us_movies
 from marquee.plans.signals.encyclopedia import dated_edits
 from marquee.plans.signals.interest import WINDOW_DAYS, with_interest
-from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 
 
@@ -29,8 +28,7 @@ def _review_buzz(movies: DataFrame, reviews: DataFrame) -> DataFrame:
 def prerelease_buzz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put together the article edits, reviews and search interest of the month before each US movie's release."""
     tables = Tables(spark, data_dir)
-    dated = dated_us_movies(tables).select("tconst", F.col("primary_title").alias("article"), "release_day")
-    movies = materialize(dated)
+    movies = dated_us_movies(tables).select("tconst", F.col("primary_title").alias("article"), "release_day")
     interest = with_interest(movies, F.col("article"), tables["search_interest"]).select("tconst", "interest_average")
     return (
         _edit_buzz(movies, tables["page_edits"])

@@ -50,5 +50,6 @@ def early_reviews(movies: DataFrame, reviews: DataFrame) -> DataFrame:
     stops = movies.select(*CUTOFF).dropna().groupBy("tconst").agg(F.sort_array(F.collect_set("stop_id")).alias("stops"))
     stop_id = _next_stop(F.col("stops"), F.col("review_id"))
     last_stop = F.element_at("stops", -1)
-    early = lookup(reviews, stops, "tconst", "inner").where((F.col("review_id") < last_stop) | (last_stop == NO_STOP))
+    # An outer join never broadcasts its left side, whose vectors are far larger than their compressed files suggest.
+    early = lookup(reviews, stops, "tconst").where((F.col("review_id") < last_stop) | (last_stop == NO_STOP))
     return early.withColumn("stop_id", stop_id).drop("stops").dropDuplicates(["review_id"])

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+MAX_CONCURRENT_STEPS = 16
 
 # Results never depend on these settings; they only make the jobs faster or sturdier.
 SETTINGS = {
@@ -33,10 +33,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 16
-) -> list[Result]:
-    """Apply an action that starts Spark jobs to every item, so that independent jobs share the cluster."""
-    with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps that start Spark jobs at the same time, so that they share the cluster."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in started]
+
+
+def concurrently(spark: SparkSession, action: Callable[[Any], Any], items: Iterable) -> list:
+    """Apply one action to every item, side by side."""
+    return side_by_side(spark, *(partial(action, item) for item in items))

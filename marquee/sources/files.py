@@ -14,6 +14,11 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def file_size(self) -> int:
+        """The size of this file in bytes; 0 for a folder."""
+        status = self._system.getFileStatus(self._path)
+        return status.getLen() if status.isFile() else 0
+
     def children(self) -> list[str]:
         """The names inside this folder; none if it does not exist."""
         if not self.exists():

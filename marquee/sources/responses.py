@@ -38,7 +38,7 @@ def current_pages(fetch_log: DataFrame, kind: str, wanted: DataFrame | None = No
     pages = _latest(fetch_log, kind, F.col("body"))
     if wanted is None:
         return pages
-    return pages.join(wanted.toDF("request_key").distinct(), "request_key")
+    return pages.join(wanted.toDF("request_key").distinct(), "request_key", "left_semi")
 
 
 def current_payloads(fetch_log: DataFrame, kind: str, schema: str) -> DataFrame:

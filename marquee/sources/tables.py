@@ -44,6 +44,11 @@ _MARKED_COLUMNS = {
     "name_basics": ("primary_name",),
 }
 
+# Tables whose rows cost far more to process than to move. As a single file of such a size, which Spark would read
+# in one or two tasks, they are dealt out to all cores first.
+_COSTLY_TABLES = ("movie_budgets", "catalog_credits")
+_UNSPLIT_FILE_SIZES = range(2**20, 2**27)
+
 
 class MissingInputError(RuntimeError):
     """A table or column that a job cannot do without is not there."""
@@ -61,6 +66,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name in _COSTLY_TABLES and Location(self.spark, self.path(name)).file_size() in _UNSPLIT_FILE_SIZES:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism)
         unmarked = {column: F.nullif(column, F.lit(DUMP_NULL)) for column in _MARKED_COLUMNS.get(name, ())}
         return rows.withColumns(unmarked) if unmarked else rows
 
