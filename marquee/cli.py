@@ -1,12 +1,13 @@
-"""The command line: list the jobs, describe one, or run one."""
+"""The command line: list, describe and run jobs, and import raw tables."""
 
 import argparse
 import inspect
 import json
 import logging
+import shlex
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import is_dataclass, replace
+from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 from typing import Any
 
@@ -14,14 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.jobs import JOBS, SUBJECTS
 from marquee.session import build_session
+from marquee.sources.imports import import_table
 from marquee.sources.outputs import Outputs, RowCountError
-from marquee.sources.tables import MissingInputError
+from marquee.sources.tables import SCHEMAS, MissingInputError, Tables
 
 
 def _defaults(job: Callable) -> dict[str, Any]:
     return job.__kwdefaults__ or {}
 
 
+def _text(value: Any) -> str:
+    """An option's value as it would be given on the command line."""
+    if isinstance(value, date | str):
+        return str(value)
+    return shlex.quote(json.dumps(asdict(value) if is_dataclass(value) else value))
+
+
 def _value(text: str, default: Any) -> Any:
     if isinstance(default, date):
         return date.fromisoformat(text)
@@ -52,19 +61,50 @@ def run_job(spark: SparkSession, job: Callable, data_dir: str, output_dir: str,
     return Outputs(spark, output_dir).publish(job.__name__, job(spark, data_dir, **options))
 
 
+def _list(_: argparse.Namespace) -> None:
+    for subject, jobs in SUBJECTS.items():
+        print(subject, *(f"  {job.__name__:28}{job.__doc__.splitlines()[0]}" for job in jobs), sep="\n")
+
+
+def _describe(given: argparse.Namespace) -> None:
+    job = JOBS[given.job]
+    print(inspect.getdoc(job), *(f"  --set {name}={_text(value)}" for name, value in _defaults(job).items()), sep="\n")
+
+
+def _run(given: argparse.Namespace) -> None:
+    result = run_job(build_session(given.master), JOBS[given.job], given.data, given.output, **given.options)
+    if given.show:
+        result.show(given.show)
+
+
+def _import(given: argparse.Namespace) -> None:
+    rows = import_table(Tables(build_session(given.master), given.data), given.table, given.files)
+    print(f"{given.table}: {rows.count()} rows")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marquee", description="Spark jobs that forecast a film's box office.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list all jobs")
-    describe = commands.add_parser("describe", help="show what a job does and its options")
-    run = commands.add_parser("run", help="run a job")
-    for command in (describe, run):
-        command.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of the raw tables")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary)
+        added.set_defaults(action=action)
+        return added
+
+    command("list", _list, "list all jobs")
+    describe = command("describe", _describe, "show what a job does and its options")
+    run = command("run", _run, "run a job")
+    load = command("import", _import, "make a raw table from CSV or tab-separated files")
+    for each in (describe, run):
+        each.add_argument("job", choices=JOBS, metavar="JOB")
+    for each in (run, load):
+        each.add_argument("--data", required=True, help="folder of the raw tables")
+        each.add_argument("--master", help="Spark master, unless spark-submit has set one")
     run.add_argument("--output", required=True, help="folder for results; give the same one again to resume")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
-    run.add_argument("--master", help="Spark master, unless spark-submit has set one")
     run.add_argument("--show", type=int, default=10, metavar="ROWS", help="rows of the result to print")
+    load.add_argument("table", choices=SCHEMAS, metavar="TABLE")
+    load.add_argument("files", nargs="+", metavar="FILE", help="the table's file, then any with more of its columns")
     return parser
 
 
@@ -72,25 +112,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Carry out a command and return the exit status."""
     parser = _parser()
     given = parser.parse_args(arguments)
-    if given.command == "list":
-        for subject, jobs in SUBJECTS.items():
-            print(subject, *(f"  {job.__name__:28}{job.__doc__.splitlines()[0]}" for job in jobs), sep="\n")
-        return 0
-    job = JOBS[given.job]
-    if given.command == "describe":
-        print(inspect.getdoc(job), *(f"  --set {name}={value}" for name, value in _defaults(job).items()), sep="\n")
-        return 0
-    try:
-        options = parse_options(job, given.set)
-    except (TypeError, ValueError) as error:
-        parser.error(str(error))
+    if given.action is _run:
+        try:
+            given.options = parse_options(JOBS[given.job], given.set)
+        except (TypeError, ValueError) as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marquee").setLevel(logging.INFO)
     try:
-        result = run_job(build_session(given.master), job, given.data, given.output, **options)
+        given.action(given)
     except (MissingInputError, RowCountError) as error:
-        print(f"{given.job}: {error}", file=sys.stderr)
+        print(f"marquee: {error}", file=sys.stderr)
         return 1
-    if given.show:
-        result.show(given.show)
     return 0

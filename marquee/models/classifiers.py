@@ -90,6 +90,12 @@ class Examples:
     rows: DataFrame
     names: Sequence[str]
 
+    @classmethod
+    def from_columns(cls, rows: DataFrame, names: Sequence[str]) -> "Examples":
+        """Examples from a table that has one column per input, such as a studio's own list of projects."""
+        inputs = F.array(*(F.col(name).cast("double") for name in names))
+        return cls(rows.withColumn("inputs", inputs), list(names))
+
     def where(self, condition: Column) -> "Examples":
         return replace(self, rows=self.rows.where(condition))
 

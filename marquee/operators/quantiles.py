@@ -41,6 +41,16 @@ def exact_quantiles(
     return rows.groupBy(*by).agg(*(found[place].alias(name) for place, name in enumerate(quantiles)), *aggregates)
 
 
+def overall_quantiles(
+    rows: DataFrame, value: Column, shares: Sequence[float], weight: Column | None = None
+) -> list[float | None]:
+    """Exact quantiles of all non-null values; None if there are none."""
+    known = rows.withColumn("_is_known", value.isNotNull())
+    quantiles = {f"q{place}": share for place, share in enumerate(shares)}
+    found = exact_quantiles(known, ["_is_known"], value, quantiles, weight=weight)
+    return next((list(row[1:]) for row in found.collect() if row["_is_known"]), [None] * len(shares))
+
+
 def _moved_to_edges(value: Column, brackets: Column) -> Column:
     reached = F.transform(brackets, lambda bracket: F.when(value >= bracket["low"], F.least(value, bracket["high"])))
     return F.when(value.isNotNull(), F.coalesce(F.array_max(reached), F.array_min(brackets["low"]), value))

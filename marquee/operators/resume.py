@@ -26,7 +26,8 @@ def append_missing(
     pending = materialize(rows.join(table.read(), key, "left_anti") if exists else rows)
     batches = min(max(math.ceil(pending.count() / batch_size), 0 if exists else 1), MAX_BATCHES)
     for batch in range(batches):
-        table.append(compute(pending.where(F.pmod(F.xxhash64(key), F.lit(batches)) == batch)))
+        in_batch = F.pmod(F.xxhash64(key), F.lit(batches)) == batch
+        table.append(compute(pending.where(in_batch) if batches > 1 else pending))
     return table.read()
 
 

@@ -13,10 +13,11 @@ from marquee.functions.text import items, or_unknown
 from marquee.models.classifiers import Examples
 from marquee.operators.encoding import CategoryCodes, one_hot
 from marquee.operators.joins import lookup
+from marquee.operators.quantiles import exact_quantiles, overall_quantiles
 from marquee.plans.hits.master import cleaned_list, genres, hit_split, primary_genre, tracked_figures
 from marquee.plans.signals.interest import AS_OF
 from marquee.session import side_by_side
-from marquee.sources.outputs import Outputs, measure
+from marquee.sources.outputs import Outputs
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 
@@ -34,28 +35,27 @@ OUTCOME_FEATURE = "log_worldwide_gross"
 
 
 class RuntimeRule:
-    """Fills a missing runtime with its genre's median, else the overall one, and caps outliers at the fences.
-
-    Runtimes are whole minutes, so Spark's exact `percentile` needs just one counter per minute.
-    """
+    """Fills a missing runtime with its genre's median, else the overall one, and caps outliers at the fences."""
 
     def __init__(self, movies: DataFrame) -> None:
-        by_genre = movies.groupBy(primary_genre().alias("_genre"))
-        self._medians = materialize(by_genre.agg(F.median("runtime_minutes").alias("_median")))
-        self._overall = measure(movies, median=F.median("runtime_minutes"))["median"]
-        quartiles = F.percentile("runtime_filled", [0.25, 0.75])
-        low, high = outlier_fences(quartiles[0], quartiles[1])
-        self._fences = measure(self._filled(movies), low=low, high=high)
-
-    def _filled(self, movies: DataFrame) -> DataFrame:
-        with_median = lookup(movies.withColumn("_genre", primary_genre()), self._medians, "_genre")
+        runtime, weight = F.col("runtime_minutes"), F.col("count")
+        histogram = materialize(movies.groupBy(primary_genre().alias("_genre"), runtime).count())
+        self._medians, [self._overall] = side_by_side(
+            movies.sparkSession,
+            lambda: materialize(exact_quantiles(histogram, ["_genre"], runtime, {"_median": 0.5}, weight=weight)),
+            lambda: overall_quantiles(histogram, runtime, [0.5], weight),
+        )
+        self._quartiles = overall_quantiles(self._filled(histogram), F.col("runtime_filled"), [0.25, 0.75], weight)
+
+    def _filled(self, rows: DataFrame) -> DataFrame:
         filled = F.coalesce("runtime_minutes", "_median", F.lit(self._overall)).cast("double")
-        return with_median.withColumn("runtime_filled", filled).drop("_genre", "_median")
+        return lookup(rows, self._medians, "_genre").withColumn("runtime_filled", filled).drop("_genre", "_median")
 
     def apply(self, movies: DataFrame) -> DataFrame:
         """Add `runtime_filled` and `runtime_capped` to cleaned movies."""
-        capped = F.least(F.greatest("runtime_filled", F.lit(self._fences["low"])), F.lit(self._fences["high"]))
-        return self._filled(movies).withColumn("runtime_capped", capped)
+        low, high = outlier_fences(*(F.lit(quartile).cast("double") for quartile in self._quartiles))
+        filled = self._filled(movies.withColumn("_genre", primary_genre()))
+        return filled.withColumn("runtime_capped", F.least(F.greatest("runtime_filled", low), high))
 
 
 class CategoryEncoder:

@@ -5,6 +5,7 @@ up per movie, and each credit takes the totals.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ class _Scoring:
     min_movies: int
 
     @classmethod
-    def prepare(cls, tables: Tables, roles: list[str], cutoff_year: int, hit_rating: float, min_movies: int):
+    def prepare(cls, tables: Tables, roles: list[str], cutoff_year: int, hit_rating: float, min_movies: int) -> Self:
         inputs = [credited_people(tables, *roles), history(tables, cutoff_year, hit_rating)]
         return cls(*concurrently(tables.spark, materialize, inputs), min_movies)
 
@@ -171,10 +172,15 @@ def movie_credibility(
     for each. Both credibility tables are written on the way, and the report gives the match rate.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    scoring = _Scoring.prepare(tables, [ACTOR, DIRECTOR], cutoff_year, hit_rating, min_movies)
+    listed = lookup(with_catalog_key(listed_movies(tables)), catalog_ids(tables), CATALOG_KEY).drop(*CATALOG_KEY)
+    matched, scoring = side_by_side(
+        spark,
+        lambda: materialize(listed),
+        lambda: _Scoring.prepare(tables, [ACTOR, DIRECTOR], cutoff_year, hit_rating, min_movies),
+    )
     actors, directors = concurrently(spark, lambda role: scoring.publish(outputs, role), [ACTOR, DIRECTOR])
-    teams = team_credibility(scoring.credits, actors, directors)
-    matched = lookup(with_catalog_key(listed_movies(tables)), catalog_ids(tables), CATALOG_KEY).drop(*CATALOG_KEY)
+    needed = lookup(scoring.credits, matched.select("movie_id").distinct(), "movie_id", "left_semi")
+    teams = team_credibility(needed, actors, directors)
     stored = outputs.publish("movie_credibility", lookup(matched, teams, "movie_id"))
     total, found = F.count("*"), F.count("movie_id")
     figures = measure(stored, total_rows=total, matched_rows=found, match_rate=F.try_divide(found, total))

@@ -24,10 +24,19 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files whose values may span lines. An empty value is null, and a wrong header is an error."""
+    """Read what `write_csv` wrote. An empty value is null, and a header that differs from the schema is an error."""
     return spark.read.schema(schema).options(**_CSV, multiLine=True, enforceSchema=False).csv(folder)
 
 
-def read_dump(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read tab-separated files with a header and no quoting: a quote character is data like any other."""
-    return spark.read.schema(schema).options(header=True, sep="\t", quote="", nullValue=DUMP_NULL).csv(path)
+def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files from elsewhere, whose lines may end either way, as text columns named by their header."""
+    options = {name: value for name, value in _CSV.items() if name != "lineSep"}
+    return spark.read.options(**options, multiLine=True).csv(path)
+
+
+def read_dump(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read tab-separated files with a header and no quoting: a quote character is data like any other.
+
+    Without a schema, the header names the columns and all are text.
+    """
+    return spark.read.csv(path, schema, header=True, sep="\t", quote="", nullValue=DUMP_NULL)

@@ -65,6 +65,7 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
+        self.require(name)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         if name in _COSTLY_TABLES and Location(self.spark, self.path(name)).file_size() in _UNSPLIT_FILE_SIZES:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism)
@@ -73,6 +74,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
+        self.require(name)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

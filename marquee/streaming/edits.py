@@ -7,6 +7,7 @@ from marquee.operators.small_tables import one_row_each
 from marquee.plans.signals.encyclopedia import dated_edits
 from marquee.sources.outputs import Outputs
 from marquee.sources.tables import Tables
+from marquee.streaming.repeats import drop_repeats
 from marquee.streaming.running import run_updates
 
 TABLE = "live_edit_activity"
@@ -23,7 +24,7 @@ def edit_activity(edits: DataFrame) -> DataFrame:
     seen = {"revision": {"name": F.col("rev_id").cast("string")}, "editor": {"name": F.col("editor")}}
     sightings = dated_edits(edits).select(*_DAY, "edited_at", "rev_id", "size_bytes", one_row_each("seen", seen))
     return (
-        sightings.dropDuplicates([*_DAY, "seen", "name"])
+        drop_repeats(sightings, [*_DAY, "seen", "name"])
         .groupBy(*_DAY)
         .agg(
             F.count_if(F.col("seen") == "revision").alias("edit_count"),

@@ -7,6 +7,7 @@ from marquee.operators.lists import collect_in_order
 from marquee.plans.signals.review_vectors import VECTOR_LENGTH, usable_embedding
 from marquee.sources.outputs import Outputs
 from marquee.sources.tables import Tables
+from marquee.streaming.repeats import drop_repeats
 from marquee.streaming.running import run_updates
 
 TABLE = "live_review_vectors"
@@ -17,7 +18,7 @@ _PART_LENGTH = 64
 
 def running_means(reviews: DataFrame) -> DataFrame:
     """Per title and `part_no`: its counts and that part of its mean vector. The state is these and the ids seen."""
-    distinct = reviews.select("review_id", "tconst", usable_embedding().alias("vector")).dropDuplicates(["review_id"])
+    distinct = drop_repeats(reviews.select("review_id", "tconst", usable_embedding().alias("vector")), ["review_id"])
     parts = F.array(*(F.slice("vector", start + 1, _PART_LENGTH) for start in range(0, VECTOR_LENGTH, _PART_LENGTH)))
     means = ", ".join(f"nvl(sum(part[{place}]), 0) / greatest(count(part), 1)" for place in range(_PART_LENGTH))
     return (

@@ -35,6 +35,12 @@ def test_a_loaded_model_scores_like_the_fitted_one_and_finds_inputs_by_name(exam
     assert loaded.importances() == [("middle", 1.0), ("absent", 0.0)]
 
 
+def test_projects_are_scored_from_plain_columns(spark, examples):
+    projects = small_table(spark, [("inside", 0.5), ("outside", 0.9)], "project string, middle double")
+    scores = Classifier.fit(DecisionTree(), examples).score(Examples.from_columns(projects, ["middle"]))
+    assert by_key(scores, "project", "predicted_class") == {"inside": 1, "outside": 0}
+
+
 @pytest.mark.parametrize("train_rows, probability", [("success_class = 0", 0.0), ("false", 0.5)])
 def test_one_class_or_no_train_rows_still_give_probabilities(examples, train_rows, probability):
     classifier = Classifier.fit(DecisionTree(), examples.where(F.expr(train_rows)))

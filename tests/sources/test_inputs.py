@@ -8,6 +8,7 @@ from marquee.operators.small_tables import small_table
 from marquee.plans.titles.catalog import rating_label_dataset
 from marquee.plans.titles.dump import DUMP_COLUMNS, load_title_dump
 from marquee.sources.delimited import read_csv
+from marquee.sources.imports import import_table
 from marquee.sources.responses import current_pages
 from marquee.sources.tables import MissingInputError, Tables
 from tests.support.compare import by_key
@@ -52,6 +53,26 @@ def test_quotes_in_a_dump_are_data(spark, tmp_path):
     ]
 
 
+def test_a_dump_is_imported_with_its_ratings_file(spark, tmp_path):
+    header = "tconst\ttitleType\tprimaryTitle\tendYear\n"
+    (tmp_path / "titles.tsv").write_text(header + 't1\tmovie\t"A\t1\nt2\tshort\t\\N\t2\n')
+    (tmp_path / "ratings.tsv").write_text("tconst\taverageRating\tnumVotes\nt1\t7.5\t12\nt9\t1\t1\n")
+    files = [str(tmp_path / name) for name in ("titles.tsv", "ratings.tsv")]
+    assert sorted(import_table(Tables(spark, tmp_path), "title_basics", files).collect()) == [
+        ("t1", "movie", '"A', None, None, None, None, 7.5, 12),
+        ("t2", "short", *[None] * 7),
+    ]
+
+
+def test_an_imported_budget_list_is_numbered_and_never_overwritten(spark, tmp_path):
+    (tmp_path / "list.csv").write_bytes(b'rank,title,budget\r\n10,"B, ""b""",5.0\r\n9,A,lots\r\n9,A,lots\r\n')
+    arguments = Tables(spark, tmp_path), "movie_budgets", [str(tmp_path / "list.csv")]
+    rows = import_table(*arguments).select("row_id", "list_rank", "title", "budget")
+    assert sorted(rows.collect()) == [(0, 9, "A", None), (1, 9, "A", None), (2, 10, 'B, "b"', 5)]
+    with pytest.raises(Exception, match="already exists"):
+        import_table(*arguments)
+
+
 def test_missing_titles_or_ratings_stop_the_job_with_a_clear_message(spark, tmp_path):
     with pytest.raises(MissingInputError, match="lacks these input tables: title_basics"):
         rating_label_dataset(spark, str(tmp_path))
