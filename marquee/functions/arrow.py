@@ -8,11 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+# Results become Arrow data after this many texts, which keeps few Python objects alive at a time.
+_TEXTS_PER_CHUNK = 64
+
 
 def map_texts(texts: Column | str, helper: Callable[[str], Any], result_type: pa.DataType) -> Column:
     """The helper's result for every text; null stays null. Structs are returned as tuples."""
 
+    def convert(chunk: pa.Array) -> pa.Array:
+        return pa.array([None if text is None else helper(text) for text in chunk.to_pylist()], result_type)
+
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.array([None if text is None else helper(text) for text in batch.to_pylist()], result_type)
+        starts = range(0, len(batch) or 1, _TEXTS_PER_CHUNK)
+        return pa.concat_arrays([convert(batch.slice(start, _TEXTS_PER_CHUNK)) for start in starts])
 
     return F.arrow_udf(apply, from_arrow_type(result_type))(texts)

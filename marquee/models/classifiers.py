@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 SEED = 42
 
 # Every tree level is a pass over the train rows, so partitions should be worth a task, yet fit in an executor's cache.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 25_000, 2_000_000
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 10_000, 2_000_000
 
 # Declaring the classes saves a pass, and keeps both of them when the train rows happen to hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}

@@ -16,16 +16,16 @@ from marquee.sources.tables import Tables
 
 KIND = "movie_page"
 
-# Patterns for the lower-cased label of a table row. The row feeds the first column whose pattern is found.
+# LIKE patterns for the lower-cased label of a table row. The row feeds the first column with a pattern that fits.
 FACT_LABELS = {
-    "runtime_minutes": "running time",
-    "genre": "^genre$",
-    "creative_type": "creative type",
-    "franchise": "^franchise$",
-    "production_budget": "production budget",
-    "production_companies": "production/financing|production companies",
-    "production_countries": "^production countries$",
-    "languages": "^languages$",
+    "runtime_minutes": ["%running time%"],
+    "genre": ["genre"],
+    "creative_type": ["%creative type%"],
+    "franchise": ["franchise"],
+    "production_budget": ["%production budget%"],
+    "production_companies": ["%production/financing%", "%production companies%"],
+    "production_countries": ["production countries"],
+    "languages": ["languages"],
 }
 
 # Headings of the cast table, the most telling one first, and the heading of the crew table.
@@ -38,35 +38,36 @@ BUDGET_LABEL = "Production Budget"
 REVENUE_LABEL = "Worldwide Box Office"
 
 
-def _parsed_pages(fetch_log: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    tables = page_tables("body", [*CAST_HEADINGS, CREW_HEADING])
+def _parsed_pages(fetch_log: DataFrame, wanted: DataFrame | None = None, with_sections: bool = False) -> DataFrame:
+    tables = page_tables("body", [*CAST_HEADINGS, CREW_HEADING] if with_sections else [])
     return current_pages(fetch_log, KIND, wanted).select(
         F.col("request_key").alias("page_key"), (F.col("body") != "").alias("has_body"), tables.alias("tables")
     )
 
 
-def _fact(row: Column) -> Column:
-    label, cell = F.lower(trimmed(F.translate(row["cells"][0]["text"], "\xa0:", " "))), row["cells"][1]
-    value = F.coalesce(F.nullif(F.array_join(cell["links"], ", "), F.lit("")), cell["text"])
-    return F.struct(label.alias("label"), value.alias("value"))
+def _label(cells: Column) -> Column:
+    return F.lower(trimmed(F.translate(cells[0]["text"], "\xa0:", " ")))
 
 
-def _routed(fact: Column) -> Column:
-    column = F.coalesce(*(F.when(fact["label"].rlike(pattern), name) for name, pattern in FACT_LABELS.items()))
-    return fact.withField("label", column)
+def _column_fed_by(label: Column) -> Column:
+    fits = (F.when(label.like(pattern), name) for name, patterns in FACT_LABELS.items() for pattern in patterns)
+    return F.coalesce(*fits)
 
 
 def _with_facts(pages: DataFrame) -> DataFrame:
     """Add a column for each entry of FACT_LABELS, from the last table row that feeds it."""
 
     def last_value(name: str) -> Column:
-        return F.try_element_at(F.filter("facts", lambda fact: fact["label"] == name), F.lit(-1))["value"]
+        cell = F.get("facts", F.array_position("feeds", name).cast("int") - 1)[1]
+        links = F.array_join(cell["links"], ", ")
+        return F.when(links != "", links).otherwise(cell["text"])
 
-    labelled_rows = F.filter("tables.rows", lambda row: F.size(row["cells"]) >= 2)
+    latest_first = F.reverse(F.filter("tables.rows.cells", lambda cells: F.size(cells) >= 2))
     first_word = F.regexp_substr(F.col("runtime_minutes"), F.lit(r"\P{IsWhite_Space}+"))
     typed = {"runtime_minutes": to_integer(first_word, "int"), "production_budget": first_amount("production_budget")}
     return (
-        pages.withColumn("facts", F.transform(F.transform(labelled_rows, _fact), _routed))
+        pages.withColumn("facts", latest_first)
+        .withColumn("feeds", F.transform(F.transform("facts", _label), _column_fed_by))
         .withColumns({name: last_value(name) for name in FACT_LABELS})
         .withColumns(typed)
     )
@@ -142,7 +143,7 @@ def movie_page_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_page_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the fifteen leading cast members and the directors from every detail page."""
-    pages = _parsed_pages(Tables(spark, data_dir)["fetch_log"])
+    pages = _parsed_pages(Tables(spark, data_dir)["fetch_log"], with_sections=True)
     return _with_credits(pages).select("page_key", "lead_cast", "director")
 
 
@@ -159,6 +160,6 @@ def movie_details_collect(spark: SparkSession, data_dir: str, output_dir: str |
     fetch_log = tables["fetch_log"]
     located = with_page_key(listed_movies(tables), fetch_log)
     movies = materialize(located.select("row_id", "title", F.year("release_day").alias("release_year"), "page_key"))
-    pages = _with_credits(_with_facts(_parsed_pages(fetch_log, movies.select("page_key")).where("has_body")))
-    details = lookup(movies, pages.select("page_key", *FACT_LABELS, "lead_cast", "director"), "page_key", "inner")
-    return Outputs(spark, output_dir).publish("movie_details", details)
+    pages = _parsed_pages(fetch_log, movies.select("page_key"), with_sections=True).where("has_body")
+    records = _with_credits(_with_facts(pages)).select("page_key", *FACT_LABELS, "lead_cast", "director")
+    return Outputs(spark, output_dir).publish("movie_details", lookup(movies, records, "page_key", "inner"))
