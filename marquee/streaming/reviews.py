@@ -13,7 +13,7 @@ from marquee.streaming.running import run_updates
 TABLE = "live_review_vectors"
 
 # Vectors are summed in parts of this length, which is few enough columns for Spark to compile the aggregate.
-_PART_LENGTH = 64
+_PART_LENGTH = 32
 
 
 def running_means(reviews: DataFrame) -> DataFrame:
