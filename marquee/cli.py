@@ -62,8 +62,10 @@ def run_job(spark: SparkSession, job: Callable, data_dir: str, output_dir: str,
 
 
 def _list(_: argparse.Namespace) -> None:
+    lines = []
     for subject, jobs in SUBJECTS.items():
-        print(subject, *(f"  {job.__name__:28}{job.__doc__.splitlines()[0]}" for job in jobs), sep="\n")
+        lines += [f"{subject}\n", *(f"  {job.__name__:28}{job.__doc__.splitlines()[0]}\n" for job in jobs)]
+    sys.stdout.write("".join(lines))
 
 
 def _describe(given: argparse.Namespace) -> None:

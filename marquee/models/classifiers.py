@@ -5,6 +5,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -41,6 +42,7 @@ class DecisionTree:
     min_leaf_rows: int = 10
 
     def estimator(self) -> DecisionTreeClassifier:
+        """The Spark estimator with these settings."""
         return DecisionTreeClassifier(maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf_rows, seed=SEED)
 
 
@@ -53,6 +55,7 @@ class RandomForest:
     min_leaf_rows: int = 5
 
     def estimator(self) -> RandomForestClassifier:
+        """The Spark estimator with these settings."""
         return RandomForestClassifier(
             numTrees=self.n_trees, maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf_rows, seed=SEED
         )
@@ -68,6 +71,7 @@ class Boosting:
     min_leaf_rows: int = 10
 
     def estimator(self) -> GBTClassifier:
+        """The Spark estimator with these settings."""
         return GBTClassifier(
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
@@ -91,12 +95,13 @@ class Examples:
     names: Sequence[str]
 
     @classmethod
-    def from_columns(cls, rows: DataFrame, names: Sequence[str]) -> "Examples":
+    def from_columns(cls, rows: DataFrame, names: Sequence[str]) -> Self:
         """Examples from a table that has one column per input, such as a studio's own list of projects."""
         inputs = F.array(*(F.col(name).cast("double") for name in names))
         return cls(rows.withColumn("inputs", inputs), list(names))
 
-    def where(self, condition: Column) -> "Examples":
+    def where(self, condition: Column) -> Self:
+        """The examples that meet a condition."""
         return replace(self, rows=self.rows.where(condition))
 
     def with_features(self, inputs: Sequence[str]) -> DataFrame:
@@ -104,7 +109,7 @@ class Examples:
         values = [f"nvl(inputs[{self.names.index(name)}], 0d)" if name in self.names else "0d" for name in inputs]
         return self.rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(values)})")))
 
-    def for_fitting(self) -> "Examples":
+    def for_fitting(self) -> Self:
         """A copy in a fixed order and in partitions sized to it, so that fits are quick and repeatable."""
         count, cores = self.rows.count(), self.rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(1, min(count // _MIN_PARTITION_ROWS, cores), math.ceil(count / _MAX_PARTITION_ROWS))
@@ -120,7 +125,7 @@ class Classifier:
     inputs: Sequence[str]
 
     @classmethod
-    def fit(cls, settings: Settings, train: Examples, inputs: Sequence[str] | None = None) -> "Classifier":
+    def fit(cls, settings: Settings, train: Examples, inputs: Sequence[str] | None = None) -> Self:
         """Fit on some inputs, by default all. Without train rows, the model gives every movie even odds."""
         inputs = list(inputs or train.names)
         rows = train.with_features(inputs)
@@ -149,7 +154,7 @@ class Classifier:
             Location(output.spark, f"{folder}/inputs.json").create(json.dumps(list(self.inputs)))
 
     @classmethod
-    def load_boosted(cls, output: Output) -> "Classifier":
+    def load_boosted(cls, output: Output) -> Self:
         """Load saved boosted trees with their list of inputs."""
         folder = output.require()[-1]
         inputs = json.loads(Location(output.spark, f"{folder}/inputs.json").read_text())

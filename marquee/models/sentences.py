@@ -19,8 +19,9 @@ _WINDOWS_PER_CALL = 32
 def token_vector_sums(spark: SparkSession, text: Column, length: int, model_dir: str | None = None) -> Column:
     """The sum of the vectors of all tokens of a text; zeros for null.
 
-    `model_dir` holds a transformer's `model.onnx`, whose first output has one vector per token, and its
-    `tokenizer.json`. Without it, a word's vector is +1 or -1 in one place, both picked by the word's hash.
+    `model_dir`, a folder on the shared file system, holds a transformer's `model.onnx`, whose first output has one
+    vector per token, and its `tokenizer.json`. Without it, a word's vector is +1 or -1 in one place, both picked by
+    the word's hash.
     """
     if model_dir is None:
         return _hashed_word_sums(text, length)

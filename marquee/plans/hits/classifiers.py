@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,13 @@ class Study:
     examples: Examples
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> "Study":
+    def read(cls, spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Self:
+        """Compute the inputs from a folder of raw tables."""
         examples = Features.read(spark, data_dir, as_of).examples()
         return cls(replace(examples, rows=materialize(examples.rows)))
 
     def side(self, *splits: str) -> Examples:
+        """The movies on the given sides, 'train' or 'test'."""
         return self.examples.where(F.col("split").isin(*splits))
 
     def fit(self, models: Mapping[str, Settings]) -> dict[str, Classifier]:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +107,7 @@ class Features:
     genre_names: list[str]
 
     @classmethod
-    def of(cls, cleaned_movies: DataFrame, tracked: Callable[[], DataFrame]) -> "Features":
+    def of(cls, cleaned_movies: DataFrame, tracked: Callable[[], DataFrame]) -> Self:
         """Learn runtimes and codes from the cleaned list while `tracked` adds interest and prior grosses to it."""
         movies, runtimes, encoder = side_by_side(
             cleaned_movies.sparkSession,
@@ -117,7 +118,7 @@ class Features:
         return cls(encoder.apply(runtimes.apply(movies)), encoder.codes.values("genres"))
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> "Features":
+    def read(cls, spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Self:
         """The features of all listed movies in a folder of raw tables."""
         tables = Tables(spark, data_dir)
         return cls.of(cleaned_list(tables), lambda: tracked_figures(tables, as_of))

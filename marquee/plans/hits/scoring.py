@@ -78,7 +78,8 @@ def what_if_scores(
     """Show how the odds of each movie without a known outcome would move with another budget, season or campaign.
 
     Every scenario is scored by the saved boosted `model` in `output_dir`, which is fitted on all inputs if there is
-    none of that name, and by the rule of thumb.
+    none of that name, and by the rule of thumb. Category codes follow the present data, so a model that uses them
+    must be refitted when a new genre or creative type appears.
     """
     features, outputs = Features.read(spark, data_dir, as_of), Outputs(spark, output_dir)
     features = replace(features, movies=materialize(features.movies))

@@ -85,6 +85,7 @@ class _Scoring:
 
     @classmethod
     def prepare(cls, tables: Tables, roles: list[str], cutoff_year: int, hit_rating: float, min_movies: int) -> Self:
+        """Parse the credits in the roles and clean the history, once each."""
         inputs = [credited_people(tables, *roles), history(tables, cutoff_year, hit_rating)]
         return cls(*concurrently(tables.spark, materialize, inputs), min_movies)
 

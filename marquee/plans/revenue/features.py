@@ -1,7 +1,5 @@
 """The inputs of the revenue model. Whatever is learned from data is learned from the train side only."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +15,11 @@ from marquee.sources.tables import Tables
 # The numeric features and the dataset columns that they come from.
 NUMBERS = {"budget": "budget", "runtime": "runtime_minutes", "year": "start_year"}
 
-TEXT_FIELDS = ("genres", *NAME_FIELDS)
-MAX_TERMS = 5000
-
 # English function words that say nothing about a movie.
 STOP_WORDS = ("an", "and", "as", "at", "by", "for", "in", "of", "on", "or", "the", "to")
 
+TERMS = TfIdf(fields=("genres", *NAME_FIELDS), stop_words=STOP_WORDS, max_terms=5000)
+
 
 def train_side(rows: DataFrame) -> DataFrame:
     """The rows that statistics and models may be fitted on."""
@@ -58,11 +55,8 @@ def scaled_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_scaled_numbers(with_filled_numbers(rows)).drop(*NUMBERS.values())
 
 
-def name_tfidf(
-    spark: SparkSession, data_dir: str, *, stop_words: Sequence[str] = STOP_WORDS, max_terms: int = MAX_TERMS
-) -> DataFrame:
+def name_tfidf(spark: SparkSession, data_dir: str, *, tfidf: TfIdf = TERMS) -> DataFrame:
     """Weigh each movie's genres, directors, writers and cast by TF-IDF, so that rare names count for more."""
     tables = Tables(spark, data_dir)
-    rows = materialize(revenue_rows(dated_us_movies(tables), tables).select("tconst", revenue_split(), *TEXT_FIELDS))
-    tfidf = TfIdf(TEXT_FIELDS, stop_words, max_terms)
+    rows = materialize(revenue_rows(dated_us_movies(tables), tables).select("tconst", revenue_split(), *tfidf.fields))
     return tfidf.weights(rows, "tconst", tfidf.vocabulary(train_side(rows))).drop("term_no")

@@ -7,7 +7,7 @@ from marquee.models.metrics import regression_errors
 from marquee.models.ridge import decorrelated, ridge_predictions
 from marquee.operators.tfidf import TfIdf
 from marquee.plans.revenue.dataset import publish_sides
-from marquee.plans.revenue.features import MAX_TERMS, NUMBERS, STOP_WORDS, TEXT_FIELDS, train_side, with_filled_numbers
+from marquee.plans.revenue.features import NUMBERS, TERMS, train_side, with_filled_numbers
 from marquee.plans.signals.review_vectors import VECTOR_LENGTH
 from marquee.session import side_by_side
 from marquee.sources.outputs import Outputs
@@ -25,19 +25,20 @@ def _dense_inputs(sides: DataFrame) -> tuple[DataFrame, int]:
     return filled.withColumn("dense", dense), width
 
 
-def _term_inputs(sides: DataFrame) -> DataFrame:
+def _term_inputs(sides: DataFrame, tfidf: TfIdf) -> DataFrame:
     """`terms` of each movie that has any: TF-IDF weights with their places, in one block of places per field."""
-    tfidf = TfIdf(TEXT_FIELDS, STOP_WORDS, MAX_TERMS)
-    block = F.array_position(F.lit(list(TEXT_FIELDS)), F.col("field_name")) - 1
-    entry = F.struct((block * MAX_TERMS + F.col("term_no")).cast("int").alias("place"), "weight")
+    block = F.array_position(F.lit(list(tfidf.fields)), F.col("field_name")) - 1
+    entry = F.struct((block * tfidf.max_terms + F.col("term_no")).cast("int").alias("place"), "weight")
     weights = tfidf.weights(sides, "tconst", tfidf.vocabulary(train_side(sides)))
     return materialize(weights.groupBy("tconst").agg(F.sort_array(F.collect_list(entry)).alias("terms")))
 
 
-def predict_revenue(sides: DataFrame, alpha: float = ALPHA) -> DataFrame:
+def predict_revenue(sides: DataFrame, alpha: float = ALPHA, tfidf: TfIdf = TERMS) -> DataFrame:
     """Fit on the train side, and give `tconst`, `split`, `revenue` and `predicted_revenue` of both sides."""
-    (movies, width), terms = side_by_side(sides.sparkSession, lambda: _dense_inputs(sides), lambda: _term_inputs(sides))
-    term_places = len(TEXT_FIELDS) * MAX_TERMS
+    (movies, width), terms = side_by_side(
+        sides.sparkSession, lambda: _dense_inputs(sides), lambda: _term_inputs(sides, tfidf)
+    )
+    term_places = len(tfidf.fields) * tfidf.max_terms
     dense_places = F.slice(F.sequence(F.lit(term_places), F.lit(term_places + width)), 1, width)
     rows = (
         movies.join(terms, "tconst", "left")
@@ -55,28 +56,28 @@ def revenue_errors(predictions: DataFrame) -> DataFrame:
     return regression_errors(predictions, "split", "revenue", "predicted_revenue", train_mean)
 
 
-def _publish_predictions(tables: Tables, outputs: Outputs, alpha: float) -> DataFrame:
-    return outputs.publish("revenue_predictions", predict_revenue(publish_sides(tables, outputs), alpha))
+def _publish_predictions(tables: Tables, outputs: Outputs, alpha: float, tfidf: TfIdf) -> DataFrame:
+    return outputs.publish("revenue_predictions", predict_revenue(publish_sides(tables, outputs), alpha, tfidf))
 
 
 def revenue_ridge_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, alpha: float = ALPHA
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, alpha: float = ALPHA, tfidf: TfIdf = TERMS
 ) -> DataFrame:
     """Predict revenue by ridge regression on genres, people, budget, runtime, year and review vectors.
 
     The train and test tables are written first and the model reads them. The report gives its test errors.
     """
     outputs = Outputs(spark, output_dir)
-    predictions = _publish_predictions(Tables(spark, data_dir), outputs, alpha)
+    predictions = _publish_predictions(Tables(spark, data_dir), outputs, alpha, tfidf)
     errors = revenue_errors(predictions).where(F.col("split") == "test").first()
     outputs.report("revenue_ridge_model", **{name: errors and errors[name] for name in ("rmse", "mae", "r2")})
     return predictions
 
 
 def revenue_model_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, alpha: float = ALPHA
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, alpha: float = ALPHA, tfidf: TfIdf = TERMS
 ) -> DataFrame:
     """Measure the ridge model on both sides against the baseline of always predicting the mean."""
     outputs = Outputs(spark, output_dir)
-    predictions = _publish_predictions(Tables(spark, data_dir), outputs, alpha)
+    predictions = _publish_predictions(Tables(spark, data_dir), outputs, alpha, tfidf)
     return outputs.publish("revenue_model_metrics", revenue_errors(predictions))

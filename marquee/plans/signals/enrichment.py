@@ -76,9 +76,9 @@ def staged_enrichment(
     """Add title ids and crew names, search interest, review counts and review components to the budget list.
 
     Only the listed `stages` run, and each saves the table `enrichment_<stage>`. A stage that is off is stood in for
-    by its saved table, unless an earlier stage has just run and made that table stale. A run that was stopped is
-    continued after its last finished stage when it is started again with the same settings. If the last stage
-    fails, that is reported and the result has no components. `row_limit` is for trial runs on the lowest ids.
+    by its saved table, unless an earlier stage has just run and made that table stale. If the last stage fails, that
+    is reported and the result has no components. A run that did not finish all its stages is continued, not redone,
+    when it is started again with the same settings. `row_limit` is for trial runs on the lowest ids.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")

@@ -12,6 +12,7 @@ class Location:
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
     def file_size(self) -> int:
@@ -26,6 +27,7 @@ class Location:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)
         try:
             return bytes(getattr(self._jvm, "org.apache.commons.io.IOUtils").toByteArray(stream)).decode()

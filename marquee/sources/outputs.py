@@ -28,6 +28,9 @@ from marquee.sources.tables import MissingInputError
 
 log = logging.getLogger(__name__)
 
+MAX_FOLDERS = 32
+
+_UPSERT_NO = "_upsert_no"
 _MARKER = "_COMMITTED"
 _SCHEMA = "_schema.json"
 _VERSION = re.compile(r"(\d+)-(?:full|added)")
@@ -62,6 +65,7 @@ class Output:
         return found[::-1]
 
     def exists(self) -> bool:
+        """Whether any write has been committed."""
         return bool(self.folders())
 
     def require(self) -> list[str]:
@@ -82,20 +86,32 @@ class Document(Output):
     """A small JSON value, such as a report or a list of names."""
 
     def write(self, value: Any) -> None:
+        """Replace the value."""
         with self.new_folder() as folder:
             Location(self.spark, f"{folder}/document.json").create(json.dumps(value, indent=1, default=str))
 
     def read(self) -> Any:
+        """The value that was written last."""
         return json.loads(Location(self.spark, f"{self.require()[-1]}/document.json").read_text())
 
 
 class Table(Output):
-    """A Parquet table that is replaced or appended to, all or nothing."""
+    """A Parquet table that is replaced, appended to or upserted into, all or nothing."""
 
-    def read(self) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The present rows; with `matching`, a table of some key columns, only those that occur in it."""
+        return self._present_rows(matching).drop(_UPSERT_NO)
+
+    def _present_rows(self, matching: DataFrame | None = None) -> DataFrame:
         folders = self.require()
         schema = StructType.fromJson(json.loads(Location(self.spark, f"{folders[-1]}/{_SCHEMA}").read_text()))
-        return self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if _UPSERT_NO not in schema.names or len(folders) == 1:
+            return rows
+        latest = F.max_by(F.struct("*"), _UPSERT_NO).alias("latest")
+        return rows.groupBy(*schema[_UPSERT_NO].metadata["keys"]).agg(latest).select("latest.*")
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(folder)
@@ -122,37 +138,17 @@ class Table(Output):
         """The stored rows; if there is no table yet, `initial` is stored first."""
         return self.read() if self.exists() else self.replace(initial)
 
+    def upsert(self, changes: DataFrame, keys: Sequence[str], max_folders: int = MAX_FOLDERS) -> DataFrame:
+        """Insert or overwrite rows, at most one per key, and return them read back. Repeating it changes nothing.
 
-class KeyedTable(Table):
-    """A table with one row per key that takes frequent upserts.
-
-    An upsert writes only the changed rows, and readers keep each key's latest row. When more than `max_folders`
-    have piled up they are folded into one.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 32) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.max_folders = max_folders
-
-    def _latest_rows(self, matching: DataFrame | None = None) -> DataFrame:
-        rows = super().read()
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(self.folders()) == 1:
-            return rows
-        return rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_upsert_no").alias("row")).select("row.*")
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The present rows; with `matching`, a table of some key columns, only those that occur in it."""
-        return self._latest_rows(matching).drop("_upsert_no")
-
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Insert or overwrite rows, at most one per key, and return them read back. Repeating it changes nothing."""
-        written = self.append(changes.withColumn("_upsert_no", F.lit(self._next_number())))
-        if len(self.folders()) > self.max_folders:
-            self.replace(self._latest_rows())
-        return written.drop("_upsert_no")
+        Only the changed rows are written, and readers keep each key's latest row. When more than `max_folders` have
+        piled up they are folded into one.
+        """
+        keyed = {"keys": list(keys)}
+        written = self.append(changes.select("*", F.lit(self._next_number()).alias(_UPSERT_NO, metadata=keyed)))
+        if len(self.folders()) > max_folders:
+            self.replace(self._present_rows().withMetadata(_UPSERT_NO, keyed))
+        return written.drop(_UPSERT_NO)
 
 
 class Outputs:
@@ -163,17 +159,17 @@ class Outputs:
         self.folder = str(output_dir).rstrip("/") if output_dir else scratch_folder(spark)
 
     def output(self, name: str) -> Output:
+        """A result of any format, such as a saved model."""
         return Output(self.spark, f"{self.folder}/{name}")
 
     def document(self, name: str) -> Document:
+        """A JSON result."""
         return Document(self.spark, f"{self.folder}/{name}")
 
     def table(self, name: str) -> Table:
+        """A Parquet result."""
         return Table(self.spark, f"{self.folder}/{name}")
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
-
     def publish(self, name: str, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
         """Replace a table by the rows and return them read back."""
         return self.table(name).replace(rows, expected_rows)
@@ -184,11 +180,10 @@ class Outputs:
             write_csv(rows, folder)
         return folder
 
-    def report(self, job: str, **figures: Any) -> dict[str, Any]:
+    def report(self, job: str, **figures: Any) -> None:
         """Log a job's figures and keep them as the document `<job>_report`."""
         log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
         self.document(f"{job}_report").write(figures)
-        return figures
 
 
 def measure(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:

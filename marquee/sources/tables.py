@@ -62,6 +62,7 @@ class Tables:
         self.data_dir = str(data_dir).rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where a table's file or folder lies."""
         return f"{self.data_dir}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_edit_activity(
 ) -> DataFrame:
     """Keep each article's daily numbers of edits and editors, and its size at the end of the day, up to date."""
     outputs = Outputs(spark, output_dir)
-    table = outputs.keyed_table(TABLE, _DAY)
+    table = outputs.table(TABLE)
     activity = edit_activity(Tables(spark, data_dir).stream("page_edits", files_per_batch))
-    run_updates(activity, table.upsert, outputs, TABLE, every)
+    run_updates(activity, lambda days: table.upsert(days, _DAY), outputs, TABLE, every)
     return table.read()

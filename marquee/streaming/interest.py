@@ -27,13 +27,13 @@ def stream_prerelease_interest(
     again. A window spans two periods of which a batch may change just one, so the periods are kept as a table too.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    periods, averages = outputs.keyed_table(f"{TABLE}_periods", PERIOD_KEY), outputs.keyed_table(TABLE, ["row_id"])
+    periods, averages = outputs.table(f"{TABLE}_periods"), outputs.table(TABLE)
 
     def update_movies(changed_periods: DataFrame) -> None:
-        keywords = periods.upsert(changed_periods).select("keyword").distinct()
+        keywords = periods.upsert(changed_periods, PERIOD_KEY).select("keyword").distinct()
         movies = lookup(listed_movies(tables), keywords.toDF("title"), "title", "left_semi")
-        windows = with_window_readings(movies, F.col("title"), periods.read(keywords))
-        averages.upsert(windows.where(F.col("days_read") > 0).select("row_id", "day_count", "interest_average"))
+        windows = with_window_readings(movies, F.col("title"), periods.read(keywords)).where(F.col("days_read") > 0)
+        averages.upsert(windows.select("row_id", "day_count", "interest_average"), ["row_id"])
 
     readings = tables.stream("search_interest", files_per_batch)
     run_updates(latest_readings(readings), update_movies, outputs, TABLE, every)

@@ -47,7 +47,7 @@ def stream_review_vectors(
 ) -> DataFrame:
     """Keep each title's number of reviews and their mean sentence vector up to date."""
     outputs = Outputs(spark, output_dir)
-    table = outputs.keyed_table(TABLE, ["tconst"])
+    table = outputs.table(TABLE)
     means = running_means(Tables(spark, data_dir).stream("user_reviews", files_per_batch))
-    run_updates(means, lambda parts: table.upsert(whole_vectors(parts)), outputs, TABLE, every)
+    run_updates(means, lambda parts: table.upsert(whole_vectors(parts), ["tconst"]), outputs, TABLE, every)
     return table.read()

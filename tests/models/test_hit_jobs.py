@@ -1,6 +1,7 @@
 """The model jobs from the raw sample tables to their outputs: held-out accuracy, and agreement between the tables."""
 
 import json
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -10,8 +11,10 @@ from marquee.cli import run_job
 from marquee.jobs import JOBS
 from marquee.models.classifiers import Boosting, Classifier
 from marquee.models.validation import SearchSpace
+from marquee.plans.hits.sql import HIT_FEATURES_SQL, RULE_SCORES_SQL
 from marquee.session import concurrently
 from marquee.sources.outputs import Outputs
+from tests.support.compare import by_key, run_sql
 from tests.support.laws import area_under_roc
 
 TINY = Boosting(n_trees=2, max_depth=2)
@@ -49,6 +52,23 @@ def results(spark, datasets, written) -> dict[str, pd.DataFrame]:
     return dict(zip(OPTIONS, concurrently(spark, run, OPTIONS), strict=True))
 
 
+@pytest.mark.parametrize("dataset", ["odd", "empty"])
+def test_odd_and_empty_tables_lose_no_movie_and_no_cell(spark, datasets, dataset):
+    names = ["hit_model_training", "model_confusion", "learning_curve", "unlabelled_movie_scores", "what_if_scores"]
+    training, confusion, curve, scores, scenarios = concurrently(
+        spark, lambda name: JOBS[name](spark, datasets[dataset], **OPTIONS[name]).toPandas(), names
+    )
+    sides = Counter(movie["split"] for movie in run_sql(HIT_FEATURES_SQL, datasets[dataset]))
+    assert len(training) == 8 and all(row.row_count == sides[row.split] for row in training.itertuples())
+    assert len(confusion) == 12 and confusion.movie_count.sum() == 3 * sides["test"]
+    assert curve.train_rows.max() == pytest.approx(0.8 * sides["train"])
+    assert scores.hit_probability.between(0, 1).sum() == sides[None]
+    assert scenarios.hit_probability.between(0, 1).sum() == 7 * sides[None]
+    rule = by_key(run_sql(RULE_SCORES_SQL, datasets[dataset]), "row_id", "hit_probability")
+    planned = scenarios[scenarios.scenario == "as_planned"]
+    assert list(planned.rule_probability) == pytest.approx([rule[row_id] for row_id in planned.row_id])
+
+
 def held_out(results, model: str) -> pd.DataFrame:
     return results[f"hit_{model}"].query("split == 'test'")
 

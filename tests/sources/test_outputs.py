@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.small_tables import small_table
-from marquee.sources.outputs import KeyedTable, RowCountError
+from marquee.sources.outputs import RowCountError
 from marquee.sources.scratch import materialize, scratch_folder
 from marquee.sources.tables import MissingInputError
 from tests.support.compare import by_key
@@ -51,9 +51,9 @@ def test_reading_what_was_never_written_says_so(outputs):
 
 
 def test_upserts_survive_folding(spark, outputs):
-    table = KeyedTable(spark, f"{outputs.folder}/keyed", ["id"], max_folders=2)
+    table = outputs.table("keyed")
     for changes in ([(1, "a"), (2, "a")], [(2, None)], [(3, "c")], [(1, "d")]):
-        table.upsert(small_table(spark, changes, "id int, v string"))
+        table.upsert(small_table(spark, changes, "id int, v string"), ["id"], max_folders=2)
     assert by_key(table.read(), "id", "v") == {1: "d", 2: None, 3: "c"}
     assert by_key(table.read(small_table(spark, [(1,)], "id int")), "id", "v") == {1: "d"}
     assert len(table.folders()) == 2

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from marquee.sources.outputs import KeyedTable
+from marquee.sources.outputs import Table
 from marquee.streaming import sql
 from marquee.streaming.box_office import stream_box_office_append
 from marquee.streaming.edits import stream_edit_activity
@@ -38,12 +38,12 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, datasets, tab
     for rows in later:
         add_file(inbox, table, rows)
 
-    def write_then_crash(self, changes, upsert=KeyedTable.upsert):
-        upsert(self, changes)
+    def write_then_crash(self, changes, keys, upsert=Table.upsert):
+        upsert(self, changes, keys)
         raise RuntimeError("crashed")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed"):
-        patch.setattr(KeyedTable, "upsert", write_then_crash)
+        patch.setattr(Table, "upsert", write_then_crash)
         job(spark, inbox, outputs.folder, files_per_batch=1)
     assert_same_rows(job(spark, inbox, outputs.folder, files_per_batch=1), run_sql(statement, datasets["odd"]))
 
