@@ -42,12 +42,12 @@ def exact_quantiles(
 
 
 def overall_quantiles(
-    rows: DataFrame, value: Column, shares: Sequence[float], weight: Column | None = None
+    rows: DataFrame, value: Column, shares: Sequence[float], weight: Column | None = None, max_values: int = MAX_VALUES
 ) -> list[float | None]:
     """Exact quantiles of all non-null values; None if there are none."""
     known = rows.withColumn("_is_known", value.isNotNull())
     quantiles = {f"q{place}": share for place, share in enumerate(shares)}
-    found = exact_quantiles(known, ["_is_known"], value, quantiles, weight=weight)
+    found = exact_quantiles(known, ["_is_known"], value, quantiles, weight=weight, max_values=max_values)
     return next((list(row[1:]) for row in found.collect() if row["_is_known"]), [None] * len(shares))
 
 

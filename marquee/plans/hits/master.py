@@ -11,7 +11,6 @@ from marquee.plans.people.prior_gross import with_prior_gross
 from marquee.plans.signals.interest import AS_OF, in_search_era, with_interest
 from marquee.plans.titles.matching import listed_movies, with_crew_names, with_title_id
 from marquee.sources.outputs import Outputs
-from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 
 # A hit grosses at least this multiple of its budget.
@@ -90,20 +89,20 @@ def movie_figures(tables: Tables, as_of: date = AS_OF) -> DataFrame:
 
 
 def matched_figures(tables: Tables, as_of: date = AS_OF) -> DataFrame:
-    """`movie_figures` with each movie's `tconst`."""
-    return cleaned(with_title_id(_with_era_interest(tables, as_of), tables))
+    """The master table with each movie's `tconst` in place of its crew's names."""
+    movies = cleaned(with_title_id(_with_era_interest(tables, as_of), tables))
+    described = [name for name in DESCRIPTIVE_COLUMNS if name in movies.columns]
+    return movies.select("row_id", "tconst", *described, "success_class")
 
 
 def tracked_figures(tables: Tables, as_of: date = AS_OF) -> DataFrame:
-    """`matched_figures` with the prior grosses of each movie's directors and writers."""
-    return with_prior_gross(materialize(matched_figures(tables, as_of)), tables)
+    """What movies are judged by: `matched_figures` without the title, but with their crews' prior grosses."""
+    return with_prior_gross(matched_figures(tables, as_of).drop("title"), tables)
 
 
 def master_rows(matched: DataFrame, tables: Tables) -> DataFrame:
     """The master table, made from `matched_figures`."""
-    kept = [name for name in DESCRIPTIVE_COLUMNS if name in matched.columns]
-    named = with_crew_names(matched.select("row_id", "tconst", *kept, "success_class"), "row_id", tables)
-    return named.select("row_id", *DESCRIPTIVE_COLUMNS, "success_class")
+    return with_crew_names(matched, "row_id", tables).select("row_id", *DESCRIPTIVE_COLUMNS, "success_class")
 
 
 def movie_master_table(

@@ -18,13 +18,12 @@ def _crew_mean(role: str) -> Column:
 
 
 def with_prior_gross(movies: DataFrame, tables: Tables) -> DataFrame:
-    """Add `director_prior_gross` and `writer_prior_gross` to the whole matched budget list, which is read thrice.
+    """Add `director_prior_gross` and `writer_prior_gross` to the whole matched budget list.
 
     Each is the mean, over the movie's people in that role, of the mean gross of their strictly earlier films.
     """
-    dated = movies.select("row_id", "tconst", "release_day", "worldwide_gross").where(F.isnotnull("release_day"))
-    crews = lookup(dated, tables["title_crew"], "tconst", "inner")
-    credits = crew_members(crews, "row_id", "release_day", "worldwide_gross")
+    crewed = materialize(lookup(movies, tables["title_crew"], "tconst"))
+    credits = crew_members(crewed.where(F.isnotnull("release_day")), "row_id", "release_day", "worldwide_gross")
     gross, person = F.col("worldwide_gross"), ["role", "nconst"]
     amounts = {"gross": gross.cast("double"), "films": gross.isNotNull().cast("int")}
     before = earlier_totals(credits, person, "release_day", amounts)
@@ -34,11 +33,11 @@ def with_prior_gross(movies: DataFrame, tables: Tables) -> DataFrame:
         .groupBy("row_id")
         .agg(*(_crew_mean(role).alias(f"{role}_prior_gross") for role in ("director", "writer")))
     )
-    return movies.join(per_movie, "row_id", "left")
+    return crewed.select(*movies.columns).join(per_movie, "row_id", "left")
 
 
 def crew_prior_gross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each listed movie the average gross of its directors' and its writers' earlier films, free of leakage."""
     tables = Tables(spark, data_dir)
-    movies = materialize(matched_movies(tables).select("row_id", "tconst", "release_day", "worldwide_gross"))
+    movies = matched_movies(tables).select("row_id", "tconst", "release_day", "worldwide_gross")
     return with_prior_gross(movies, tables).select("row_id", "director_prior_gross", "writer_prior_gross")

@@ -22,6 +22,9 @@ _RENAMED = {
     "crew": "crew_list",
 }
 
+# Each job reads the log for a few kinds of requests only, and can then skip the bodies of all others.
+_PARTITION_COLUMNS = {"fetch_log": "kind"}
+
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
     rows = read_dump(spark, path) if re.search(r"\.tsv(\.\w+)?/?$", path) else read_foreign_csv(spark, path)
@@ -52,5 +55,5 @@ def import_table(tables: Tables, name: str, files: Sequence[str]) -> DataFrame:
     rows = texts.withColumns(absent).select(*(_typed(F.col(field.name), field).alias(field.name) for field in schema))
     if "row_id" in absent:
         rows = with_position(rows.drop("row_id"), schema.names[1:], "row_id").select(*schema.names)
-    rows.write.parquet(tables.path(name))
+    rows.write.parquet(tables.path(name), partitionBy=_PARTITION_COLUMNS.get(name))
     return tables[name]

@@ -79,7 +79,9 @@ class Tables:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream refuses the path of a single file, but accepts a pattern that matches a file or a folder.
+        if Location(self.spark, self.path(name)).file_size() == 0:
+            return reader.parquet(self.path(name))
+        # A file stream refuses the path of a single file, but accepts a pattern that matches just that file.
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.data_dir)
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

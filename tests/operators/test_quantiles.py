@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.pooled_median import pooled_median
-from marquee.operators.quantiles import exact_quantiles
+from marquee.operators.quantiles import exact_quantiles, overall_quantiles
 from marquee.operators.small_tables import small_table
 from tests.support.compare import by_key
 
@@ -36,6 +36,12 @@ def test_weighted_quantiles_are_exact_for_any_distribution(spark, max_values):
         assert [found[name][quantile] for quantile in QUANTILES] == pytest.approx(expected, rel=1e-15), name
 
 
+def test_overall_quantiles_of_many_extreme_or_no_values(spark):
+    extremes = F.expr("CASE id WHEN 0 THEN -1.7e308d WHEN 100 THEN 1.7e308d ELSE id * 1e300d END")
+    assert overall_quantiles(spark.range(101), extremes, [0.25, 1.0], max_values=10) == [25 * 1e300, 1.7e308]
+    assert overall_quantiles(spark.range(0), F.col("id"), [0.5]) == [None]
+
+
 @pytest.mark.parametrize("digit_bits", [3, 10])
 def test_pooled_median_equals_the_median_of_all_pairs(spark, digit_bits):
     draw = np.random.default_rng(1)

@@ -5,13 +5,16 @@ import random
 import pytest
 
 from marquee.operators.small_tables import small_table
+from marquee.plans.collection.box_office import box_office_financials
 from marquee.plans.titles.catalog import rating_label_dataset
 from marquee.plans.titles.dump import DUMP_COLUMNS, load_title_dump
 from marquee.sources.delimited import read_csv
 from marquee.sources.imports import import_table
 from marquee.sources.responses import current_pages
 from marquee.sources.tables import MissingInputError, Tables
-from tests.support.compare import by_key
+from marquee.streaming.box_office import stream_box_office_append
+from tests.support import brute_force
+from tests.support.compare import assert_same_rows, by_key
 from tests.support.tables import fetches
 
 
@@ -31,6 +34,13 @@ def test_the_current_response_is_the_latest_success_whatever_its_body(spark, tab
     assert by_key(pages, "request_key", "body") == {"emptied": None, "failed later": "good", "tied": "higher id"}
 
 
+def test_the_log_may_be_partitioned_by_kind(spark, datasets, tmp_path):
+    tables = Tables(spark, tmp_path)
+    Tables(spark, datasets["odd"])["fetch_log"].write.parquet(tables.path("fetch_log"), partitionBy="kind")
+    for job in (box_office_financials, stream_box_office_append):
+        assert_same_rows(job(spark, tables.data_dir), getattr(brute_force, job.__name__)(datasets["odd"]))
+
+
 def test_csv_keeps_any_text(spark, outputs):
     draw = random.Random(0)
     pieces = ["a", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "'", "\xa0", "🍿", "\x00", "\\N", "\N{BYTE ORDER MARK}"]
