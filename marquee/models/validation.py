@@ -4,9 +4,11 @@ import math
 import random
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 from statistics import fmean, pstdev
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from marquee.functions.numbers import flag
 from marquee.models.classifiers import SEED, Boosting, Classifier, Examples
 from marquee.models.metrics import f1_per_variant
 from marquee.operators.ordering import with_position
-from marquee.session import concurrently
+from marquee.session import side_by_side
 
 FOLDS = 5
 
@@ -29,21 +31,27 @@ class Trial:
     inputs: tuple[str, ...] = ()
 
 
-@dataclass
-class FoldScores:
-    """A trial's results, one entry per fold."""
+class FoldScore(NamedTuple):
+    """How a model that was fitted without one fold did. The F1 of no rows is 0."""
 
-    train_rows: list[int] = field(default_factory=list)
-    train_f1: list[float] = field(default_factory=list)
-    held_out_f1: list[float] = field(default_factory=list)
+    train_rows: int
+    train_f1: float
+    held_out_f1: float
 
-    def on_train(self) -> tuple[float, float]:
-        """Mean and population standard deviation of F1 on the rows that were fitted."""
-        return fmean(self.train_f1), pstdev(self.train_f1)
 
-    def held_out(self) -> tuple[float, float]:
-        """Mean and population standard deviation of F1 on the held-out folds."""
-        return fmean(self.held_out_f1), pstdev(self.held_out_f1)
+class TrialScore(NamedTuple):
+    """Means and population standard deviations of a trial's scores over the folds."""
+
+    train_rows: float
+    train_f1_mean: float
+    train_f1_std: float
+    cv_f1_mean: float
+    cv_f1_std: float
+
+
+def _over_folds(scores: Iterable[FoldScore]) -> TrialScore:
+    sizes, on_train, held_out = zip(*scores, strict=True)
+    return TrialScore(fmean(sizes), fmean(on_train), pstdev(on_train), fmean(held_out), pstdev(held_out))
 
 
 class Folds:
@@ -55,42 +63,50 @@ class Folds:
         self.examples = replace(train, rows=dealt).for_fitting()
         self.count = count
         self._size = self.examples.rows.count()
-        self._scores: dict[Trial, FoldScores] = {}
+        self._scores: dict[Trial, TrialScore] = {}
 
-    def evaluate(self, trials: Sequence[Trial]) -> list[FoldScores]:
+    def evaluate(self, trials: Sequence[Trial]) -> list[TrialScore]:
         """Cross-validate the trials, with all their fits running side by side.
 
         A trial is scored only once. Trials that differ only in the number of trees share one fit per fold, because
         the first trees of a boosted model are the smaller model.
         """
-        tree_counts = defaultdict(set)
-        for trial in set(trials) - set(self._scores):
-            tree_counts[_with_trees(trial, 0)].add(trial.settings.n_trees)
-        fits = [(_with_trees(trial, max(counts)), sorted(counts)) for trial, counts in tree_counts.items()]
-        fits.sort(key=lambda fit: -fit[0].settings.n_trees * fit[0].settings.max_depth)
-        tasks = [(*fit, fold) for fit, fold in product(fits, range(self.count))]
-        results = concurrently(self.examples.rows.sparkSession, lambda task: self._score_fold(*task), tasks)
-        for (trial, counts, _), result in zip(tasks, results, strict=True):
-            for n_trees, (train_rows, train_f1, held_out_f1) in zip(counts, result, strict=True):
-                scores = self._scores.setdefault(_with_trees(trial, n_trees), FoldScores())
-                scores.train_rows.append(train_rows)
-                scores.train_f1.append(train_f1)
-                scores.held_out_f1.append(held_out_f1)
+        families = defaultdict(list)
+        for trial in sorted(set(trials) - set(self._scores), key=lambda trial: trial.settings.n_trees):
+            families[_without_tree_count(trial)].append(trial)
+        # The longest fits start first, so that none of them is left to run alone at the end.
+        longest_first = sorted(families.values(), key=lambda family: -_tree_levels(family[-1]))
+        fits = [partial(self._score_fold, family, fold) for family in longest_first for fold in range(self.count)]
+        per_fold = defaultdict(list)
+        for scores in side_by_side(self.examples.rows.sparkSession, *fits):
+            for trial, score in scores.items():
+                per_fold[trial].append(score)
+        self._scores |= {trial: _over_folds(scores) for trial, scores in per_fold.items()}
         return [self._scores[trial] for trial in trials]
 
-    def _score_fold(self, trial: Trial, tree_counts: list[int], fold: int) -> list[tuple[int, float, float]]:
-        is_held_out = F.col("fold") == fold
-        is_fitted = ~is_held_out & (F.col("position") < math.ceil(trial.share * self._size))
-        classifier = Classifier.fit(trial.settings, self.examples.where(is_fitted), trial.inputs)
+    def _score_fold(self, family: list[Trial], fold: int) -> dict[Trial, FoldScore]:
+        """Fit the last and largest of some trials without one fold, and score each trial by its first trees."""
+        largest, is_held_out = family[-1], F.col("fold") == fold
+        is_fitted = ~is_held_out & (F.col("position") < math.ceil(largest.share * self._size))
+        classifier = Classifier.fit(largest.settings, self.examples.where(is_fitted), largest.inputs)
+        tree_counts = [trial.settings.n_trees for trial in family]
         staged = _staged_classes(classifier, self.examples.where(is_fitted | is_held_out), tree_counts)
-        scores = f1_per_variant(staged.withColumn("held_out", is_held_out), F.col("classes"), ["held_out"])
-        found = defaultdict(lambda: (0, 0.0))
-        found.update({(row.variant, row.held_out): (row.row_count, row.weighted_f1) for row in scores.collect()})
-        return [(*found[variant, False], found[variant, True][1]) for variant in range(len(tree_counts))]
+        scores = dict.fromkeys(family, FoldScore(0, 0.0, 0.0))
+        for row in f1_per_variant(staged.withColumn("held_out", is_held_out), F.col("classes"), ["held_out"]).collect():
+            trial = family[row.variant]
+            if row.held_out:
+                scores[trial] = scores[trial]._replace(held_out_f1=row.weighted_f1)
+            else:
+                scores[trial] = scores[trial]._replace(train_rows=row.row_count, train_f1=row.weighted_f1)
+        return scores
+
+
+def _without_tree_count(trial: Trial) -> Trial:
+    return replace(trial, settings=replace(trial.settings, n_trees=0))
 
 
-def _with_trees(trial: Trial, n_trees: int) -> Trial:
-    return replace(trial, settings=replace(trial.settings, n_trees=n_trees))
+def _tree_levels(trial: Trial) -> int:
+    return trial.settings.n_trees * trial.settings.max_depth
 
 
 def _staged_classes(classifier: Classifier, examples: Examples, tree_counts: list[int]) -> DataFrame:
@@ -122,15 +138,14 @@ class SearchSpace:
 
 @dataclass(frozen=True)
 class SearchStage:
-    """The settings that one stage of the search tried, with mean and deviation of their held-out F1."""
+    """The settings that one stage of the search tried, in order, with their scores."""
 
     name: str
-    candidates: list[Boosting]
-    scores: list[tuple[float, float]]
+    scores: dict[Boosting, TrialScore]
 
     def best(self) -> Boosting:
-        """The candidate with the highest mean, the earliest among equals."""
-        return self.candidates[max(range(len(self.scores)), key=lambda number: self.scores[number][0])]
+        """The settings with the highest cross-validated F1, the earliest among equals."""
+        return max(self.scores, key=lambda settings: self.scores[settings].cv_f1_mean)
 
 
 def _and_neighbour(values: Sequence, chosen: object) -> Sequence:
@@ -144,7 +159,7 @@ def search_settings(folds: Folds, space: SearchSpace, inputs: Sequence[str] = ()
     def stage(name: str, combinations: Iterable[tuple]) -> SearchStage:
         candidates = [Boosting(*combination) for combination in combinations]
         scores = folds.evaluate([Trial(settings, inputs=tuple(inputs)) for settings in candidates])
-        return SearchStage(name, candidates, [each.held_out() for each in scores])
+        return SearchStage(name, dict(zip(candidates, scores, strict=True)))
 
     everything = list(product(space.n_trees, space.max_depth, space.learning_rate))
     drawn = stage("random", random.Random(SEED).sample(everything, min(space.draws, len(everything))))

@@ -1,16 +1,15 @@
 """Choosing settings and inputs by five-fold cross-validation. Only train rows take part."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from itertools import product
-from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.models.classifiers import Boosting, Classifier
 from marquee.models.selection import select_inputs
-from marquee.models.validation import Folds, SearchSpace, Trial, search_settings
+from marquee.models.validation import Folds, SearchSpace, Trial, TrialScore, search_settings
 from marquee.operators.small_tables import small_table
 from marquee.plans.hits.classifiers import Study
 from marquee.plans.signals.interest import AS_OF
@@ -42,11 +41,11 @@ def publish_search(
     best = stages[-1].best()
     tuned = Classifier.fit(best, folds.examples, inputs)
     tuned.save(outputs.output("tuned_model"))
-    results = [
-        (stage.name, number, tried.n_trees, tried.max_depth, tried.learning_rate, *score, tried == stage.best())
-        for stage in stages
-        for number, (tried, score) in enumerate(zip(stage.candidates, stage.scores, strict=True), 1)
-    ]
+    results = []
+    for stage in stages:
+        for number, (tried, score) in enumerate(stage.scores.items(), 1):
+            settings = tried.n_trees, tried.max_depth, tried.learning_rate
+            results.append((stage.name, number, *settings, score.cv_f1_mean, score.cv_f1_std, tried == stage.best()))
     schema = """search_stage string, candidate_no int, n_trees int, max_depth int, learning_rate double,
         cv_f1_mean double, cv_f1_std double, is_best boolean"""
     return outputs.publish("search_results", small_table(outputs.spark, results, schema)), best, tuned
@@ -83,17 +82,20 @@ def hyperparameter_heatmap(
     """Show how tree depth and learning rate together move the cross-validated F1."""
     cells = list(product(depths, learning_rates))
     trials = [Trial(replace(settings, max_depth=depth, learning_rate=rate)) for depth, rate in cells]
-    results = _train_folds(spark, data_dir, as_of).evaluate(trials)
-    scores = {cell: result.held_out() for cell, result in zip(cells, results, strict=True)}
-    ranked = sorted(scores, key=lambda cell: (-scores[cell][0], cell))
+    scores = dict(zip(cells, _train_folds(spark, data_dir, as_of).evaluate(trials), strict=True))
+    ranked = sorted(scores, key=lambda cell: (-scores[cell].cv_f1_mean, cell))
     return small_table(
         spark,
-        [(*cell, *scores[cell], rank) for rank, cell in enumerate(ranked, 1)],
+        [(*cell, scores[cell].cv_f1_mean, scores[cell].cv_f1_std, rank) for rank, cell in enumerate(ranked, 1)],
         "max_depth int, learning_rate double, cv_f1_mean double, cv_f1_std double, cell_rank int",
     )
 
 
-_CURVE_SCORES = "train_f1_mean double, train_f1_std double, cv_f1_mean double, cv_f1_std double"
+def _curve(folds: Folds, axis: str, trials: Mapping[int, Trial]) -> DataFrame:
+    """One row per trial: its place on the axis, and its scores."""
+    points = [(place, *score) for place, score in zip(trials, folds.evaluate(list(trials.values())), strict=True)]
+    schema = ", ".join([f"{axis} int", *(f"{name} double" for name in TrialScore._fields)])
+    return small_table(folds.examples.rows.sparkSession, points, schema)
 
 
 def validation_curve(
@@ -105,10 +107,8 @@ def validation_curve(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Show training and cross-validated F1 as trees are added; a widening gap means overfitting."""
-    trials = [Trial(replace(settings, n_trees=count)) for count in tree_counts]
-    results = _train_folds(spark, data_dir, as_of).evaluate(trials)
-    points = [(count, *each.on_train(), *each.held_out()) for count, each in zip(tree_counts, results, strict=True)]
-    return small_table(spark, points, f"n_trees int, {_CURVE_SCORES}")
+    trials = {count: Trial(replace(settings, n_trees=count)) for count in tree_counts}
+    return _curve(_train_folds(spark, data_dir, as_of), "n_trees", trials).drop("train_rows")
 
 
 def learning_curve(
@@ -120,9 +120,5 @@ def learning_curve(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Show training and cross-validated F1 as the train rows grow, which tells whether more data would help."""
-    results = _train_folds(spark, data_dir, as_of).evaluate([Trial(settings, percent / 100) for percent in percents])
-    points = [
-        (percent, fmean(each.train_rows), *each.on_train(), *each.held_out())
-        for percent, each in zip(percents, results, strict=True)
-    ]
-    return small_table(spark, points, f"size_pct int, train_rows double, {_CURVE_SCORES}")
+    trials = {percent: Trial(settings, share=percent / 100) for percent in percents}
+    return _curve(_train_folds(spark, data_dir, as_of), "size_pct", trials)

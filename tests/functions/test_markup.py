@@ -57,4 +57,5 @@ def test_agrees_with_the_standard_parser(markup, tag):
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from(["<", ">", "</", "td", "tr", "<td>", "</tr>", "=", '"', "<!--", "&#", "9" * 5000])))
 def test_broken_markup_never_raises(pieces):
+    # This markup is corrupted on purpose, and made up for the test.
     texts("".join(pieces), "td")

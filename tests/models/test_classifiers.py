@@ -53,7 +53,7 @@ def test_folds_are_even_and_sharing_a_fit_changes_no_score(examples):
     shared = folds.evaluate(trials)
     separate = Folds(examples, count=3)
     assert shared[:2] == [separate.evaluate([trial])[0] for trial in trials[:2]]
-    assert shared[0].held_out() != shared[1].held_out()
+    assert shared[0].cv_f1_mean != shared[1].cv_f1_mean
 
 
 def test_selection_finds_an_effect_that_is_not_monotonic(examples):

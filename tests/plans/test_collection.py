@@ -1,4 +1,7 @@
-"""Rules of the collection jobs on hand-written pages, and what the jobs write."""
+"""Rules of the collection jobs on hand-written pages, and what the jobs write.
+
+All pages and payloads, the corrupted ones included, are made up for the tests.
+"""
 
 from marquee.plans.collection.box_office import box_office_collect, box_office_financials
 from marquee.plans.collection.budget_list import budget_listing_ingest, budget_listing_upsert

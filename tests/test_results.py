@@ -23,7 +23,15 @@ STATEMENTS = {
 }
 BRUTE_FORCE = [name for name in JOBS if hasattr(brute_force, name)]
 
-pytestmark = pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
+# Jobs that estimate, fit a model or read other input. Their tests are in the packages beside this module.
+CHECKED_ELSEWHERE = """
+    load_title_dump approx_editor_counts approx_budget_quartiles staged_enrichment review_pca_features
+    review_text_encoding revenue_ridge_model revenue_model_metrics hit_decision_tree hit_random_forest hit_boosted_trees
+    feature_importances model_confusion model_curves unlabelled_movie_scores what_if_scores hit_model_training
+    forward_selection boosting_search hyperparameter_heatmap validation_curve learning_curve
+""".split()
+
+on_every_dataset = pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
 
 
 @pytest.fixture(scope="module")
@@ -33,17 +41,24 @@ def results(request, spark, datasets):
     def run(name: str, dataset: str) -> list[dict]:
         return rows_of(JOBS[name](spark, datasets[dataset]))
 
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    tests = [test for test in request.session.items if test.module is request.module and "results" in test.fixturenames]
+    selected = [test.callspec.params for test in tests]
     pool = ThreadPoolExecutor(8)
     yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
+def test_no_job_goes_unchecked():
+    assert sorted(JOBS) == sorted([*STATEMENTS, *BRUTE_FORCE, *CHECKED_ELSEWHERE])
+
+
+@on_every_dataset
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_agrees_with_sql(results, datasets, name, dataset):
     assert_same_rows(results[name, dataset].result(), run_sql(STATEMENTS[name], datasets[dataset]))
 
 
+@on_every_dataset
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_job_agrees_with_brute_force(results, datasets, name, dataset):
     assert_same_rows(results[name, dataset].result(), getattr(brute_force, name)(datasets[dataset]))
