@@ -1,4 +1,4 @@
-"""The command line: list, describe and run jobs, and import raw tables."""
+"""The command line: list, describe and run jobs, import raw tables and export results."""
 
 import argparse
 import inspect
@@ -84,6 +84,11 @@ def _import(given: argparse.Namespace) -> None:
     print(f"{given.table}: {rows.count()} rows")
 
 
+def _export(given: argparse.Namespace) -> None:
+    outputs = Outputs(build_session(given.master), given.output)
+    print(outputs.export_csv(f"{given.result}_csv", outputs.table(given.result).read()))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marquee", description="Spark jobs that forecast a film's box office.")
     commands = parser.add_subparsers(required=True)
@@ -97,16 +102,20 @@ def _parser() -> argparse.ArgumentParser:
     describe = command("describe", _describe, "show what a job does and its options")
     run = command("run", _run, "run a job")
     load = command("import", _import, "make a raw table from CSV or tab-separated files")
+    export = command("export", _export, "write a stored result as CSV and print the folder of its files")
     for each in (describe, run):
         each.add_argument("job", choices=JOBS, metavar="JOB")
     for each in (run, load):
         each.add_argument("--data", required=True, help="folder of the raw tables")
+    for each in (run, export):
+        each.add_argument("--output", required=True, help="folder of the results; jobs resume from what is there")
+    for each in (run, load, export):
         each.add_argument("--master", help="Spark master, unless spark-submit has set one")
-    run.add_argument("--output", required=True, help="folder for results; give the same one again to resume")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
     run.add_argument("--show", type=int, default=10, metavar="ROWS", help="rows of the result to print")
     load.add_argument("table", choices=SCHEMAS, metavar="TABLE")
     load.add_argument("files", nargs="+", metavar="FILE", help="the table's file, then any with more of its columns")
+    export.add_argument("result", metavar="RESULT", help="name of a table in the folder of results")
     return parser
 
 

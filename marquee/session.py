@@ -1,7 +1,7 @@
 """The Spark session that the jobs are tuned for, and running several Spark actions side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import partial
 from typing import Any
 
@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages compress so well that even a small shuffle partition holds seconds of parsing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The streams accept rows however late, so their state only grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,10 +37,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Run independent steps that start Spark jobs at the same time, so that they share the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in started]
+    """Run independent steps that start Spark jobs at the same time, so that they share the cluster.
+
+    Returns their results in order. If a step fails, those that have not started yet are called off.
+    """
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_STEPS)
+    try:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        for future in as_completed(futures):
+            future.result()
+        return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Any], Any], items: Iterable) -> list:

@@ -1,7 +1,8 @@
 """CSV files that keep their text exactly, and the title database's tab-separated dumps."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
 
 from marquee.sources.tables import DUMP_NULL
 
@@ -19,8 +20,9 @@ _CSV = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write UTF-8 CSV files with a header and every value quoted into a new folder."""
-    rows.write.options(**_CSV, quoteAll=True).csv(folder)
+    """Write UTF-8 CSV files with a header and every value quoted into a new folder. Nested values become JSON."""
+    nested = {field.name: F.to_json(field.name) for field in rows.schema if not isinstance(field.dataType, AtomicType)}
+    rows.withColumns(nested).write.options(**_CSV, quoteAll=True).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

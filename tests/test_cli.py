@@ -1,6 +1,8 @@
 """The command line."""
 
+import csv
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -37,6 +39,19 @@ def test_a_job_that_writes_nothing_is_stored_under_its_name(shared_session, tabl
     assert outputs.table("top_editors").read().collect() == [("One", 1, "Unknown", 1)]
 
 
+def test_a_result_is_exported_with_its_lists_as_json(spark, shared_session, outputs, capsys):
+    outputs.publish("casts", spark.sql("SELECT 't1' AS tconst, array('Ann', 'Bo') AS actors"))
+    assert cli.main(["export", "casts", "--output", outputs.folder]) == 0
+    [exported] = Path(capsys.readouterr().out.strip()).glob("*.csv")
+    assert list(csv.reader(exported.read_text().splitlines())) == [["tconst", "actors"], ["t1", '["Ann","Bo"]']]
+
+
+def test_a_file_is_imported_as_a_raw_table(shared_session, tmp_path, capsys):
+    (tmp_path / "people.tsv").write_text("nconst\tprimaryName\nn1\tAnn\n")
+    assert cli.main(["import", "name_basics", str(tmp_path / "people.tsv"), "--data", str(tmp_path)]) == 0
+    assert capsys.readouterr().out == "name_basics: 1 rows\n"
+
+
 def test_missing_input_ends_with_a_message(shared_session, tmp_path, outputs, capsys):
     assert cli.main(["run", "staged_enrichment", "--data", str(tmp_path), "--output", outputs.folder]) == 1
     assert "lacks these input tables" in capsys.readouterr().err
