@@ -22,4 +22,4 @@ def map_texts(texts: Column | str, helper: Callable[[str], Any], result_type: pa
         starts = range(0, len(batch) or 1, _TEXTS_PER_CHUNK)
         return pa.concat_arrays([convert(batch.slice(start, _TEXTS_PER_CHUNK)) for start in starts])
 
-    return F.arrow_udf(apply, from_arrow_type(result_type))(texts)
+    return F.arrow_udf(apply, from_arrow_type(result_type))(F.make_valid_utf8(texts))

@@ -67,7 +67,8 @@ def _decomposed(texts: pa.Array) -> pa.Array:
 
 def ascii_slug(title: Column | str) -> Column:
     """A page name in plain ASCII: accents and punctuation are dropped, and white space becomes '-'."""
-    plain = F.regexp_replace(F.arrow_udf(_decomposed, "string")(title), r"[^A-Za-z0-9_\s-]+", "")
+    decomposed = F.arrow_udf(_decomposed, "string")(F.make_valid_utf8(title))
+    plain = F.regexp_replace(decomposed, r"[^A-Za-z0-9_\s-]+", "")
     return F.regexp_replace(trimmed(plain), r"\s+", "-")
 
 

@@ -48,3 +48,8 @@ def test_generated_and_damaged_literals(spark):
         return draw.choice([printed, printed[:cut] + draw.choice(["", *pieces]) + printed[cut + 1 :]])
 
     check(spark, {each: read_entries(each) for each in (literal() for _ in range(6000))})
+
+
+def test_a_very_long_list_is_read_whole(spark):
+    entries = [(number, "it's \xa0" * (20_000 if number == 0 else 1), None) for number in range(30_000)]
+    check(spark, {repr([{"id": number, "name": name} for number, name, _ in entries]): entries})

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions import dates, numbers, text, vectors
+from marquee.functions.pages import page_tables
 from marquee.functions.payloads import parse_payload
 from marquee.functions.sampling import in_sample, train_or_test
 from marquee.operators.small_tables import small_table
@@ -54,6 +55,14 @@ def test_only_whole_json_is_a_payload(spark):
     assert apply(spark, lambda body: parse_payload(body, "n int"), expected) == expected
 
 
+def test_bytes_that_are_not_utf8_and_absurd_payloads_stop_nothing(spark):
+    # These texts are corrupted on purpose, and made up for the test.
+    garbled = F.concat(F.lit("<tr><td>a"), F.unhex(F.lit("FF")).cast("string"), F.col("id").cast("string"))
+    bottomless = F.concat(F.lit('{"n": '), F.repeat(F.lit("["), 100_000), F.repeat(F.lit("]"), 100_000), F.lit("}"))
+    read = [page_tables(garbled)["rows"][0]["text"], text.ascii_slug(garbled), parse_payload(bottomless, "n int")["n"]]
+    assert tuple(spark.range(1).select(*read).first()) == ("a\N{REPLACEMENT CHARACTER}0", "trtda0", None)
+
+
 def test_split_and_sample_take_their_shares_independently(spark):
     ids = F.col("id")
     marked = spark.range(20_000).select((train_or_test(ids, 0.3) == "test").alias("a"), in_sample(ids, 0.1).alias("b"))
