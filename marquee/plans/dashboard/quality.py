@@ -9,7 +9,7 @@ from marquee.operators.joins import lookup
 from marquee.operators.ordering import with_position
 from marquee.operators.small_tables import with_rank
 from marquee.plans.collection.movie_pages import with_page_key
-from marquee.plans.hits.master import DESCRIPTIVE_COLUMNS, master_rows, matched_figures
+from marquee.plans.hits.master import DESCRIPTIVE_COLUMNS, matched_figures
 from marquee.plans.people.credits import CATALOG_KEY, catalog_ids, with_catalog_key
 from marquee.plans.signals.interest import AS_OF
 from marquee.plans.titles.matching import matched_movies
@@ -49,24 +49,26 @@ def pattern_counts(master: DataFrame) -> DataFrame:
     return patterns.withColumn("share", F.col("movie_count") / patterns.agg(F.sum("movie_count")).scalar())
 
 
-def _master(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+def _master_with_crew_ids(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """The master table with crew ids left as they are: a list of names is missing exactly when its ids are."""
     tables = Tables(spark, data_dir)
-    return master_rows(matched_figures(tables, as_of), tables)
+    crews = tables["title_crew"].withColumnsRenamed({"directors": "director_names", "writers": "writer_names"})
+    return lookup(matched_figures(tables, as_of), crews, "tconst")
 
 
 def missing_by_feature(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Rank the master table's columns by their share of missing values, to show where collecting more would pay."""
-    return missing_counts(_master(spark, data_dir, as_of))
+    return missing_counts(_master_with_crew_ids(spark, data_dir, as_of))
 
 
 def completeness_matrix(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Tell for every movie and column of the master table whether there is a value: the completeness heat map."""
-    return presence_matrix(_master(spark, data_dir, as_of))
+    return presence_matrix(_master_with_crew_ids(spark, data_dir, as_of))
 
 
 def missing_patterns(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Count the movies by which columns they lack, which shows the gaps that come together."""
-    return pattern_counts(_master(spark, data_dir, as_of))
+    return pattern_counts(_master_with_crew_ids(spark, data_dir, as_of))
 
 
 def match_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
