@@ -89,6 +89,7 @@ def threshold_curves(predictions: DataFrame, model: str) -> DataFrame:
         F.sum("hits").alias("all_hits"),
         F.sum("flops").alias("all_flops"),
     )
+    # `per_model` has one row per model, so it is always small enough to broadcast.
     rates = metrics("true_positive_rate", "false_positive_rate", "hit_precision")
     return (
         running.join(F.broadcast(per_model), model)

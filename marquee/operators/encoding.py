@@ -33,6 +33,7 @@ class CategoryCodes:
             numbered = with_position(values, ["category", "value"], "position")
             starts = numbered.groupBy("category").agg(F.min("position").alias("start"))
             code = (F.col("position") - F.col("start")).cast("int").alias("code")
+            # `starts` has one row per column, so it is always small enough to broadcast.
             self._joined = materialize(numbered.join(F.broadcast(starts), "category").select("category", code, "value"))
 
     def table(self) -> DataFrame:

@@ -81,6 +81,7 @@ def outlier_counts(movies: DataFrame) -> DataFrame:
     value_count = F.count(value).alias("value_count")
     quartiles = exact_quantiles(values, ["feature"], value, {"q1": 0.25, "q3": 0.75}, value_count)
     fences = quartiles.select("feature", "value_count", "q1", "q3", low.alias("lower_fence"), high.alias("upper_fence"))
+    # `fences` has one row per column, so it is always small enough to broadcast.
     counted = (
         values.join(F.broadcast(fences), "feature")
         .groupBy(*fences.columns)

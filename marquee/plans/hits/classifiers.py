@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from marquee.models.classifiers import Boosting, Classifier, DecisionTree, Examples, RandomForest, Settings
 from marquee.models.metrics import confusion_cells, confusion_counts, threshold_curves
 from marquee.operators.small_tables import small_table
-from marquee.plans.hits.features import Features
+from marquee.plans.hits.features import Features, stored_examples
 from marquee.plans.signals.interest import AS_OF
 from marquee.session import concurrently
 from marquee.sources.outputs import Outputs
 from marquee.sources.scratch import materialize
+from marquee.sources.tables import Tables
 
 MODELS = {"decision_tree": DecisionTree(), "random_forest": RandomForest(), "boosted_trees": Boosting()}
 TOP_INPUTS = 15
@@ -30,7 +31,9 @@ class Study:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Self:
-        """Compute the inputs from a folder of raw tables."""
+        """Compute the inputs from a folder's raw tables or, if it has none, take what `hit_features` wrote to it."""
+        if "movie_budgets" not in Tables(spark, data_dir) and (stored := stored_examples(Outputs(spark, data_dir))):
+            return cls(stored)
         examples = Features.read(spark, data_dir, as_of).examples()
         return cls(replace(examples, rows=materialize(examples.rows)))
 

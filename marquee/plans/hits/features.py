@@ -1,6 +1,6 @@
 """The inputs of the hit classifiers, all of which are known before a movie's release."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -130,11 +130,23 @@ class Features:
 
     def examples(self, *extra: str) -> Examples:
         """The movies in the form that the classifiers take; each genre flag is an input `genre_<name>`."""
-        table = self.table(*extra)
-        kept = ["row_id", "split", "success_class", *extra]
-        scalars = [name for name in table.columns if name not in (*kept, OUTCOME_FEATURE, "genre_flags")]
-        inputs = F.concat(F.array(*scalars), F.col("genre_flags").cast("array<double>")).alias("inputs")
-        return Examples(table.select(*kept, inputs), [*scalars, *(f"genre_{name}" for name in self.genre_names)])
+        return _as_examples(self.table(*extra), self.genre_names, extra)
+
+
+def _as_examples(table: DataFrame, genre_names: Sequence[str], extra: Sequence[str] = ()) -> Examples:
+    kept = ["row_id", "split", "success_class", *extra]
+    scalars = [name for name in table.columns if name not in (*kept, OUTCOME_FEATURE, "genre_flags")]
+    inputs = F.concat(F.array(*scalars), F.col("genre_flags").cast("array<double>")).alias("inputs")
+    return Examples(table.select(*kept, inputs), [*scalars, *(f"genre_{name}" for name in genre_names)])
+
+
+def stored_examples(outputs: Outputs) -> Examples | None:
+    """The movies that `hit_features` has written to a folder, if it has."""
+    table = outputs.table("hit_features")
+    if not table.exists():
+        return None
+    rows = table.read()
+    return _as_examples(rows, rows.schema["genre_flags"].metadata["genres"])
 
 
 def runtime_impute_cap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +169,12 @@ def category_encodings(spark: SparkSession, data_dir: str, output_dir: str | Non
 def hit_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:
-    """Write every listed movie's features with its label and side, and the list `model_inputs` of their names."""
+    """Write every listed movie's features with its label and side, and the list `model_inputs` of their names.
+
+    The classifier and tuning jobs accept this job's output folder as their data, and then do not compute it again.
+    """
     features, outputs = Features.read(spark, data_dir, as_of), Outputs(spark, output_dir)
-    outputs.document("model_inputs").write(features.examples().names)
-    return outputs.publish("hit_features", features.table())
+    table = features.table().withMetadata("genre_flags", {"genres": features.genre_names})
+    stored = outputs.publish("hit_features", table)
+    outputs.document("model_inputs").write(_as_examples(stored, features.genre_names).names)
+    return stored

@@ -82,6 +82,12 @@ def publish_sides(tables: Tables, outputs: Outputs) -> DataFrame:
     return train.union(test)
 
 
+def stored_sides(outputs: Outputs) -> DataFrame | None:
+    """What `publish_sides` has written to a folder, if it has."""
+    train, test = (outputs.table(f"revenue_{side}") for side in SIDES)
+    return train.read().union(test.read()) if train.exists() and test.exists() else None
+
+
 def train_test_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add each movie's mean pre-release review vector to the revenue dataset and write it split 80 to 20."""
     outputs = Outputs(spark, output_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marquee.models.metrics import regression_errors
 from marquee.models.ridge import decorrelated, ridge_predictions
 from marquee.operators.tfidf import TfIdf
-from marquee.plans.revenue.dataset import publish_sides
+from marquee.plans.revenue.dataset import publish_sides, stored_sides
 from marquee.plans.revenue.features import NUMBERS, TERMS, train_side, with_filled_numbers
 from marquee.plans.signals.review_vectors import VECTOR_LENGTH
 from marquee.session import side_by_side
@@ -57,7 +57,10 @@ def revenue_errors(predictions: DataFrame) -> DataFrame:
 
 
 def _publish_predictions(tables: Tables, outputs: Outputs, alpha: float, tfidf: TfIdf) -> DataFrame:
-    return outputs.publish("revenue_predictions", predict_revenue(publish_sides(tables, outputs), alpha, tfidf))
+    sides = None if "fetch_log" in tables else stored_sides(Outputs(tables.spark, tables.data_dir))
+    if sides is None:
+        sides = publish_sides(tables, outputs)
+    return outputs.publish("revenue_predictions", predict_revenue(sides, alpha, tfidf))
 
 
 def revenue_ridge_model(
@@ -65,7 +68,8 @@ def revenue_ridge_model(
 ) -> DataFrame:
     """Predict revenue by ridge regression on genres, people, budget, runtime, year and review vectors.
 
-    The train and test tables are written first and the model reads them. The report gives its test errors.
+    The model reads written train and test tables: new ones made from the raw tables or, if `data_dir` has no raw
+    tables, those that `train_test_export` wrote to it. The report gives its test errors.
     """
     outputs = Outputs(spark, output_dir)
     predictions = _publish_predictions(Tables(spark, data_dir), outputs, alpha, tfidf)

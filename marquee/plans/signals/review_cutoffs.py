@@ -45,7 +45,7 @@ def early_reviews(movies: DataFrame, reviews: DataFrame) -> DataFrame:
     """The distinct reviews that come before some movie's stop, each with the nearest such `stop_id` of its title.
 
     A title may be listed under many release dates. A movie's reviews are those whose `stop_id` is at most its own,
-    so every review appears once here however many movies it counts for.
+    so every review appears once here however many movies it counts for. A title has at most one stop per release day.
     """
     stops = movies.select(*CUTOFF).dropna().groupBy("tconst").agg(F.sort_array(F.collect_set("stop_id")).alias("stops"))
     stop_id = _next_stop(F.col("stops"), F.col("review_id"))

@@ -65,6 +65,9 @@ class Tables:
         """Where a table's file or folder lies."""
         return f"{self.data_dir}/{name}.parquet"
 
+    def __contains__(self, name: str) -> bool:
+        return Location(self.spark, self.path(name)).exists()
+
     def __getitem__(self, name: str) -> DataFrame:
         self.require(name)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
@@ -87,7 +90,7 @@ class Tables:
 
     def require(self, *names: str) -> None:
         """Stop with a clear message unless all the named tables exist."""
-        missing = [name for name in names if not Location(self.spark, self.path(name)).exists()]
+        missing = [name for name in names if name not in self]
         if missing:
             raise MissingInputError(f"{self.data_dir} lacks these input tables: {', '.join(missing)}")
 

@@ -11,6 +11,7 @@ from marquee.cli import run_job
 from marquee.jobs import JOBS
 from marquee.models.classifiers import Boosting, Classifier
 from marquee.models.validation import SearchSpace
+from marquee.plans.hits.classifiers import Study
 from marquee.plans.hits.sql import HIT_FEATURES_SQL, RULE_SCORES_SQL
 from marquee.session import concurrently
 from marquee.sources.outputs import Outputs
@@ -109,6 +110,18 @@ def test_confusion_and_curves_describe_the_same_fits(results, model):
     assert area == pytest.approx(area_under_roc(test))
 
 
+def test_stored_features_give_the_same_model_but_never_override_raw_tables(spark, results, written, tables):
+    def importances(table: pd.DataFrame) -> dict[str, float]:
+        return dict(zip(table.feature, table.boosted_importance, strict=True))
+
+    from_stored = JOBS["feature_importances"](spark, written["hit_features"].folder).toPandas()
+    assert importances(from_stored) == pytest.approx(importances(results["feature_importances"]))
+
+    with_empty_raw_tables = Outputs(spark, tables())
+    with_empty_raw_tables.publish("hit_features", written["hit_features"].table("hit_features").read())
+    assert Study.read(spark, with_empty_raw_tables.folder).examples.rows.isEmpty()
+
+
 def test_importances_are_shares(results, written):
     leaders = results["feature_importances"].sort_values("importance_rank")
     assert list(leaders.importance_rank) == list(range(1, 16))

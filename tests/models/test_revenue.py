@@ -45,8 +45,9 @@ def test_metrics_follow_from_the_written_predictions_and_test_revenues_play_no_p
             "baseline_rmse": pytest.approx(root_mean_square(side.revenue - sides["train"].revenue.mean())),
         }
 
-    train, test = (outputs.table(f"revenue_{side}").read() for side in ("train", "test"))
-    tampered = predict_revenue(train.union(test.withColumn("revenue", F.lit(1e15))))
+    test = outputs.publish("revenue_test", outputs.table("revenue_test").read().withColumn("revenue", F.lit(1e15)))
+    tampered = revenue_ridge_model(spark, outputs.folder)
+    assert max(by_key(tampered, "tconst", "revenue").values()) == 1e15
     checked_against_the_exact_solution(tampered, datasets["odd"])
     assert set(by_key(predict_revenue(test), "tconst", "predicted_revenue").values()) == {None}
 
