@@ -63,11 +63,11 @@ class RandomForest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of gradient-boosted trees."""
+    """Settings of gradient-boosted trees. On some thousand movies, deeper trees only overfit in cross-validation."""
 
     n_trees: int = 16
-    max_depth: int = 3
-    learning_rate: float = 0.3
+    max_depth: int = 2
+    learning_rate: float = 0.2
     min_leaf_rows: int = 10
 
     def estimator(self) -> GBTClassifier:

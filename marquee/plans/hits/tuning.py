@@ -18,7 +18,7 @@ from marquee.sources.outputs import Outputs
 SEARCH_SPACE = SearchSpace()
 
 # The studies below fit dozens of models each, so by default they vary a small one.
-SMALL_MODEL = Boosting(n_trees=6, max_depth=2)
+SMALL_MODEL = Boosting(n_trees=6)
 
 
 def _train_folds(spark: SparkSession, data_dir: str, as_of: date) -> Folds:
