@@ -14,7 +14,7 @@ from marquee.sources.responses import current_pages
 from marquee.sources.tables import MissingInputError, Tables
 from marquee.streaming.box_office import stream_box_office_append
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, by_key
+from tests.support.compare import assert_same_rows, by_key, rows_of
 from tests.support.tables import fetches
 
 
@@ -83,6 +83,13 @@ def test_an_imported_budget_list_is_numbered_and_never_overwritten(spark, tmp_pa
         import_table(*arguments)
 
 
+@pytest.mark.parametrize("name", ["fetch_log", "user_reviews", "search_interest"])
+def test_times_dates_and_vectors_survive_export_and_import(spark, datasets, outputs, tmp_path, name):
+    rows = Tables(spark, datasets["sample"])[name]
+    imported = import_table(Tables(spark, tmp_path), name, [outputs.export_csv(name, rows)])
+    assert_same_rows(imported, rows_of(rows.replace("", None)))
+
+
 def test_missing_titles_or_ratings_stop_the_job_with_a_clear_message(spark, tmp_path):
     with pytest.raises(MissingInputError, match="lacks these input tables: title_basics"):
         rating_label_dataset(spark, str(tmp_path))

@@ -1,6 +1,8 @@
 """Streams end up with the same table however their rows are ordered and batched, and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,8 +14,8 @@ from marquee.streaming.edits import stream_edit_activity
 from marquee.streaming.interest import stream_prerelease_interest
 from marquee.streaming.reviews import stream_review_vectors
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, run_sql
-from tests.support.tables import add_file, read_table
+from tests.support.compare import assert_same_rows, by_key, run_sql
+from tests.support.tables import CRAWL_START, add_file, read_table
 
 UPSERTING = {
     "search_interest": (stream_prerelease_interest, sql.STREAM_PRERELEASE_INTEREST_SQL),
@@ -58,3 +60,24 @@ def test_pages_are_appended_exactly_once_across_restarts(spark, datasets, tables
         record.unlink()
     result = stream_box_office_append(spark, inbox, outputs.folder)
     assert_same_rows(result, brute_force.stream_box_office_append(datasets["odd"]))
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tables, outputs):
+    def edit(rev_id: int) -> list[dict]:
+        return [{"rev_id": rev_id, "article": "One", "edited_at": CRAWL_START}]
+
+    inbox = tables(page_edits=edit(1))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_edit_activity, spark, inbox, outputs.folder, every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(inbox, "page_edits", edit(2))
+            # The first wait may end with a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert by_key(job.result(), "article", "edit_count") == {"One": 2}

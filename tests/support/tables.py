@@ -28,7 +28,9 @@ def add_file(data_dir: Path | str, name: str, rows: Iterable[dict]) -> None:
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(","))])
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    # Spark ignores names that start with an underscore, so a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: Iterable[dict]) -> str:
