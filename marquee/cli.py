@@ -31,11 +31,19 @@ def _text(value: Any) -> str:
     return shlex.quote(json.dumps(asdict(value) if is_dataclass(value) else value))
 
 
+def _updated(default: Any, change: Any) -> Any:
+    """Settings with only the fields replaced that `change` names, at any depth."""
+    if not is_dataclass(default):
+        return change
+    fields = {name: _updated(getattr(default, name, None), value) for name, value in dict(change).items()}
+    return replace(default, **fields)
+
+
 def _value(text: str, default: Any) -> Any:
     if isinstance(default, date):
         return date.fromisoformat(text)
     if is_dataclass(default):
-        return replace(default, **json.loads(text))
+        return _updated(default, json.loads(text))
     try:
         return json.loads(text)
     except json.JSONDecodeError:

@@ -19,10 +19,21 @@ from marquee.sources.outputs import Outputs
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 
-MODELS = {"decision_tree": DecisionTree(), "random_forest": RandomForest(), "boosted_trees": Boosting()}
 TOP_INPUTS = 15
 
 
+@dataclass(frozen=True)
+class Models:
+    """The settings of the three classifiers that are compared, under the names that they have in results."""
+
+    decision_tree: DecisionTree
+    random_forest: RandomForest
+    boosted_trees: Boosting
+
+
+MODELS = Models(DecisionTree(), RandomForest(), Boosting())
+
+
 @dataclass(frozen=True)
 class Study:
     """The inputs of all listed movies, computed once for every fit and score of a run."""
@@ -41,11 +52,11 @@ class Study:
         """The movies on the given sides, 'train' or 'test'."""
         return self.examples.where(F.col("split").isin(*splits))
 
-    def fit(self, models: Mapping[str, Settings]) -> dict[str, Classifier]:
+    def fit(self, models: Models) -> dict[str, Classifier]:
         """Fit the models side by side, on the train rows only."""
-        train = self.side("train").for_fitting()
-        fitted = concurrently(train.rows.sparkSession, lambda name: Classifier.fit(models[name], train), models)
-        return dict(zip(models, fitted, strict=True))
+        train, settings = self.side("train").for_fitting(), vars(models)
+        fitted = concurrently(train.rows.sparkSession, lambda each: Classifier.fit(each, train), settings.values())
+        return dict(zip(settings, fitted, strict=True))
 
     def predict(self, classifiers: Mapping[str, Classifier], *splits: str) -> DataFrame:
         """Every classifier's predictions on some sides, under its name in `model`."""
@@ -59,21 +70,21 @@ def _classify(spark: SparkSession, data_dir: str, settings: Settings, as_of: dat
 
 
 def hit_decision_tree(
-    spark: SparkSession, data_dir: str, *, settings: DecisionTree = MODELS["decision_tree"], as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, settings: DecisionTree = MODELS.decision_tree, as_of: date = AS_OF
 ) -> DataFrame:
     """Classify the labelled movies as hit or flop with a single decision tree, the easiest model to read."""
     return _classify(spark, data_dir, settings, as_of)
 
 
 def hit_random_forest(
-    spark: SparkSession, data_dir: str, *, settings: RandomForest = MODELS["random_forest"], as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, settings: RandomForest = MODELS.random_forest, as_of: date = AS_OF
 ) -> DataFrame:
     """Classify the labelled movies as hit or flop with a random forest."""
     return _classify(spark, data_dir, settings, as_of)
 
 
 def hit_boosted_trees(
-    spark: SparkSession, data_dir: str, *, settings: Boosting = MODELS["boosted_trees"], as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, settings: Boosting = MODELS.boosted_trees, as_of: date = AS_OF
 ) -> DataFrame:
     """Classify the labelled movies as hit or flop with gradient-boosted trees."""
     return _classify(spark, data_dir, settings, as_of)
@@ -86,12 +97,18 @@ def importance_table(spark: SparkSession, classifiers: Mapping[str, Classifier])
 
 
 def feature_importances(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, top: int = TOP_INPUTS, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    models: Models = MODELS,
+    top: int = TOP_INPUTS,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Rank the inputs that matter most to the boosted trees, next to their weight in the other two models."""
-    classifiers, outputs = Study.read(spark, data_dir, as_of).fit(MODELS), Outputs(spark, output_dir)
+    classifiers, outputs = Study.read(spark, data_dir, as_of).fit(models), Outputs(spark, output_dir)
     outputs.publish("input_importances", importance_table(spark, classifiers))
-    tree, forest, boosted = (dict(classifiers[name].importances()) for name in MODELS)
+    tree, forest, boosted = (dict(classifiers[name].importances()) for name in vars(models))
     leaders = sorted(boosted, key=lambda name: (-boosted[name], name))[:top]
     ranking = small_table(
         spark,
@@ -102,24 +119,25 @@ def feature_importances(
     return outputs.publish("feature_importances", ranking)
 
 
-def _publish_test_predictions(study: Study, outputs: Outputs) -> DataFrame:
-    return outputs.publish("test_predictions", study.predict(study.fit(MODELS), "test"))
+def _publish_test_predictions(study: Study, models: Models, outputs: Outputs) -> DataFrame:
+    return outputs.publish("test_predictions", study.predict(study.fit(models), "test"))
 
 
 def model_confusion(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, models: Models = MODELS, as_of: date = AS_OF
 ) -> DataFrame:
     """Tabulate each classifier's right and wrong calls on the test side, and which kind of error it leans to."""
     outputs = Outputs(spark, output_dir)
-    predictions = _publish_test_predictions(Study.read(spark, data_dir, as_of), outputs)
-    counts = confusion_counts(predictions, ["model"], small_table(spark, [(name,) for name in MODELS], "model string"))
+    predictions = _publish_test_predictions(Study.read(spark, data_dir, as_of), models, outputs)
+    names = small_table(spark, [(name,) for name in vars(models)], "model string")
+    counts = confusion_counts(predictions, ["model"], names)
     return outputs.publish("model_confusion", confusion_cells(counts, ["model"]))
 
 
 def model_curves(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, models: Models = MODELS, as_of: date = AS_OF
 ) -> DataFrame:
     """Compute each classifier's whole ROC and precision-recall curves on the test side."""
     outputs = Outputs(spark, output_dir)
-    predictions = _publish_test_predictions(Study.read(spark, data_dir, as_of), outputs)
+    predictions = _publish_test_predictions(Study.read(spark, data_dir, as_of), models, outputs)
     return outputs.publish("model_curves", threshold_curves(predictions, "model"))

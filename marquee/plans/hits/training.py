@@ -11,7 +11,7 @@ from marquee.models.classifiers import Boosting, Classifier
 from marquee.models.metrics import CELLS, confusion_counts, metrics
 from marquee.models.validation import Folds, SearchSpace
 from marquee.operators.small_tables import small_table
-from marquee.plans.hits.classifiers import MODELS, Study, importance_table
+from marquee.plans.hits.classifiers import MODELS, Models, Study, importance_table
 from marquee.plans.hits.tuning import SEARCH_SPACE, publish_search, publish_selection
 from marquee.plans.signals.interest import AS_OF
 from marquee.session import side_by_side
@@ -25,6 +25,7 @@ def hit_model_training(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    models: Models = MODELS,
     space: SearchSpace = SEARCH_SPACE,
     as_of: date = AS_OF,
 ) -> DataFrame:
@@ -41,8 +42,8 @@ def hit_model_training(
         selected = [step.feature for step in sorted(publish_selection(folds, outputs).collect())]
         return publish_search(folds, outputs, space, selected)[1:]
 
-    (best, tuned), untuned = side_by_side(spark, tune, lambda: study.fit(MODELS))
-    settings, classifiers = {**MODELS, TUNED: best}, {**untuned, TUNED: tuned}
+    (best, tuned), untuned = side_by_side(spark, tune, lambda: study.fit(models))
+    settings, classifiers = {**vars(models), TUNED: best}, {**untuned, TUNED: tuned}
     outputs.publish("tuned_importances", importance_table(spark, {TUNED: tuned}))
     predictions = outputs.publish("model_predictions", study.predict(classifiers, *SIDES))
 

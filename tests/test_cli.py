@@ -8,7 +8,8 @@ import pytest
 
 from marquee import cli
 from marquee.jobs import JOBS
-from marquee.models.classifiers import Boosting
+from marquee.models.classifiers import Boosting, DecisionTree, RandomForest
+from marquee.plans.hits.classifiers import Models
 from tests.support.tables import CRAWL_START
 
 
@@ -27,11 +28,16 @@ def test_options_take_the_type_of_their_default():
     given = ["tree_counts=[1, 2]", "as_of=2020-01-02", 'settings={"n_trees": 1, "max_depth": 9}']
     expected = {"tree_counts": [1, 2], "as_of": date(2020, 1, 2), "settings": Boosting(n_trees=1, max_depth=9)}
     assert cli.parse_options(JOBS["validation_curve"], given) == expected
-    for wrong in ("colour=red", "tree_counts=many"):
+    for wrong in ("colour=red", "tree_counts=many", "settings=deep"):
         with pytest.raises(ValueError):
             cli.parse_options(JOBS["validation_curve"], [wrong])
 
 
+def test_nested_settings_change_only_the_named_field():
+    options = cli.parse_options(JOBS["hit_model_training"], ['models={"boosted_trees": {"n_trees": 200}}'])
+    assert options == {"models": Models(DecisionTree(), RandomForest(), Boosting(n_trees=200))}
+
+
 def test_a_job_that_writes_nothing_is_stored_under_its_name(shared_session, tables, outputs):
     data_dir = tables(page_edits=[{"rev_id": 1, "article": "One", "edited_at": CRAWL_START}])
     arguments = ["--data", data_dir, "--output", outputs.folder, "--set", "window_end=2025-10-31"]
