@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -43,7 +44,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """
     pool = ThreadPoolExecutor(MAX_CONCURRENT_STEPS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         for future in as_completed(futures):
             future.result()
         return [future.result() for future in futures]

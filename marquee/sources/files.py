@@ -48,3 +48,8 @@ class Location:
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete a folder that this run has made, with all that is in it."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -1,41 +1,114 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marquee.sources.files import Location
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_copies: ContextVar[list[Location] | None] = ContextVar("copies", default=None)
+_lock = threading.Lock()
+_running_writes: Counter[SparkSession] = Counter()
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent.rstrip('/')}/marquee-{uuid.uuid4().hex}"
+    Location(spark, folder).create_temporary_folder()
+    return folder
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared folder. Only a session that runs in a single process can do without naming one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-"))
-    return context.getCheckpointDir()
+    with _lock:
+        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if root:
+            return root
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(_new_folder(spark, Path(tempfile.gettempdir()).as_uri()))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    folder = f"{_checkpoint_root(spark).rstrip('/')}/marquee-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+    return _new_folder(spark, _checkpoint_root(spark))
+
+
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the writes in this block at once, not at some later garbage collection.
+
+    A session that has its own value for that setting keeps it.
+    """
+    with _lock:
+        managed = _running_writes[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if managed:
+            _running_writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            _running_writes[spark] -= managed
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                if managed:
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute the rows once and continue from a written copy, read back as `schema` if that is given.
 
     Unlike a cache, the copy survives lost executors, lets each reader prune columns, and tells the optimizer its
-    true size.
+    true size. It lasts to the end of the enclosing `releasing_copies` block, or else of the application.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(schema or rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    if (copies := _copies.get()) is not None:
+        copies.append(Location(spark, folder))
+    with dropping_shuffle_files(spark):
+        rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(schema or rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def releasing_copies() -> Iterator[list[Location]]:
+    """Remove the copies that `materialize` makes in this block when it ends. Also works as a decorator."""
+    copies: list[Location] = []
+    outer = _copies.set(copies)
+    try:
+        yield copies
+    finally:
+        _copies.reset(outer)
+        for copy in copies:
+            copy.remove()
+
+
+def materialized[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Decorate a step so that its result is written down and the copies made on the way there are removed."""
+
+    @wraps(step)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with releasing_copies() as copies:
+            result = materialize(step(*args, **kwargs))
+            kept = copies.pop()
+        if (outer := _copies.get()) is not None:
+            outer.append(kept)
+        return result
+
+    return run
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
