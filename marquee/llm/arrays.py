@@ -47,11 +47,11 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, lengths: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The whole numbers of all ranges, one range after the other."""
     offsets = offsets_of(lengths)
-    numbers = np.repeat(starts - offsets[:-1], lengths)
-    numbers += np.arange(offsets[-1])
+    numbers = np.repeat((starts - offsets[:-1]).astype(dtype, copy=False), lengths)
+    numbers += np.arange(offsets[-1], dtype=dtype)
     return numbers
 
 

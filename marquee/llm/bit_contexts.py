@@ -21,7 +21,9 @@ _WORD_SHIFT = _SYMBOL_SHIFT + 8
 _SPACE, _END = b" \n"
 
 # The bits of an event that each predictor sees: the last one to four symbols, and the word so far.
-CONTEXTS = (*((256**order - 1) << 8 * (HISTORY - order) for order in range(1, HISTORY + 1)), 2**64 - 2**_WORD_SHIFT)
+ORDER_CONTEXTS = tuple((256**order - 1) << 8 * (HISTORY - order) for order in range(1, HISTORY + 1))
+WORD_CONTEXT = 2**64 - 2**_WORD_SHIFT
+CONTEXTS = (*ORDER_CONTEXTS, WORD_CONTEXT)
 
 _SYMBOL_OF = np.frombuffer(bytes.maketrans(b"\t\n\v\f\r", b"     ").lower(), np.uint8)
 _WORD_PLACES = 32
@@ -64,6 +66,11 @@ def symbols_of(events: np.ndarray) -> np.ndarray:
     return (events >> _SYMBOL_SHIFT & 255).view(np.int64)
 
 
+def count_events(events: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
+    """The events that differ in their symbol or in what a context sees, and how often each occurs."""
+    return np.unique(events & np.uint64(context | 255 << _SYMBOL_SHIFT), return_counts=True)
+
+
 @dataclass(frozen=True)
 class Decisions:
     """The decisions of some events end to end: how many each event has, their nodes in the code, and their answers."""

@@ -10,7 +10,7 @@ from later text, so a score is a true probability, and its negative base-2 logar
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -18,14 +18,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.arrays import lists_of, offsets_of, ranges
+from marquee.llm.arrays import offsets_of, ranges
 from marquee.llm.batches import Columns, map_partitions, share, text_slices, with_text_results
-from marquee.llm.bit_contexts import CONTEXTS, Decisions, PrefixCode, events_of, symbols_of
+from marquee.llm.bit_contexts import (
+    CONTEXTS,
+    ORDER_CONTEXTS,
+    WORD_CONTEXT,
+    Decisions,
+    PrefixCode,
+    count_events,
+    events_of,
+    symbols_of,
+)
 from marquee.llm.corpus import whole_text
 from marquee.llm.sampling import sample_excerpts
 
+# The last mixer weighs four sums: of the two shortest contexts, the two longer ones, the word, and the map.
+ONLINE_INPUTS = (slice(0, 2), slice(2, 4), slice(4, 5), slice(5, 6))
+
 _RESULT = "score double, n_bytes bigint, bits_per_byte double"
-_SEGMENTS = "segment int, counts array<bigint>"
+_SEGMENTS = "segment int, counts binary"
 
 _PRIOR = 0.4
 _EVIDENCE_LEVELS = 16
@@ -40,6 +52,7 @@ _MAP_RATE = 0.05
 _DECISIONS_PER_UPDATE = 512
 _ONLINE_RATE = 0.004
 _LARGEST_GAIN = 3.0
+_LARGEST_LOG_ODDS = 80.0
 
 
 def _steps(size: int, step: int) -> Iterator[slice]:
@@ -117,8 +130,8 @@ def _read_online(terms: np.ndarray, rows: np.ndarray, offsets: np.ndarray, gains
     for done in range(0, lengths.max(), width):
         reading = np.flatnonzero(lengths > done)
         inputs = terms.take(blocks[offsets[reading] + done], axis=0)
-        odds_against = np.exp(-(inputs @ gains[reading, :, None])[:, :, 0].clip(-30, 30))
-        odds_against *= places < (lengths[reading] - done)[:, None]
+        odds_against = np.exp(np.minimum((inputs @ -gains[reading, :, None])[:, :, 0], _LARGEST_LOG_ODDS))
+        odds_against[places >= (lengths[reading] - done)[:, None]] = 0
         costs[reading] += np.log1p(odds_against).sum(axis=1)
         gradient = ((odds_against / (1 + odds_against))[:, None, :] @ inputs)[:, 0]
         gains[reading] = (gains[reading] + _ONLINE_RATE * gradient).clip(0, _LARGEST_GAIN)
@@ -136,9 +149,9 @@ class MixingModel:
     mixer: Mixer
 
     def _terms(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per decision, what each predictor and the map add to the log-odds of the answer given; and event offsets."""
+        """Per decision, the parts of the log-odds of the answer given; and where each event's decisions start."""
         offsets = offsets_of(np.diff(self.code.offsets).take(symbols_of(events)))
-        terms = np.empty((offsets[-1], len(CONTEXTS) + 1), np.float32)
+        terms = np.empty((offsets[-1], len(ONLINE_INPUTS)), np.float32)
         for step in _steps(len(events), _EVENTS_PER_STEP):
             decisions = self.code.spell(events[step])
             slots = [decisions.slots(context, self.table_bits) for context in CONTEXTS]
@@ -147,39 +160,52 @@ class MixingModel:
             parts = [weights.take(gates) * self.log_odds.take(each) for weights, each in weighted]
             parts.append(self.mixer.corrections.take(Mixer.cells(sum(parts), decisions.nodes)))
             signs, start = (2 * decisions.bits - 1).astype(np.float32), offsets[step.start]
-            for column, part in enumerate(parts):
-                terms[start : start + len(signs), column] = part * signs
+            for column, members in enumerate(ONLINE_INPUTS):
+                np.multiply(reduce(np.add, parts[members]), signs, out=terms[start : start + len(signs), column])
         return terms, offsets
 
     def score(self, texts: pa.Array) -> Columns:
         """The result columns of `mixing_scores` for some texts. Events that repeat are looked up only once."""
         events, offsets = events_of(texts)
         sizes, nats = np.diff(offsets), np.zeros(len(texts))
-        gains = np.ones((len(texts), len(CONTEXTS) + 1), np.float32)
+        gains = np.ones((len(texts), len(ONLINE_INPUTS)), np.float32)
         for done in range(0, sizes.max(initial=0), _SLICE_BYTES // 4):
             lengths = (sizes - done).clip(0, _SLICE_BYTES // 4)
-            numbers, different = pd.factorize(events[ranges(offsets[:-1] + done, lengths)])
+            read = events.take(ranges(offsets[:-1] + done, lengths))
+            numbers, different = pd.factorize(read, size_hint=len(read) // 4 + 1)
             terms, term_offsets = self._terms(different)
             decisions = np.diff(term_offsets).take(numbers)
-            rows = ranges(term_offsets.take(numbers), decisions)
+            rows = ranges(term_offsets.take(numbers), decisions, np.int32)
             nats += _read_online(terms, rows, offsets_of(decisions)[offsets_of(lengths)], gains)
         return {"score": -nats / math.log(10), "n_bytes": sizes, "bits_per_byte": nats / math.log(2) / sizes}
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs, followed by that width."""
+    narrow = counts.astype(np.min_scalar_type(counts.max()))
+    return narrow.tobytes() + bytes([narrow.itemsize])
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(counts[:-1], f"u{counts[-1]}").astype(np.int64)
+
+
 def _count_decisions(code: PrefixCode, table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """One partition's counters, in segments."""
     counts = np.zeros(2 << table_bits, np.int64)
     for batch in batches:
         for rows in text_slices(batch["text"], 2 * _SLICE_BYTES):
-            events, repeats = np.unique(events_of(batch["text"][rows])[0], return_counts=True)
-            for step in _steps(len(events), _EVENTS_PER_STEP):
-                decisions = code.spell(events[step])
-                weights = np.repeat(repeats[step], decisions.lengths)
-                for context in CONTEXTS:
-                    np.add.at(counts, 2 * decisions.slots(context, table_bits) + decisions.bits, weights)
-    for segment, part in enumerate(_steps(len(counts), _SEGMENT_COUNTERS)):
-        if counts[part].any():
-            yield {"segment": [segment], "counts": lists_of(counts[part], [0, len(counts[part])])}
+            events, _ = events_of(batch["text"][rows])
+            for nested_contexts in (ORDER_CONTEXTS, [WORD_CONTEXT]):
+                different, repeats = count_events(events, nested_contexts[-1])
+                for step in _steps(len(different), _EVENTS_PER_STEP):
+                    decisions = code.spell(different[step])
+                    weights = np.repeat(repeats[step], decisions.lengths)
+                    for context in nested_contexts:
+                        np.add.at(counts, 2 * decisions.slots(context, table_bits) + decisions.bits, weights)
+    segments = counts.reshape(-1, min(_SEGMENT_COUNTERS, len(counts)))
+    used = np.flatnonzero(segments.any(axis=1))
+    yield {"segment": used, "counts": [_packed(segments[segment]) for segment in used]}
 
 
 def _add_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -187,20 +213,18 @@ def _add_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for segment, counts in zip(batch["segment"].to_pylist(), batch["counts"], strict=True):
-            sums[segment] = sums.get(segment, 0) + counts.values.to_numpy()
-    for segment, counts in sums.items():
-        yield {"segment": [segment], "counts": lists_of(counts, [0, len(counts)])}
+            sums[segment] = sums.get(segment, 0) + _unpacked(counts.as_py())
+    yield {"segment": list(sums), "counts": list(map(_packed, sums.values()))}
 
 
 def _corpus_counts(docs: DataFrame, code: PrefixCode, table_bits: int) -> np.ndarray:
     """How often each counter (row) saw each answer (column) in all texts."""
     texts = docs.select(whole_text().alias("text"))
     by_partition = map_partitions(texts, partial(_count_decisions, code, table_bits), _SEGMENTS)
-    merged = map_partitions(by_partition.repartition("segment"), _add_segments, _SEGMENTS)
-    segments = merged.withColumn("counts", F.col("counts").cast("array<float>")).toArrow()
+    segments = map_partitions(by_partition.repartition("segment"), _add_segments, _SEGMENTS).toArrow()
     counts = np.zeros(2 << table_bits, np.float32)
     for segment, part in zip(segments["segment"].to_pylist(), segments["counts"], strict=True):
-        counts[segment * _SEGMENT_COUNTERS : (segment + 1) * _SEGMENT_COUNTERS] = part.values.to_numpy()
+        counts[segment * _SEGMENT_COUNTERS : (segment + 1) * _SEGMENT_COUNTERS] = _unpacked(part.as_py())
     return counts.reshape(-1, 2)
 
 

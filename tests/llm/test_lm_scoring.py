@@ -9,7 +9,7 @@ import pytest
 
 from marquee.llm import context_mixing
 from marquee.llm.bit_contexts import CONTEXTS, events_of, symbols_of
-from marquee.llm.context_mixing import Mixer, mixing_scores, train_mixing_model
+from marquee.llm.context_mixing import ONLINE_INPUTS, Mixer, mixing_scores, train_mixing_model
 from marquee.llm.queries import lm_scores
 from marquee.llm.unigram import train_unigram_model, unigram_scores
 from tests.llm.support import corpus, lower_words_of, odd_rows, prose, sample_rows
@@ -31,10 +31,11 @@ def unigram_rows(documents: list[tuple], training: list[str]) -> list[dict]:
 def score_one_by_one(model, text: str) -> float:
     decisions = model.code.spell(events_of(pa.array([text]))[0])
     all_slots = np.stack([decisions.slots(context, model.table_bits) for context in CONTEXTS], axis=1)
-    gains, gradient, total = np.ones(len(CONTEXTS) + 1), 0, 0.0
+    gains, gradient, total = np.ones(len(ONLINE_INPUTS)), 0, 0.0
     for nth, (slots, node, bit) in enumerate(zip(all_slots, decisions.nodes, decisions.bits, strict=True), 1):
         inputs = model.mixer.weights[:, Mixer.gates(model.evidence[slots])] * model.log_odds[slots]
         inputs = np.append(inputs, model.mixer.corrections[Mixer.cells(sum(inputs), node)])
+        inputs = np.array([inputs[members].sum() for members in ONLINE_INPUTS])
         chance_of_one = 1 / (1 + math.exp(-gains @ inputs))
         total += math.log10(chance_of_one if bit else 1 - chance_of_one)
         gradient += (bit - chance_of_one) * inputs
