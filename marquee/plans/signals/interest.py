@@ -41,6 +41,11 @@ def _period_and_slot(day: Column | str) -> dict[str, Column]:
     return {"period": F.floor(day_no / _PERIOD_DAYS), "slot": F.pmod(day_no, F.lit(_PERIOD_DAYS))}
 
 
+def first_period() -> Column:
+    """The period in which the window before `release_day` begins."""
+    return _period_and_slot(F.date_sub("release_day", WINDOW_DAYS))["period"]
+
+
 def latest_readings(readings: DataFrame) -> DataFrame:
     """One row per `keyword` and `period`, whose `slots` hold each day's latest reading. `readings` may be a stream."""
     slots = ", ".join(f"max_by(reading, fetched_at) FILTER (WHERE slot = {slot})" for slot in range(_PERIOD_DAYS))

@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -20,12 +22,6 @@ class Location:
         status = self._system.getFileStatus(self._path)
         return status.getLen() if status.isFile() else 0
 
-    def children(self) -> list[str]:
-        """The names inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)
@@ -35,12 +31,16 @@ class Location:
             stream.close()
 
     def create(self, text: str = "") -> None:
-        """Write a new file. It is an error if there is one already."""
-        stream = self._system.create(self._path, False)
+        """Write a new file, which appears whole or not at all. It is an error if there is one already."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self.exists() or not self._system.rename(draft, self._path):
+            self._system.delete(draft, False)
+            raise FileExistsError(self._path.toString())
 
     def create_temporary_folder(self) -> None:
         """Make a new folder that is removed again when the application ends."""

@@ -1,18 +1,20 @@
 """Writing results so that a stopped job never leaves half a table.
 
-Every write goes to a new numbered folder and counts only once a marker file lies in it::
+Every write goes to a new folder and counts only once a numbered commit file names it::
 
-    <output_dir>/<name>/000001-full/     an older state
-    <output_dir>/<name>/000002-full/     the table ...
-    <output_dir>/<name>/000003-added/    ... and rows appended to it since
+    <output_dir>/<name>/000001-5f3a9c1e/     an older state
+    <output_dir>/<name>/000002-b07d44a2/     the table ...
+    <output_dir>/<name>/000003-91c6e0d8/     ... and rows appended to it since
+    <output_dir>/<name>/_commits/3.json      the latest commit, which lists these two
 
-So a job can read a table while it writes the next state of it, and nothing is renamed or deleted, which also holds
-up on object stores. Folders before the latest full one are left to the storage's retention rule.
+So a job can read a table while it writes the next state of it, and no data is renamed, which also holds up on object
+stores. Folders that the latest commit does not list may be removed; the small commit files must stay.
 """
 
 import json
 import logging
-import re
+import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -23,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from marquee.sources.delimited import write_csv
 from marquee.sources.files import Location
-from marquee.sources.scratch import scratch_folder
+from marquee.sources.scratch import dropping_shuffle_files, scratch_folder
 from marquee.sources.tables import MissingInputError
 
 log = logging.getLogger(__name__)
@@ -31,9 +33,7 @@ log = logging.getLogger(__name__)
 MAX_FOLDERS = 32
 
 _UPSERT_NO = "_upsert_no"
-_MARKER = "_COMMITTED"
 _SCHEMA = "_schema.json"
-_VERSION = re.compile(r"(\d+)-(?:full|added)")
 
 
 class RowCountError(RuntimeError):
@@ -46,27 +46,35 @@ class Output:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._known_commits = 0
+        self._own_folders: set[str] = set()
 
-    def _newest_first(self) -> list[tuple[int, str]]:
-        matches = map(_VERSION.fullmatch, Location(self.spark, self.path).children())
-        return sorted(((int(match[1]), match[0]) for match in matches if match), reverse=True)
+    def _commit(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{number}.json")
 
-    def _next_number(self) -> int:
-        return 1 + max((number for number, _ in self._newest_first()), default=0)
+    def _last_number(self) -> int:
+        """Commits are numbered without gaps, so the last is found by doubling and halving, with nothing listed."""
+        known, step = self._known_commits, 1
+        while self._commit(known + step).exists():
+            known, step = known + step, 2 * step
+        unsure = range(known + 1, known + step)
+        self._known_commits = known + bisect_left(unsure, True, key=lambda number: not self._commit(number).exists())
+        return self._known_commits
+
+    def _live_names(self) -> list[str]:
+        number = self._last_number()
+        return json.loads(self._commit(number).read_text()) if number else []
 
     def folders(self) -> list[str]:
-        """The committed folders that make up the present state, oldest first."""
-        found = []
-        for _, name in self._newest_first():
-            if Location(self.spark, f"{self.path}/{name}/{_MARKER}").exists():
-                found.append(f"{self.path}/{name}")
-                if name.endswith("full"):
-                    break
-        return found[::-1]
+        """The folders that make up the present state, oldest first. It is an error if one of them is gone."""
+        folders = [f"{self.path}/{name}" for name in self._live_names()]
+        if lost := [folder for folder in folders if not Location(self.spark, folder).exists()]:
+            raise MissingInputError(f"These folders hold live rows but have been removed: {', '.join(lost)}")
+        return folders
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self.folders())
+        return self._last_number() > 0
 
     def require(self) -> list[str]:
         """Like `folders`, but it is an error if nothing has been written yet."""
@@ -77,9 +85,17 @@ class Output:
     @contextmanager
     def new_folder(self, adds: bool = False) -> Iterator[str]:
         """Name a folder to write, and commit it if the block ends normally. Unless it `adds`, it replaces all."""
-        folder = f"{self.path}/{self._next_number():06d}-{'added' if adds else 'full'}"
-        yield folder
-        Location(self.spark, f"{folder}/{_MARKER}").create()
+        kept, number = self._live_names() if adds else [], self._last_number() + 1
+        name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
+        self._own_folders.add(f"{self.path}/{name}")
+        yield f"{self.path}/{name}"
+        self._commit(number).create(json.dumps([*kept, name]))
+
+    def retire(self) -> None:
+        """Remove the folders that this very object has written and that are no longer part of the present state."""
+        for folder in self._own_folders - set(self.folders()):
+            Location(self.spark, folder).remove()
+            self._own_folders.remove(folder)
 
 
 class Document(Output):
@@ -110,11 +126,13 @@ class Table(Output):
             rows = rows.join(matching, matching.columns, "left_semi")
         if _UPSERT_NO not in schema.names or len(folders) == 1:
             return rows
-        latest = F.max_by(F.struct("*"), _UPSERT_NO).alias("latest")
-        return rows.groupBy(*schema[_UPSERT_NO].metadata["keys"]).agg(latest).select("latest.*")
+        keys = schema[_UPSERT_NO].metadata["keys"]
+        latest = F.max_by(F.struct(*rows.drop(*keys).columns), _UPSERT_NO).alias("latest")
+        return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(*schema.names)
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        rows.write.parquet(folder)
+        with dropping_shuffle_files(rows.sparkSession):
+            rows.write.parquet(folder)
         Location(self.spark, f"{folder}/{_SCHEMA}").create(rows.schema.json())
         return self.spark.read.schema(rows.schema).parquet(folder)
 
@@ -142,12 +160,15 @@ class Table(Output):
         """Insert or overwrite rows, at most one per key, and return them read back. Repeating it changes nothing.
 
         Only the changed rows are written, and readers keep each key's latest row. When more than `max_folders` have
-        piled up they are folded into one.
+        piled up they are folded into one, and what the fold before had superseded is retired, so readers have that
+        long to finish. Files are sorted by key, which lets a filter on the first key skip most of them.
         """
         keyed = {"keys": list(keys)}
-        written = self.append(changes.select("*", F.lit(self._next_number()).alias(_UPSERT_NO, metadata=keyed)))
-        if len(self.folders()) > max_folders:
-            self.replace(self._present_rows().withMetadata(_UPSERT_NO, keyed))
+        numbered = changes.select("*", F.lit(self._last_number() + 1).alias(_UPSERT_NO, metadata=keyed))
+        written = self.append(numbered.sortWithinPartitions(*keys))
+        if len(self._live_names()) > max_folders:
+            self.retire()
+            self.replace(self._present_rows().orderBy(*keys).withMetadata(_UPSERT_NO, keyed))
         return written.drop(_UPSERT_NO)
 
 

@@ -68,7 +68,7 @@ def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
-def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+def materialize(rows: DataFrame, schema: StructType | None = None, *, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a written copy, read back as `schema` if that is given.
 
     Unlike a cache, the copy survives lost executors, lets each reader prune columns, and tells the optimizer its
@@ -79,7 +79,7 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     if (copies := _copies.get()) is not None:
         copies.append(Location(spark, folder))
     with dropping_shuffle_files(spark):
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
     return spark.read.schema(schema or rows.schema).parquet(f"{folder}/rows")
 
 

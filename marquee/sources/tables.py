@@ -1,7 +1,7 @@
 """The raw input tables: one Parquet file or folder `<name>.parquet` each, always read with a declared schema."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,22 +44,18 @@ _MARKED_COLUMNS = {
     "name_basics": ("primary_name",),
 }
 
-# Tables whose rows cost far more to process than to move. As a single file of such a size, which Spark would read
-# in one or two tasks, they are dealt out to all cores first.
-_COSTLY_TABLES = ("movie_budgets", "catalog_credits")
-_UNSPLIT_FILE_SIZES = range(2**20, 2**27)
-
 
 class MissingInputError(RuntimeError):
     """A table or column that a job cannot do without is not there."""
 
 
 class Tables:
-    """The raw tables in one folder: `tables["movie_budgets"]` reads one."""
+    """The raw tables in one folder: `tables["movie_budgets"]` reads one, unless `replaced` has other rows for it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, replaced: Mapping[str, DataFrame] | None = None) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._replaced = replaced or {}
 
     def path(self, name: str) -> str:
         """Where a table's file or folder lies."""
@@ -69,13 +65,18 @@ class Tables:
         return Location(self.spark, self.path(name)).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._replaced:
+            return self._replaced[name]
         self.require(name)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        if name in _COSTLY_TABLES and Location(self.spark, self.path(name)).file_size() in _UNSPLIT_FILE_SIZES:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism)
         unmarked = {column: F.nullif(column, F.lit(DUMP_NULL)) for column in _MARKED_COLUMNS.get(name, ())}
         return rows.withColumns(unmarked) if unmarked else rows
 
+    def version(self, name: str) -> int | None:
+        """A number that changes whenever a file of the table is added, removed or rewritten. No content is read."""
+        files = self.spark.read.format("binaryFile").load(self.path(name))
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
         self.require(name)

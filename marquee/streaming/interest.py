@@ -1,17 +1,45 @@
 """Pre-release search interest, kept current as readings and their revisions arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup
-from marquee.plans.signals.interest import PERIOD_KEY, latest_readings, with_window_readings
+from marquee.plans.signals.interest import PERIOD_KEY, first_period, latest_readings, with_window_readings
 from marquee.plans.titles.matching import listed_movies
-from marquee.sources.outputs import Outputs
+from marquee.sources.outputs import Outputs, Table, measure
+from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 from marquee.streaming.running import run_updates
 
 TABLE = "live_interest"
 
+# Part of the stored periods' key, so it must stay the same for an output folder.
+KEYWORD_BUCKETS = 256
+
+
+def _bucket(keyword: str) -> Column:
+    return F.pmod(F.hash(keyword), F.lit(KEYWORD_BUCKETS)).alias("bucket")
+
+
+def changed_windows(changed: DataFrame, movies: DataFrame, periods: Table) -> DataFrame:
+    """The new figures of the movies whose window touches a changed period.
+
+    Movies and periods are stored in the order of their keyword's bucket, so the scans skip all other buckets.
+    """
+
+    def shifted(*steps: int) -> DataFrame:
+        moved = F.explode(F.array(*(F.col("period") + step for step in steps))).alias("period")
+        return changed.select("keyword", moved).distinct()
+
+    in_buckets = F.col("bucket").isin(measure(changed, buckets=F.collect_set("bucket"))["buckets"])
+    placed = movies.where(in_buckets).withColumns({"keyword": F.col("title"), "period": first_period()})
+    touched = lookup(placed, shifted(-1, 0), PERIOD_KEY, "left_semi").select("row_id", "title", "release_day")
+    around = periods.read(shifted(-1, 0, 1)).where(in_buckets).drop("bucket")
+    windows = with_window_readings(touched, F.col("title"), around).where(F.col("days_read") > 0)
+    return windows.select("row_id", "day_count", "interest_average")
+
 
 def stream_prerelease_interest(
     spark: SparkSession,
@@ -29,11 +57,15 @@ def stream_prerelease_interest(
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     periods, averages = outputs.table(f"{TABLE}_periods"), outputs.table(TABLE)
 
+    @cache
+    def bucketed_movies(version: int | None) -> DataFrame:
+        movies = listed_movies(tables).select(_bucket("title"), "row_id", "title", "release_day")
+        return materialize(movies.orderBy("bucket"))
+
     def update_movies(changed_periods: DataFrame) -> None:
-        keywords = periods.upsert(changed_periods, PERIOD_KEY).select("keyword").distinct()
-        movies = lookup(listed_movies(tables), keywords.toDF("title"), "title", "left_semi")
-        windows = with_window_readings(movies, F.col("title"), periods.read(keywords)).where(F.col("days_read") > 0)
-        averages.upsert(windows.select("row_id", "day_count", "interest_average"), ["row_id"])
+        changed = periods.upsert(changed_periods.select(_bucket("keyword"), "*"), ["bucket", *PERIOD_KEY])
+        movies = bucketed_movies(tables.version("movie_budgets"))
+        averages.upsert(changed_windows(changed, movies, periods), ["row_id"])
 
     readings = tables.stream("search_interest", files_per_batch)
     run_updates(latest_readings(readings), update_movies, outputs, TABLE, every)

@@ -1,5 +1,6 @@
 """Stored tables change all or nothing, and scratch data goes to the shared checkpoint folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.small_tables import small_table
+from marquee.session import side_by_side
+from marquee.sources.files import Location
 from marquee.sources.outputs import RowCountError
-from marquee.sources.scratch import materialize, scratch_folder
+from marquee.sources.scratch import materialize, materialized, releasing_copies, scratch_folder
 from marquee.sources.tables import MissingInputError
 from tests.support.compare import by_key
 
@@ -59,6 +62,49 @@ def test_upserts_survive_folding(spark, outputs):
     assert len(table.folders()) == 2
 
 
+def test_the_state_is_found_in_few_looks_however_long_the_history(outputs, monkeypatch):
+    document, looks, exists = outputs.document("counter"), [], Location.exists
+    for number in range(200):
+        document.write(number)
+    monkeypatch.setattr(Location, "exists", lambda location: looks.append(location) or exists(location))
+    assert outputs.document("counter").read() == 199
+    assert len(looks) < 20
+
+
+def test_a_lost_live_folder_is_an_error(spark, outputs):
+    table = outputs.table("numbers")
+    table.append(spark.range(1))
+    table.append(spark.range(1, 2))
+    shutil.rmtree(table.folders()[0])
+    with pytest.raises(MissingInputError, match="live rows"):
+        table.read()
+
+
+def test_upserts_retire_only_what_they_wrote_themselves(spark, outputs):
+    outputs.table("keyed").upsert(spark.range(1), ["id"])
+    [earlier], table = outputs.table("keyed").folders(), outputs.table("keyed")
+    for number in range(1, 7):
+        table.upsert(spark.range(number, number + 1), ["id"], max_folders=1)
+    assert ids(table.read()) == list(range(7))
+    assert Path(earlier).exists() and len(list(Path(table.path).glob("0*"))) == 4
+
+
+def test_copies_are_released_when_their_step_is_done(spark):
+    def exists(rows) -> bool:
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    @materialized
+    def step():
+        on_the_way.extend(side_by_side(spark, lambda: materialize(spark.range(2))))
+        return on_the_way[0]
+
+    on_the_way = []
+    with releasing_copies():
+        result = step()
+        assert ids(result) == [0, 1] and not exists(on_the_way[0])
+    assert not exists(result)
+
+
 def test_reports_are_kept_as_documents(outputs):
     outputs.report("job", rows=1)
     outputs.report("job", rows=2, name="é")
