@@ -1,8 +1,10 @@
 """Enriching the budget list in four stages, each of which is saved and can be switched off or resumed."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +14,8 @@ from marquee.plans.signals.interest import AS_OF, with_interest
 from marquee.plans.signals.review_cutoffs import CUTOFF, early_reviews, with_stop_id
 from marquee.plans.signals.review_vectors import with_review_components
 from marquee.plans.titles.matching import listed_movies, with_crew_names, with_title_id
-from marquee.sources.outputs import Outputs
-from marquee.sources.scratch import materialize
+from marquee.sources.outputs import Outputs, RowCountError
+from marquee.sources.scratch import materialize, releasing_copies
 from marquee.sources.tables import MissingInputError, Tables
 
 log = logging.getLogger(__name__)
@@ -64,6 +66,16 @@ def _run_stage(stage: str, movies: DataFrame, tables: Tables, as_of: date) -> Da
     return with_review_components(movies, tables["user_reviews"])
 
 
+def _origin(saved: DataFrame) -> dict[str, str]:
+    """The `version` of a stage's table, and that of the table `upstream` from which it was made."""
+    return saved.schema["row_id"].metadata
+
+
+def _version(*ingredients: object) -> str:
+    return hashlib.sha256(repr(ingredients).encode()).hexdigest()
+
+
+@releasing_copies()
 def staged_enrichment(
     spark: SparkSession,
     data_dir: str,
@@ -75,10 +87,13 @@ def staged_enrichment(
 ) -> DataFrame:
     """Add title ids and crew names, search interest, review counts and review components to the budget list.
 
-    Only the listed `stages` run, and each saves the table `enrichment_<stage>`. A stage that is off is stood in for
-    by its saved table, unless an earlier stage has just run and made that table stale. If the last stage fails, that
-    is reported and the result has no components. A run that did not finish all its stages is continued, not redone,
-    when it is started again with the same settings. `row_limit` is for trial runs on the lowest ids.
+    Only the listed `stages` run, and each saves the table `enrichment_<stage>`. It is not redone while its input
+    files, its settings and the table before it are unchanged, so a stopped run goes on where it was. A stage that is
+    off is stood in for by its saved table, unless an earlier stage is on or has made that table stale; it is an error
+    if the table lacks rows. If the last stage fails, that is reported and the result has no components.
+
+    `row_limit` is for trial runs on the lowest ids. They save their tables as `enrichment_<stage>_first_<limit>`, so
+    a full run never sees them.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
@@ -88,31 +103,34 @@ def staged_enrichment(
     def limited(rows: DataFrame) -> DataFrame:
         return rows if row_limit is None else rows.orderBy("row_id").limit(row_limit)
 
-    settings = {"data": tables.data_dir, "stages": sorted(set(stages)), "row_limit": row_limit, "as_of": str(as_of)}
-    progress = outputs.document("enrichment_progress")
-    last_run = progress.read() if progress.exists() else None
-    is_resumed = last_run and last_run["settings"] == settings and set(last_run["finished"]) != set(stages)
-    finished = last_run["finished"] if is_resumed else []
-
-    movies, is_fresh, failures = limited(listed_movies(tables)), False, {}
+    suffix, input_version = "" if row_limit is None else f"_first_{row_limit}", cache(tables.version)
+    movies, version = limited(listed_movies(tables)), None
+    is_fresh, finished, failures = False, [], {}
     for stage in STAGES:
-        saved = outputs.table(f"enrichment_{stage}")
-        if stage in finished:
-            movies = saved.read()
-        elif stage in stages:
-            try:
-                movies = saved.replace(_run_stage(stage, movies, tables, as_of))
-            except Exception as error:
-                if stage != OPTIONAL_STAGE:
-                    raise
-                log.exception("Stage '%s' failed; the earlier stages' tables are intact", stage)
-                failures[stage] = repr(error)
-            else:
-                finished.append(stage)
-                progress.write({"settings": settings, "finished": finished})
-        elif not is_fresh and saved.exists():
-            movies = limited(saved.read())
-        is_fresh = is_fresh or stage in stages
+        own, full = outputs.table(f"enrichment_{stage}{suffix}"), outputs.table(f"enrichment_{stage}")
+        if stage not in stages:
+            saved = (table.read() for table in (own, full) if not is_fresh and table.exists())
+            current = next((rows for rows in saved if _origin(rows)["upstream"] == version), None)
+            if current is not None:
+                if lacking := movies.join(current, "row_id", "left_anti").count():
+                    raise RowCountError(f"The saved table of stage '{stage}' lacks {lacking} rows; run that stage")
+                movies, version = limited(current), _origin(current)["version"]
+            continue
+
+        inputs = [input_version(name) for name in STAGE_INPUTS[stage]]
+        wanted, is_fresh = _version(stage, version or input_version("movie_budgets"), inputs, row_limit, as_of), True
+        try:
+            if not own.exists() or _origin(own.read())["version"] != wanted:
+                origin = {"version": wanted, "upstream": version}
+                own.replace(_run_stage(stage, movies, tables, as_of).withMetadata("row_id", origin))
+        except Exception as error:
+            if stage != OPTIONAL_STAGE:
+                raise
+            log.exception("Stage '%s' failed; the earlier stages' tables are intact", stage)
+            failures[stage] = repr(error)
+        else:
+            movies, version = own.read(), wanted
+            finished.append(stage)
 
     outputs.report("staged_enrichment", finished=finished, failures=failures)
     absent = {name: F.lit(None).cast(kind) for name, kind in _RESULT_COLUMNS.items() if name not in movies.columns}

@@ -8,10 +8,11 @@ from marquee.plans.signals import enrichment
 from marquee.plans.signals.enrichment import staged_enrichment
 from marquee.plans.signals.sql import PRERELEASE_REVIEW_TEXTS_SQL, RELEASE_INTEREST_SQL
 from marquee.plans.titles.sql import BUDGET_TITLE_MATCH_SQL
+from marquee.sources.outputs import RowCountError
 from marquee.sources.tables import MissingInputError
 from tests.support.compare import assert_same_rows, by_key, run_sql
 from tests.support.laws import assert_principal_components
-from tests.support.tables import CRAWL_START, us_titles
+from tests.support.tables import CRAWL_START, add_file, us_titles
 
 
 def fail(*_):
@@ -62,6 +63,28 @@ def test_a_stopped_run_goes_on_and_a_failing_last_stage_is_only_reported(spark,
     assert outputs.table("enrichment_reviews").read().count() == 3
 
 
+def test_a_trial_run_takes_no_rows_from_later_full_runs(spark, data_dir, outputs):
+    def run(**options) -> list[int]:
+        return sorted(by_key(staged_enrichment(spark, data_dir, outputs.folder, **options), "row_id"))
+
+    assert run(stages=["titles"]) == [1, 2, 3]
+    assert run(stages=["titles"], row_limit=1) == [1]
+    assert run(stages=["interest", "reviews"]) == [1, 2, 3]
+    assert run(stages=["reviews"], row_limit=2) == [1, 2]
+    add_file(data_dir, "movie_budgets", [{"row_id": 4}])
+    with pytest.raises(RowCountError, match="'titles' lacks 1 rows"):
+        run(stages=["interest"])
+
+
+def test_a_rerun_after_a_failed_last_stage_picks_up_changed_inputs(spark, data_dir, outputs, monkeypatch):
+    monkeypatch.setattr(enrichment, "with_review_components", fail)
+    staged_enrichment(spark, data_dir, outputs.folder)
+    reading = {"keyword": "One", "interest_date": date(1980, 1, 2), "interest": 2, "fetched_at": CRAWL_START}
+    add_file(data_dir, "search_interest", [reading])
+    monkeypatch.setattr(enrichment, "with_title_id", fail)
+    assert by_key(staged_enrichment(spark, data_dir, outputs.folder), "row_id", "interest_average")[1] == 5
+
+
 def test_inputs_are_checked_before_any_work(spark, data_dir, tmp_path):
     with pytest.raises(MissingInputError, match="movie_budgets, search_interest"):
         staged_enrichment(spark, str(tmp_path), stages=["interest"])
