@@ -1,33 +1,58 @@
 """Picking up long jobs where an earlier run stopped."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.ordering import with_position
 from marquee.sources.outputs import Table
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import materialize, releasing_copies
 
 BATCH_SIZE = 5_000_000
+BATCH = "batch_no"
 
-# Every batch scans the inputs again, so batches grow beyond their nominal size rather than beyond this number.
-MAX_BATCHES = 8
 
+@dataclass(frozen=True)
+class Source:
+    """A large table that a job reads, and how to pick what some pending rows need of it, with their `BATCH`."""
 
+    rows: DataFrame
+    needed_by: Callable[[DataFrame], DataFrame]
+
+
+def _by_batch(rows: DataFrame) -> DataFrame:
+    return materialize(rows.hint("rebalance", BATCH), partition_by=BATCH)
+
+
+@releasing_copies()
 def append_missing(
-    table: Table, rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame], batch_size: int = BATCH_SIZE
+    table: Table,
+    rows: DataFrame,
+    key: str,
+    compute: Callable[..., DataFrame],
+    batch_size: int = BATCH_SIZE,
+    sources: Sequence[Source] = (),
 ) -> DataFrame:
     """Compute and append the rows whose key the table lacks, and return the whole table.
 
-    The work is committed in batches that together cover all those rows, so a stop loses at most one batch.
+    The work is committed in batches of at most `batch_size` rows, so a stop loses no more than that. `compute` gets
+    a batch and its part of each source. A source is read once and laid out by batch, however many batches there are.
     """
     exists = table.exists()
     pending = materialize(rows.join(table.read(), key, "left_anti") if exists else rows)
-    batches = min(max(math.ceil(pending.count() / batch_size), 0 if exists else 1), MAX_BATCHES)
-    for batch in range(batches):
-        in_batch = F.pmod(F.xxhash64(key), F.lit(batches)) == batch
-        table.append(compute(pending.where(in_batch) if batches > 1 else pending))
+    batches = math.ceil(pending.count() / batch_size)
+    if batches <= 1 and not exists:
+        table.append(compute(pending, *(source.rows for source in sources)))
+    elif batches:
+        numbered = with_position(pending, [key], BATCH).withColumn(BATCH, F.expr(f"{BATCH} div {batch_size}"))
+        pending = _by_batch(numbered)
+        inputs = [pending, *(_by_batch(source.needed_by(pending)) for source in sources)]
+        for batch in range(batches):
+            with releasing_copies():
+                table.append(compute(*(each.where(F.col(BATCH) == batch).drop(BATCH) for each in inputs)))
     return table.read()
 
 

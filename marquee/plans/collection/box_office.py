@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import signed_amount
 from marquee.functions.pages import money_lines
-from marquee.operators.resume import BATCH_SIZE, append_missing
+from marquee.operators.resume import BATCH_SIZE, Source, append_missing
 from marquee.plans.titles.catalog import us_movies
 from marquee.sources.outputs import Outputs
-from marquee.sources.responses import current_pages
+from marquee.sources.responses import current_fetches, current_pages
 from marquee.sources.tables import Tables
 
 KIND = "box_office"
@@ -70,10 +70,14 @@ def box_office_collect(
     usable page is stored with three nulls and counts as done.
     """
     tables = Tables(spark, data_dir)
+    fetch_log = tables["fetch_log"]
 
-    def collect(movies: DataFrame) -> DataFrame:
-        pages = current_pages(tables["fetch_log"], KIND).select(F.col("request_key").alias("tconst"), "body")
-        return with_revenues(movies.join(pages, "tconst", "left"))
+    def pages_of(movies: DataFrame) -> DataFrame:
+        return current_fetches(fetch_log, {KIND: movies.withColumnRenamed("tconst", "request_key")})
 
-    table = Outputs(spark, output_dir).table("box_office_revenues")
-    return append_missing(table, us_movies(tables).select("tconst"), "tconst", collect, batch_size)
+    def collect(movies: DataFrame, fetches: DataFrame) -> DataFrame:
+        pages = current_pages(fetches, KIND, movies).select(F.col("request_key").alias("tconst"), "body")
+        return movies.join(with_revenues(pages), "tconst", "left")
+
+    table, movies = Outputs(spark, output_dir).table("box_office_revenues"), us_movies(tables).select("tconst")
+    return append_missing(table, movies, "tconst", collect, batch_size, [Source(fetch_log, pages_of)])

@@ -6,15 +6,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.resume import BATCH_SIZE, append_missing
+from marquee.operators.resume import BATCH, BATCH_SIZE, Source, append_missing
 from marquee.operators.small_tables import one_row_each
 from marquee.plans.collection.box_office import box_office_financials, box_office_money
 from marquee.plans.collection.knowledge_graph import graph_money
-from marquee.plans.collection.movie_api import api_financials, api_money
-from marquee.plans.collection.movie_pages import page_financials
+from marquee.plans.collection.movie_api import api_financials, with_api_money, with_found_movie
+from marquee.plans.collection.movie_pages import page_candidates, page_financials
 from marquee.plans.titles.catalog import us_movies
 from marquee.session import concurrently
 from marquee.sources.outputs import Outputs
+from marquee.sources.responses import current_fetches
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 
@@ -44,10 +45,10 @@ def _first_known(amount: str, sources: Sequence[str]) -> Column:
 
 
 def backfilled_money(movies: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """Add to US movies `budget` and `revenue`, each from the first source that has it, and those sources' names."""
-    positive = {name: F.when(F.col(name) > 0, F.col(name)) for name in AMOUNTS}
-    known = _with_source(movies, "box_office", box_office_money(fetch_log, movies.select("tconst")))
-    known = _with_source(known, "api", api_money(fetch_log).withColumns(positive))
+    """Add `budget` and `revenue` to US movies with an `api_id`, each from the first source that has it, by name."""
+    positive = [F.when(F.col(name) > 0, F.col(name).cast("double")).alias(name) for name in AMOUNTS]
+    known = with_api_money(movies, fetch_log).withColumn("api", F.struct(*positive)).drop(*AMOUNTS)
+    known = _with_source(known, "box_office", box_office_money(fetch_log, movies.select("tconst")))
     known = materialize(_with_source(known, "graph", graph_money(fetch_log)))
 
     # Detail pages are by far the costliest source, so they are read only for movies that still have a gap.
@@ -69,13 +70,22 @@ def financials_backfill(
     Results are appended in batches, and a rerun takes up only the movies that the output lacks.
     """
     tables = Tables(spark, data_dir)
+    fetch_log = tables["fetch_log"]
 
-    def backfill(movies: DataFrame) -> DataFrame:
-        return backfilled_money(movies, tables["fetch_log"]).drop("primary_title", "start_year")
+    def responses_for(movies: DataFrame) -> DataFrame:
+        def keys(rows: DataFrame, column: str) -> DataFrame:
+            return rows.select(F.col(column).cast("string").alias("request_key"), BATCH)
+
+        requests = dict.fromkeys(["box_office", "graph_money"], keys(movies, "tconst"))
+        requests |= {"movie": keys(movies, "api_id"), "movie_page": keys(page_candidates(movies), "page_key")}
+        return current_fetches(fetch_log, requests)
+
+    def backfill(movies: DataFrame, fetches: DataFrame) -> DataFrame:
+        return backfilled_money(movies, fetches).drop("primary_title", "start_year", "api_id")
 
     table = Outputs(spark, output_dir).table("financials_backfill")
-    catalog = us_movies(tables).select("tconst", "primary_title", "start_year")
-    return append_missing(table, catalog, "tconst", backfill, batch_size)
+    catalog = with_found_movie(us_movies(tables), fetch_log).select("tconst", "primary_title", "start_year", "api_id")
+    return append_missing(table, catalog, "tconst", backfill, batch_size, [Source(fetch_log, responses_for)])
 
 
 def budget_coverage(movies: DataFrame, sources: Mapping[str, DataFrame | None]) -> DataFrame:

@@ -10,7 +10,7 @@ from marquee.plans.titles.catalog import us_movies
 from marquee.sources.delimited import read_csv
 from marquee.sources.outputs import Outputs
 from marquee.sources.responses import current_payloads
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import materialize, releasing_copies
 from marquee.sources.tables import Tables
 
 _FIND = "movie_results array<struct<id: bigint, release_date: string>>, tv_results array<struct<id: bigint>>"
@@ -35,21 +35,20 @@ def _with_details(rows: DataFrame, fetch_log: DataFrame, fields: str) -> DataFra
     return lookup(keyed, details, "request_key").drop("request_key")
 
 
-def with_release_day(movies: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """Add `release_day`, the date of the first movie that the API finds for `tconst`, or null."""
-    days = _found_titles(fetch_log).select("tconst", iso_date("movie.release_date").alias("release_day"))
-    return movies.join(days, "tconst", "left")
+def with_found_movie(movies: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Add the `api_id` and `release_day` of the first movie that the API finds for `tconst`, or nulls."""
+    found = F.col("movie.id").alias("api_id"), iso_date("movie.release_date").alias("release_day")
+    return movies.join(_found_titles(fetch_log).select("tconst", *found), "tconst", "left")
 
 
 def dated_us_movies(tables: Tables) -> DataFrame:
-    """The US movies whose `release_day` the API knows, materialized because every user reads them several times."""
-    return materialize(with_release_day(us_movies(tables), tables["fetch_log"]).where(F.isnotnull("release_day")))
+    """The US movies whose `release_day` the API knows, with their `api_id`; materialized, as they are read often."""
+    return materialize(with_found_movie(us_movies(tables), tables["fetch_log"]).where(F.isnotnull("release_day")))
 
 
-def api_money(fetch_log: DataFrame) -> DataFrame:
-    """`tconst`, `api_id`, `budget` and `revenue` as the API reports them, zeros included."""
-    ids = _found_titles(fetch_log).select("tconst", F.col("movie.id").alias("api_id"))
-    return _with_details(ids, fetch_log, "budget bigint, revenue bigint")
+def with_api_money(movies: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Add the `budget` and `revenue` that the API reports for `api_id`, zeros included."""
+    return _with_details(movies, fetch_log, "budget bigint, revenue bigint")
 
 
 def _api_ids(fetch_log: DataFrame) -> DataFrame:
@@ -87,14 +86,15 @@ def _walked_review_pages(fetch_log: DataFrame) -> DataFrame:
 def api_release_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the US movies with the release date that the movie API gives them."""
     tables = Tables(spark, data_dir)
-    dated = with_release_day(us_movies(tables), tables["fetch_log"])
+    dated = with_found_movie(us_movies(tables), tables["fetch_log"]).drop("api_id")
     return Outputs(spark, output_dir).publish("api_release_dates", dated).select("tconst", "release_day")
 
 
 def api_financials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the US movies with budget and revenue from the movie API: one payload finds the id, the next the money."""
     tables = Tables(spark, data_dir)
-    movies = us_movies(tables).join(api_money(tables["fetch_log"]), "tconst", "left")
+    found = with_found_movie(us_movies(tables), tables["fetch_log"]).drop("release_day")
+    movies = with_api_money(found, tables["fetch_log"])
     return Outputs(spark, output_dir).publish("api_financials", movies).select("tconst", "api_id", "budget", "revenue")
 
 
@@ -105,6 +105,7 @@ def api_title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_details(_api_ids(fetch_log), fetch_log, fields)
 
 
+@releasing_copies()
 def api_reviews_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the API's paged reviews of every title into one CSV export, and return it read back."""
     fetch_log = Tables(spark, data_dir)["fetch_log"]

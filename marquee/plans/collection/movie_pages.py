@@ -11,7 +11,7 @@ from marquee.plans.titles.catalog import us_movies
 from marquee.plans.titles.matching import listed_movies
 from marquee.sources.outputs import Outputs
 from marquee.sources.responses import current_pages, successful_fetches
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import materialize, releasing_copies
 from marquee.sources.tables import Tables
 
 KIND = "movie_page"
@@ -104,6 +104,12 @@ def with_page_key(movies: DataFrame, fetch_log: DataFrame) -> DataFrame:
     return found.select(*movies.columns, "slug", page_key.alias("page_key"))
 
 
+def page_candidates(movies: DataFrame) -> DataFrame:
+    """One row per US movie and `page_key` under which its page may be filed, numbered by `try`."""
+    names = F.array(*_page_names(word_slug("primary_title"), F.col("start_year")))
+    return movies.where(F.col("primary_title") != "").select("*", F.posexplode(names).alias("try", "page_key"))
+
+
 def page_financials(movies: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """`tconst`, `page_key`, `budget` and `revenue` of the US movies that have a page which reports money."""
 
@@ -117,9 +123,7 @@ def page_financials(movies: DataFrame, fetch_log: DataFrame) -> DataFrame:
     def is_revenue(row: Column) -> Column:
         return row["text"].contains(REVENUE_LABEL) & ~is_budget(row)
 
-    names = F.array(*_page_names(word_slug("primary_title"), F.col("start_year")))
-    titled = movies.where(F.col("primary_title") != "")
-    candidates = titled.select("tconst", F.posexplode(names).alias("try", "page_key"))
+    candidates = page_candidates(movies).select("tconst", "try", "page_key")
     amounts = _parsed_pages(fetch_log, candidates.select("page_key")).select(
         "page_key",
         last_amount(F.filter("tables.rows", is_budget)).alias("budget"),
@@ -154,12 +158,17 @@ def movie_page_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.select("tconst").join(page_financials(movies, tables["fetch_log"]), "tconst", "left")
 
 
-def movie_details_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the whole metadata record, facts and credits, of each listed movie whose detail page has a body."""
-    tables = Tables(spark, data_dir)
+def movie_records(tables: Tables) -> DataFrame:
+    """The facts and credits of each listed movie whose detail page has a body."""
     fetch_log = tables["fetch_log"]
     located = with_page_key(listed_movies(tables), fetch_log)
     movies = materialize(located.select("row_id", "title", F.year("release_day").alias("release_year"), "page_key"))
     pages = _parsed_pages(fetch_log, movies.select("page_key"), with_sections=True).where("has_body")
     records = _with_credits(_with_facts(pages)).select("page_key", *FACT_LABELS, "lead_cast", "director")
-    return Outputs(spark, output_dir).publish("movie_details", lookup(movies, records, "page_key", "inner"))
+    return lookup(movies, records, "page_key", "inner")
+
+
+@releasing_copies()
+def movie_details_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the whole metadata record, facts and credits, of each listed movie whose detail page has a body."""
+    return Outputs(spark, output_dir).publish("movie_details", movie_records(Tables(spark, data_dir)))

@@ -15,7 +15,7 @@ from marquee.plans.titles.catalog import feature_films
 from marquee.plans.titles.matching import with_crew_names
 from marquee.session import concurrently, side_by_side
 from marquee.sources.outputs import Outputs
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import materialize, releasing_copies
 from marquee.sources.tables import Tables
 
 TEST_SHARE = 0.2
@@ -47,6 +47,7 @@ def revenue_rows(dated: DataFrame, tables: Tables) -> DataFrame:
     return _with_tokens(with_crew_names(earning_movies(dated, tables), "tconst", tables), tables)
 
 
+@releasing_copies()
 def regression_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join money, title facts, crew and cast of the US movies with a known revenue; each name becomes one token.
 
@@ -88,6 +89,7 @@ def stored_sides(outputs: Outputs) -> DataFrame | None:
     return train.read().union(test.read()) if train.exists() and test.exists() else None
 
 
+@releasing_copies()
 def train_test_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add each movie's mean pre-release review vector to the revenue dataset and write it split 80 to 20."""
     outputs = Outputs(spark, output_dir)

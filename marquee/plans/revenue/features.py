@@ -8,7 +8,7 @@ from marquee.operators.small_tables import one_row_each
 from marquee.operators.tfidf import TfIdf
 from marquee.plans.collection.movie_api import dated_us_movies
 from marquee.plans.revenue.dataset import NAME_FIELDS, earning_movies, revenue_rows, revenue_split
-from marquee.sources.outputs import measure
+from marquee.sources.outputs import Outputs, measure
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
 
@@ -56,7 +56,14 @@ def scaled_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_tfidf(spark: SparkSession, data_dir: str, *, tfidf: TfIdf = TERMS) -> DataFrame:
-    """Weigh each movie's genres, directors, writers and cast by TF-IDF, so that rare names count for more."""
-    tables = Tables(spark, data_dir)
-    rows = materialize(revenue_rows(dated_us_movies(tables), tables).select("tconst", revenue_split(), *tfidf.fields))
+    """Weigh each movie's genres, directors, writers and cast by TF-IDF, so that rare names count for more.
+
+    In place of the raw tables, `data_dir` may be the output folder of `regression_dataset`.
+    """
+    tables, stored = Tables(spark, data_dir), Outputs(spark, data_dir).table("regression_dataset")
+    columns = ["tconst", revenue_split(), *tfidf.fields]
+    if "fetch_log" not in tables and stored.exists():
+        rows = stored.read().select(*columns)
+    else:
+        rows = materialize(revenue_rows(dated_us_movies(tables), tables).select(*columns))
     return tfidf.weights(rows, "tconst", tfidf.vocabulary(train_side(rows))).drop("term_no")

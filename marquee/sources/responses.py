@@ -4,10 +4,14 @@ A request's current response is its latest successful fetch, whatever the body:
 a broken newer one. It is picked by an aggregate, so a request that is polled endlessly shrinks before the shuffle.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.payloads import parse_payload
+from marquee.sources.scratch import materialize
 
 OK = 200
 NOT_FOUND = 404
@@ -29,16 +33,29 @@ def _latest(fetch_log: DataFrame, kind: str, content: Column) -> DataFrame:
     return latest.select("request_key", "response.*")
 
 
+def current_fetches(fetch_log: DataFrame, requests: Mapping[str, DataFrame]) -> DataFrame:
+    """The log rows that currently answer some requests: per kind, a table of `request_key` and any other columns.
+
+    The winning fetches are found without reading a body, and written down so that Spark knows how many they are. If
+    they are few, it filters the log as it scans it, and no other body is shuffled.
+    """
+    asked = reduce(DataFrame.unionByName, (keys.withColumn("kind", F.lit(kind)) for kind, keys in requests.items()))
+    fetches = fetch_log.where(F.col("kind").isin(*requests) & (F.col("http_status") == OK))
+    latest = fetches.groupBy("kind", "request_key").agg(F.max(fetch_order())["fetch_id"].alias("fetch_id"))
+    winners = asked.distinct().join(latest, ["kind", "request_key"]).drop("kind", "request_key")
+    return fetches.join(materialize(winners), "fetch_id", "left_semi" if winners.columns == ["fetch_id"] else "inner")
+
+
 def current_pages(fetch_log: DataFrame, kind: str, wanted: DataFrame | None = None) -> DataFrame:
     """`request_key`, `fetched_at`, `fetch_id` and the unparsed `body` of each current response.
 
     Cutting up HTML costs far more than shuffling it, so pages are narrowed down before they are parsed: to the
     current ones and, if given, to the keys in the single column of `wanted`.
     """
-    pages = _latest(fetch_log, kind, F.col("body"))
     if wanted is None:
-        return pages
-    return pages.join(wanted.toDF("request_key").distinct(), "request_key", "left_semi")
+        return _latest(fetch_log, kind, F.col("body"))
+    pages = current_fetches(fetch_log, {kind: wanted.toDF("request_key")})
+    return pages.select("request_key", "fetched_at", "fetch_id", "body").repartition("request_key")
 
 
 def current_payloads(fetch_log: DataFrame, kind: str, schema: str) -> DataFrame:
