@@ -17,11 +17,12 @@ from marquee.jobs import JOBS, SUBJECTS
 from marquee.session import build_session
 from marquee.sources.imports import import_table
 from marquee.sources.outputs import Outputs, RowCountError
+from marquee.sources.scratch import releasing_copies
 from marquee.sources.tables import SCHEMAS, MissingInputError, Tables
 
 
 def _defaults(job: Callable) -> dict[str, Any]:
-    return job.__kwdefaults__ or {}
+    return inspect.unwrap(job).__kwdefaults__ or {}
 
 
 def _text(value: Any) -> str:
@@ -66,7 +67,8 @@ def run_job(spark: SparkSession, job: Callable, data_dir: str, output_dir: str,
     """Run a job so that its result ends up in `output_dir`: one that writes nothing is stored under its name."""
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, data_dir, output_dir, **options)
-    return Outputs(spark, output_dir).publish(job.__name__, job(spark, data_dir, **options))
+    with releasing_copies():
+        return Outputs(spark, output_dir).publish(job.__name__, job(spark, data_dir, **options))
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -52,16 +52,20 @@ def _id_or_none(value: object) -> int | None:
     return value if type(value) is int and -(2**63) <= value < 2**63 else None
 
 
-def read_entries(literal: str) -> list[tuple] | None:
-    """The id, name and job of each dict in a literal list, or None if the text as a whole is no such list."""
+def read_dicts(literal: str) -> list[dict] | None:
+    """The dicts of a literal list, or None if the text as a whole is no such list."""
     try:
         with warnings.catch_warnings(action="ignore"):
             entries = ast.literal_eval(literal)
     except (SyntaxError, ValueError, TypeError, MemoryError, RecursionError, OverflowError):
         return None
-    if not isinstance(entries, list) or not all(isinstance(entry, dict) for entry in entries):
-        return None
-    return [
+    return entries if isinstance(entries, list) and all(isinstance(entry, dict) for entry in entries) else None
+
+
+def read_entries(literal: str) -> list[tuple] | None:
+    """The id, name and job of each dict in a literal list, or None if the text as a whole is no such list."""
+    entries = read_dicts(literal)
+    return entries and [
         (_id_or_none(entry.get("id")), _text_or_none(entry.get("name")), _text_or_none(entry.get("job")))
         for entry in entries
     ]
@@ -69,8 +73,7 @@ def read_entries(literal: str) -> list[tuple] | None:
 
 def explode_entries(rows: DataFrame, column: str) -> DataFrame:
     """Replace a column of literal lists by `id`, `name` and `job`, one row per entry. Unreadable lists have none."""
-    literal, is_regular = F.col(column), F.col("_is_regular")
-    irregular_entries = map_texts(F.when(~is_regular, literal), read_entries, _ENTRIES)
-    entries = F.when(is_regular, _regular_entries(literal)).otherwise(irregular_entries)
-    others = [name for name in rows.columns if name != column]
-    return rows.withColumn("_is_regular", literal.rlike(_REGULAR_LIST)).select(*others, F.inline(entries))
+    literal, others = F.col(column), [name for name in rows.columns if name != column]
+    is_regular = literal.rlike(_REGULAR_LIST)
+    regular = rows.where(is_regular).select(*others, F.inline(_regular_entries(literal)))
+    return regular.union(rows.where(~is_regular).select(*others, F.inline(map_texts(literal, read_entries, _ENTRIES))))

@@ -25,7 +25,8 @@ PREFERRED_PLACE = "united states"
 def _answers(fetch_log: DataFrame, kind: str, variables: Iterable[str]) -> DataFrame:
     binding = ", ".join(f"`{variable}`: struct<value: string>" for variable in variables)
     payloads = current_payloads(fetch_log, kind, f"results struct<bindings: array<struct<{binding}>>>")
-    return payloads.select(F.col("request_key").alias("tconst"), "fetched_at", "fetch_id", "payload.results.bindings")
+    content = "payload.results.bindings", F.isnull("payload").alias("is_unreadable")
+    return payloads.select(F.col("request_key").alias("tconst"), "fetched_at", "fetch_id", *content)
 
 
 def _values(variable: str) -> Column:
@@ -74,7 +75,7 @@ def graph_facts_collect(spark: SparkSession, data_dir: str, output_dir: str | No
             to_number(F.get(_values("budget"), 0)).alias("budget"),
             F.nullif(F.substring(F.get(_values("date"), 0), 1, 10), F.lit("")).alias("release_date"),
             to_number(F.get(_values("runtime"), 0)).try_cast("int").alias("runtime_minutes"),
-            (F.isnotnull("fetch_id") & F.isnull("bindings")).alias("is_unreadable"),
+            F.coalesce("is_unreadable", F.lit(False)).alias("is_unreadable"),
         )
     )
     stored = outputs.publish("graph_facts", records)

@@ -29,7 +29,7 @@ from marquee.plans.people.credits import (
 from marquee.plans.titles.matching import listed_movies
 from marquee.session import concurrently, side_by_side
 from marquee.sources.outputs import Outputs, measure
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import materialize, releasing_copies
 from marquee.sources.tables import Tables
 
 MIN_MOVIES = 3
@@ -92,20 +92,26 @@ class _Scoring:
     def publish(self, outputs: Outputs, role: str) -> DataFrame:
         """Write the table `<role>_credibility` and its report. Only actors get a median."""
         credits = self.credits.where(F.col("credit_role") == role)
+        records = materialize(track_records(credits, self.results))
+        scored = records.where(F.col("movie_count") >= self.min_movies)
 
-        def reported_records() -> DataFrame:
-            records = materialize(track_records(credits, self.results))
+        def report() -> None:
             pairs = measure(records, pairs=F.zeroifnull(F.sum("movie_count")))
             outputs.report(f"{role}_credibility", history_rows=self.results.count(), **pairs)
-            return records.where(F.col("movie_count") >= self.min_movies)
 
-        if role != ACTOR:
-            return outputs.publish(f"{role}_credibility", reported_records())
-        scored, medians = side_by_side(outputs.spark, reported_records, lambda: median_revenues(credits, self.results))
+        def write() -> DataFrame:
+            rows = self._with_medians(scored, credits) if role == ACTOR else scored
+            return outputs.publish(f"{role}_credibility", rows)
+
+        return side_by_side(outputs.spark, write, report)[0]
+
+    def _with_medians(self, scored: DataFrame, credits: DataFrame) -> DataFrame:
+        medians = median_revenues(lookup(credits, scored.select(*_PERSON), _PERSON, "left_semi"), self.results)
         columns = dict.fromkeys([*_PERSON, "avg_box_office", "median_box_office", *scored.columns])
-        return outputs.publish(f"{role}_credibility", scored.join(medians, _PERSON).select(*columns))
+        return scored.join(medians, _PERSON).select(*columns)
 
 
+@releasing_copies()
 def actor_credibility(
     spark: SparkSession,
     data_dir: str,
@@ -120,6 +126,7 @@ def actor_credibility(
     return scoring.publish(Outputs(spark, output_dir), ACTOR)
 
 
+@releasing_copies()
 def director_credibility(
     spark: SparkSession,
     data_dir: str,
@@ -158,6 +165,7 @@ def team_credibility(credits: DataFrame, actors: DataFrame, directors: DataFrame
     )
 
 
+@releasing_copies()
 def movie_credibility(
     spark: SparkSession,
     data_dir: str,

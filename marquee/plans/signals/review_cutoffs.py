@@ -15,6 +15,8 @@ NO_STOP = 2**63 - 1
 
 CUTOFF = ("tconst", "stop_id")
 
+_REVIEWS_PER_PART = 10_000
+
 
 def with_stop_id(movies: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add `stop_id`, the lowest id among the reviews of `tconst` dated after `release_day`; null without either.
@@ -46,10 +48,17 @@ def early_reviews(movies: DataFrame, reviews: DataFrame) -> DataFrame:
 
     A title may be listed under many release dates. A movie's reviews are those whose `stop_id` is at most its own,
     so every review appears once here however many movies it counts for. A title has at most one stop per release day.
+
+    Repeats are dropped in a shuffle that keeps a title's reviews together, or in a few parts if they are very many.
+    So whatever is then summed up per title is all but complete before it is shuffled again.
     """
     stops = movies.select(*CUTOFF).dropna().groupBy("tconst").agg(F.sort_array(F.collect_set("stop_id")).alias("stops"))
+    parts = reviews.groupBy("tconst").agg(F.ceil(F.count("*") / _REVIEWS_PER_PART).alias("parts"))
+    stops = stops.join(parts, "tconst")
     stop_id = _next_stop(F.col("stops"), F.col("review_id"))
     last_stop = F.element_at("stops", -1)
     # An outer join never broadcasts its left side, whose vectors are far larger than their compressed files suggest.
     early = lookup(reviews, stops, "tconst").where((F.col("review_id") < last_stop) | (last_stop == NO_STOP))
-    return early.withColumn("stop_id", stop_id).drop("stops").dropDuplicates(["review_id"])
+    parted = early.withColumns({"stop_id": stop_id, "part": F.pmod(F.hash("review_id"), "parts")})
+    together = parted.drop("stops", "parts").repartition("tconst", "part")
+    return together.dropDuplicates(["tconst", "part", "review_id"]).drop("part")

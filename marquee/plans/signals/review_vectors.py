@@ -11,7 +11,7 @@ from marquee.plans.collection.movie_api import dated_us_movies
 from marquee.plans.signals.review_cutoffs import CUTOFF, early_reviews, with_stop_id
 from marquee.plans.titles.matching import matched_movies
 from marquee.sources.outputs import Outputs
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import materialize, releasing_copies
 from marquee.sources.tables import Tables
 
 VECTOR_LENGTH = 384
@@ -46,6 +46,7 @@ def with_review_components(movies: DataFrame, reviews: DataFrame, components: in
     return means.withColumn("review_pca", review_pca).drop("review_mean")
 
 
+@releasing_copies()
 def review_vector_sums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add up the sentence vectors of each dated US movie's pre-release reviews, which shows both tone and volume."""
     tables = Tables(spark, data_dir)
@@ -56,6 +57,7 @@ def review_vector_sums(spark: SparkSession, data_dir: str, output_dir: str | Non
     return stored.select("tconst", "vector_count", "review_vector")
 
 
+@releasing_copies()
 def review_pca_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, components: int = COMPONENTS
 ) -> DataFrame:

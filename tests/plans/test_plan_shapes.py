@@ -1,11 +1,18 @@
 """Properties of the physical plans that matter only at scale, and that no result would reveal."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marquee.jobs import JOBS
 from marquee.plans.hits.master import movie_figures
 from marquee.plans.titles.catalog import us_movies
 from marquee.sources.tables import Tables
+from marquee.streaming.interest import changed_windows
+from tests.support import brute_force
+from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -37,6 +44,41 @@ def test_bodies_are_filtered_in_the_scan_and_parsed_once(spark, datasets, explai
     assert plan.count(parser) == 1
 
 
+def test_regular_credit_lists_pass_no_python_stage(spark, datasets, explain):
+    regular, irregular = explain(JOBS["credit_rows"](spark, datasets["sample"])).split("FileScan")[:2]
+    assert "from_json" in regular and "Python" not in regular and "ArrowEvalPython" in irregular
+
+
+@pytest.fixture
+def written_plans(monkeypatch, configure) -> list[str]:
+    """The plans of all tables that are written during the test."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_the_revenue_dataset_parses_each_found_title_once_and_can_be_reused(spark, datasets, outputs, written_plans):
+    JOBS["regression_dataset"](spark, datasets["odd"], outputs.folder)
+    assert "".join(written_plans).count("EqualTo(kind,find)") == 1
+    assert_same_rows(JOBS["name_tfidf"](spark, outputs.folder), brute_force.name_tfidf(datasets["odd"]))
+
+
+@pytest.mark.parametrize("name, scans", [("box_office_collect", 2), ("financials_backfill", 3)])
+def test_many_batches_keep_their_size_and_share_one_reading(spark, datasets, outputs, written_plans, name, scans):
+    expected = getattr(brute_force, name)(datasets["odd"])
+    size = (len(expected) - 1) // 8
+    assert_same_rows(JOBS[name](spark, datasets["odd"], outputs.folder, batch_size=size), expected)
+    assert "".join(written_plans).count("fetch_log.parquet") == scans
+    sizes = [pq.read_table(folder).num_rows for folder in Path(outputs.folder).glob("*/0*")]
+    assert len(sizes) > 8 and max(sizes) == size
+
+
 def test_catalog_filters_and_columns_reach_the_scans(spark, datasets, explain):
     plan = explain(us_movies(Tables(spark, datasets["sample"])).select("tconst"))
     assert "EqualTo(title_type,movie)" in plan and "EqualTo(region_code,US)" in plan
@@ -49,6 +91,18 @@ def test_top_editors_are_cut_down_before_the_shuffle(spark, datasets, explain):
     assert "row_number(), 10, Partial" in plan
 
 
+def test_a_batch_with_one_keyword_reads_only_its_bucket(spark, outputs, explain):
+    period = spark.sql("SELECT 7 AS bucket, 'One' AS keyword, 1L AS period, array(1L) AS slots")
+    movie = spark.sql("SELECT 7 AS bucket, 1L AS row_id, 'One' AS title, DATE '1970-02-05' AS release_day")
+    periods = outputs.table("periods")
+    for _ in range(2):
+        periods.upsert(period, ["bucket", "keyword", "period"])
+    scans = explain(changed_windows(period, outputs.publish("movies", movie), periods)).split("FileScan")[1:]
+    assert len(scans) == 3
+    for scan in scans:
+        assert "EqualTo(bucket,7)" in scan.partition("PushedFilters")[2].partition("ReadSchema")[0]
+
+
 def test_interest_windows_need_no_range_join(spark, datasets, explain, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = explain(movie_figures(Tables(spark, datasets["sample"])))
