@@ -3,8 +3,9 @@
 import json
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.ml.classification import (
@@ -14,6 +15,7 @@ from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +29,12 @@ log = logging.getLogger(__name__)
 
 SEED = 42
 
-# Every tree level is a pass over the train rows, so partitions should be worth a task, yet fit in an executor's cache.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 25_000, 2_000_000
+# Spark ML samples each partition on its own, so the layout of the train rows is a setting of a model like any other.
+# It follows from the rows and this size alone, never from the cluster.
+PARTITION_ROWS = 100_000
+
+# Spark ML keeps a description of every input on the driver, which bounds how many a model can have.
+MAX_FLAGS = 100_000
 
 # Declaring the classes saves a pass, and keeps both of them when the train rows happen to hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -40,6 +46,7 @@ class DecisionTree:
 
     max_depth: int = 5
     min_leaf_rows: int = 10
+    partition_rows: int = PARTITION_ROWS
 
     def estimator(self) -> DecisionTreeClassifier:
         """The Spark estimator with these settings."""
@@ -53,6 +60,7 @@ class RandomForest:
     n_trees: int = 40
     max_depth: int = 7
     min_leaf_rows: int = 5
+    partition_rows: int = PARTITION_ROWS
 
     def estimator(self) -> RandomForestClassifier:
         """The Spark estimator with these settings."""
@@ -65,10 +73,11 @@ class RandomForest:
 class Boosting:
     """Settings of gradient-boosted trees. On some thousand movies, deeper trees only overfit in cross-validation."""
 
-    n_trees: int = 16
+    n_trees: int = 40
     max_depth: int = 2
     learning_rate: float = 0.2
     min_leaf_rows: int = 10
+    partition_rows: int = PARTITION_ROWS
 
     def estimator(self) -> GBTClassifier:
         """The Spark estimator with these settings."""
@@ -84,78 +93,140 @@ class Boosting:
 Settings = DecisionTree | RandomForest | Boosting
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """The `names` of a model's inputs, and which of them are `flags`. In its vector the flags follow the numbers."""
+
+    names: list[str]
+    flags: list[str]
+
+    @property
+    def numbers(self) -> list[str]:
+        """The inputs that are not flags."""
+        return list((Counter(self.names) - Counter(self.flags)).elements())
+
+
+@dataclass(frozen=True)
+class TrainRows:
+    """Rows whose vector `features` has been assembled and stored once, for any number of fits."""
+
+    rows: DataFrame
+    inputs: Inputs
+    count: int
+
+
 @dataclass(frozen=True)
 class Examples:
     """Rows with a `row_id`, a `success_class` and an array `inputs`, whose elements are called `names`.
 
-    Inputs are kept in an array because their names come from the data and need not make valid column names.
+    Rows may also have `flags`, the names of further inputs that are 1 for them and else 0. These come from the data
+    and can be very many, so they are never spelled out as zeros, and listed in `flag_names` only on request.
     """
 
     rows: DataFrame
     names: Sequence[str]
+    flag_names: Sequence[str] = ()
 
     @classmethod
     def from_columns(cls, rows: DataFrame, names: Sequence[str]) -> Self:
-        """Examples from a table that has one column per input, such as a studio's own list of projects."""
+        """Examples from a table that has one column per number, such as a studio's own list of projects."""
         inputs = F.array(*(F.col(name).cast("double") for name in names))
         return cls(rows.withColumn("inputs", inputs), list(names))
 
+    @property
+    def flags(self) -> Column:
+        """The names of the flags that a row has."""
+        none = F.array().cast("array<string>")
+        return F.coalesce("flags", none) if "flags" in self.rows.columns else none
+
+    def with_flag_names(self) -> Self:
+        """The same examples with every flag that occurs listed, as a model of all inputs needs."""
+        found = self.rows.select(F.explode(self.flags)).distinct().orderBy("col").take(MAX_FLAGS + 1)
+        if len(found) > MAX_FLAGS:
+            raise ValueError(f"There are more than {MAX_FLAGS} flags; name the inputs that the model should use")
+        return replace(self, flag_names=[name for (name,) in found])
+
     def where(self, condition: Column) -> Self:
         """The examples that meet a condition."""
         return replace(self, rows=self.rows.where(condition))
 
-    def with_features(self, inputs: Sequence[str]) -> DataFrame:
-        """The rows with the chosen inputs as the vector `features`. A null or absent input is 0."""
-        values = [f"nvl(inputs[{self.names.index(name)}], 0d)" if name in self.names else "0d" for name in inputs]
-        return self.rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(values)})")))
-
-    def for_fitting(self) -> Self:
-        """A copy in a fixed order and in partitions sized to it, so that fits are quick and repeatable."""
-        count, cores = self.rows.count(), self.rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, min(count // _MIN_PARTITION_ROWS, cores), math.ceil(count / _MAX_PARTITION_ROWS))
-        arranged = self.rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-        return replace(self, rows=checkpointed(arranged))
+    def with_features(self, inputs: Inputs) -> DataFrame:
+        """The rows with some inputs as the vector `features`, sparse where that is smaller. Null or absent is 0."""
+        known = {name: f"nvl(inputs[{place}], 0d)" for place, name in enumerate(self.names)}
+        values = [known.get(name, "0d") for name in inputs.numbers]
+        parts = [f"_input_{place}" for place in range(len(values))]
+        rows = self.rows.withColumns({"flags": self.flags, **dict(zip(parts, map(F.expr, values), strict=True))})
+        if inputs.flags:
+            parts.append("_input_flags")
+            rows = CountVectorizerModel.from_vocabulary(inputs.flags, "flags", parts[-1], binary=True).transform(rows)
+        assembled = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep").transform(rows)
+        return assembled.drop(*parts, "inputs", "flags")
+
+    def for_fitting(self, partition_rows: int, names: Sequence[str] = ()) -> TrainRows:
+        """Some inputs, by default all, in a fixed order and layout, so that equal rows give equal fits anywhere."""
+        if names:
+            inputs = Inputs(list(names), [name for name in names if name not in self.names])
+        else:
+            inputs = Inputs([*self.names, *self.flag_names], list(self.flag_names))
+        count = self.rows.count()
+        dealt = self.with_features(inputs).repartition(max(1, math.ceil(count / partition_rows)), "row_id")
+        return TrainRows(checkpointed(dealt.sortWithinPartitions("row_id")), inputs, count)
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model and the names of its inputs."""
+    """A fitted model, what its vector holds, and the settings that it was fitted with."""
 
     model: ProbabilisticClassificationModel
-    inputs: Sequence[str]
+    vector: Inputs
+    settings: Settings
+
+    @property
+    def inputs(self) -> list[str]:
+        """The names of the inputs."""
+        return self.vector.names
+
+    @classmethod
+    def fit(cls, settings: Settings, train: Examples, inputs: Sequence[str] = ()) -> Self:
+        """Fit on some inputs, by default all."""
+        return cls.fit_assembled(settings, train.for_fitting(settings.partition_rows, inputs))
 
     @classmethod
-    def fit(cls, settings: Settings, train: Examples, inputs: Sequence[str] | None = None) -> Self:
-        """Fit on some inputs, by default all. Without train rows, the model gives every movie even odds."""
-        inputs = list(inputs or train.names)
-        rows = train.with_features(inputs)
-        if train.rows.isEmpty():
+    def fit_assembled(cls, settings: Settings, train: TrainRows) -> Self:
+        """Fit on prepared rows. Without any, the model gives every movie even odds."""
+        rows = train.rows
+        if not train.count:
             log.warning("There are no train rows; the model will give every movie even odds")
-            zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(inputs)))
-            rows = rows.sparkSession.range(2).select(F.col("id").alias("success_class"), zeros.alias("features"))
+            zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(train.inputs.names)))
+            rows = rows.sparkSession.range(2, numPartitions=1).toDF("success_class").withColumn("features", zeros)
         label = F.col("success_class").cast("double").alias("label", metadata=_TWO_CLASSES)
-        return cls(settings.estimator().fit(rows.select("features", label)), inputs)
+        return cls(settings.estimator().fit(rows.select("features", label)), train.inputs, settings)
 
     def score(self, examples: Examples) -> DataFrame:
         """The rows with `hit_probability` and `predicted_class` in place of their inputs."""
-        scored = self.model.transform(examples.with_features(self.inputs))
-        kept = [name for name in examples.rows.columns if name != "inputs"]
+        scored = self.model.transform(examples.with_features(self.vector))
+        kept = [name for name in examples.rows.columns if name not in ("inputs", "flags")]
         with_probability = scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("hit_probability"))
         return with_probability.withColumn("predicted_class", flag(F.col("hit_probability") > 0.5))
 
     def importances(self) -> list[tuple[str, float]]:
         """Each input with its share of the improvement that the model's splits achieve."""
-        return list(zip(self.inputs, self.model.featureImportances.toArray().tolist(), strict=True))
+        shares = self.model.featureImportances.toArray().tolist()
+        return list(zip([*self.vector.numbers, *self.vector.flags], shares, strict=True))
 
-    def save(self, output: Output) -> None:
-        """Store the model and its list of inputs, both or neither."""
+    def save(self, output: Output, *companions: Callable[[str], None]) -> None:
+        """Store the model, its inputs, its settings and what the `companions` write to its folder, all or nothing."""
         with output.new_folder() as folder:
             self.model.save(f"{folder}/model")
-            Location(output.spark, f"{folder}/inputs.json").create(json.dumps(list(self.inputs)))
+            description = {"inputs": asdict(self.vector), "settings": asdict(self.settings)}
+            Location(output.spark, f"{folder}/description.json").create(json.dumps(description))
+            for write in companions:
+                write(folder)
 
     @classmethod
     def load_boosted(cls, output: Output) -> Self:
-        """Load saved boosted trees with their list of inputs."""
+        """Load saved boosted trees with their inputs and settings."""
         folder = output.require()[-1]
-        inputs = json.loads(Location(output.spark, f"{folder}/inputs.json").read_text())
-        return cls(GBTClassificationModel.load(f"{folder}/model"), inputs)
+        saved = json.loads(Location(output.spark, f"{folder}/description.json").read_text())
+        model = GBTClassificationModel.load(f"{folder}/model")
+        return cls(model, Inputs(**saved["inputs"]), Boosting(**saved["settings"]))

@@ -2,22 +2,25 @@
 
 Sets of inputs are judged by naive Bayes on decile bins, with missing values as a bin of their own. Like a tree it
 follows effects that are not monotonic, but its verdict on a set is just a sum of per-input log odds. So one count
-fits the models of all sets, and one pass per step scores all candidates together.
+fits the models of all sets, and each step scores all candidates together.
 """
 
 from collections.abc import Iterable
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.models.metrics import f1_per_variant
+from marquee.functions.numbers import flag
+from marquee.models.metrics import metrics
 from marquee.models.validation import Folds
-from marquee.sources.scratch import materialize
+from marquee.operators.joins import lookup
+from marquee.operators.ordering import with_running_totals
+from marquee.operators.small_tables import small_table
+from marquee.sources.scratch import materialize, releasing_copies
 
 _CUTS = [tenth / 10 for tenth in range(1, 10)]
-_BINS = len(_CUTS) + 2
+_FLAG_BIN = -1
 
 
 class Attempt(NamedTuple):
@@ -41,40 +44,109 @@ def _with_bins(rows: DataFrame, width: int) -> DataFrame:
     return rows.withColumn("bins", F.expr(f"transform(inputs, (value, place) -> {bin_no})"))
 
 
-def _held_out_evidence(folds: Folds) -> DataFrame:
-    """Each row's `prior` log odds of a hit and the `evidence` of each of its inputs, learned without its fold."""
-    width = len(folds.examples.names)
-    binned = _with_bins(folds.examples.rows, width)
-    counts = np.zeros((2, folds.count, width, _BINS))
-    cells = binned.select("success_class", "fold", F.posexplode("bins"))
-    for *cell, count in cells.groupBy(*cells.columns).count().collect():
-        counts[tuple(cell)] = count
-
-    # Two imaginary rows per bin, split like the prior, keep the odds finite and pull sparse bins towards it.
-    flops, hits = counts.sum(axis=1, keepdims=True) - counts
-    hit_share = (hits.sum(axis=2, keepdims=True) + 1) / ((hits + flops).sum(axis=2, keepdims=True) + 2)
-    prior = np.log(hit_share / (1 - hit_share))
-    evidence = np.log((hits + 2 * hit_share) / (flops + 2 * (1 - hit_share))) - prior
-    entry = f"{_array_literal(evidence.ravel())}[(fold * {width} + place) * {_BINS} + bin_no]"
-    return binned.select(
-        "success_class",
-        F.expr(f"{_array_literal(prior[:, 0, 0])}[fold]").alias("prior"),
-        F.expr(f"transform(bins, (bin_no, place) -> {entry})").alias("evidence"),
-    )
+def _class_counts() -> list[Column]:
+    return [F.sum("success_class").alias("hits"), F.sum(1 - F.col("success_class")).alias("flops")]
+
+
+def _evidence_table(cells: DataFrame, fold_sizes: DataFrame, folds: int) -> DataFrame:
+    """What each `feature` and `bin` adds to the log odds of a hit, learned without each `fold` in turn.
 
+    `evidence` is for rows in the bin and `otherwise` for rows without the flag. Numbers are always in some bin.
+    """
+    counts = cells.groupBy("feature", "bin", F.col("fold").alias("own_fold")).agg(*_class_counts())
+    is_other = (F.col("own_fold") != F.col("fold")).cast("int")
+    learned = (
+        counts.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+        .groupBy("feature", "bin", "fold")
+        .agg(*(F.sum(F.col(name) * is_other).alias(name) for name in ("hits", "flops")))
+        .join(fold_sizes, "fold")
+    )
 
+    def log_odds(hits: Column, flops: Column) -> Column:
+        # Two imaginary rows per bin, split like the prior, keep the odds finite and pull sparse bins towards it.
+        return F.log((hits + 2 * F.col("hit_share")) / (flops + 2 * (1 - F.col("hit_share")))) - F.col("prior")
+
+    outside = log_odds(F.col("other_hits") - F.col("hits"), F.col("other_flops") - F.col("flops"))
+    otherwise = F.when(F.col("bin") == _FLAG_BIN, outside).otherwise(0.0).alias("otherwise")
+    evidence = log_odds(F.col("hits"), F.col("flops")).alias("evidence")
+    return learned.select("feature", "bin", "fold", evidence, otherwise)
+
+
+class _NaiveBayes:
+    """The models of all sets of inputs, each row judged without its fold. A row holds only the flags that it has."""
+
+    def __init__(self, folds: Folds) -> None:
+        examples, spark = folds.examples, folds.examples.rows.sparkSession
+        sizes = examples.rows.groupBy("fold").agg(*_class_counts()).collect()
+        self._hits, self._flops = sum(size.hits for size in sizes), sum(size.flops for size in sizes)
+        others = [(size.fold, self._hits - size.hits, self._flops - size.flops) for size in sizes]
+        hit_share = (F.col("other_hits") + 1) / (F.col("other_hits") + F.col("other_flops") + 2)
+        priors = {"hit_share": hit_share, "prior": F.log(hit_share / (1 - hit_share))}
+        self._folds = small_table(spark, others, "fold int, other_hits bigint, other_flops bigint").withColumns(priors)
+        self._earlier = {
+            name: F.lit([sum(size[name] for size in sizes if size.fold < fold) for fold in range(folds.count)])
+            for name in ("hits", "flops")
+        }
+
+        def cell(feature: Column, bin_no: Column) -> Column:
+            return F.struct(feature.alias("feature"), bin_no.alias("bin"))
+
+        names = F.lit(list(examples.names))
+        flags = F.transform(F.array_except(examples.flags, names), lambda name: cell(name, F.lit(_FLAG_BIN)))
+        in_bins = F.inline(F.concat(F.zip_with(names, "bins", cell), flags))
+        cells = _with_bins(examples.rows, len(examples.names)).select("position", "fold", "success_class", in_bins)
+        evidence = materialize(_evidence_table(cells, self._folds, folds.count))
+        self._otherwise = evidence.select("feature", "fold", "otherwise").distinct()
+        by_row = lookup(cells, evidence, ["feature", "bin", "fold"]).groupBy("position", "fold", "success_class")
+        known = F.sort_array(F.collect_list(F.struct("feature", "evidence", "otherwise")))
+        self._rows = materialize(by_row.agg(known.alias("cells")))
+
+    def _with_odds(self, chosen: list[str]) -> DataFrame:
+        """Add `odds`, each row's log odds of a hit by the chosen inputs."""
+        terms = self._otherwise.where(F.col("feature").isin(chosen)).select("fold", "otherwise")
+        by_fold = terms.union(self._folds.select("fold", "prior")).groupBy("fold")
+        base = F.aggregate(F.sort_array(F.collect_list("otherwise")), F.lit(0.0), lambda total, term: total + term)
+        own = F.filter("cells", lambda cell: cell["feature"].isin(chosen))
+        odds = F.aggregate(own, F.col("base"), lambda total, cell: total + cell["evidence"] - cell["otherwise"])
+        # There is one base per fold.
+        return self._rows.join(F.broadcast(by_fold.agg(base.alias("base"))), "fold").withColumn("odds", odds)
+
+    @releasing_copies()
+    def f1_with_each(self, chosen: list[str]) -> dict[str, float]:
+        """The F1 of the chosen inputs together with each other one.
+
+        First every row is taken to lack the input: those called hits are then the rows above one threshold, which a
+        running total counts for all inputs at once. The rows that do have the input correct these counts.
+        """
+        rows, is_hit = self._with_odds(chosen), F.col("success_class")
+        thresholds = self._otherwise.select("fold", (-F.col("otherwise")).alias("odds"), "feature")
+        merged = rows.groupBy("fold", "odds").agg(*_class_counts()).unionByName(thresholds, allowMissingColumns=True)
+        order = ["fold", F.desc("odds"), F.col("feature").asc_nulls_last()]
+        totals = with_running_totals(merged, order, {name: F.zeroifnull(name) for name in self._earlier})
+        in_fold = [(F.col(name) - earlier[F.col("fold")]).alias(name) for name, earlier in self._earlier.items()]
+        above = totals.where(F.isnotnull("feature")).select("feature", *in_fold)
+
+        change = flag(F.col("odds") > -F.col("evidence")) - flag(F.col("odds") > -F.col("otherwise"))
+        cells = rows.select("odds", is_hit, F.inline("cells"))
+        called = above.union(cells.select("feature", change * is_hit, change * (1 - is_hit))).groupBy("feature")
+        tp, fp = F.sum("hits"), F.sum("flops")
+        counts = {"tp": tp, "fp": fp, "fn": self._hits - tp, "tn": self._flops - fp}
+        confusion = called.agg(*(count.alias(name) for name, count in counts.items()))
+        return dict(confusion.select("feature", *metrics("weighted_f1")).collect())
+
+
+@releasing_copies()
 def select_inputs(folds: Folds) -> list[Attempt]:
     """Add the input that raises F1 most, ties by name, until none raises it. Returns every attempt of every step.
 
     F1 is taken over all train rows, each classified by the fit that left its fold out.
     """
-    names, rows = folds.examples.names, materialize(_held_out_evidence(folds))
+    names, models = {*folds.examples.names, *folds.examples.flag_names}, _NaiveBayes(folds)
     attempts, chosen, best_f1 = [], [], -1.0
-    while unused := sorted(set(names) - set(chosen)):
-        so_far = " + ".join(["prior", *(f"evidence[{names.index(name)}]" for name in chosen)])
-        classes = F.expr(f"transform(evidence, added -> int({so_far} + added > 0))")
-        found = dict(f1_per_variant(rows, classes).select("variant", "weighted_f1").collect())
-        scores = {name: found.get(names.index(name), 0.0) for name in unused}
+    while unused := sorted(names - set(chosen)):
+        found = models.f1_with_each(chosen)
+        # A flag that no train row has changes nothing.
+        scores = {name: found.get(name, max(best_f1, 0.0)) for name in unused}
         winner = max(scores, key=scores.get)
         improves = scores[winner] > best_f1
         attempts += [Attempt(len(chosen) + 1, name, f1, improves and name == winner) for name, f1 in scores.items()]

@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from itertools import product
 from statistics import fmean, pstdev
 from typing import NamedTuple
@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import flag
-from marquee.models.classifiers import SEED, Boosting, Classifier, Examples
+from marquee.models.classifiers import SEED, Boosting, Classifier, Examples, TrainRows
 from marquee.models.metrics import f1_per_variant
 from marquee.operators.ordering import with_position
 from marquee.session import side_by_side
+from marquee.sources.scratch import materialize
 
 FOLDS = 5
 
@@ -60,11 +61,15 @@ class Folds:
     def __init__(self, train: Examples, count: int = FOLDS) -> None:
         shuffled = with_position(train.rows, [F.xxhash64("row_id"), "row_id"], "position")
         dealt = shuffled.withColumn("fold", F.pmod("position", F.lit(count)).cast("int"))
-        self.examples = replace(train, rows=dealt).for_fitting()
+        self.examples = replace(train, rows=materialize(dealt))
         self.count = count
-        self._size = self.examples.rows.count()
+        self._assembled = cache(self.examples.for_fitting)
         self._scores: dict[Trial, TrialScore] = {}
 
+    def rows_for(self, trial: Trial) -> TrainRows:
+        """All rows with the vectors that a trial needs, which are assembled once for all trials like it."""
+        return self._assembled(trial.settings.partition_rows, trial.inputs)
+
     def evaluate(self, trials: Sequence[Trial]) -> list[TrialScore]:
         """Cross-validate the trials, with all their fits running side by side.
 
@@ -76,7 +81,11 @@ class Folds:
             families[_without_tree_count(trial)].append(trial)
         # The longest fits start first, so that none of them is left to run alone at the end.
         longest_first = sorted(families.values(), key=lambda family: -_tree_levels(family[-1]))
-        fits = [partial(self._score_fold, family, fold) for family in longest_first for fold in range(self.count)]
+        fits = [
+            partial(self._score_fold, self.rows_for(family[-1]), family, fold)
+            for family in longest_first
+            for fold in range(self.count)
+        ]
         per_fold = defaultdict(list)
         for scores in side_by_side(self.examples.rows.sparkSession, *fits):
             for trial, score in scores.items():
@@ -84,13 +93,15 @@ class Folds:
         self._scores |= {trial: _over_folds(scores) for trial, scores in per_fold.items()}
         return [self._scores[trial] for trial in trials]
 
-    def _score_fold(self, family: list[Trial], fold: int) -> dict[Trial, FoldScore]:
+    def _score_fold(self, train: TrainRows, family: list[Trial], fold: int) -> dict[Trial, FoldScore]:
         """Fit the last and largest of some trials without one fold, and score each trial by its first trees."""
         largest, is_held_out = family[-1], F.col("fold") == fold
-        is_fitted = ~is_held_out & (F.col("position") < math.ceil(largest.share * self._size))
-        classifier = Classifier.fit(largest.settings, self.examples.where(is_fitted), largest.inputs)
+        reach = math.ceil(largest.share * train.count)
+        is_fitted = ~is_held_out & (F.col("position") < reach)
+        fitted = replace(train, rows=train.rows.where(is_fitted), count=reach - len(range(fold, reach, self.count)))
+        classifier = Classifier.fit_assembled(largest.settings, fitted)
         tree_counts = [trial.settings.n_trees for trial in family]
-        staged = _staged_classes(classifier, self.examples.where(is_fitted | is_held_out), tree_counts)
+        staged = _staged_classes(classifier, train.rows.where(is_fitted | is_held_out), tree_counts)
         scores = dict.fromkeys(family, FoldScore(0, 0.0, 0.0))
         for row in f1_per_variant(staged.withColumn("held_out", is_held_out), F.col("classes"), ["held_out"]).collect():
             trial = family[row.variant]
@@ -109,10 +120,10 @@ def _tree_levels(trial: Trial) -> int:
     return trial.settings.n_trees * trial.settings.max_depth
 
 
-def _staged_classes(classifier: Classifier, examples: Examples, tree_counts: list[int]) -> DataFrame:
+def _staged_classes(classifier: Classifier, rows: DataFrame, tree_counts: list[int]) -> DataFrame:
     """Add `classes`: the class predicted by the first trees, for each rising count. The last count is all of them."""
     model, early_counts = classifier.model, tree_counts[:-1]
-    rows, classes = model.transform(examples.with_features(classifier.inputs)), F.array(F.col("prediction").cast("int"))
+    rows, classes = model.transform(rows), F.array(F.col("prediction").cast("int"))
     if not early_counts:
         return rows.withColumn("classes", classes)
     weights = model.treeWeights[: early_counts[-1]]
@@ -130,9 +141,9 @@ def _staged_classes(classifier: Classifier, examples: Examples, tree_counts: lis
 class SearchSpace:
     """The values that the search chooses from, each in rising order, and the number of random draws."""
 
-    n_trees: Sequence[int] = (4, 6, 8, 10)
+    n_trees: Sequence[int] = (20, 40, 60)
     max_depth: Sequence[int] = (2, 3, 4)
-    learning_rate: Sequence[float] = (0.1, 0.2, 0.3, 0.5)
+    learning_rate: Sequence[float] = (0.05, 0.1, 0.2, 0.3)
     draws: int = 4
 
 

@@ -1,6 +1,7 @@
 """Ordinal codes for categories."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from marquee.sources.scratch import materialize
 
 MAX_INLINE_VALUES = 500
 
+# The code of a value that was not among those numbered.
+UNSEEN = -1
+
 
 class CategoryCodes:
     """Numbers the distinct elements of some array columns from 0, in code-point order, each column on its own.
@@ -36,6 +40,12 @@ class CategoryCodes:
             # `starts` has one row per column, so it is always small enough to broadcast.
             self._joined = materialize(numbered.join(F.broadcast(starts), "category").select("category", code, "value"))
 
+    @classmethod
+    def from_table(cls, table: DataFrame, columns: Sequence[str], max_inline: int = MAX_INLINE_VALUES) -> Self:
+        """The same codes as those that `table` was taken from."""
+        lists = [F.when(F.col("category") == name, F.array("value")).alias(name) for name in columns]
+        return cls(table.select(*lists), columns, max_inline)
+
     def table(self) -> DataFrame:
         """The `category` (a column's name), `code` and `value` of every code."""
         if self._inline is None:
@@ -49,19 +59,13 @@ class CategoryCodes:
             return self._joined.where(F.col("category") == column).count()
         return len(self._inline[column])
 
-    def values(self, column: str) -> list[str]:
-        """One column's values in the order of their codes. Meant for naming flags, of which each row has as many."""
-        if self._inline is None:
-            return sorted(row.value for row in self._joined.where(F.col("category") == column).collect())
-        return self._inline[column]
-
     def encode(self, rows: DataFrame, key: str) -> DataFrame:
-        """Replace the elements of the columns by their codes. `key` identifies a row."""
+        """Replace the elements of the columns by their codes, or by `UNSEEN`. `key` identifies a row."""
         if self._inline is not None:
             return rows.withColumns({name: self._inline_codes(name) for name in self._columns})
         for name in self._columns:
             codes = self._joined.where(F.col("category") == name).select(F.col("value").alias("element"), "code")
-            rows = translate_lists(rows, key, [name], codes, F.col("code"))
+            rows = translate_lists(rows, key, [name], codes, F.coalesce("code", F.lit(UNSEEN)))
         return rows
 
     def _inline_codes(self, column: str) -> Column:

@@ -1,6 +1,6 @@
 """What the listed movies tell about the market: spreads, correlations and hit rates."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from itertools import combinations, combinations_with_replacement
 
@@ -13,9 +13,10 @@ from marquee.functions.sampling import in_sample
 from marquee.operators.correlation import correlations
 from marquee.operators.quantiles import exact_quantiles
 from marquee.operators.small_tables import one_row_each, small_table, with_rank
-from marquee.plans.hits.features import Features, measured_features
+from marquee.plans.hits.features import RuntimeRule, measured_features
 from marquee.plans.hits.master import cleaned_list, hit_split, labelled, movie_figures, primary_genre, tracked_figures
 from marquee.plans.signals.interest import AS_OF
+from marquee.session import side_by_side
 from marquee.sources.outputs import Outputs
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Tables
@@ -99,10 +100,15 @@ def column_correlations(movies: DataFrame) -> DataFrame:
     return half.select(F.inline(both_ways), "pair_count", "correlation")
 
 
-def class_correlations(features: Features) -> DataFrame:
-    """The correlation of each raw figure and measured feature with being a hit, ranked from the most positive."""
-    pairs = [(name, "success_class") for name in (*RAW_FIGURES, *measured_features())]
-    found = correlations(labelled(features.table(*RAW_FIGURES)), pairs)
+def class_correlations(cleaned_movies: DataFrame, tracked: Callable[[], DataFrame]) -> DataFrame:
+    """The correlation of each raw figure and measured feature with being a hit, ranked from the most positive.
+
+    Runtimes are learned from the cleaned list while `tracked` adds interest and prior grosses to it.
+    """
+    movies, runtimes = side_by_side(cleaned_movies.sparkSession, tracked, lambda: RuntimeRule.learn(cleaned_movies))
+    features = [value.alias(name) for name, value in measured_features().items()]
+    rows = labelled(runtimes.apply(movies)).select(*RAW_FIGURES, *features, "success_class")
+    found = correlations(rows, [(name, "success_class") for name in rows.columns[:-1]])
     per_feature = found.select(F.col("feature_a").alias("feature"), "pair_count", "correlation")
     return with_rank(per_feature, [F.isnull("correlation"), -F.col("correlation"), F.col("feature")], "feature_rank")
 
@@ -167,7 +173,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str, *, as_of: date = AS_O
 
 def target_correlations(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Rank the numeric features by their correlation with being a hit."""
-    return class_correlations(Features.read(spark, data_dir, as_of))
+    tables = Tables(spark, data_dir)
+    return class_correlations(cleaned_list(tables), lambda: tracked_figures(tables, as_of))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

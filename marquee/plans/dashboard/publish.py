@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.small_tables import small_table
 from marquee.plans.dashboard import insights, quality
-from marquee.plans.hits.features import Features
 from marquee.plans.hits.master import master_rows, matched_figures
 from marquee.plans.people.prior_gross import with_prior_gross
 from marquee.plans.signals.interest import AS_OF
 from marquee.session import concurrently, side_by_side
 from marquee.sources.outputs import Outputs
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import materialize, releasing_copies
 from marquee.sources.tables import Tables
 
 MASTER = "movie_master_table"
@@ -29,6 +28,7 @@ FROM_MASTER = {
 }
 
 
+@releasing_copies()
 def dashboard_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:
@@ -49,8 +49,8 @@ def dashboard_publish(
         return [(MASTER, master.count()), *derived]
 
     def publish_correlations() -> tuple[str, int]:
-        features = Features.of(matched, lambda: with_prior_gross(matched, tables))
-        return publish("target_correlations", insights.class_correlations(features))
+        correlations = insights.class_correlations(matched, lambda: with_prior_gross(matched, tables))
+        return publish("target_correlations", correlations)
 
     sizes, last = side_by_side(spark, publish_master_tables, publish_correlations)
     return small_table(spark, [*sizes, last], "table_name string, row_count bigint")

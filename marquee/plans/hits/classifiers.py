@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from marquee.models.classifiers import Boosting, Classifier, DecisionTree, Examples, RandomForest, Settings
 from marquee.models.metrics import confusion_cells, confusion_counts, threshold_curves
 from marquee.operators.small_tables import small_table
-from marquee.plans.hits.features import Features, stored_examples
+from marquee.plans.hits.features import Preparation, as_examples, feature_table, prepared_movies
 from marquee.plans.signals.interest import AS_OF
-from marquee.session import concurrently
+from marquee.session import side_by_side
 from marquee.sources.outputs import Outputs
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import materialize, releasing_copies
 from marquee.sources.tables import Tables
 
 TOP_INPUTS = 15
@@ -39,14 +39,23 @@ class Study:
     """The inputs of all listed movies, computed once for every fit and score of a run."""
 
     examples: Examples
+    preparation: Preparation
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Self:
-        """Compute the inputs from a folder's raw tables or, if it has none, take what `hit_features` wrote to it."""
-        if "movie_budgets" not in Tables(spark, data_dir) and (stored := stored_examples(Outputs(spark, data_dir))):
-            return cls(stored)
-        examples = Features.read(spark, data_dir, as_of).examples()
-        return cls(replace(examples, rows=materialize(examples.rows)))
+    def read(cls, spark: SparkSession, data_dir: str, as_of: date = AS_OF, all_inputs: bool = True) -> Self:
+        """Compute the inputs from a folder's raw tables or, if it has none, take what `hit_features` wrote to it.
+
+        The genres are listed only for models of `all_inputs`.
+        """
+        tables, stored = Tables(spark, data_dir), Outputs(spark, data_dir)
+        if "movie_budgets" not in tables and stored.table("hit_features").exists():
+            examples = as_examples(stored.table("hit_features").read())
+            preparation = Preparation.load(stored.output("feature_preparation"))
+        else:
+            movies, preparation = prepared_movies(tables, as_of)
+            examples = as_examples(feature_table(movies))
+            examples = replace(examples, rows=materialize(examples.rows))
+        return cls(examples.with_flag_names() if all_inputs else examples, preparation)
 
     def side(self, *splits: str) -> Examples:
         """The movies on the given sides, 'train' or 'test'."""
@@ -54,9 +63,10 @@ class Study:
 
     def fit(self, models: Models) -> dict[str, Classifier]:
         """Fit the models side by side, on the train rows only."""
-        train, settings = self.side("train").for_fitting(), vars(models)
-        fitted = concurrently(train.rows.sparkSession, lambda each: Classifier.fit(each, train), settings.values())
-        return dict(zip(settings, fitted, strict=True))
+        settings, train = vars(models), self.side("train")
+        layouts = {size: train.for_fitting(size) for size in {each.partition_rows for each in settings.values()}}
+        fits = [partial(Classifier.fit_assembled, each, layouts[each.partition_rows]) for each in settings.values()]
+        return dict(zip(settings, side_by_side(train.rows.sparkSession, *fits), strict=True))
 
     def predict(self, classifiers: Mapping[str, Classifier], *splits: str) -> DataFrame:
         """Every classifier's predictions on some sides, under its name in `model`."""
@@ -66,7 +76,7 @@ class Study:
 
 def _classify(spark: SparkSession, data_dir: str, settings: Settings, as_of: date) -> DataFrame:
     study = Study.read(spark, data_dir, as_of)
-    return Classifier.fit(settings, study.side("train").for_fitting()).score(study.side("train", "test"))
+    return Classifier.fit(settings, study.side("train")).score(study.side("train", "test"))
 
 
 def hit_decision_tree(
@@ -96,6 +106,7 @@ def importance_table(spark: SparkSession, classifiers: Mapping[str, Classifier])
     return small_table(spark, rows, "model string, feature string, importance double")
 
 
+@releasing_copies()
 def feature_importances(
     spark: SparkSession,
     data_dir: str,
@@ -123,6 +134,7 @@ def _publish_test_predictions(study: Study, models: Models, outputs: Outputs) ->
     return outputs.publish("test_predictions", study.predict(study.fit(models), "test"))
 
 
+@releasing_copies()
 def model_confusion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, models: Models = MODELS, as_of: date = AS_OF
 ) -> DataFrame:
@@ -134,6 +146,7 @@ def model_confusion(
     return outputs.publish("model_confusion", confusion_cells(counts, ["model"]))
 
 
+@releasing_copies()
 def model_curves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, models: Models = MODELS, as_of: date = AS_OF
 ) -> DataFrame:

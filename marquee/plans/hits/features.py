@@ -1,8 +1,10 @@
 """The inputs of the hit classifiers, all of which are known before a movie's release."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +17,13 @@ from marquee.models.classifiers import Examples
 from marquee.operators.encoding import CategoryCodes, one_hot
 from marquee.operators.joins import lookup
 from marquee.operators.quantiles import exact_quantiles, overall_quantiles
-from marquee.plans.hits.master import cleaned_list, genres, hit_split, primary_genre, tracked_figures
+from marquee.operators.small_tables import small_table
+from marquee.plans.hits.master import cleaned_list, genres, hit_split, primary_genre, tracked_figures, with_budget_list
 from marquee.plans.signals.interest import AS_OF
 from marquee.session import side_by_side
-from marquee.sources.outputs import Outputs
-from marquee.sources.scratch import materialize
+from marquee.sources.files import Location
+from marquee.sources.outputs import Output, Outputs
+from marquee.sources.scratch import materialize, releasing_copies
 from marquee.sources.tables import Tables
 
 # Features that count the items of a list column.
@@ -30,54 +34,106 @@ COUNTS = {
     "num_production_companies": "production_companies",
 }
 CODES = ("creative_type_encoded", "primary_genre_encoded")
+GENRE_PREFIX = "genre_"
 
 # In the feature table for exploration, but known only after release and therefore never a model input.
 OUTCOME_FEATURE = "log_worldwide_gross"
 
 
+@dataclass(frozen=True)
 class RuntimeRule:
     """Fills a missing runtime with its genre's median, else the overall one, and caps outliers at the fences."""
 
-    def __init__(self, movies: DataFrame) -> None:
+    medians: DataFrame
+    overall: float | None
+    quartiles: Sequence[float | None] = ()
+
+    @classmethod
+    def learn(cls, movies: DataFrame) -> Self:
+        """Find the medians and quartiles of cleaned movies."""
         runtime, weight = F.col("runtime_minutes"), F.col("count")
         histogram = materialize(movies.groupBy(primary_genre().alias("_genre"), runtime).count())
-        self._medians, [self._overall] = side_by_side(
+        medians, [overall] = side_by_side(
             movies.sparkSession,
             lambda: materialize(exact_quantiles(histogram, ["_genre"], runtime, {"_median": 0.5}, weight=weight)),
             lambda: overall_quantiles(histogram, runtime, [0.5], weight),
         )
-        self._quartiles = overall_quantiles(self._filled(histogram), F.col("runtime_filled"), [0.25, 0.75], weight)
+        filled = cls(medians, overall)._filled(histogram)
+        return cls(medians, overall, overall_quantiles(filled, F.col("runtime_filled"), [0.25, 0.75], weight))
 
     def _filled(self, rows: DataFrame) -> DataFrame:
-        filled = F.coalesce("runtime_minutes", "_median", F.lit(self._overall)).cast("double")
-        return lookup(rows, self._medians, "_genre").withColumn("runtime_filled", filled).drop("_genre", "_median")
+        filled = F.coalesce("runtime_minutes", "_median", F.lit(self.overall)).cast("double")
+        return lookup(rows, self.medians, "_genre").withColumn("runtime_filled", filled).drop("_genre", "_median")
 
     def apply(self, movies: DataFrame) -> DataFrame:
         """Add `runtime_filled` and `runtime_capped` to cleaned movies."""
-        low, high = outlier_fences(*(F.lit(quartile).cast("double") for quartile in self._quartiles))
+        low, high = outlier_fences(*(F.lit(quartile).cast("double") for quartile in self.quartiles))
         filled = self._filled(movies.withColumn("_genre", primary_genre()))
         return filled.withColumn("runtime_capped", F.least(F.greatest("runtime_filled", low), high))
 
 
+def _category_lists() -> dict[str, Column]:
+    return {
+        "primary_genres": F.array(primary_genre()),
+        "creative_types": F.array(or_unknown("creative_type")),
+        "genres": genres(),
+    }
+
+
+@dataclass(frozen=True)
 class CategoryEncoder:
-    """Gives primary genre and creative type an ordinal code each, and every genre a flag."""
+    """Gives primary genre and creative type an ordinal code each, -1 if unseen, and every known genre a flag."""
 
-    def __init__(self, movies: DataFrame) -> None:
-        self._lists = {
-            "primary_genres": F.array(primary_genre()),
-            "creative_types": F.array(or_unknown("creative_type")),
-            "genres": genres(),
-        }
-        self.codes = CategoryCodes(movies.withColumns(self._lists), list(self._lists))
+    codes: CategoryCodes
+
+    @classmethod
+    def learn(cls, movies: DataFrame) -> Self:
+        """Number the categories of cleaned movies."""
+        lists = _category_lists()
+        return cls(CategoryCodes(movies.withColumns(lists), list(lists)))
 
     def apply(self, movies: DataFrame) -> DataFrame:
         """Add `primary_genre_encoded`, `creative_type_encoded` and `genre_flags` to cleaned movies."""
+        lists = _category_lists()
         encodings = {
             "primary_genre_encoded": F.col("primary_genres")[0],
             "creative_type_encoded": F.col("creative_types")[0],
             "genre_flags": one_hot("genres", self.codes.count("genres")),
         }
-        return self.codes.encode(movies.withColumns(self._lists), "row_id").withColumns(encodings).drop(*self._lists)
+        return self.codes.encode(movies.withColumns(lists), "row_id").withColumns(encodings).drop(*lists)
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """All that features learn from the list. It is saved with a model, so that new data changes no old score."""
+
+    runtimes: RuntimeRule
+    categories: CategoryEncoder
+
+    @classmethod
+    def learn(cls, movies: DataFrame) -> Self:
+        """Learn from cleaned movies."""
+        steps = partial(RuntimeRule.learn, movies), partial(CategoryEncoder.learn, movies)
+        return cls(*side_by_side(movies.sparkSession, *steps))
+
+    def apply(self, movies: DataFrame) -> DataFrame:
+        """Add the capped runtime and the category codes to cleaned movies."""
+        return self.categories.apply(self.runtimes.apply(movies))
+
+    def save(self, folder: str) -> None:
+        """Write into a folder."""
+        self.runtimes.medians.write.parquet(f"{folder}/runtime_medians")
+        self.categories.codes.table().write.parquet(f"{folder}/category_codes")
+        figures = {"overall": self.runtimes.overall, "quartiles": list(self.runtimes.quartiles)}
+        Location(self.runtimes.medians.sparkSession, f"{folder}/runtimes.json").create(json.dumps(figures))
+
+    @classmethod
+    def load(cls, output: Output) -> Self:
+        """Read what was saved into an output's folder."""
+        spark, folder = output.spark, output.require()[-1]
+        figures = json.loads(Location(spark, f"{folder}/runtimes.json").read_text())
+        codes = CategoryCodes.from_table(spark.read.parquet(f"{folder}/category_codes"), list(_category_lists()))
+        return cls(RuntimeRule(spark.read.parquet(f"{folder}/runtime_medians"), **figures), CategoryEncoder(codes))
 
 
 def measured_features() -> dict[str, Column]:
@@ -99,82 +155,72 @@ def measured_features() -> dict[str, Column]:
     }
 
 
-@dataclass(frozen=True)
-class Features:
-    """Movies with everything that their features are computed from, and the genres behind `genre_flags`."""
+def prepared_movies(tables: Tables, as_of: date = AS_OF) -> tuple[DataFrame, Preparation]:
+    """The listed movies with everything that their features are computed from, and what was learned for that."""
+    steps = partial(tracked_figures, tables, as_of), partial(Preparation.learn, cleaned_list(tables))
+    movies, preparation = side_by_side(tables.spark, *steps)
+    return preparation.apply(movies), preparation
 
-    movies: DataFrame
-    genre_names: list[str]
 
-    @classmethod
-    def of(cls, cleaned_movies: DataFrame, tracked: Callable[[], DataFrame]) -> Self:
-        """Learn runtimes and codes from the cleaned list while `tracked` adds interest and prior grosses to it."""
-        movies, runtimes, encoder = side_by_side(
-            cleaned_movies.sparkSession,
-            tracked,
-            lambda: RuntimeRule(cleaned_movies),
-            lambda: CategoryEncoder(cleaned_movies),
-        )
-        return cls(encoder.apply(runtimes.apply(movies)), encoder.codes.values("genres"))
+def feature_table(movies: DataFrame, *extra: str) -> DataFrame:
+    """Id, side, class, all features and the list of `genres` of each prepared movie, then any `extra` columns."""
+    measured = [value.alias(name) for name, value in measured_features().items()]
+    described = [*measured, *CODES, "genre_flags", genres().alias("genres")]
+    return movies.select("row_id", hit_split(), "success_class", *described, *extra)
 
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Self:
-        """The features of all listed movies in a folder of raw tables."""
-        tables = Tables(spark, data_dir)
-        return cls.of(cleaned_list(tables), lambda: tracked_figures(tables, as_of))
 
-    def table(self, *extra: str) -> DataFrame:
-        """Id, side, class and all features of each movie, followed by any `extra` columns."""
-        measured = [value.alias(name) for name, value in measured_features().items()]
-        return self.movies.select("row_id", hit_split(), "success_class", *measured, *CODES, "genre_flags", *extra)
-
-    def examples(self, *extra: str) -> Examples:
-        """The movies in the form that the classifiers take; each genre flag is an input `genre_<name>`."""
-        return _as_examples(self.table(*extra), self.genre_names, extra)
-
-
-def _as_examples(table: DataFrame, genre_names: Sequence[str], extra: Sequence[str] = ()) -> Examples:
-    kept = ["row_id", "split", "success_class", *extra]
-    scalars = [name for name in table.columns if name not in (*kept, OUTCOME_FEATURE, "genre_flags")]
-    inputs = F.concat(F.array(*scalars), F.col("genre_flags").cast("array<double>")).alias("inputs")
-    return Examples(table.select(*kept, inputs), [*scalars, *(f"genre_{name}" for name in genre_names)])
-
-
-def stored_examples(outputs: Outputs) -> Examples | None:
-    """The movies that `hit_features` has written to a folder, if it has."""
-    table = outputs.table("hit_features")
-    if not table.exists():
-        return None
-    rows = table.read()
-    return _as_examples(rows, rows.schema["genre_flags"].metadata["genres"])
+def as_examples(table: DataFrame, *extra: str) -> Examples:
+    """A `feature_table` in the form that the classifiers take; each genre is a flag `genre_<name>`."""
+    numbers = [name for name in (*measured_features(), *CODES) if name != OUTCOME_FEATURE]
+    inputs = F.array(*numbers).cast("array<double>").alias("inputs")
+    flags = F.transform("genres", lambda genre: F.concat(F.lit(GENRE_PREFIX), genre)).alias("flags")
+    return Examples(table.select("row_id", "split", "success_class", *extra, inputs, flags), numbers)
 
 
 def runtime_impute_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing runtimes with their genre's median, and pull extreme ones back to the outlier fences."""
     movies = cleaned_list(Tables(spark, data_dir))
     original = F.col("runtime_minutes").alias("runtime_original")
-    return RuntimeRule(movies).apply(movies).select("row_id", original, "runtime_filled", "runtime_capped")
+    return RuntimeRule.learn(movies).apply(movies).select("row_id", original, "runtime_filled", "runtime_capped")
 
 
+@releasing_copies()
 def category_encodings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode genres and creative type as numbers. The table `category_codes` tells what each code and flag means."""
     movies, outputs = cleaned_list(Tables(spark, data_dir)), Outputs(spark, output_dir)
-    encoder = CategoryEncoder(movies)
+    encoder = CategoryEncoder.learn(movies)
     outputs.publish("category_codes", encoder.codes.table())
     encoded = encoder.apply(movies.select("row_id", "genre", "creative_type"))
     columns = ["row_id", primary_genre(), "primary_genre_encoded", "creative_type_encoded", "genre_flags"]
     return outputs.publish("category_encodings", encoded.select(*columns))
 
 
+@releasing_copies()
 def hit_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    budgets: str | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
-    """Write every listed movie's features with its label and side, and the list `model_inputs` of their names.
+    """Write every listed movie's features with its label and side, and the table `model_inputs` of their names.
 
     The classifier and tuning jobs accept this job's output folder as their data, and then do not compute it again.
+    `budgets` names a table in `output_dir` to use in place of the raw budget list, such as `completed_budgets`.
     """
-    features, outputs = Features.read(spark, data_dir, as_of), Outputs(spark, output_dir)
-    table = features.table().withMetadata("genre_flags", {"genres": features.genre_names})
-    stored = outputs.publish("hit_features", table)
-    outputs.document("model_inputs").write(_as_examples(stored, features.genre_names).names)
-    return stored
+    outputs = Outputs(spark, output_dir)
+    movies, preparation = prepared_movies(with_budget_list(data_dir, outputs, budgets), as_of)
+
+    def save_preparation() -> None:
+        with outputs.output("feature_preparation").new_folder() as folder:
+            preparation.save(folder)
+
+    def publish_input_names() -> None:
+        numbers = as_examples(feature_table(movies)).names
+        codes = preparation.categories.codes.table().where(F.col("category") == "genres")
+        flags = codes.select(F.col("code") + len(numbers), F.concat(F.lit(GENRE_PREFIX), "value"))
+        outputs.publish("model_inputs", small_table(spark, enumerate(numbers), "place int, name string").union(flags))
+
+    publish = partial(outputs.publish, "hit_features", feature_table(movies))
+    return side_by_side(spark, publish, save_preparation, publish_input_names)[0].drop("genres")

@@ -105,13 +105,25 @@ def master_rows(matched: DataFrame, tables: Tables) -> DataFrame:
     return with_crew_names(matched, "row_id", tables).select("row_id", *DESCRIPTIVE_COLUMNS, "success_class")
 
 
+def with_budget_list(data_dir: str, outputs: Outputs, budgets: str | None) -> Tables:
+    """The raw tables; if `budgets` names a stored table, that one is the budget list."""
+    return Tables(outputs.spark, data_dir, {"movie_budgets": outputs.table(budgets).read()} if budgets else None)
+
+
 def movie_master_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    budgets: str | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Write the table behind the dashboard and the classifiers: budgets, details, crew, interest and the hit label.
 
-    It is published only if it has exactly as many rows as the budget list.
+    It is published only if it has exactly as many rows as the budget list. `budgets` names a table in `output_dir` to
+    use in place of the raw list, such as `completed_budgets`.
     """
-    tables = Tables(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
+    tables = with_budget_list(data_dir, outputs, budgets)
     master = master_rows(matched_figures(tables, as_of), tables)
-    return Outputs(spark, output_dir).publish("movie_master_table", master, tables["movie_budgets"].count())
+    return outputs.publish("movie_master_table", master, tables["movie_budgets"].count())

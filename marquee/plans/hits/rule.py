@@ -1,5 +1,6 @@
 """A rule of thumb that scores movies when there is no trained model."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ INTEREST_POINTS = 0.5
 HIT_SCORE = 5.0
 
 # Bonus points for a franchise, a summer release, a holiday release and one of the spectacle genres.
-FRANCHISE_POINTS, SUMMER_POINTS, HOLIDAY_POINTS, SPECTACLE_POINTS = 1.5, 0.8, 0.6, 0.5
+BONUS_POINTS = (1.5, 0.8, 0.6, 0.5)
 SPECTACLE_GENRES = ["Action", "Adventure"]
 
 # The return on investment, in percent, that is assumed for a hit and for a flop.
@@ -33,24 +34,32 @@ def expected_roi() -> Column:
     return (HIT_RETURN * probability + FLOP_RETURN * (1 - probability)).alias("expected_roi")
 
 
+def rule_score(millions: Sequence[Column], interest: Column, bonuses: Sequence[Column]) -> Column:
+    """The points for the amounts of `MONEY_POINTS`, for search interest, and for the `BONUS_POINTS` that apply."""
+    money = sum(points * amount / 100 for points, amount in zip(MONEY_POINTS.values(), millions, strict=True))
+    earned = (points * flag(applies) for points, applies in zip(BONUS_POINTS, bonuses, strict=True))
+    return sum(earned, money + INTEREST_POINTS * interest / 50)
+
+
+def rule_verdict(score: Column) -> dict[str, Column]:
+    """The `predicted_class` and `hit_probability` that follow from a score."""
+    return {
+        "predicted_class": flag(F.round(score, 6) > HIT_SCORE),
+        "hit_probability": F.least(F.greatest(0.5 + 0.1 * (score - HIT_SCORE), F.lit(0.05)), F.lit(0.95)),
+    }
+
+
+def rule_bonuses() -> list[Column]:
+    """Which of the `BONUS_POINTS` a cleaned movie gets."""
+    month, is_spectacle = F.col("release_month"), F.arrays_overlap(items("genre"), F.lit(SPECTACLE_GENRES))
+    return [F.isnotnull("franchise"), is_summer(month), is_holiday(month), is_spectacle]
+
+
 def with_rule_score(movies: DataFrame) -> DataFrame:
     """Add `score`, `predicted_class` and `hit_probability` to cleaned movies with interest and prior grosses."""
-    month = F.col("release_month")
-    score = (
-        sum(points * (F.zeroifnull(column) / 1e6) / 100 for column, points in MONEY_POINTS.items())
-        + INTEREST_POINTS * F.zeroifnull("interest_average") / 50
-        + FRANCHISE_POINTS * flag(F.isnotnull("franchise"))
-        + SUMMER_POINTS * flag(is_summer(month))
-        + HOLIDAY_POINTS * flag(is_holiday(month))
-        + SPECTACLE_POINTS * flag(F.arrays_overlap(items("genre"), F.lit(SPECTACLE_GENRES)))
-    )
-    probability = 0.5 + 0.1 * (F.col("score") - HIT_SCORE)
-    return movies.withColumn("score", score).withColumns(
-        {
-            "predicted_class": flag(F.round("score", 6) > HIT_SCORE),
-            "hit_probability": F.least(F.greatest(probability, F.lit(0.05)), F.lit(0.95)),
-        }
-    )
+    millions = [F.zeroifnull(column) / 1e6 for column in MONEY_POINTS]
+    score = rule_score(millions, F.zeroifnull("interest_average"), rule_bonuses())
+    return movies.withColumn("score", score).withColumns(rule_verdict(F.col("score")))
 
 
 def rule_scores(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -1,47 +1,49 @@
 """Putting a saved model to work on movies whose outcome is still open."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.models.classifiers import Boosting, Classifier, Examples
+from marquee.models.classifiers import Boosting, Classifier
 from marquee.operators.small_tables import one_row_each
-from marquee.plans.hits.classifiers import Study
-from marquee.plans.hits.features import Features
+from marquee.plans.hits.classifiers import MODELS, Study
+from marquee.plans.hits.features import Preparation, as_examples, feature_table
+from marquee.plans.hits.master import tracked_figures
 from marquee.plans.hits.rule import expected_roi, with_rule_score
 from marquee.plans.signals.interest import AS_OF
 from marquee.sources.outputs import Output, Outputs
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import releasing_copies
+from marquee.sources.tables import Tables
 
 # The inputs that a studio can state when it decides on a movie.
 DECISION_INPUTS = ("is_franchise", "release_year", "writer_avg_gross", "log_interest", "log_budget", "genre_Action")
-DECISION_MODEL = Boosting(n_trees=10)
+DECISION_MODEL = "decision_model"
 
 
-def _fit_and_save(examples: Examples, settings: Boosting, inputs: Sequence[str], output: Output) -> None:
-    Classifier.fit(settings, examples.where(F.col("split") == "train").for_fitting(), inputs).save(output)
+def _fit_and_save(study: Study, settings: Boosting, inputs: Sequence[str], output: Output) -> None:
+    Classifier.fit(settings, study.side("train"), inputs).save(output, study.preparation.save)
 
 
+@releasing_copies()
 def unlabelled_movie_scores(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     inputs: Sequence[str] = DECISION_INPUTS,
-    settings: Boosting = DECISION_MODEL,
+    settings: Boosting = MODELS.boosted_trees,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Give every movie without a known outcome its hit probability, class and expected return.
 
     The model is saved as `decision_model` and loaded back before it scores, so the scores are those of what is stored.
     """
-    examples, outputs = Study.read(spark, data_dir, as_of).examples, Outputs(spark, output_dir)
-    saved = outputs.output("decision_model")
-    _fit_and_save(examples, settings, inputs, saved)
-    scores = Classifier.load_boosted(saved).score(examples.where(F.isnull("success_class")))
+    study, outputs = Study.read(spark, data_dir, as_of, all_inputs=not inputs), Outputs(spark, output_dir)
+    saved = outputs.output(DECISION_MODEL)
+    _fit_and_save(study, settings, inputs, saved)
+    scores = Classifier.load_boosted(saved).score(study.examples.where(F.isnull("success_class")))
     columns = ["row_id", "hit_probability", "predicted_class", expected_roi()]
     return outputs.publish("movie_scores", scores.select(*columns))
 
@@ -67,27 +69,30 @@ def with_scenarios(movies: DataFrame) -> DataFrame:
     return movies.select(*(name for name in movies.columns if name not in planned), scenarios)
 
 
+@releasing_copies()
 def what_if_scores(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     model: str = "what_if_model",
+    settings: Boosting = MODELS.boosted_trees,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Show how the odds of each movie without a known outcome would move with another budget, season or campaign.
 
     Every scenario is scored by the saved boosted `model` in `output_dir`, which is fitted on all inputs if there is
-    none of that name, and by the rule of thumb. Category codes follow the present data, so a model that uses them
-    must be refitted when a new genre or creative type appears.
+    none of that name, and by the rule of thumb. Category codes, runtime medians and fences are those saved with the
+    model, so other movies that are listed later change no score. A category that the model has not seen has code -1.
     """
-    features, outputs = Features.read(spark, data_dir, as_of), Outputs(spark, output_dir)
-    features = replace(features, movies=materialize(features.movies))
+    outputs = Outputs(spark, output_dir)
     saved = outputs.output(model)
     if not saved.exists():
-        _fit_and_save(features.examples(), DECISION_MODEL, (), saved)
-    ruled = with_rule_score(with_scenarios(features.movies.where(F.isnull("success_class"))))
-    scenarios = replace(features, movies=ruled.withColumnRenamed("hit_probability", "rule_probability"))
-    scores = Classifier.load_boosted(saved).score(scenarios.examples("scenario", "rule_probability"))
+        _fit_and_save(Study.read(spark, data_dir, as_of), settings, (), saved)
+    open_movies = tracked_figures(Tables(spark, data_dir), as_of).where(F.isnull("success_class"))
+    ruled = with_rule_score(with_scenarios(Preparation.load(saved).apply(open_movies)))
+    extra = "scenario", "rule_probability"
+    scenarios = feature_table(ruled.withColumnRenamed("hit_probability", "rule_probability"), *extra)
+    scores = Classifier.load_boosted(saved).score(as_examples(scenarios, *extra))
     columns = ["row_id", "scenario", "hit_probability", "predicted_class", expected_roi(), "rule_probability"]
     return outputs.publish("what_if_scores", scores.select(*columns))

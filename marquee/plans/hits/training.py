@@ -16,10 +16,12 @@ from marquee.plans.hits.tuning import SEARCH_SPACE, publish_search, publish_sele
 from marquee.plans.signals.interest import AS_OF
 from marquee.session import side_by_side
 from marquee.sources.outputs import Outputs
+from marquee.sources.scratch import releasing_copies
 
 TUNED = "boosted_tuned"
 
 
+@releasing_copies()
 def hit_model_training(
     spark: SparkSession,
     data_dir: str,
@@ -40,7 +42,7 @@ def hit_model_training(
     def tune() -> tuple[Boosting, Classifier]:
         folds = Folds(study.side("train"))
         selected = [step.feature for step in sorted(publish_selection(folds, outputs).collect())]
-        return publish_search(folds, outputs, space, selected)[1:]
+        return publish_search(study, folds, outputs, space, selected)[1:]
 
     (best, tuned), untuned = side_by_side(spark, tune, lambda: study.fit(models))
     settings, classifiers = {**vars(models), TUNED: best}, {**untuned, TUNED: tuned}

@@ -11,15 +11,13 @@ from marquee.models.classifiers import Boosting, Classifier
 from marquee.models.selection import select_inputs
 from marquee.models.validation import Folds, SearchSpace, Trial, TrialScore, search_settings
 from marquee.operators.small_tables import small_table
-from marquee.plans.hits.classifiers import Study
+from marquee.plans.hits.classifiers import MODELS, Study
 from marquee.plans.signals.interest import AS_OF
 from marquee.sources.outputs import Outputs
+from marquee.sources.scratch import releasing_copies
 
 SEARCH_SPACE = SearchSpace()
 
-# The studies below fit dozens of models each, so by default they vary a small one.
-SMALL_MODEL = Boosting(n_trees=6)
-
 
 def _train_folds(spark: SparkSession, data_dir: str, as_of: date) -> Folds:
     return Folds(Study.read(spark, data_dir, as_of).side("train"))
@@ -34,13 +32,13 @@ def publish_selection(folds: Folds, outputs: Outputs) -> DataFrame:
 
 
 def publish_search(
-    folds: Folds, outputs: Outputs, space: SearchSpace, inputs: Sequence[str] = ()
+    study: Study, folds: Folds, outputs: Outputs, space: SearchSpace, inputs: Sequence[str] = ()
 ) -> tuple[DataFrame, Boosting, Classifier]:
     """Search settings, write `search_results`, and save the best, refitted on all train rows, as `tuned_model`."""
     stages = search_settings(folds, space, inputs)
     best = stages[-1].best()
-    tuned = Classifier.fit(best, folds.examples, inputs)
-    tuned.save(outputs.output("tuned_model"))
+    tuned = Classifier.fit_assembled(best, folds.rows_for(Trial(best, inputs=tuple(inputs))))
+    tuned.save(outputs.output("tuned_model"), study.preparation.save)
     results = []
     for stage in stages:
         for number, (tried, score) in enumerate(stage.scores.items(), 1):
@@ -51,6 +49,7 @@ def publish_search(
     return outputs.publish("search_results", small_table(outputs.spark, results, schema)), best, tuned
 
 
+@releasing_copies()
 def forward_selection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:
@@ -58,6 +57,7 @@ def forward_selection(
     return publish_selection(_train_folds(spark, data_dir, as_of), Outputs(spark, output_dir))
 
 
+@releasing_copies()
 def boosting_search(
     spark: SparkSession,
     data_dir: str,
@@ -67,16 +67,18 @@ def boosting_search(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Tune the boosted trees by a random search and then a grid around its winner, and save the best model."""
-    return publish_search(_train_folds(spark, data_dir, as_of), Outputs(spark, output_dir), space)[0]
+    study = Study.read(spark, data_dir, as_of)
+    return publish_search(study, Folds(study.side("train")), Outputs(spark, output_dir), space)[0]
 
 
+@releasing_copies()
 def hyperparameter_heatmap(
     spark: SparkSession,
     data_dir: str,
     *,
     depths: Sequence[int] = (2, 4, 6),
     learning_rates: Sequence[float] = (0.05, 0.1, 0.3),
-    settings: Boosting = SMALL_MODEL,
+    settings: Boosting = MODELS.boosted_trees,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Show how tree depth and learning rate together move the cross-validated F1."""
@@ -98,12 +100,13 @@ def _curve(folds: Folds, axis: str, trials: Mapping[int, Trial]) -> DataFrame:
     return small_table(folds.examples.rows.sparkSession, points, schema)
 
 
+@releasing_copies()
 def validation_curve(
     spark: SparkSession,
     data_dir: str,
     *,
     tree_counts: Sequence[int] = (5, 10, 20, 40),
-    settings: Boosting = SMALL_MODEL,
+    settings: Boosting = MODELS.boosted_trees,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Show training and cross-validated F1 as trees are added; a widening gap means overfitting."""
@@ -111,12 +114,13 @@ def validation_curve(
     return _curve(_train_folds(spark, data_dir, as_of), "n_trees", trials).drop("train_rows")
 
 
+@releasing_copies()
 def learning_curve(
     spark: SparkSession,
     data_dir: str,
     *,
     percents: Sequence[int] = (10, 20, 30, 40, 50, 60, 70, 80, 90, 100),
-    settings: Boosting = SMALL_MODEL,
+    settings: Boosting = MODELS.boosted_trees,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Show training and cross-validated F1 as the train rows grow, which tells whether more data would help."""

@@ -10,6 +10,11 @@ from tests.support.odd_tables import write_odd_tables
 from tests.support.tables import write_tables
 
 
+def pytest_sessionstart():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", 4)
+
+
 @pytest.fixture(scope="session")
 def spark():
     # The time zone is far from UTC and has daylight saving, because no result may depend on it.

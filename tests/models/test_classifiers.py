@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.models.classifiers import Boosting, Classifier, DecisionTree, Examples
+from marquee.models.classifiers import Boosting, Classifier, DecisionTree, Examples, RandomForest
 from marquee.models.metrics import confusion_counts, metrics
 from marquee.models.selection import select_inputs
 from marquee.models.validation import Folds, Trial
@@ -33,6 +33,7 @@ def test_a_loaded_model_scores_like_the_fitted_one_and_finds_inputs_by_name(exam
     loaded = Classifier.load_boosted(outputs.output("model"))
     assert by_key(loaded.score(reordered), "row_id") == by_key(fitted.score(examples), "row_id")
     assert loaded.importances() == [("middle", 1.0), ("absent", 0.0)]
+    assert loaded.settings == STUMPS
 
 
 def test_projects_are_scored_from_plain_columns(spark, examples):
@@ -63,6 +64,31 @@ def test_selection_finds_an_effect_that_is_not_monotonic(examples):
     assert first_step["middle"].is_chosen and first_step["middle"].f1 > 0.9 > first_step["noise"].f1
 
 
+def test_the_size_of_the_cluster_changes_no_fit(spark, monkeypatch):
+    columns = ["id AS row_id", "int(id % 7 + hash(id) % 3 > 3) AS success_class", "id % 7 AS a", "hash(-id) AS b"]
+
+    def predictions(cores: int):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = Examples.from_columns(spark.range(60_000, numPartitions=cores).selectExpr(*columns), ["a", "b"])
+        train = rows.for_fitting(partition_rows=25_000)
+        assert (train.rows.count(), train.rows.rdd.getNumPartitions()) == (60_000, 3)
+        return Classifier.fit_assembled(RandomForest(n_trees=5), train).score(rows).orderBy("row_id").toArrow()
+
+    assert predictions(1) == predictions(2)
+
+
+def test_thousands_of_flags_stay_sparse_and_the_telling_one_is_selected(spark):
+    flags = "array(concat('rare_', id % 3000), if(id % 3 = 0, 'telling', concat('idle_', id % 2))) AS flags"
+    rows = spark.range(6000).selectExpr("id AS row_id", "int(id % 3 = 0) AS success_class", "0 AS number", flags)
+    wide = Examples.from_columns(rows, ["number"]).with_flag_names()
+    vector = wide.for_fitting(10_000).rows.first().features
+    assert (vector.size, len(vector.indices)) == (3004, 2)
+    attempts = select_inputs(Folds(wide))
+    assert [(attempt.feature, attempt.f1) for attempt in attempts if attempt.is_chosen] == [("telling", 1)]
+    alone = {attempt.feature: attempt.f1 for attempt in attempts if attempt.step_no == 1}
+    assert len(alone) == 3004 and alone["number"] == alone["rare_1"] == pytest.approx(2 / 3 * 0.8)
+
+
 def test_an_undefined_class_value_counts_as_zero(spark):
     predictions = small_table(spark, [(1, 0), (0, 0), (0, 0), (0, 0)], "success_class int, predicted_class int")
     names = ("hit_precision", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1")

@@ -17,6 +17,7 @@ from marquee.session import concurrently
 from marquee.sources.outputs import Outputs
 from tests.support.compare import by_key, run_sql
 from tests.support.laws import area_under_roc
+from tests.support.tables import add_file, read_table
 
 TINY = Boosting(n_trees=2, max_depth=2)
 TINY_SPACE = SearchSpace(n_trees=(1, 2), max_depth=(1, 2), learning_rate=(0.3,))
@@ -75,7 +76,7 @@ def held_out(results, model: str) -> pd.DataFrame:
 
 
 def test_inputs_leave_out_the_outcome(results, written):
-    inputs = written["hit_features"].document("model_inputs").read()
+    inputs = by_key(written["hit_features"].table("model_inputs").read(), "name")
     assert len(inputs) == 17 + len(results["hit_features"].genre_flags[0])
     assert "genre_Action" in inputs and not {"log_worldwide_gross", "success_class", "row_id"} & set(inputs)
 
@@ -187,6 +188,17 @@ def test_open_movies_are_scored_and_franchises_score_higher(results):
     assert scores.groupby("is_franchise").hit_probability.mean().is_monotonic_increasing
 
 
+def test_a_newly_listed_genre_changes_no_score_of_a_saved_model(spark, datasets, tables, results, written):
+    names = ("movie_budgets", "title_basics", "title_crew", "search_interest")
+    grown = tables(**{name: read_table(datasets["sample"], name) for name in names})
+    add_file(grown, "movie_budgets", [{"row_id": -1, "genre": "AAA", "creative_type": "AAA", "runtime_minutes": 999}])
+    before = results["what_if_scores"].set_index(["row_id", "scenario"]).hit_probability
+    after = JOBS["what_if_scores"](spark, grown, written["what_if_scores"].folder).toPandas()
+    after = after.set_index(["row_id", "scenario"]).hit_probability
+    assert after.drop(-1, level="row_id").to_dict() == before.to_dict()
+    assert after.loc[-1].between(0, 1).sum() == 7
+
+
 def test_scenarios_move_the_odds(results):
     scenarios = results["what_if_scores"]
     assert len(scenarios) == 7 * len(results["unlabelled_movie_scores"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.correlation import correlations
-from marquee.operators.encoding import CategoryCodes, one_hot
+from marquee.operators.encoding import UNSEEN, CategoryCodes, one_hot
 from marquee.operators.ordering import with_running_totals
 from marquee.operators.small_tables import small_table
 from marquee.operators.tfidf import TfIdf
@@ -27,7 +27,9 @@ def test_codes_follow_code_point_order_whether_inlined_or_joined(spark, max_inli
     encoded = codes.encode(table, "id").withColumn("flags", one_hot("tags", codes.count("tags")))
     expected = [(1, [1, 0, 1], [1], [1, 1, 0]), (2, [2], [0], [0, 0, 1]), (3, [0], [0], [1, 0, 0])]
     assert sorted(encoded.collect()) == expected
-    assert codes.values("tags") == ["Z", "b", "é"]
+    restored = CategoryCodes.from_table(codes.table(), ["tags"], max_inline)
+    later = small_table(spark, [(4, ["é", "A", "Z", "b"])], "id int, tags array<string>")
+    assert restored.encode(later, "id").first().tags == [2, UNSEEN, 0, 1]
     assert by_key(codes.table().where("category = 'kinds'"), "code", "value") == {0: "ｚ", 1: "𝔊"}
 
 
