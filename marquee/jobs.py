@@ -2,6 +2,7 @@
 
 from marquee.plans.collection.box_office import box_office_collect, box_office_financials
 from marquee.plans.collection.budget_list import budget_csv_load, budget_listing_ingest, budget_listing_upsert
+from marquee.plans.collection.details import movie_details_backfill
 from marquee.plans.collection.financials import budget_coverage_report, financials_backfill
 from marquee.plans.collection.knowledge_graph import (
     cast_members_collect,
@@ -41,6 +42,7 @@ from marquee.plans.hits.classifiers import (
 )
 from marquee.plans.hits.features import category_encodings, hit_features, runtime_impute_cap
 from marquee.plans.hits.master import movie_master_table
+from marquee.plans.hits.planned import score_planned_films
 from marquee.plans.hits.rule import rule_scores, rule_threshold_curves
 from marquee.plans.hits.scoring import unlabelled_movie_scores, what_if_scores
 from marquee.plans.hits.training import hit_model_training
@@ -77,7 +79,14 @@ from marquee.plans.signals.encyclopedia import (
 from marquee.plans.signals.enrichment import staged_enrichment
 from marquee.plans.signals.interest import prerelease_interest
 from marquee.plans.signals.page_reviews import complete_page_reviews, prerelease_reviews_collect
-from marquee.plans.signals.review_texts import prerelease_review_rows, prerelease_review_texts, review_text_encoding
+from marquee.plans.signals.review_lists import import_review_lists
+from marquee.plans.signals.review_texts import (
+    crawled_review_texts,
+    prerelease_review_rows,
+    prerelease_review_texts,
+    review_text_encoding,
+    review_word_hashes,
+)
 from marquee.plans.signals.review_vectors import review_pca_features, review_vector_sums
 from marquee.plans.titles.catalog import crew_directory, rating_label_dataset, us_movie_catalog
 from marquee.plans.titles.dump import load_title_dump
@@ -116,6 +125,7 @@ SUBJECTS = {
         movie_page_credits,
         movie_page_financials,
         movie_details_collect,
+        movie_details_backfill,
         fetch_worklist,
     ),
     "people": (
@@ -145,7 +155,10 @@ SUBJECTS = {
         complete_page_reviews,
         prerelease_review_texts,
         prerelease_review_rows,
+        crawled_review_texts,
+        import_review_lists,
         review_text_encoding,
+        review_word_hashes,
         review_vector_sums,
         review_pca_features,
     ),
@@ -172,6 +185,7 @@ SUBJECTS = {
         rule_threshold_curves,
         unlabelled_movie_scores,
         what_if_scores,
+        score_planned_films,
         hit_model_training,
         forward_selection,
         boosting_search,

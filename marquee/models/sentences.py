@@ -10,26 +10,31 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.vectors import from_matrix
+from marquee.sources.files import Location
+from marquee.sources.tables import MissingInputError
+
+MODEL_FILES = ("model.onnx", "tokenizer.json")
 
 # A longer text is read in consecutive windows of this many tokens.
 WINDOW_TOKENS = 256
 _WINDOWS_PER_CALL = 32
 
 
-def token_vector_sums(spark: SparkSession, text: Column, length: int, model_dir: str | None = None) -> Column:
-    """The sum of the vectors of all tokens of a text; zeros for null.
+def token_vector_sums(spark: SparkSession, text: Column, length: int, model_dir: str) -> Column:
+    """The sum of a model's vectors of all tokens of a text; zeros for null.
 
     `model_dir`, a folder on the shared file system, holds a transformer's `model.onnx`, whose first output has one
-    vector per token, and its `tokenizer.json`. Without it, a word's vector is +1 or -1 in one place, both picked by
-    the word's hash.
+    vector per token, and its `tokenizer.json`.
     """
-    if model_dir is None:
-        return _hashed_word_sums(text, length)
+    if absent := [name for name in MODEL_FILES if not Location(spark, f"{model_dir}/{name}").exists()]:
+        raise MissingInputError(f"{model_dir} is no sentence model: it lacks {', '.join(absent)}")
     spark.sparkContext.addFile(str(model_dir), recursive=True)
     return _model_token_sums(text, length, PurePosixPath(model_dir).name)
 
 
-def _hashed_word_sums(text: Column, length: int) -> Column:
+def hashed_word_sums(text: Column, length: int) -> Column:
+    """The word counts of a text, each added or subtracted in the one place that its hash picks; zeros for null."""
+
     def count(texts: pa.Array) -> pa.Array:
         sums, hashes = np.zeros((len(texts), length)), texts.flatten().to_numpy()
         np.add.at(sums, (texts.value_parent_indices().to_numpy(), hashes % length), np.where(hashes < 0, -1.0, 1.0))

@@ -10,9 +10,11 @@ from marquee.operators.resume import fill_missing
 from marquee.plans.titles.matching import matched_movies
 from marquee.sources.outputs import Outputs
 from marquee.sources.responses import current_pages
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import materialize, releasing_copies
 from marquee.sources.tables import Tables
 
+REVIEW_LISTS = "prerelease_reviews"
+
 
 def _review_pages(fetch_log: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     articles = F.transform(review_articles("body"), lambda each: each.withField("date", written_date(each["date"])))
@@ -33,13 +35,14 @@ def with_page_reviews(movies: DataFrame, fetch_log: DataFrame) -> DataFrame:
     return paired.withColumn("reviews", _until_release(F.col("articles"), F.col("release_day"))).drop("articles")
 
 
+@releasing_copies()
 def prerelease_reviews_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each listed movie with the reviews that its page, which is sorted oldest first, had on release day.
 
     A rerun reads pages only for movies that have no list yet; an empty list is a finished one.
     """
     tables = Tables(spark, data_dir)
-    table, movies = Outputs(spark, output_dir).table("prerelease_reviews"), materialize(matched_movies(tables))
+    table, movies = Outputs(spark, output_dir).table(REVIEW_LISTS), materialize(matched_movies(tables))
     stored = fill_missing(table, movies, "row_id", "reviews", lambda rows: with_page_reviews(rows, tables["fetch_log"]))
     return stored.select("row_id", "tconst", F.size("reviews").alias("review_count"), "reviews")
 

@@ -1,18 +1,24 @@
 """The words of the audience reviews that a movie had before its release."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import blank_to_null, or_empty
 from marquee.functions.vectors import or_zeros, unit_length
-from marquee.models.sentences import token_vector_sums
+from marquee.models.sentences import hashed_word_sums, token_vector_sums
 from marquee.operators.joins import lookup
 from marquee.operators.lists import collect_in_order
+from marquee.plans.signals.page_reviews import REVIEW_LISTS, prerelease_reviews_collect
 from marquee.plans.signals.review_cutoffs import CUTOFF, early_reviews, with_stop_id
 from marquee.plans.signals.review_vectors import VECTOR_LENGTH, with_vector_sums
 from marquee.plans.titles.matching import matched_movies
+from marquee.sources.outputs import Outputs
 from marquee.sources.scratch import materialize
-from marquee.sources.tables import Tables
+from marquee.sources.tables import MissingInputError, Tables
+
+REVIEW_TEXTS = "review_texts"
 
 
 def _movies_with_stops(tables: Tables) -> DataFrame:
@@ -35,19 +41,22 @@ def _blob_line(review: Column) -> Column:
     return F.array_join(F.array_remove(F.array(review["title"], review["body"]), ""), " ")
 
 
+def review_blob(reviews: Column | str) -> Column:
+    """A list of reviews as one text, with a line for each: its non-empty title and body."""
+    return F.array_join(F.transform(reviews, _blob_line), "\n")
+
+
+def _text_columns() -> list[Column]:
+    return [
+        F.size("reviews").cast("bigint").alias("review_count"),
+        F.transform("reviews", _sentence).alias("review_texts"),
+        review_blob("reviews").alias("review_blob"),
+    ]
+
+
 def _texts_per_cutoff(movies: DataFrame, tables: Tables) -> DataFrame:
     in_order = collect_in_order(F.struct("title", "body"), "review_id").alias("reviews")
-    return (
-        _reviews_per_cutoff(movies, tables)
-        .groupBy(*CUTOFF)
-        .agg(in_order)
-        .select(
-            *CUTOFF,
-            F.size("reviews").cast("bigint").alias("review_count"),
-            F.transform("reviews", _sentence).alias("review_texts"),
-            F.array_join(F.transform("reviews", _blob_line), "\n").alias("review_blob"),
-        )
-    )
+    return _reviews_per_cutoff(movies, tables).groupBy(*CUTOFF).agg(in_order).select(*CUTOFF, *_text_columns())
 
 
 def prerelease_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,16 +78,48 @@ def prerelease_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.select("row_id", "tconst", "review_id", _sentence(F.struct("title", "body")).alias("review_text"))
 
 
+def crawled_review_texts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, from_saved_lists: bool = False
+) -> DataFrame:
+    """Carry each listed movie's pre-release reviews from its crawled page to the texts that an encoder reads.
+
+    The lists are saved as by `prerelease_reviews_collect`; with `from_saved_lists`, they are taken as they are and
+    no page is read. Give the output folder to `review_text_encoding` as its data to encode these texts.
+    """
+    outputs = Outputs(spark, output_dir)
+    if not from_saved_lists:
+        prerelease_reviews_collect(spark, data_dir, outputs.folder)
+    texts = outputs.table(REVIEW_LISTS).read().select("row_id", "tconst", *_text_columns())
+    return outputs.publish(REVIEW_TEXTS, texts.withColumn("has_text", blank_to_null("review_blob").isNotNull()))
+
+
+def _review_vectors(spark: SparkSession, data_dir: str, token_sums: Callable[[Column], Column]) -> DataFrame:
+    """Each movie's sum over all tokens of its reviews, scaled to length 1: from the raw tables, else stored texts."""
+    tables, stored = Tables(spark, data_dir), Outputs(spark, data_dir).table(REVIEW_TEXTS)
+    if "user_reviews" not in tables and stored.exists():
+        summed = stored.read().withColumn("vector_sum", token_sums(blank_to_null("review_blob")))
+    else:
+        vector = token_sums(blank_to_null("text"))
+        texts = tables["user_reviews"].select("review_id", "tconst", F.concat_ws(" ", "title", "body").alias("text"))
+        summed = with_vector_sums(_movies_with_stops(tables), texts, vector)
+    return summed.select("row_id", "tconst", or_zeros(unit_length("vector_sum"), VECTOR_LENGTH).alias("review_vector"))
+
+
 def review_text_encoding(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Encode all of each listed movie's pre-release review text as one vector of 384 numbers; zeros if it is blank.
+    """Encode all of each listed movie's pre-release review text with a pretrained sentence model; zeros if blank.
 
     Every review is encoded in full, and the movie's vector is the mean over all their tokens, scaled to length 1.
-    `model_dir` holds a pretrained sentence model. Without one, hashed word counts stand in for it: they show which
-    words two movies' reviews share, but know nothing about meaning.
+    `model_dir` must name the model, which is not part of this library. In place of the raw tables, `data_dir` may be
+    the output folder of `crawled_review_texts`.
     """
-    tables = Tables(spark, data_dir)
-    texts = tables["user_reviews"].select("review_id", "tconst", F.concat_ws(" ", "title", "body").alias("text"))
-    token_sums = token_vector_sums(spark, blank_to_null("text"), VECTOR_LENGTH, model_dir)
-    summed = with_vector_sums(_movies_with_stops(tables), texts, token_sums)
-    review_vector = or_zeros(unit_length("vector_sum"), VECTOR_LENGTH)
-    return summed.select("row_id", "tconst", review_vector.alias("review_vector"))
+    if model_dir is None:
+        raise MissingInputError("Set model_dir to a pretrained sentence model; review_word_hashes works without one")
+    return _review_vectors(spark, data_dir, lambda text: token_vector_sums(spark, text, VECTOR_LENGTH, model_dir))
+
+
+def review_word_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash the words of each listed movie's pre-release reviews into 384 counts, scaled to length 1; zeros if blank.
+
+    This needs no model. It shows which words two movies' reviews share, but knows nothing about their meaning.
+    """
+    return _review_vectors(spark, data_dir, lambda text: hashed_word_sums(text, VECTOR_LENGTH))

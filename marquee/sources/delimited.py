@@ -36,6 +36,12 @@ def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**options, multiLine=True).csv(path)
 
 
+def read_exact_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_foreign_csv`, but in files whose lines end with a bare line feed, carriage returns are data."""
+    rows = spark.read.options(**_CSV, multiLine=True).csv(path)
+    return read_foreign_csv(spark, path) if "\r" in "".join(rows.columns) else rows
+
+
 def read_dump(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read tab-separated files with a header and no quoting: a quote character is data like any other.
 

@@ -9,8 +9,14 @@ from marquee.plans.signals import sql
 from marquee.plans.signals.encyclopedia import approx_editor_counts, revision_merge
 from marquee.plans.signals.interest import prerelease_interest
 from marquee.plans.signals.page_reviews import prerelease_reviews_collect
-from marquee.plans.signals.review_texts import prerelease_review_texts, review_text_encoding
+from marquee.plans.signals.review_texts import (
+    crawled_review_texts,
+    prerelease_review_texts,
+    review_text_encoding,
+    review_word_hashes,
+)
 from marquee.plans.signals.review_vectors import review_pca_features
+from marquee.sources.tables import MissingInputError
 from tests.support.compare import by_key, run_sql
 from tests.support.laws import assert_principal_components
 from tests.support.tables import CRAWL_START, fetches, review_page, us_titles
@@ -68,8 +74,27 @@ def test_each_release_of_a_title_stops_at_its_own_first_late_review(spark, revie
     assert counts == {0: 0, 1: 1, 2: 2, 3: 2, 4: 4, 5: 0}
 
 
-def test_text_encoding_reads_whole_texts_and_gives_blank_ones_zeros(spark, reviewed):
-    found = by_key(review_text_encoding(spark, reviewed), "row_id", "review_vector")
+def test_text_encoding_refuses_to_run_without_a_model(spark, reviewed, tmp_path):
+    with pytest.raises(MissingInputError, match="model_dir"):
+        review_text_encoding(spark, reviewed)
+    with pytest.raises(MissingInputError, match="model.onnx"):
+        review_text_encoding(spark, reviewed, model_dir=str(tmp_path))
+
+
+def test_crawled_texts_can_be_remade_from_the_saved_lists_and_encoded(spark, tables, outputs, tmp_path):
+    # These reviews are made up for the test.
+    log = fetches(("review_page", "t1", review_page((None, "Calm", "Very calm"), (None, None, None))))
+    data_dir = tables(movie_budgets=releases("2020-05-05", "Unknown"), **us_titles(t1="One"), fetch_log=log)
+    expected = [(0, "t1", 2, ["Calm. Very calm", ". "], "Calm Very calm\n", True), (1, "t1", 0, [], "", False)]
+    assert sorted(crawled_review_texts(spark, data_dir, outputs.folder).collect()) == expected
+    without_tables = crawled_review_texts(spark, str(tmp_path), outputs.folder, from_saved_lists=True)
+    assert sorted(without_tables.collect()) == expected
+    vectors = by_key(review_word_hashes(spark, outputs.folder), "row_id", "review_vector")
+    assert (np.abs(vectors[0]).max(), np.abs(vectors[1]).max()) == pytest.approx((2 / 5**0.5, 0))
+
+
+def test_word_hashes_read_whole_texts_and_give_blank_ones_zeros(spark, reviewed):
+    found = by_key(review_word_hashes(spark, reviewed), "row_id", "review_vector")
     vectors = np.array([found[number] for number in range(6)])
     assert vectors.shape == (6, 384)
     assert np.linalg.norm(vectors, axis=1) == pytest.approx([0, 0, 1, 1, 1, 0])

@@ -13,6 +13,7 @@ from xml.etree.ElementTree import Element, SubElement
 import numpy as np
 import pandas as pd
 
+from marquee.functions.text import WHITE_SPACE
 from marquee.plans.collection import sql as collection
 from marquee.plans.people.sql import MOVIE_CREDIBILITY_SQL
 from marquee.plans.signals.sql import REVIEW_VECTOR_SUMS_SQL
@@ -194,6 +195,20 @@ def movie_details_collect(data_dir: str) -> list[dict]:
     ]
 
 
+def movie_details_backfill(data_dir: str) -> list[dict]:
+    def is_there(value) -> bool:
+        return value > 0 if isinstance(value, int) else bool(value and value.strip(WHITE_SPACE))
+
+    details = "runtime_minutes genre creative_type franchise production_companies production_countries languages"
+    records, rows = by_key(movie_details_collect(data_dir), "row_id"), []
+    for movie in read_table(data_dir, "movie_budgets"):
+        record, stored = records.get(movie["row_id"], {}), {name: movie[name] for name in details.split()}
+        taken = {name: record[name] for name in stored if is_there(record.get(name)) and not is_there(stored[name])}
+        found = {"row_id": movie["row_id"], "page_key": record.get("page_key"), "filled_count": len(taken)}
+        rows.append(stored | taken | found)
+    return rows
+
+
 def movie_page_financials(data_dir: str) -> list[dict]:
     pages = _current(data_dir, "movie_page")
 
@@ -318,6 +333,16 @@ def prerelease_reviews_collect(data_dir: str) -> list[dict]:
     return rows
 
 
+def crawled_review_texts(data_dir: str) -> list[dict]:
+    rows = prerelease_reviews_collect(data_dir)
+    for row in rows:
+        reviews = row.pop("reviews")
+        row["review_texts"] = [f"{review['title']}. {review['body']}" for review in reviews]
+        row["review_blob"] = "\n".join(" ".join(filter(None, (each["title"], each["body"]))) for each in reviews)
+        row["has_text"] = bool(row["review_blob"].strip(WHITE_SPACE))
+    return rows
+
+
 def match_rate_report(data_dir: str) -> list[dict]:
     movies = run_sql(MATCHED_MOVIES_SQL, data_dir)
     keywords = {row["keyword"] for row in read_table(data_dir, "search_interest")}

@@ -28,7 +28,8 @@ CHECKED_ELSEWHERE = """
     load_title_dump approx_editor_counts approx_budget_quartiles staged_enrichment review_pca_features
     review_text_encoding revenue_ridge_model revenue_model_metrics hit_decision_tree hit_random_forest hit_boosted_trees
     feature_importances model_confusion model_curves unlabelled_movie_scores what_if_scores hit_model_training
-    forward_selection boosting_search hyperparameter_heatmap validation_curve learning_curve
+    forward_selection boosting_search hyperparameter_heatmap validation_curve learning_curve review_word_hashes
+    import_review_lists score_planned_films
 """.split()
 
 on_every_dataset = pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
