@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.bpe import Vocabulary, encode_texts
+from marquee.llm.cli import main
 from marquee.llm.corpus import DOCUMENT_COLUMNS, read_documents
 from marquee.llm.language import LETTER, identify_languages, train_language_model
 from marquee.llm.minhash import drop_near_duplicates
@@ -75,3 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage)(spark, docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    main({"training_tokens": run})
