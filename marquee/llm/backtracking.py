@@ -11,7 +11,7 @@ import ahocorasick
 
 from marquee.llm.batches import Memo
 
-_KNOWN_PAIRS = 600_000
+_TABLE_BYTES = 64 << 20
 _NONE = -1
 
 
@@ -23,7 +23,7 @@ class BacktrackingEncoder:
         self._parts = [(_NONE, _NONE)] * len(alphabet) + list(merges)
         self._size = len(self._parts)
         self._merged = {left * self._size + right: token for token, (left, right) in enumerate(merges, len(alphabet))}
-        self._compatible = Memo(lambda pair: self._stay_apart(*divmod(pair, self._size), self._size), _KNOWN_PAIRS)
+        self._compatible = Memo(lambda pair: self._stay_apart(*divmod(pair, self._size), self._size), _TABLE_BYTES)
 
         spellings, reachable = list(alphabet), [True] * len(alphabet)
         for token, (left, right) in enumerate(merges, len(alphabet)):

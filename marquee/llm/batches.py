@@ -87,34 +87,19 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
 
 
 class Memo(dict):
-    """The results of a function, looked up like a table. It starts afresh when it holds `capacity` of them."""
+    """The results of a function, looked up like a table. It starts afresh when they take about `max_bytes`."""
 
-    def __init__(self, function: Callable[[Any], Any], capacity: int) -> None:
-        super().__init__()
-        self.function = function
-        self.capacity = capacity
-
-    def __missing__(self, key: Hashable) -> Any:
-        if len(self) >= self.capacity:
-            self.clear()
-        value = self[key] = self.function(key)
-        return value
+    ENTRY_BYTES = 48
 
-
-class TextMemo(dict):
-    """Like `Memo` for keys of any length: `capacity` counts their characters, plus a few for each entry."""
-
-    ENTRY_COST = 24
-
-    def __init__(self, function: Callable[[Any], Any], capacity: int) -> None:
+    def __init__(self, function: Callable[[Any], Any], max_bytes: int) -> None:
         super().__init__()
-        self.function = function
-        self.capacity = self.room = capacity
+        self._function = function
+        self._max_bytes = self._room = max_bytes
 
-    def __missing__(self, key: str | bytes) -> Any:
-        if self.room < 0:
+    def __missing__(self, key: Hashable) -> Any:
+        if self._room < 0:
             self.clear()
-            self.room = self.capacity
-        self.room -= len(key) + self.ENTRY_COST
-        value = self[key] = self.function(key)
+            self._room = self._max_bytes
+        value = self[key] = self._function(key)
+        self._room -= key.__sizeof__() + value.__sizeof__() + self.ENTRY_BYTES
         return value

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from marquee.llm.arrays import byte_strings, lists_of, offsets_of, text_bytes
 from marquee.llm.backtracking import BacktrackingEncoder
-from marquee.llm.batches import Columns, TextMemo, share, struct_udf, with_text_results
+from marquee.llm.batches import Columns, Memo, share, struct_udf, with_text_results
 from marquee.llm.corpus import with_fields
 from marquee.sources.files import Location
 
@@ -32,9 +32,9 @@ BYTE_LETTERS = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BY
 _WORD_END_SHIFT = 0x200
 # Below this character, every Unicode version agrees on letters and case, and there are no combining marks.
 _END_OF_LATIN = "\u0130"
-# What a worker remembers of encoded pieces and of whole words: some 150 and 50 megabytes.
-_PIECE_MEMO_CHARS = 32_000_000
-_WORD_MEMO_CHARS = 10_000_000
+# How much a worker remembers of encoded pieces and of whole words.
+_PIECE_MEMO_BYTES = 144 << 20
+_WORD_MEMO_BYTES = 48 << 20
 _SLICE_BYTES = 1 << 20
 
 
@@ -107,7 +107,7 @@ class Vocabulary:
         def packed_ids(piece: str) -> bytes:
             return array("I", [id_of[token] for token in encode(piece[:-1] + chr(ord(piece[-1]) + shift))]).tobytes()
 
-        return TextMemo(packed_ids, _PIECE_MEMO_CHARS).__getitem__
+        return Memo(packed_ids, _PIECE_MEMO_BYTES).__getitem__
 
     @cached_property
     def _text_encoder(self) -> Callable[[bytes], bytes]:
@@ -137,7 +137,7 @@ class Vocabulary:
                 pieces = [piece.encode().decode("latin-1").translate(BYTE_LETTERS) for piece in pieces]
             return b"".join(map(piece_ids, pieces))
 
-        known_word = TextMemo(word_ids, _WORD_MEMO_CHARS).__getitem__
+        known_word = Memo(word_ids, _WORD_MEMO_BYTES).__getitem__
         return lambda text: b"".join(map(known_word, text.split()))
 
     @cached_property

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import Words, byte_strings, offsets_of
-from marquee.llm.batches import Columns, TextMemo, share, with_text_results
+from marquee.llm.batches import Columns, Memo, share, with_text_results
 from marquee.llm.bpe import spelled_bytes
 from marquee.sources.files import Location
 
@@ -24,7 +24,7 @@ COUNTS = ("n_words", "n_tokens", "n_unknown")
 
 _WORD_START, _WORD_REST, _NO_LINK = 0, 1, -1
 _UNKNOWN = 0
-_MEMO_CHARS = 10_000_000
+_MEMO_BYTES = 96 << 20
 
 
 class LongestMatchAutomaton:
@@ -113,7 +113,7 @@ class WordPieces:
 
     @cached_property
     def _count_word(self) -> Callable[[bytes], int]:
-        return TextMemo(LongestMatchAutomaton(self.starting, self.continuing).count, _MEMO_CHARS).__getitem__
+        return Memo(LongestMatchAutomaton(self.starting, self.continuing).count, _MEMO_BYTES).__getitem__
 
     def count(self, texts: pa.Array) -> Columns:
         """The result columns of `count_tokens` for some texts."""
