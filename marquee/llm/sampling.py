@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.corpus import WORD, whole_text
-from marquee.operators.small_tables import small_table
 
 MAX_LABELS = 1000
 
@@ -22,13 +21,14 @@ def sample_excerpts(docs: DataFrame, documents: int, max_chars: int) -> list[tup
     sizes = labelled.groupBy("label").count().limit(MAX_LABELS + 1).collect()
     if len(sizes) > min(MAX_LABELS, documents):
         raise ValueError(f"There are more than {min(MAX_LABELS, documents)} different labels")
-    quota = documents // max(len(sizes), 1)
-    odds = [(label, min(1.0, _OVERSAMPLING * quota / size)) for label, size in sizes]
+    if not sizes:
+        return []
+    quota = documents // len(sizes)
+    size = F.create_map(*(F.lit(value) for entry in sizes for value in entry))[F.col("label")]
     drawn = (
         labelled.select("label", whole_text().alias("text"))
-        .join(F.broadcast(small_table(docs.sparkSession, odds, "label string, odds double")), "label")
         .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-        .where(F.col("draw") < F.col("odds") * _DRAWS)
+        .where(F.col("draw") / _DRAWS < _OVERSAMPLING * quota / size)
     )
     length = max_chars - F.pmod(F.hash("draw"), F.lit(max_chars * 3 // 4 + 1))
     start = F.pmod("draw", F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int")
