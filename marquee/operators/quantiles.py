@@ -5,6 +5,7 @@ passes first close in on a narrow bracket around each quantile. Moving every val
 bracket's edge then leaves the quantiles as they are, and leaves `percentile` a bounded number of distinct values.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,16 +26,19 @@ def exact_quantiles(
     *aggregates: Column,
     weight: Column | None = None,
     max_values: int = MAX_VALUES,
+    largest_group: float = math.inf,
 ) -> DataFrame:
     """One row per group, with the named quantiles of its non-null values and any other aggregates.
 
     The p-quantile of n sorted values lies at place p * (n - 1), interpolated linearly; a row stands for `weight`
     equal values. No task holds more than `max_values` values per group and quantile. The rows are read more than
-    once, so costly input should be materialized first.
+    once, so costly input should be materialized first. A known bound on the rows of the `largest_group` can save the
+    search for large groups.
     """
     rows = rows.withColumns({"_value": value.cast("double"), "_weight": F.lit(1) if weight is None else weight})
     shares = list(quantiles.values())
-    brackets = _brackets(rows.select(*by, "_value", "_weight").dropna(subset="_value"), by, shares, max_values)
+    values = rows.select(*by, "_value", "_weight").dropna(subset="_value")
+    brackets = _brackets(values, by, shares, max_values) if largest_group > max_values else None
     if brackets is not None:
         rows = lookup(rows, brackets, by).withColumn("_value", _moved_to_edges(F.col("_value"), F.col("_brackets")))
     found = F.percentile("_value", shares, F.col("_weight"))

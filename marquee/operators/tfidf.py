@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +15,15 @@ _HEATS = 256
 
 @dataclass(frozen=True)
 class TfIdf:
-    """Terms are the lower-cased runs of two or more letters, numbers and underscores, except the stop words."""
+    """Terms are the lower-cased runs of two or more letters, numbers and underscores, except the stop words.
+
+    With `english`, Spark's full list of English stop words is left out as well.
+    """
 
     fields: Sequence[str]
     stop_words: Sequence[str]
     max_terms: int
+    english: bool = False
 
     def _texts(self, rows: DataFrame, *keep: str) -> DataFrame:
         texts = rows.select(*keep, one_row_each("field_name", {name: {"text": F.col(name)} for name in self.fields}))
@@ -31,8 +36,9 @@ class TfIdf:
         mentions = texts.select(
             "field_name", F.size("once").alias("distinct"), F.posexplode(F.concat("once", "terms")).alias("at", "term")
         )
+        english = StopWordsRemover.loadDefaultStopWords("english") if self.english else []
         counts = (
-            mentions.where(~F.col("term").isin(list(self.stop_words)))
+            mentions.where(~F.col("term").isin([*self.stop_words, *english]))
             .groupBy("field_name", "term")
             .agg(
                 F.count_if(F.col("at") < F.col("distinct")).alias("texts"),

@@ -1,5 +1,6 @@
 """What the listed movies tell about the market: spreads, correlations and hit rates."""
 
+import math
 from collections.abc import Callable, Iterable
 from datetime import date
 from itertools import combinations, combinations_with_replacement
@@ -44,7 +45,7 @@ def _long_form(movies: DataFrame, columns: Iterable[str]) -> DataFrame:
     return movies.select(one_row_each("feature", {name: {"value": F.col(name).cast("double")} for name in columns}))
 
 
-def yearly_budgets(movies: DataFrame) -> DataFrame:
+def yearly_budgets(movies: DataFrame, row_count: float = math.inf) -> DataFrame:
     """Per release year, the number of movies and the spread of their known budgets."""
     budget = F.when(F.col("budget") > 0, F.col("budget"))
     quartiles = {"q1_budget": 0.25, "median_budget": 0.5, "q3_budget": 0.75}
@@ -58,10 +59,11 @@ def yearly_budgets(movies: DataFrame) -> DataFrame:
         F.min(budget).alias("min_budget"),
         F.max(budget).alias("max_budget"),
         F.avg(budget).alias("mean_budget"),
+        largest_group=row_count,
     ).select("release_year", "movie_count", "budget_count", "min_budget", *quartiles, "max_budget", "mean_budget")
 
 
-def genre_returns(movies: DataFrame) -> DataFrame:
+def genre_returns(movies: DataFrame, row_count: float = math.inf) -> DataFrame:
     """Per primary genre of the labelled movies: mean money, mean and median return, and hit rate."""
     means = {"mean_budget": "budget", "mean_gross": "worldwide_gross", "mean_roi": "roi"}
     return exact_quantiles(
@@ -72,15 +74,16 @@ def genre_returns(movies: DataFrame) -> DataFrame:
         F.count("*").alias("movie_count"),
         *(F.avg(column).alias(name) for name, column in means.items()),
         F.avg("success_class").alias("hit_rate"),
+        largest_group=row_count,
     ).select("primary_genre", "movie_count", *means, "median_roi", "hit_rate")
 
 
-def outlier_counts(movies: DataFrame) -> DataFrame:
+def outlier_counts(movies: DataFrame, row_count: float = math.inf) -> DataFrame:
     """Quartiles, fences and outliers of each of SPREAD_COLUMNS. The movies are read more than once."""
     values, value = _long_form(movies, SPREAD_COLUMNS), F.col("value")
     low, high = outlier_fences(F.col("q1"), F.col("q3"))
-    value_count = F.count(value).alias("value_count")
-    quartiles = exact_quantiles(values, ["feature"], value, {"q1": 0.25, "q3": 0.75}, value_count)
+    shares, value_count = {"q1": 0.25, "q3": 0.75}, F.count(value).alias("value_count")
+    quartiles = exact_quantiles(values, ["feature"], value, shares, value_count, largest_group=row_count)
     fences = quartiles.select("feature", "value_count", "q1", "q3", low.alias("lower_fence"), high.alias("upper_fence"))
     # `fences` has one row per column, so it is always small enough to broadcast.
     counted = (

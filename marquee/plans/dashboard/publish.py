@@ -1,6 +1,8 @@
 """Refreshing all dashboard tables in one run."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,16 +18,18 @@ from marquee.sources.tables import Tables
 
 MASTER = "movie_master_table"
 
-# The tables that are computed from the master table alone.
-FROM_MASTER = {
-    "budgets_by_year": insights.yearly_budgets,
-    "completeness_matrix": quality.presence_matrix,
-    "missing_by_feature": quality.missing_counts,
-    "missing_patterns": quality.pattern_counts,
-    "genre_roi_summary": insights.genre_returns,
-    "numeric_outliers": insights.outlier_counts,
-    "correlation_matrix": insights.column_correlations,
-}
+
+def _derived_tables(row_count: int) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """The tables that are computed from the master table alone, whose size spares the quantiles a pass each."""
+    return {
+        "budgets_by_year": partial(insights.yearly_budgets, row_count=row_count),
+        "completeness_matrix": quality.presence_matrix,
+        "missing_by_feature": quality.missing_counts,
+        "missing_patterns": quality.pattern_counts,
+        "genre_roi_summary": partial(insights.genre_returns, row_count=row_count),
+        "numeric_outliers": partial(insights.outlier_counts, row_count=row_count),
+        "correlation_matrix": insights.column_correlations,
+    }
 
 
 @releasing_copies()
@@ -45,8 +49,9 @@ def dashboard_publish(
 
     def publish_master_tables() -> list[tuple[str, int]]:
         master = outputs.publish(MASTER, master_rows(matched, tables))
-        derived = concurrently(spark, lambda name: publish(name, FROM_MASTER[name](master)), FROM_MASTER)
-        return [(MASTER, master.count()), *derived]
+        size = master.count()
+        derived = _derived_tables(size)
+        return [(MASTER, size), *concurrently(spark, lambda name: publish(name, derived[name](master)), derived)]
 
     def publish_correlations() -> tuple[str, int]:
         correlations = insights.class_correlations(matched, lambda: with_prior_gross(matched, tables))

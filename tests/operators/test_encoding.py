@@ -45,6 +45,11 @@ def test_tfidf_keeps_the_most_frequent_train_terms(spark):
     assert found[5, "cat"] == pytest.approx(1)
 
 
+def test_the_full_english_stop_list_is_an_option(spark):
+    rows = small_table(spark, [("cats because they would purr",)], "words string")
+    assert set(by_key(TfIdf(["words"], ["purr"], max_terms=9, english=True).vocabulary(rows), "term")) == {"cats"}
+
+
 def test_correlation_is_null_without_variation(spark):
     rows = [(1.0, -2.0, 0.1, None), (2.0, -4.0, 0.1, None), (4.0, -8.0, 0.1, 1.0), (None, 3.0, 0.1, None)]
     table = small_table(spark, rows, "x double, opposite double, constant double, once double")
