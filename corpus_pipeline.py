@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the raw tables. All but
-the last return the columns of `documents` and no others. Any column may be null, rows may repeat, and an empty table
-passes through empty.
+the last return the columns that they are given, extra ones too. Any column may be null, rows may repeat, and an empty
+table passes through empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.bpe import Vocabulary, encode_texts
 from marquee.llm.cli import main
-from marquee.llm.corpus import DOCUMENT_COLUMNS, read_documents
+from marquee.llm.corpus import read_documents, with_working_columns
 from marquee.llm.language import LETTER, identify_languages, train_language_model
 from marquee.llm.minhash import drop_near_duplicates
 from marquee.llm.queries import WORD_BPE, tokenizer_file, training_mix
@@ -27,9 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     model = train_language_model(docs)
     if not model.languages:
-        return docs.where(F.col("text").rlike(LETTER)).select(*DOCUMENT_COLUMNS)
-    known = identify_languages(docs, model).where(F.col("score") >= MIN_LANGUAGE_SHARE)
-    return known.select(*DOCUMENT_COLUMNS)
+        return docs.where(F.col("text").rlike(LETTER))
+
+    def keep_clear_cases(rows: DataFrame) -> DataFrame:
+        return identify_languages(rows, model).where(F.col("score") >= MIN_LANGUAGE_SHARE)
+
+    return with_working_columns(docs, ["lang_pred", "score", "lang_spans"], keep_clear_cases)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +40,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Documents without words are linked with nothing, and stay.
     """
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a marker and correct `n_chars`. All rows stay; those without secrets are unchanged."""
-    redacted = scan_secrets(docs.select(*DOCUMENT_COLUMNS)).withColumn("text", redacted_text(F.col("findings")))
-    n_chars = F.when(F.size("findings") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return redacted.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+
+    def redact(rows: DataFrame) -> DataFrame:
+        redacted = scan_secrets(rows).withColumn("text", redacted_text(F.col("findings")))
+        n_chars = F.when(F.size("findings") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        return redacted.withColumn("n_chars", n_chars)
+
+    return with_working_columns(docs, ["findings"], redact)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +59,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without words go, and null is a source like any other.
     """
-    return training_mix(docs).arrange(docs.select(*DOCUMENT_COLUMNS))
+    return training_mix(docs).arrange(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The corpus tables, and the column expressions and joins that all operators on documents share."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources.tables import Tables
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 DOCUMENT_KEY = "struct<doc_id: bigint, version: bigint>"
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,6 +51,13 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_working_columns(rows: DataFrame, names: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that adds the named columns, and drop them again. Columns that had such names are preserved."""
+    aside = {name: spare_name(rows, f"_own_{name.lower()}") for name in rows.columns if name.lower() in names}
+    restored = {spare: name for name, spare in aside.items()}
+    return step(rows.withColumnsRenamed(aside)).drop(*names).withColumnsRenamed(restored)
+
+
 def _unpack(rows: DataFrame, struct: str) -> DataFrame:
     return rows.withColumns({name: F.col(struct)[name] for name in rows.schema[struct].dataType.names}).drop(struct)
 

@@ -4,7 +4,6 @@ from collections import Counter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from marquee.llm.corpus import DOCUMENT_COLUMNS
 from marquee.llm.queries import WORD_BPE
 from marquee.session import concurrently
 from marquee.sources.scratch import materialize
@@ -28,7 +27,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     docs, results = corpus(spark, clean + planted), []
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES:
-        assert tuple(docs.columns) == DOCUMENT_COLUMNS
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         docs = materialize(stage(spark, docs, str(tmp_path)))
         results.append(rows_of(docs))
     known, distinct, redacted, mixed, encoded = results
@@ -45,18 +44,20 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         assert sorted((row["doc_id"], row["token_ids"]) for row in rows) == expected
 
 
-def row_counts(spark, docs) -> list[int]:
-    return concurrently(spark, lambda stage: len(rows_of(stage[1](spark, docs, ""))), corpus_pipeline.STAGES)
+def stage_results(spark, docs) -> list[list[dict]]:
+    return concurrently(spark, lambda stage: rows_of(stage[1](spark, docs, "")), corpus_pipeline.STAGES)
 
 
-def test_every_stage_takes_odd_rows(spark, odd_docs):
-    known, distinct, redacted, mixed, encoded = row_counts(spark, odd_docs)
-    assert (known, distinct, redacted, encoded) == (8, 10, len(odd_rows()), len(odd_rows()))
-    assert 12 < mixed <= 16
+def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, odd_docs):
+    known, distinct, redacted, mixed, encoded = stage_results(spark, odd_docs)
+    assert list(map(len, (known, distinct, redacted, encoded))) == [8, 10, len(odd_rows()), len(odd_rows())]
+    assert 12 < len(mixed) <= 16
+    given = rows_of(odd_docs)
+    assert all(row in given for row in known + distinct + redacted + mixed)
 
 
 def test_every_stage_takes_an_empty_table(spark, no_docs):
-    assert row_counts(spark, no_docs) == [0] * 5
+    assert stage_results(spark, no_docs) == [[]] * 5
 
 
 def test_without_any_label_only_texts_without_letters_go(spark):
