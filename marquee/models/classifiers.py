@@ -33,7 +33,7 @@ SEED = 42
 # It follows from the rows and this size alone, never from the cluster.
 PARTITION_ROWS = 100_000
 
-# Spark ML keeps a description of every input on the driver, which bounds how many a model can have.
+# Spark ML keeps a description of every input in one process, which bounds how many a model can have.
 MAX_FLAGS = 100_000
 
 # Declaring the classes saves a pass, and keeps both of them when the train rows happen to hold only one.

@@ -16,10 +16,11 @@ from marquee.models.metrics import metrics
 from marquee.models.validation import Folds
 from marquee.operators.joins import lookup
 from marquee.operators.ordering import with_running_totals
+from marquee.operators.quantiles import exact_quantiles
 from marquee.operators.small_tables import small_table
 from marquee.sources.scratch import materialize, releasing_copies
 
-_CUTS = [tenth / 10 for tenth in range(1, 10)]
+_DECILES = {f"decile_{tenth}": tenth / 10 for tenth in range(1, 10)}
 _FLAG_BIN = -1
 
 
@@ -38,7 +39,8 @@ def _array_literal(numbers: Iterable[float]) -> str:
 
 def _with_bins(rows: DataFrame, width: int) -> DataFrame:
     """Add `bins`: for each input, 0 if it is missing, else 1 plus the number of its deciles that it exceeds."""
-    deciles = dict(rows.select(F.posexplode("inputs")).groupBy("pos").agg(F.percentile_approx("col", _CUTS)).collect())
+    found = exact_quantiles(rows.select(F.posexplode("inputs")), ["pos"], F.col("col"), _DECILES)
+    deciles = {place: cuts for place, *cuts in found.dropna().collect()}
     edges = ", ".join(_array_literal(sorted(set(deciles.get(place) or [0.0]))) for place in range(width))
     bin_no = f"if(value IS NULL, 0, 1 + size(filter(array({edges})[place], edge -> value > edge)))"
     return rows.withColumn("bins", F.expr(f"transform(inputs, (value, place) -> {bin_no})"))
