@@ -1,6 +1,6 @@
 """Finding who is connected to whom within groups, without listing pairs and without a task per group.
 
-A member is a `node` in a `group`, with a `weight` for its memory, a `priority` and whatever the test of a link reads.
+A member is a `node` in a group, with a `weight` for its memory, a `priority` and whatever the test of a link reads.
 Members that are already connected are never compared, so a group of alike members costs one test per member and
 yields one link per member. A group too heavy for a task is cut into blocks, which all get a copy of its *pivot*, the
 member of highest priority. Those connected to the pivot in their block are thereby connected to each other. Only the
@@ -86,10 +86,11 @@ def _link_cells(test: LinkTest, batches: Iterator[pa.RecordBatch]) -> Iterator[C
         yield {"group": rows["group"].take(moved), "node": roots[moved], "root": roots[labels[moved]]}
 
 
-def _links(placed: DataFrame, test: LinkTest) -> DataFrame:
+def _links(placed: DataFrame, group: str, test: LinkTest) -> DataFrame:
     order = (*_CELL, F.desc("visiting"), F.desc("priority"), F.desc("node"))
-    cells = placed.repartition(*_CELL).sortWithinPartitions(*order)
-    return map_partitions(cells, partial(_link_cells, test), "group bigint, node bigint, root bigint")
+    cells = placed.withColumnRenamed(group, "group").repartition(*_CELL).sortWithinPartitions(*order)
+    links = map_partitions(cells, partial(_link_cells, test), "group bigint, node bigint, root bigint")
+    return links.withColumnRenamed("group", group)
 
 
 def _share(count: str) -> Column:
@@ -101,11 +102,11 @@ def _every(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count).cast("int") - 1)
 
 
-def _links_across_blocks(members: DataFrame, test: LinkTest, block_weight: int) -> DataFrame:
+def _links_across_blocks(members: DataFrame, group: str, test: LinkTest, block_weight: int) -> DataFrame:
     """Send the members that are not connected to the pivot to all other blocks, in parties of a block's weight."""
     loose = F.col("root") != F.col("pivot")
-    parties = members.where(loose).groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("parties"))
-    unsettled = lookup(members, materialize(parties), "group", "inner")
+    parties = members.where(loose).groupBy(group).agg(F.ceil(F.sum("weight") / block_weight).alias("parties"))
+    unsettled = lookup(members, materialize(parties), group, "inner")
     visitors = (
         unsettled.where(loose)
         .withColumns({"party": _share("parties"), "visiting": F.lit(True)})
@@ -113,24 +114,24 @@ def _links_across_blocks(members: DataFrame, test: LinkTest, block_weight: int)
         .where(F.col("block") != _share("blocks"))
     )
     residents = unsettled.withColumns({"block": _share("blocks"), "visiting": F.lit(False)})
-    return _links(visitors.unionByName(residents.withColumn("party", F.explode(_every("parties")))), test)
+    return _links(visitors.unionByName(residents.withColumn("party", F.explode(_every("parties")))), group, test)
 
 
 @materialized
-def connect_within_groups(members: DataFrame, test: LinkTest, block_weight: int) -> DataFrame:
-    """The components of the links between members of one group: a `root` for each `node` that is not one itself."""
+def connect_within_groups(members: DataFrame, group: str, test: LinkTest, block_weight: int) -> DataFrame:
+    """The components of the links within each `group`: a `root` for each `node` that is not one itself."""
     blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
     pivot = F.max_by("node", F.struct("priority", "node")).alias("pivot")
-    heavy = materialize(members.groupBy("group").agg(blocks).where(F.col("blocks") > 1))
-    heavy = materialize(lookup(members, heavy, "group", "inner").groupBy("group", "blocks").agg(pivot))
+    heavy = materialize(members.groupBy(group).agg(blocks).where(F.col("blocks") > 1))
+    heavy = materialize(lookup(members, heavy, group, "inner").groupBy(group, "blocks").agg(pivot))
 
     homes = F.when(F.col("node") == F.col("pivot"), _every("blocks")).otherwise(F.array(_share("blocks")))
-    at_home = lookup(members, heavy, "group").withColumn("block", F.explode(homes)).drop("blocks", "pivot", "weight")
+    at_home = lookup(members, heavy, group).withColumn("block", F.explode(homes)).drop("blocks", "pivot", "weight")
     at_home = at_home.withColumns({"party": F.lit(-1), "visiting": F.lit(False), "root": F.col("node")})
-    links = _links(at_home, test)
+    links = _links(at_home, group, test)
     if not heavy.isEmpty():
         links = materialize(links)
-        split = lookup(members, heavy, "group", "inner").join(links, ["group", "node"], "left")
+        split = lookup(members, heavy, group, "inner").join(links, [group, "node"], "left")
         split = materialize(split.withColumn("root", F.coalesce("root", "node")))
-        links = links.union(_links_across_blocks(split, test, block_weight))
+        links = links.union(_links_across_blocks(split, group, test, block_weight))
     return connected_components(links)

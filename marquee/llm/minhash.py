@@ -119,7 +119,6 @@ class Similarity:
         return test
 
 
-@materialized
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Per node that can have a partner: those of its shortest lists that hold others too."""
     postings = nodes.select("node", F.explode("postings").alias("list"))
@@ -135,36 +134,43 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return prefixes.select("node", "prefix.list", priority.alias("priority"))
 
 
-@materialized
 def _candidate_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with enough collisions with another, by the `group` that such pairs connect."""
-    described = materialize(_prefixes(nodes, similarity).join(nodes.drop("postings"), "node"))
-    facts = ("node", "priority", "n_shingles", "signature")
-    posted = described.select(F.explode("list").alias("group"), F.lit(1).alias("weight"), *facts)
-    roots = connect_within_groups(posted, similarity.collide, similarity.block_postings)
-    members = roots.select(F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("group")).distinct()
-    return members.join(described.select("key", *facts), "node")
+    """The nodes with enough collisions with another, by the `cluster` that such pairs connect."""
+    facts = ("node", "n_shingles", "signature")
+    described = materialize(_prefixes(nodes, similarity).join(nodes.select(*facts), "node"))
+    posted = described.select(F.explode("list").alias("list"), F.lit(1).alias("weight"), "priority", *facts)
+    roots = connect_within_groups(posted, "list", similarity.collide, similarity.block_postings)
+    members = roots.select(F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("cluster"))
+    return members.dropDuplicates(["node"]).join(described.select("node", "priority", "signature"), "node")
 
 
 @materialized
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per input row: its `key`, `n_shingles`, and the key of its group's `first` document."""
-    keyed = docs.select(document_key().alias("key"), whole_text().alias("text"))
+def _screened(keyed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per input `row`: its `key`, `n_shingles` and `node`, and that node's cluster. The postings end with this step."""
     sketches = with_text_results(keyed, similarity.sketch, _SKETCH).drop("text")
     sketches = materialize(sketches.withColumn("row", F.monotonically_increasing_id()))
-    worded = sketches.where(F.col("n_shingles") > 0)
-    classes = materialize(worded.groupBy("fingerprint").agg(F.min("row").alias("node")))
-    nodes = materialize(worded.withColumnRenamed("row", "node").drop("fingerprint").join(classes, "node", "left_semi"))
+    classes = materialize(sketches.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("row").alias("node")))
+    nodes = sketches.select(F.col("row").alias("node"), "n_shingles", "postings", "signature")
+    clusters = _candidate_clusters(materialize(nodes.join(classes, "node", "left_semi")), similarity)
+    rows = sketches.select("row", "key", "n_shingles", "fingerprint")
+    return lookup(rows, classes.join(clusters, "node", "left"), "fingerprint").drop("fingerprint")
 
-    candidates = keyed.dropDuplicates(["key"]).join(_candidate_clusters(nodes, similarity), "key").drop("key")
+
+@materialized
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per input row: its `key`, `n_shingles`, and the key of its group's `first` document."""
+    keyed = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    rows = _screened(keyed, similarity)
+    suspects = rows.where((F.col("row") == F.col("node")) & F.isnotnull("cluster"))
+    candidates = keyed.dropDuplicates(["key"]).join(suspects, "key").drop("key", "row")
     candidates = materialize(candidates.withColumn("weight", F.octet_length("text") + similarity.coordinates))
-    roots = connect_within_groups(candidates, similarity.confirm, similarity.block_bytes)
+    roots = connect_within_groups(candidates, "cluster", similarity.confirm, similarity.block_bytes)
 
-    groups = classes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("group"))
-    members = materialize(lookup(sketches.select("key", "n_shingles", "fingerprint"), groups, "fingerprint"))
-    first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("first")
-    grouped = lookup(members, members.groupBy("group").agg(first), "group")
-    return grouped.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
+    nodes = rows.groupBy("node").agg(F.min(F.struct(F.isnull("key.doc_id"), "key")).alias("least"))
+    nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    firsts = lookup(nodes, nodes.groupBy("root").agg(F.min("least")["key"].alias("first")), "root")
+    placed = lookup(rows, firsts.select("node", "first"), "node")
+    return placed.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -77,8 +77,8 @@ def test_a_large_group_of_alike_members_costs_one_test_each(spark):
     def always(rows):
         return lambda left, right: (tests.add(len(left)), left >= 0)[1]
 
-    members = spark.range(5000).selectExpr("id AS node", "0L AS `group`", "1 AS weight", "0.0D AS priority")
-    roots = by_key(connect_within_groups(members, always, 100), "node", "root")
+    members = spark.range(5000).selectExpr("id AS node", "0L AS team", "1 AS weight", "0.0D AS priority")
+    roots = by_key(connect_within_groups(members, "team", always, 100), "node", "root")
     assert len(roots) == 4999 and len(set(roots.values())) == 1
     assert tests.value == 4999
 
