@@ -1,19 +1,19 @@
 import os
 from collections import Counter
+from functools import partial
 
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from marquee.llm.queries import WORD_BPE
 from marquee.session import concurrently
-from marquee.sources.scratch import materialize
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support.compare import by_key, rows_of
 
 OTHER_SYLLABLES = "zür ö ch ng wy"
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     clean = [(n, prose(n, 200), "aa", f"source{n % 3}") for n in range(30)]
     clean += [(n, prose(n, 200, OTHER_SYLLABLES), "bb", f"source{n % 3}") for n in range(30, 60)]
     # The password is made up for the test.
@@ -24,13 +24,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         (63, f"{prose(1, 200)} kalo", "aa", "source0"),
         (64, f"{prose(64, 200)} password=hunter22 kalo", "aa", "source0"),
     ]
-    docs, results = corpus(spark, clean + planted), []
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
-    for _, stage in corpus_pipeline.STAGES:
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-        docs = materialize(stage(spark, docs, str(tmp_path)))
-        results.append(rows_of(docs))
-    known, distinct, redacted, mixed, encoded = results
+    corpus(spark, clean + planted).write.parquet(str(tmp_path / "documents.parquet"))
+    inputs = []
+
+    def watched(stage, session, docs, data_dir):
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"] and docs.inputFiles()
+        inputs.append(rows_of(docs))
+        return stage(session, docs, data_dir)
+
+    stages = [(name, partial(watched, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    encoded = rows_of(corpus_pipeline.run(spark, str(tmp_path)))
+    _, known, distinct, redacted, mixed = inputs
 
     assert set(by_key(known, "doc_id")) == {*range(60), 62, 63, 64}
     assert set(by_key(distinct, "doc_id")) == {*range(60), 64}
@@ -40,8 +45,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row["source"] for row in mixed) == {"source0": 42, "source1": 33, "source2": 17}
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE))
     expected = sorted((row["doc_id"], library.encode(row["text"], add_special_tokens=False).ids) for row in mixed)
-    for rows in (encoded, rows_of(corpus_pipeline.run(spark, str(tmp_path)))):
-        assert sorted((row["doc_id"], row["token_ids"]) for row in rows) == expected
+    assert sorted((row["doc_id"], row["token_ids"]) for row in encoded) == expected
 
 
 def stage_results(spark, docs) -> list[list[dict]]:
