@@ -34,8 +34,11 @@ def whole_text() -> Column:
 
 
 def document_key() -> Column:
-    """What tells documents apart even where ids are null or repeated. It is never null; repeated rows share it."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("version"))
+    """What tells documents apart even where ids are null or repeated. It is never null; repeated rows share it.
+
+    It has exactly the type that it is read back with. Otherwise a join would convert it, and shuffle the text again.
+    """
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(DOCUMENT_KEY)
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.corpus import WORD, document_key, spare_name, whole_text, with_results
+from marquee.llm.corpus import DOCUMENT_KEY, WORD, document_key, spare_name, whole_text, with_results
 from marquee.operators.ordering import with_position, with_running_totals
 from marquee.sources.outputs import measure
 from marquee.sources.scratch import materialize, materialized
@@ -55,7 +55,7 @@ class Mix:
 
 
 def _mixing_key() -> Column:
-    return F.struct(document_key().alias("document"), "source")
+    return F.struct(document_key(), "source").cast(f"struct<document: {DOCUMENT_KEY}, source: string>")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
