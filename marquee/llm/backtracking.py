@@ -11,7 +11,7 @@ import ahocorasick
 
 from marquee.llm.batches import Memo
 
-_TABLE_BYTES = 64 << 20
+_TABLE_BYTES = 32 << 20
 _NONE = -1
 
 

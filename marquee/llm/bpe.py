@@ -33,8 +33,8 @@ _WORD_END_SHIFT = 0x200
 # Below this character, every Unicode version agrees on letters and case, and there are no combining marks.
 _END_OF_LATIN = "\u0130"
 # How much a worker remembers of encoded pieces and of whole words.
-_PIECE_MEMO_BYTES = 144 << 20
-_WORD_MEMO_BYTES = 48 << 20
+_PIECE_MEMO_BYTES = 80 << 20
+_WORD_MEMO_BYTES = 24 << 20
 _SLICE_BYTES = 1 << 20
 
 
