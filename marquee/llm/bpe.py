@@ -6,6 +6,7 @@ come from `BacktrackingEncoder`, and decoding gathers their spellings through an
 """
 
 import json
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.llm.arrays import byte_strings, lists_of, offsets_of, text_bytes
+from marquee.llm.arrays import lists_of, offsets_of, text_bytes
 from marquee.llm.backtracking import BacktrackingEncoder
 from marquee.llm.batches import Columns, Memo, share, struct_udf, with_text_results
 from marquee.llm.corpus import with_fields
@@ -30,11 +31,11 @@ BYTE_LETTERS = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BY
 
 # The last letter of a word is a letter of its own, this far up in Unicode.
 _WORD_END_SHIFT = 0x200
-# Below this character, every Unicode version agrees on letters and case, and there are no combining marks.
-_END_OF_LATIN = "\u0130"
-# How much a worker remembers of encoded pieces and of whole words.
-_PIECE_MEMO_BYTES = 80 << 20
-_WORD_MEMO_BYTES = 24 << 20
+# For these characters every Unicode version agrees on letters and case, and none is a combining mark.
+_LATIN = "".join(map(chr, range(0x130)))
+# How much a worker remembers of encoded Latin pieces, and of other pieces and words.
+_LATIN_MEMO_BYTES = 96 << 20
+_OTHER_MEMO_BYTES = 24 << 20
 _SLICE_BYTES = 1 << 20
 
 
@@ -43,10 +44,18 @@ def spelled_bytes(token: str) -> bytes:
     return bytes(map(BYTE_LETTERS.index, token))
 
 
+def _in_byte_letters(text: str) -> str:
+    return text.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
 def _steps(component: dict | None, key: str) -> list[dict]:
     return component.get(key, [component]) if component else []
 
 
+def _latin_members(named_class: re.Match) -> str:
+    return re.escape("".join(regex.findall(named_class[0], _LATIN)))
+
+
 class Vocabulary:
     """A tokenizer file. The automaton and the tables of known words are built once in each worker."""
 
@@ -67,15 +76,15 @@ class Vocabulary:
         self._restores_bytes = spec["decoder"] is not None
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._rules = json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}})
-        self._word_pattern = self._pattern_of_lower_case_words(spec)
+        self._latin_pattern = self._pattern_for_latin_text(spec)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Vocabulary":
         """Load a tokenizer file from any file system that Spark can reach."""
         return cls(Location(spark, path).read_text())
 
-    def _pattern_of_lower_case_words(self, spec: dict) -> str | None:
-        """The pattern of a piece, if the file just lower-cases and picks out pieces that hold no white space."""
+    def _pattern_for_latin_text(self, spec: dict) -> str | None:
+        """If the file just lower-cases and picks out pieces without white space: their pattern, for Latin text only."""
         tidying = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
         normalizers = [step for step in _steps(spec["normalizer"], "normalizers") if step not in tidying]
         if not self._suffix or normalizers != [{"type": "Lowercase"}] or regex.search(r"\s", "".join(self._specials)):
@@ -84,8 +93,10 @@ class Vocabulary:
             case [
                 {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {"Regex": pattern}},
                 {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False},
-            ] if regex.findall(pattern, " a  1 \t.\n") == ["a", "1", "."]:
-                return pattern
+            ]:
+                narrowed, pieces = re.sub(r"\\p\{\w+\}|\\s", _latin_members, pattern), regex.findall(pattern, _LATIN)
+                if re.findall(narrowed, _LATIN) == pieces and " " not in "".join(pieces):
+                    return narrowed
         return None
 
     def _piece_encoder(self) -> Callable[[str], bytes]:
@@ -107,38 +118,37 @@ class Vocabulary:
         def packed_ids(piece: str) -> bytes:
             return array("I", [id_of[token] for token in encode(piece[:-1] + chr(ord(piece[-1]) + shift))]).tobytes()
 
-        return Memo(packed_ids, _PIECE_MEMO_BYTES).__getitem__
+        return packed_ids
 
     @cached_property
-    def _text_encoder(self) -> Callable[[bytes], bytes]:
-        """From a text in UTF-8 to its packed ids."""
-        piece_ids, rules, specials = self._piece_encoder(), Tokenizer.from_str(self._rules), self._specials
+    def _text_encoder(self) -> Callable[[str], bytes]:
+        """From a text to its packed ids. Latin text is cut by a plain pattern, which is many times faster."""
+        encode_piece, rules, specials = self._piece_encoder(), Tokenizer.from_str(self._rules), self._specials
         special = regex.compile(r"(\L<names>)" if specials else r"(?!)", names=specials, ignore_unused=True)
+        piece_ids = Memo(encode_piece, _OTHER_MEMO_BYTES)
 
         def ordinary_ids(text: str) -> bytes:
             normal = rules.normalizer.normalize_str(text) if rules.normalizer else text
-            return b"".join([piece_ids(piece) for piece, _ in rules.pre_tokenizer.pre_tokenize_str(normal)])
+            return b"".join([piece_ids[piece] for piece, _ in rules.pre_tokenizer.pre_tokenize_str(normal)])
 
-        def text_ids(text: bytes) -> bytes:
-            parts = enumerate(special.split(text.decode()))
+        def by_the_rules(text: str) -> bytes:
+            parts = enumerate(special.split(text))
             return b"".join(array("I", [specials[part]]) if nth % 2 else ordinary_ids(part) for nth, part in parts)
 
-        if self._word_pattern is None:
-            return text_ids
-        pieces_of = regex.compile(self._word_pattern).findall
-        openers = {name.encode()[0] for name in specials}
+        if self._latin_pattern is None:
+            return by_the_rules
+        plain_characters = "".join(set(_LATIN) - {name[0] for name in specials})
+        needs_rules = re.compile(f"[^{re.escape(plain_characters)}]").search
+        latin_pieces = re.compile(self._latin_pattern).findall
+        latin_ids = Memo(lambda piece: encode_piece(_in_byte_letters(piece)), _LATIN_MEMO_BYTES).__getitem__
+        word_ids = Memo(by_the_rules, _OTHER_MEMO_BYTES)
 
-        def word_ids(word: bytes) -> bytes:
-            text = word.decode()
-            if not openers.isdisjoint(word) or not (text.isascii() or max(text) < _END_OF_LATIN):
-                return text_ids(word)
-            pieces = pieces_of(text.lower())
-            if not (text.isascii() and text.isprintable()):
-                pieces = [piece.encode().decode("latin-1").translate(BYTE_LETTERS) for piece in pieces]
-            return b"".join(map(piece_ids, pieces))
+        def text_ids(text: str) -> bytes:
+            if needs_rules(text):
+                return b"".join(word_ids[word] if needs_rules(word) else text_ids(word) for word in text.split(" "))
+            return b"".join(map(latin_ids, latin_pieces(text.lower())))
 
-        known_word = Memo(word_ids, _WORD_MEMO_BYTES).__getitem__
-        return lambda text: b"".join(map(known_word, text.split()))
+        return text_ids
 
     @cached_property
     def _offset_table(self) -> pa.Array:
@@ -152,7 +162,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> Columns:
         """The ids of each text as a list, and packed as little-endian unsigned 32-bit numbers."""
-        packed = pa.array(list(map(self._text_encoder, byte_strings(texts))), pa.binary())
+        packed = pa.array(list(map(self._text_encoder, texts.to_pylist())), pa.binary())
         data, offsets = text_bytes(packed)
         return {"token_ids": lists_of(data.view(np.int32), offsets // 4), "packed_ids": packed}
 
