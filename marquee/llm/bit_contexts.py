@@ -6,13 +6,14 @@ before it, the symbol itself, and a hash of its word so far. A prefix code spell
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marquee.llm.arrays import GOLDEN, byte_windows, offsets_of, ranges, scramble, text_bytes
+from marquee.llm.arrays import byte_windows, offsets_of, ranges, scramble, text_bytes
 
 HISTORY = 4
 
@@ -20,10 +21,8 @@ _SYMBOL_SHIFT = 8 * HISTORY
 _WORD_SHIFT = _SYMBOL_SHIFT + 8
 _SPACE, _END = b" \n"
 
-# The bits of an event that each predictor sees: the last one to four symbols, and the word so far.
-ORDER_CONTEXTS = tuple((256**order - 1) << 8 * (HISTORY - order) for order in range(1, HISTORY + 1))
-WORD_CONTEXT = 2**64 - 2**_WORD_SHIFT
-CONTEXTS = (*ORDER_CONTEXTS, WORD_CONTEXT)
+# A predictor sees the last one to four symbols, or the word so far.
+PREDICTORS = HISTORY + 1
 
 _SYMBOL_OF = np.frombuffer(bytes.maketrans(b"\t\n\v\f\r", b"     ").lower(), np.uint8)
 _WORD_PLACES = 32
@@ -66,34 +65,45 @@ def symbols_of(events: np.ndarray) -> np.ndarray:
     return (events >> _SYMBOL_SHIFT & 255).view(np.int64)
 
 
-def count_events(events: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
-    """The events that differ in their symbol or in what a context sees, and how often each occurs."""
-    return np.unique(events & np.uint64(context | 255 << _SYMBOL_SHIFT), return_counts=True)
+def contexts_of(events: np.ndarray) -> Iterator[np.ndarray]:
+    """What each predictor sees of the events, as keys of 56 bits that no two predictors share.
+
+    The last symbols stand in the key as they are. A word is known by its last four symbols and the hash of all.
+    """
+    word_end, in_word = np.zeros_like(events), np.ones(len(events), bool)
+    for back in range(HISTORY):
+        shift = 8 * (HISTORY - 1 - back)
+        yield events & np.uint64(2**_SYMBOL_SHIFT - 2**shift) | np.uint64(back << _SYMBOL_SHIFT)
+        symbol = events & np.uint64(255 << shift)
+        in_word &= symbol != _SPACE << shift
+        word_end |= symbol * in_word
+    yield np.maximum(events >> _WORD_SHIFT, HISTORY) << _SYMBOL_SHIFT | word_end
 
 
 @dataclass(frozen=True)
 class Decisions:
-    """The decisions of some events end to end: how many each event has, their nodes in the code, and their answers."""
+    """The decisions of some symbols end to end: how many each has, their nodes in the code, and their answers."""
 
-    events: np.ndarray
     lengths: np.ndarray
     nodes: np.ndarray
     bits: np.ndarray
 
-    def slots(self, context: int, table_bits: int) -> np.ndarray:
-        """Each decision's counter for one of `CONTEXTS`. The counters of one context value lie side by side."""
-        seen = (self.events & np.uint64(context)) + scramble(np.array([context], np.uint64))
-        hashes = (seen ^ (seen >> 29)) * GOLDEN >> (64 - table_bits)
-        return np.repeat(hashes.view(np.int64), self.lengths) ^ self.nodes
-
 
 @dataclass(frozen=True)
 class PrefixCode:
-    """A Huffman code for all 256 symbols, which needs about half the decisions that the bits of a byte would."""
+    """A Huffman code for all 256 symbols, which needs about half the decisions that the bits of a byte would.
+
+    A symbol's *rank* is its place among the leaves, so every branch covers a range of ranks. Rank after rank, `edges`
+    has the ends of the branches on the way there, and `forks` the three of them that bound each decision's two.
+    """
 
     offsets: np.ndarray
     nodes: np.ndarray
     bits: np.ndarray
+    ranks: np.ndarray
+    depths: np.ndarray
+    edges: np.ndarray
+    forks: np.ndarray
 
     @classmethod
     def fit(cls, symbols: np.ndarray) -> "PrefixCode":
@@ -101,18 +111,45 @@ class PrefixCode:
         paths: list[list[tuple[int, int]]] = [[] for _ in range(256)]
         trees = [(int(count) + 1, [symbol]) for symbol, count in enumerate(np.bincount(symbols, minlength=256))]
         heapq.heapify(trees)
+        corners = np.empty((255, 3), np.intp)
         for node in reversed(range(255)):
             (zero_weight, zeros), (one_weight, ones) = heapq.heappop(trees), heapq.heappop(trees)
             for bit, members in enumerate((zeros, ones)):
                 for symbol in members:
                     paths[symbol].insert(0, (node, bit))
+            corners[node] = zeros[0], ones[0], ones[-1]
             heapq.heappush(trees, (zero_weight + one_weight, zeros + ones))
         nodes, bits = np.array([step for path in paths for step in path]).T.copy()
-        return cls(offsets_of([len(path) for path in paths]), nodes, bits.astype(np.int8))
-
-    def spell(self, events: np.ndarray) -> Decisions:
-        """The decisions that lead to the symbol of each event."""
-        symbols = symbols_of(events)
+        lengths, leaves = np.array([len(path) for path in paths]), trees[0][1]
+        ranks = np.argsort(leaves)
+        bounds = [ranks[corners[[node for node, _ in paths[leaf]]]] + (0, 0, 1) for leaf in leaves]
+        edges = np.concatenate([np.unique(each) for each in bounds]).astype(np.uint64)
+        forks = np.concatenate([np.unique(each).searchsorted(each) for each in bounds]).T.copy()
+        return cls(
+            offsets_of(lengths), nodes, bits.astype(np.int8), ranks.astype(np.uint64), lengths[leaves], edges, forks
+        )
+
+    def pairs(self, events: np.ndarray) -> Iterator[np.ndarray]:
+        """For each predictor, the events as their context times 256 plus the rank of their symbol."""
+        ranks = self.ranks.take(symbols_of(events))
+        return (contexts << 8 | ranks for contexts in contexts_of(events))
+
+    def depths_of(self, pairs: np.ndarray) -> np.ndarray:
+        """How many decisions spell the symbol of each pair."""
+        return self.depths.take((pairs & 255).view(np.int64))
+
+    def branches(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs' edges as pairs of the same context, how many each has, and each decision's (column) three."""
+        ranks, depths = (pairs & 255).view(np.int64), self.depths_of(pairs)
+        lengths = depths + 2
+        edges = self.edges.take(ranges(offsets_of(self.depths + 2).take(ranks), lengths))
+        edges += np.repeat(pairs >> 8 << 8, lengths)
+        places = self.forks.take(ranges(offsets_of(self.depths).take(ranks), depths), axis=1)
+        places += np.repeat(offsets_of(lengths)[:-1], depths)
+        return edges, lengths, places
+
+    def spell(self, symbols: np.ndarray) -> Decisions:
+        """The decisions that lead to each symbol."""
         lengths = np.diff(self.offsets).take(symbols)
         steps = ranges(self.offsets.take(symbols), lengths)
-        return Decisions(events, lengths, self.nodes.take(steps), self.bits.take(steps))
+        return Decisions(lengths, self.nodes.take(steps), self.bits.take(steps))

@@ -1,6 +1,6 @@
 """Scoring text by online logistic context mixing, as strong compressors do (Mahoney, "Data Compression Explained").
 
-Five predictors count, over the whole training corpus, how each yes-or-no decision of a text went in a hashed context.
+Five predictors count, over the whole training corpus, how each yes-or-no decision of a text went in its context.
 A mixer adds their log-odds with one of many weight sets, gated by how much evidence the longest contexts have, and an
 adaptive map refines the sum. Both learn by online gradient steps. While a document is scored, a last mixer keeps
 learning from the part already read, and starts afresh for the next document. No decision is predicted from itself or
@@ -8,43 +8,35 @@ from later text, so a score is a true probability, and its negative base-2 logar
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.arrays import offsets_of, ranges
-from marquee.llm.batches import Columns, map_partitions, share, text_slices, with_text_results
-from marquee.llm.bit_contexts import (
-    CONTEXTS,
-    ORDER_CONTEXTS,
-    WORD_CONTEXT,
-    Decisions,
-    PrefixCode,
-    count_events,
-    events_of,
-    symbols_of,
-)
-from marquee.llm.corpus import whole_text
+from marquee.llm.arrays import offsets_of, owners_of, ranges
+from marquee.llm.batches import Columns, map_partitions, struct_udf, text_slices, with_text_results
+from marquee.llm.bit_contexts import PREDICTORS, PrefixCode, events_of, symbols_of
+from marquee.llm.context_counts import ContextCounts, Counters, answer_counts, count_events, missing_contexts
+from marquee.llm.corpus import spare_name, whole_text, with_fields, with_results
 from marquee.llm.sampling import sample_excerpts
 
 # The last mixer weighs four sums: of the two shortest contexts, the two longer ones, the word, and the map.
 ONLINE_INPUTS = (slice(0, 2), slice(2, 4), slice(4, 5), slice(5, 6))
 
 _RESULT = "score double, n_bytes bigint, bits_per_byte double"
-_SEGMENTS = "segment int, counts binary"
+_WANTED = "key bigint, context bigint"
 
 _PRIOR = 0.4
 _EVIDENCE_LEVELS = 16
 _MAP_BUCKETS = 32
 _SLICE_BYTES = 1 << 20
 _EVENTS_PER_STEP = 8192
-_SEGMENT_COUNTERS = 1 << 12
 
 _TRAINING_DECISIONS_PER_STEP = 2048
 _MIXER_RATE = 0.05
@@ -73,6 +65,51 @@ def _chance_of_one(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
+@dataclass(frozen=True)
+class _Opinions:
+    """One predictor's log-odds and evidence for the decisions of some events, and where each event's start."""
+
+    starts: np.ndarray
+    log_odds: np.ndarray
+    evidence: np.ndarray
+
+    @classmethod
+    def of(cls, code: PrefixCode, counters: Sequence[Counters], pairs: np.ndarray, own: int = 0) -> "_Opinions":
+        """Look up each different pair once. `own` is taken off the count of every answer given."""
+        numbers, different = pd.factorize(pairs, sort=True)
+        offsets, symbols = offsets_of(code.depths_of(different)), np.argsort(code.ranks)
+        log_odds, evidence = np.empty(offsets[-1], np.float32), np.empty(offsets[-1], np.uint8)
+        for step in _steps(len(different), _EVENTS_PER_STEP):
+            counts = answer_counts(code, counters, different[step])
+            if own:
+                bits = code.spell(symbols[different[step] & 255]).bits
+                counts = np.maximum(counts - own * np.stack([1 - bits, bits]).T, 0)
+            rows = slice(offsets[step.start], offsets[step.start] + len(counts))
+            log_odds[rows], evidence[rows] = _log_odds(counts), _evidence(counts)
+        return cls(offsets.take(numbers), log_odds, evidence)
+
+
+def _inputs(
+    opinions: Sequence[_Opinions], chosen: slice | np.ndarray, lengths: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """For the decisions of the chosen events, each predictor's log-odds, and the weight sets that mix them."""
+    rows = [(each, ranges(each.starts[chosen], lengths)) for each in opinions]
+    gates = Mixer.gates([each.evidence.take(places) for each, places in rows[-2:]])
+    return [each.log_odds.take(places) for each, places in rows], gates
+
+
+def _training_steps(
+    code: PrefixCode, opinions: Sequence[_Opinions], events: np.ndarray, order: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The inputs, weight sets, nodes and answers of the events in this order, a few decisions at a time."""
+    for some in _steps(len(order), _EVENTS_PER_STEP):
+        decisions = code.spell(symbols_of(events[order[some]]))
+        inputs, gates = _inputs(opinions, order[some], decisions.lengths)
+        columns = np.stack(inputs), gates, decisions.nodes, decisions.bits
+        for step in _steps(len(gates), _TRAINING_DECISIONS_PER_STEP):
+            yield tuple(column[..., step] for column in columns)
+
+
 @dataclass(frozen=True)
 class Mixer:
     """The weight sets, and the map that corrects their output by the node of the code and its own size."""
@@ -91,22 +128,19 @@ class Mixer:
         return nodes * _MAP_BUCKETS + (2 * mixed + _MAP_BUCKETS / 2).clip(0, _MAP_BUCKETS - 1).astype(np.intp)
 
     @classmethod
-    def fit(cls, decisions: Decisions, counts: np.ndarray, table_bits: int) -> "Mixer":
-        """Read the decisions once, taking an AdaGrad step after every few.
+    def fit(cls, code: PrefixCode, counters: Sequence[Counters], events: np.ndarray) -> "Mixer":
+        """Read the events once, taking an AdaGrad step after every few.
 
         Each decision's own count is taken out of its counters first. Otherwise the mixer would learn to trust rare
         contexts, which are always right about the text that they were counted from.
         """
-        weights = np.full((len(CONTEXTS), _EVIDENCE_LEVELS**2), 1 / len(CONTEXTS), np.float32)
+        weights = np.full((PREDICTORS, _EVIDENCE_LEVELS**2), 1 / PREDICTORS, np.float32)
         corrections = np.zeros(256 * _MAP_BUCKETS, np.float32)
         weight_squares, correction_squares = np.ones_like(weights), np.ones_like(corrections)
-        slots = np.stack([decisions.slots(context, table_bits).astype(np.int32) for context in CONTEXTS])
-        for step in _steps(len(decisions.bits), _TRAINING_DECISIONS_PER_STEP):
-            bits = decisions.bits[step]
-            others = np.maximum(counts.take(slots[:, step], axis=0) - np.eye(2, dtype=np.float32)[bits], 0)
-            inputs, gates = _log_odds(others), cls.gates(_evidence(others))
+        opinions = [_Opinions.of(code, counters, pairs, own=1) for pairs in code.pairs(events)]
+        for inputs, gates, nodes, bits in _training_steps(code, opinions, events, np.arange(len(events))):
             mixed = (weights[:, gates] * inputs).sum(axis=0)
-            cells = cls.cells(mixed, decisions.nodes[step])
+            cells = cls.cells(mixed, nodes)
 
             slopes = (bits - _chance_of_one(mixed)) * inputs
             gradient = np.stack([np.bincount(gates, slope, weights.shape[1]) for slope in slopes])
@@ -139,25 +173,22 @@ def _read_online(terms: np.ndarray, rows: np.ndarray, offsets: np.ndarray, gains
 
 
 @dataclass(frozen=True)
-class MixingModel:
-    """A trained model: five bytes for each of the 2 ** `table_bits` counters, whatever the size of the corpus."""
+class Scorer:
+    """A model as one task has it. Between them, the `counters` must hold all known contexts of the texts it scores."""
 
     code: PrefixCode
-    table_bits: int
-    log_odds: np.ndarray
-    evidence: np.ndarray
+    counters: Sequence[Counters]
     mixer: Mixer
 
     def _terms(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per decision, the parts of the log-odds of the answer given; and where each event's decisions start."""
         offsets = offsets_of(np.diff(self.code.offsets).take(symbols_of(events)))
         terms = np.empty((offsets[-1], len(ONLINE_INPUTS)), np.float32)
+        opinions = [_Opinions.of(self.code, self.counters, pairs) for pairs in self.code.pairs(events)]
         for step in _steps(len(events), _EVENTS_PER_STEP):
-            decisions = self.code.spell(events[step])
-            slots = [decisions.slots(context, self.table_bits) for context in CONTEXTS]
-            gates = Mixer.gates([self.evidence.take(each) for each in slots[-2:]])
-            weighted = zip(self.mixer.weights, slots, strict=True)
-            parts = [weights.take(gates) * self.log_odds.take(each) for weights, each in weighted]
+            decisions = self.code.spell(symbols_of(events[step]))
+            inputs, gates = _inputs(opinions, step, decisions.lengths)
+            parts = [weights.take(gates) * each for weights, each in zip(self.mixer.weights, inputs, strict=True)]
             parts.append(self.mixer.corrections.take(Mixer.cells(sum(parts), decisions.nodes)))
             signs, start = (2 * decisions.bits - 1).astype(np.float32), offsets[step.start]
             for column, members in enumerate(ONLINE_INPUTS):
@@ -180,80 +211,66 @@ class MixingModel:
         return {"score": -nats / math.log(10), "n_bytes": sizes, "bits_per_byte": nats / math.log(2) / sizes}
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """Counts in as few bytes each as the largest needs, followed by that width."""
-    narrow = counts.astype(np.min_scalar_type(counts.max()))
-    return narrow.tobytes() + bytes([narrow.itemsize])
-
-
-def _unpacked(counts: bytes) -> np.ndarray:
-    return np.frombuffer(counts[:-1], f"u{counts[-1]}").astype(np.int64)
-
-
-def _count_decisions(code: PrefixCode, table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """One partition's counters, in segments."""
-    counts = np.zeros(2 << table_bits, np.int64)
-    for batch in batches:
-        for rows in text_slices(batch["text"], 2 * _SLICE_BYTES):
-            events, _ = events_of(batch["text"][rows])
-            for nested_contexts in (ORDER_CONTEXTS, [WORD_CONTEXT]):
-                different, repeats = count_events(events, nested_contexts[-1])
-                for step in _steps(len(different), _EVENTS_PER_STEP):
-                    decisions = code.spell(different[step])
-                    weights = np.repeat(repeats[step], decisions.lengths)
-                    for context in nested_contexts:
-                        np.add.at(counts, 2 * decisions.slots(context, table_bits) + decisions.bits, weights)
-    segments = counts.reshape(-1, min(_SEGMENT_COUNTERS, len(counts)))
-    used = np.flatnonzero(segments.any(axis=1))
-    yield {"segment": used, "counts": [_packed(segments[segment]) for segment in used]}
-
-
-def _add_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Add up the counters as they stream by, so that memory does not depend on the number of partitions."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for segment, counts in zip(batch["segment"].to_pylist(), batch["counts"], strict=True):
-            sums[segment] = sums.get(segment, 0) + _unpacked(counts.as_py())
-    yield {"segment": list(sums), "counts": list(map(_packed, sums.values()))}
-
+@dataclass(frozen=True)
+class MixingModel:
+    """A trained model. Its counts grow with the corpus and stay spread over the cluster."""
 
-def _corpus_counts(docs: DataFrame, code: PrefixCode, table_bits: int) -> np.ndarray:
-    """How often each counter (row) saw each answer (column) in all texts."""
-    texts = docs.select(whole_text().alias("text"))
-    by_partition = map_partitions(texts, partial(_count_decisions, code, table_bits), _SEGMENTS)
-    segments = map_partitions(by_partition.repartition("segment"), _add_segments, _SEGMENTS).toArrow()
-    counts = np.zeros(2 << table_bits, np.float32)
-    for segment, part in zip(segments["segment"].to_pylist(), segments["counts"], strict=True):
-        counts[segment * _SEGMENT_COUNTERS : (segment + 1) * _SEGMENT_COUNTERS] = _unpacked(part.as_py())
-    return counts.reshape(-1, 2)
+    code: PrefixCode
+    counts: ContextCounts
+    mixer: Mixer
 
 
 def train_mixing_model(
-    docs: DataFrame, *, table_bits: int = 22, sample_documents: int = 1500, excerpt_chars: int = 400
+    docs: DataFrame, *, common_counts: int = 1 << 22, sample_documents: int = 1500, excerpt_chars: int = 400
 ) -> MixingModel:
     """Count the decisions of all texts, repeated rows as often as they occur, then fit the mixer to the counts.
 
     The mixer, a logistic classifier of some thousand weights, and the prefix code are fitted on at most
     `excerpt_chars` characters from anywhere in at most `sample_documents` texts. Without rows, all bytes are equally
-    likely.
+    likely. `common_counts` only divides the work between the broadcast and the join; no score depends on it.
     """
-    if not 8 <= table_bits <= 28:
-        raise ValueError("table_bits must be from 8 to 28")
     excerpts = sample_excerpts(docs.select(F.lit("").alias("label"), "text"), sample_documents, excerpt_chars)
     events, offsets = events_of(pa.array([text for _, text in excerpts], pa.string()))
     # An excerpt stops at an arbitrary place, so its last space and its end teach nothing.
     events = events[ranges(offsets[:-1], np.maximum(np.diff(offsets) - 2, 0))]
     code = PrefixCode.fit(symbols_of(events))
-    counts = _corpus_counts(docs, code, table_bits)
-    mixer = Mixer.fit(code.spell(events), counts, table_bits)
-    return MixingModel(code, table_bits, _log_odds(counts), _evidence(counts), mixer)
+    counts = ContextCounts.of(count_events(docs), code, common_counts)
+    missing = list(missing_contexts(counts.common.value, events, np.zeros(len(events), int), np.zeros(1, int)))
+    wanted = docs.sparkSession.createDataFrame(pa.concat_tables(map(pa.table, missing)) if missing else [], _WANTED)
+    counters = [counts.common.value, Counters.of(counts.fetch(wanted).toArrow())]
+    return MixingModel(code, counts, Mixer.fit(code, counters, events))
+
+
+def _wanted_by_texts(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        for rows in text_slices(batch["text"], _SLICE_BYTES):
+            events, offsets = events_of(batch["text"][rows])
+            keys = batch["key"][rows].to_numpy()
+            yield from missing_contexts(common.value, events, owners_of(np.diff(offsets)), keys)
 
 
 def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
     """Add `score`, the log10 probability of the whole text, its number of symbols `n_bytes`, and `bits_per_byte`.
 
     Case of A-Z and the kind and amount of white space are not scored. A null or blank text is just an end, one
-    symbol. Rows are scored one by one, so null or repeated ids make no difference. Nothing is shuffled.
+    symbol. Rows are scored one by one, so null or repeated ids make no difference. Unless all contexts are common,
+    the texts are shuffled once, to meet the counts of their other contexts.
     """
-    shared = share(docs.sparkSession, model)
-    return with_text_results(docs, lambda texts: shared.value.score(texts), _RESULT, _SLICE_BYTES)
+    code, common, mixer = model.code, model.counts.common, model.mixer
+
+    def score(texts: pa.Array, *joined: Counters) -> Columns:
+        return Scorer(code, [common.value, *joined], mixer).score(texts)
+
+    def score_with_joined(texts: pa.Array, joined: pa.Array) -> Iterator[Columns]:
+        for rows in text_slices(texts, _SLICE_BYTES):
+            yield score(texts[rows], Counters.of(pa.Table.from_struct_array(joined[rows].flatten())))
+
+    if model.counts.all_common:
+        return with_text_results(docs, score, _RESULT, _SLICE_BYTES)
+    # Different texts with the same hash only get some rows that they do not need.
+    key, rare = F.xxhash64(whole_text()), spare_name(docs, "_rare")
+    texts = docs.select(key.alias("key"), whole_text().alias("text"))
+    found = model.counts.fetch(map_partitions(texts, partial(_wanted_by_texts, common), _WANTED))
+    by_text = found.groupBy("key").agg(F.collect_set(F.struct("context", "followers")).alias(rare))
+    results = struct_udf(docs.sparkSession, score_with_joined, _RESULT)(whole_text(), F.col(rare))
+    return with_fields(with_results(docs, key, by_text), results).drop(rare)

@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from marquee.llm import context_mixing
-from marquee.llm.bit_contexts import CONTEXTS, events_of, symbols_of
-from marquee.llm.context_mixing import ONLINE_INPUTS, Mixer, mixing_scores, train_mixing_model
+from marquee.llm.bit_contexts import contexts_of, events_of, symbols_of
+from marquee.llm.context_counts import Counters, answer_counts
+from marquee.llm.context_mixing import ONLINE_INPUTS, Mixer, Scorer, mixing_scores, train_mixing_model
 from marquee.llm.queries import lm_scores
 from marquee.llm.unigram import train_unigram_model, unigram_scores
 from tests.llm.support import corpus, lower_words_of, odd_rows, prose, sample_rows
@@ -28,12 +29,30 @@ def unigram_rows(documents: list[tuple], training: list[str]) -> list[dict]:
     return rows
 
 
+def scorer_of(model) -> Scorer:
+    return Scorer(model.code, [Counters.of(model.counts.table.toArrow())], model.mixer)
+
+
+def counts_of(model, text: str) -> np.ndarray:
+    all_pairs = model.code.pairs(events_of(pa.array([text]))[0])
+    return np.stack([answer_counts(model.code, model.counters, pairs) for pairs in all_pairs], axis=1)
+
+
+def plain_decisions(code, text: str):
+    symbols = "".join(f"{word} " for word in lower_words_of(text)).encode() + b"\n"
+    for place, symbol in enumerate(symbols):
+        before, path = symbols[:place], slice(*code.offsets[symbol : symbol + 2])
+        contexts = [*(before[-order:] for order in range(1, 5)), before.rpartition(b" ")[2]]
+        for node, bit in zip(code.nodes[path].tolist(), code.bits[path].tolist(), strict=True):
+            yield list(enumerate(contexts)), node, bit
+
+
 def score_one_by_one(model, text: str) -> float:
-    decisions = model.code.spell(events_of(pa.array([text]))[0])
-    all_slots = np.stack([decisions.slots(context, model.table_bits) for context in CONTEXTS], axis=1)
+    decisions, all_counts = model.code.spell(symbols_of(events_of(pa.array([text]))[0])), counts_of(model, text)
     gains, gradient, total = np.ones(len(ONLINE_INPUTS)), 0, 0.0
-    for nth, (slots, node, bit) in enumerate(zip(all_slots, decisions.nodes, decisions.bits, strict=True), 1):
-        inputs = model.mixer.weights[:, Mixer.gates(model.evidence[slots])] * model.log_odds[slots]
+    for nth, (counts, node, bit) in enumerate(zip(all_counts, decisions.nodes, decisions.bits, strict=True), 1):
+        gate = Mixer.gates(context_mixing._evidence(counts))
+        inputs = model.mixer.weights[:, gate] * context_mixing._log_odds(counts)
         inputs = np.append(inputs, model.mixer.corrections[Mixer.cells(sum(inputs), node)])
         inputs = np.array([inputs[members].sum() for members in ONLINE_INPUTS])
         chance_of_one = 1 / (1 + math.exp(-gains @ inputs))
@@ -51,7 +70,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return train_mixing_model(training, table_bits=18)
+    return scorer_of(train_mixing_model(training))
 
 
 def test_the_sample_has_exact_base_scores_and_compresses_well(spark, sample):
@@ -103,13 +122,44 @@ def test_familiar_text_costs_less_and_strange_text_gets_cheaper_as_it_goes_on(mo
 
 
 def test_the_model_does_not_depend_on_the_layout(training, model):
-    again = train_mixing_model(training.repartition(3), table_bits=18)
-    assert np.array_equal(again.log_odds, model.log_odds) and np.array_equal(again.mixer.weights, model.mixer.weights)
+    again = scorer_of(train_mixing_model(training.repartition(3)))
+    assert np.array_equal(again.counters[0].pairs, model.counters[0].pairs)
+    assert np.array_equal(again.counters[0].sums, model.counters[0].sums)
+    assert np.array_equal(again.mixer.weights, model.mixer.weights)
+
+
+def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(spark):
+    # Made-up noise, which has many different contexts.
+    *texts, unseen = ("".join(random.Random(n).choices("abcdefghijklmnopéд  ", k=500)) for n in range(41))
+    model = scorer_of(train_mixing_model(corpus(spark, enumerate(texts))))
+    decisions = (decision for text in texts for decision in plain_decisions(model.code, text))
+    seen = Counter((context, node, bit) for contexts, node, bit in decisions for context in contexts)
+    for text in (texts[0], unseen, "zzzzz 語"):
+        assert counts_of(model, text).tolist() == [
+            [[seen[context, node, 0], seen[context, node, 1]] for context in contexts]
+            for contexts, node, _ in plain_decisions(model.code, text)
+        ]
+
+
+def test_words_with_the_same_hash_are_told_apart_by_their_last_symbols():
+    events = events_of(pa.array(["kalomi kaloni"]))[0][[6, 13]] & np.uint64(2**40 - 1)
+    *_, (one, other) = contexts_of(events)
+    assert one != other
+
+
+@pytest.mark.parametrize("common_counts", [0, 300])
+def test_rare_contexts_count_the_same_when_they_are_joined(training, model, odd_docs, common_counts):
+    split = train_mixing_model(training, common_counts=common_counts)
+    assert len(split.counts.common.value.pairs) <= common_counts < len(model.counters[0].pairs)
+    rows = rows_of(mixing_scores(odd_docs, split))
+    assert len(rows) == len(odd_rows()) and {row["_rare"] for row in rows} == {"_rare"}
+    for row in rows:
+        assert row["score"] == model.score(pa.array([row["text"] or ""]))["score"][0]
 
 
 def test_odd_rows(odd_docs):
-    model = train_mixing_model(odd_docs, table_bits=16)
-    rows = rows_of(mixing_scores(odd_docs, model))
+    trained = train_mixing_model(odd_docs)
+    model, rows = scorer_of(trained), rows_of(mixing_scores(odd_docs, trained))
     assert len(rows) == len(odd_rows())
     for row in rows:
         assert row["n_bytes"] == sum(len(word.encode()) + 1 for word in lower_words_of(row["text"])) + 1
@@ -117,7 +167,7 @@ def test_odd_rows(odd_docs):
 
 
 def test_without_training_text_all_bytes_are_equally_likely(spark, no_docs):
-    model, unigrams = train_mixing_model(no_docs, table_bits=10), train_unigram_model(no_docs)
+    model, unigrams = train_mixing_model(no_docs), train_unigram_model(no_docs)
     (row,) = rows_of(unigram_scores(mixing_scores(corpus(spark, [(1, "ab")]), model), unigrams))
     assert (row["bits_per_byte"], row["n_known"], row["base_score"]) == (pytest.approx(8), 0, 0)
     assert rows_of(unigram_scores(mixing_scores(no_docs, model), unigrams)) == []
