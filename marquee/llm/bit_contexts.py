@@ -106,10 +106,10 @@ class PrefixCode:
     forks: np.ndarray
 
     @classmethod
-    def fit(cls, symbols: np.ndarray) -> "PrefixCode":
-        """The code that suits these symbols. Nodes are numbered from the root, 0, by falling use."""
+    def fit(cls, counts: np.ndarray) -> "PrefixCode":
+        """The code that suits these counts of all 256 symbols. Nodes are numbered from the root, 0, by falling use."""
         paths: list[list[tuple[int, int]]] = [[] for _ in range(256)]
-        trees = [(int(count) + 1, [symbol]) for symbol, count in enumerate(np.bincount(symbols, minlength=256))]
+        trees = [(int(count) + 1, [symbol]) for symbol, count in enumerate(counts)]
         heapq.heapify(trees)
         corners = np.empty((255, 3), np.intp)
         for node in reversed(range(255)):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.arrays import changes, offsets_of
 from marquee.llm.batches import Columns, map_partitions, share, text_slices
-from marquee.llm.bit_contexts import PrefixCode, contexts_of, events_of
+from marquee.llm.bit_contexts import HISTORY, PrefixCode, contexts_of, events_of
 from marquee.llm.corpus import whole_text
 from marquee.operators.joins import lookup
 from marquee.sources.scratch import materialize
@@ -105,6 +105,13 @@ def count_events(docs: DataFrame) -> DataFrame:
     return materialize(parts.groupBy(F.col("key").alias("event")).agg(F.sum("count").alias("count")))
 
 
+def count_symbols(events: DataFrame) -> np.ndarray:
+    """How often each of the 256 symbols occurs, from the result of `count_events`."""
+    symbol = F.shiftright("event", 8 * HISTORY).bitwiseAND(255)
+    counts = dict(events.groupBy(symbol).agg(F.sum("count")).collect())
+    return np.array([counts.get(symbol, 0) for symbol in range(256)])
+
+
 def missing_contexts(common: Counters, events: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> Iterator[Columns]:
     """Each `context` of the events that is not common, once per `key`. `owners` are the events' places in `keys`."""
     numbers, different = pd.factorize(events, size_hint=len(events) // 4 + 1)

@@ -2,9 +2,10 @@
 
 Five predictors count, over the whole training corpus, how each yes-or-no decision of a text went in its context.
 A mixer adds their log-odds with one of many weight sets, gated by how much evidence the longest contexts have, and an
-adaptive map refines the sum. Both learn by online gradient steps. While a document is scored, a last mixer keeps
-learning from the part already read, and starts afresh for the next document. No decision is predicted from itself or
-from later text, so a score is a true probability, and its negative base-2 logarithm the size of the compressed text.
+adaptive map refines the sum. Both learn by online gradient steps, from all training text in shards that are averaged.
+While a document is scored, a last mixer keeps learning from the part already read, and starts afresh for the next
+document. No decision is predicted from itself or from later text, so a score is a true probability, and its negative
+base-2 logarithm the size of the compressed text.
 """
 
 import math
@@ -22,22 +23,32 @@ from pyspark.sql import functions as F
 from marquee.llm.arrays import offsets_of, owners_of, ranges
 from marquee.llm.batches import Columns, map_partitions, struct_udf, text_slices, with_text_results
 from marquee.llm.bit_contexts import PREDICTORS, PrefixCode, events_of, symbols_of
-from marquee.llm.context_counts import ContextCounts, Counters, answer_counts, count_events, missing_contexts
+from marquee.llm.context_counts import (
+    ContextCounts,
+    Counters,
+    answer_counts,
+    count_events,
+    count_symbols,
+    missing_contexts,
+)
 from marquee.llm.corpus import spare_name, whole_text, with_fields, with_results
-from marquee.llm.sampling import sample_excerpts
+from marquee.sources.scratch import materialize
 
 # The last mixer weighs four sums: of the two shortest contexts, the two longer ones, the word, and the map.
 ONLINE_INPUTS = (slice(0, 2), slice(2, 4), slice(4, 5), slice(5, 6))
 
 _RESULT = "score double, n_bytes bigint, bits_per_byte double"
 _WANTED = "key bigint, context bigint"
+_LEARNED = "place int, value double, uses double"
 
 _PRIOR = 0.4
 _EVIDENCE_LEVELS = 16
+_GATES = _EVIDENCE_LEVELS**2
 _MAP_BUCKETS = 32
 _SLICE_BYTES = 1 << 20
 _EVENTS_PER_STEP = 8192
 
+_SHARD_EVENTS = 1 << 19
 _TRAINING_DECISIONS_PER_STEP = 2048
 _MIXER_RATE = 0.05
 _MAP_RATE = 0.05
@@ -99,23 +110,47 @@ def _inputs(
 
 
 def _training_steps(
-    code: PrefixCode, opinions: Sequence[_Opinions], events: np.ndarray, order: np.ndarray
+    code: PrefixCode, opinions: Sequence[_Opinions], events: np.ndarray, amounts: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """The inputs, weight sets, nodes and answers of the events in this order, a few decisions at a time."""
+    """The inputs, weight sets, nodes, answers and amounts of all events, shuffled, a few decisions at a time.
+
+    An amount above 1 is read in equal pieces at different times, so that no event outweighs the rest of its step.
+    """
+    pieces = np.ceil(amounts).astype(np.int64)
+    order, sizes = np.random.default_rng(0).permutation(owners_of(pieces)), (amounts / pieces).astype(np.float32)
     for some in _steps(len(order), _EVENTS_PER_STEP):
         decisions = code.spell(symbols_of(events[order[some]]))
         inputs, gates = _inputs(opinions, order[some], decisions.lengths)
-        columns = np.stack(inputs), gates, decisions.nodes, decisions.bits
+        columns = np.stack(inputs), gates, decisions.nodes, decisions.bits, sizes[order[some]].repeat(decisions.lengths)
         for step in _steps(len(gates), _TRAINING_DECISIONS_PER_STEP):
             yield tuple(column[..., step] for column in columns)
 
 
 @dataclass(frozen=True)
 class Mixer:
-    """The weight sets, and the map that corrects their output by the node of the code and its own size."""
+    """The weight sets, and the map that corrects their output by the node of the code and its own size.
+
+    `values` has both end to end, and `uses` tells from how many decisions each value was learned.
+    """
+
+    values: np.ndarray
+    uses: np.ndarray
+
+    @classmethod
+    def untrained(cls) -> "Mixer":
+        """Equal weights and no corrections."""
+        values = np.append(np.full(PREDICTORS * _GATES, 1 / PREDICTORS), np.zeros(256 * _MAP_BUCKETS))
+        return cls(values.astype(np.float32), np.zeros(len(values)))
+
+    @property
+    def weights(self) -> np.ndarray:
+        """Each predictor's (row) weight in each set (column)."""
+        return self.values[: PREDICTORS * _GATES].reshape(PREDICTORS, _GATES)
 
-    weights: np.ndarray
-    corrections: np.ndarray
+    @property
+    def corrections(self) -> np.ndarray:
+        """The entries of the map."""
+        return self.values[PREDICTORS * _GATES :]
 
     @staticmethod
     def gates(evidence: np.ndarray) -> np.ndarray:
@@ -128,29 +163,31 @@ class Mixer:
         return nodes * _MAP_BUCKETS + (2 * mixed + _MAP_BUCKETS / 2).clip(0, _MAP_BUCKETS - 1).astype(np.intp)
 
     @classmethod
-    def fit(cls, code: PrefixCode, counters: Sequence[Counters], events: np.ndarray) -> "Mixer":
-        """Read the events once, taking an AdaGrad step after every few.
+    def fit(cls, code: PrefixCode, counters: Sequence[Counters], events: np.ndarray, amounts: np.ndarray) -> "Mixer":
+        """Read the events once, each weighted by its amount, taking an AdaGrad step after every few.
 
         Each decision's own count is taken out of its counters first. Otherwise the mixer would learn to trust rare
         contexts, which are always right about the text that they were counted from.
         """
-        weights = np.full((PREDICTORS, _EVIDENCE_LEVELS**2), 1 / PREDICTORS, np.float32)
-        corrections = np.zeros(256 * _MAP_BUCKETS, np.float32)
+        mixer, gate_uses = cls.untrained(), np.zeros(_GATES)
+        weights, corrections, cell_uses = mixer.weights, mixer.corrections, np.zeros(len(mixer.corrections))
         weight_squares, correction_squares = np.ones_like(weights), np.ones_like(corrections)
         opinions = [_Opinions.of(code, counters, pairs, own=1) for pairs in code.pairs(events)]
-        for inputs, gates, nodes, bits in _training_steps(code, opinions, events, np.arange(len(events))):
-            mixed = (weights[:, gates] * inputs).sum(axis=0)
+        for inputs, gates, nodes, bits, sizes in _training_steps(code, opinions, events, amounts):
+            mixed = (weights.take(gates, axis=1) * inputs).sum(axis=0)
             cells = cls.cells(mixed, nodes)
+            gate_uses += np.bincount(gates, sizes, _GATES)
+            cell_uses += np.bincount(cells, sizes, len(corrections))
 
-            slopes = (bits - _chance_of_one(mixed)) * inputs
+            slopes = sizes * (bits - _chance_of_one(mixed)) * inputs
             gradient = np.stack([np.bincount(gates, slope, weights.shape[1]) for slope in slopes])
             weight_squares += gradient**2
             weights += _MIXER_RATE * gradient / np.sqrt(weight_squares)
 
-            gradient = np.bincount(cells, bits - _chance_of_one(mixed + corrections[cells]), len(corrections))
+            gradient = np.bincount(cells, sizes * (bits - _chance_of_one(mixed + corrections[cells])), len(corrections))
             correction_squares += gradient**2
             corrections += _MAP_RATE * gradient / np.sqrt(correction_squares)
-        return cls(weights, corrections)
+        return cls(mixer.values, np.append(np.tile(gate_uses, PREDICTORS), cell_uses))
 
 
 def _read_online(terms: np.ndarray, rows: np.ndarray, offsets: np.ndarray, gains: np.ndarray) -> np.ndarray:
@@ -220,25 +257,55 @@ class MixingModel:
     mixer: Mixer
 
 
-def train_mixing_model(
-    docs: DataFrame, *, common_counts: int = 1 << 22, sample_documents: int = 1500, excerpt_chars: int = 400
-) -> MixingModel:
-    """Count the decisions of all texts, repeated rows as often as they occur, then fit the mixer to the counts.
+def _wanted_by_shards(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        owners, keys = pd.factorize(batch["shard"].to_numpy())
+        yield from missing_contexts(common.value, batch["event"].to_numpy().view(np.uint64), owners, keys)
+
+
+def _train_mixer(events: DataFrame, symbols: int, code: PrefixCode, counts: ContextCounts) -> Mixer:
+    """Fit a mixer to each shard of the counted events, and average every value by its uses.
 
-    The mixer, a logistic classifier of some thousand weights, and the prefix code are fitted on at most
-    `excerpt_chars` characters from anywhere in at most `sample_documents` texts. Without rows, all bytes are equally
-    likely. `common_counts` only divides the work between the broadcast and the join; no score depends on it.
+    Each occurrence goes to exactly one shard: a frequent event is divided among many. `unit` equal occurrences are
+    read as one, so the work follows the number of different events.
+    """
+    unit, common = max(1, symbols // max(events.count(), _SHARD_EVENTS)), counts.common
+    pieces = F.ceil(F.col("count") / unit)
+    shards = max(1, math.ceil(events.agg(F.zeroifnull(F.sum(pieces))).first()[0] / _SHARD_EVENTS))
+    spread = events.withColumn("parts", F.least(pieces, F.lit(shards)))
+    dealt = spread.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        F.pmod(F.hash("event") + F.col("part"), F.lit(shards)).alias("shard"),
+        "event",
+        F.expr("(count + part) div parts").alias("count"),
+    )
+    found = counts.fetch(map_partitions(dealt, partial(_wanted_by_shards, common), _WANTED))
+
+    def fit_shard(shard: pa.Table, joined: pa.Table) -> pa.Table:
+        shard = shard.sort_by("event")
+        read, amounts = shard["event"].to_numpy().view(np.uint64), shard["count"].to_numpy() / unit
+        fitted = Mixer.fit(code, [common.value, Counters.of(joined)], read, amounts)
+        used = np.flatnonzero(fitted.uses).astype(np.int32)
+        return pa.table({"place": used, "value": fitted.values[used].astype(float), "uses": fitted.uses[used] * unit})
+
+    rare = found.limit(0) if counts.all_common else found
+    learned = materialize(dealt.groupBy("shard").cogroup(rare.groupBy("key")).applyInArrow(fit_shard, _LEARNED))
+    mixer, mean = Mixer.untrained(), F.sum(F.col("value") * F.col("uses")) / F.sum("uses")
+    for place, value, uses in learned.groupBy("place").agg(mean, F.sum("uses")).collect():
+        mixer.values[place], mixer.uses[place] = value, uses
+    return mixer
+
+
+def train_mixing_model(docs: DataFrame, *, common_counts: int = 1 << 22) -> MixingModel:
+    """Learn the prefix code, the counts and the mixer from all texts, repeated rows as often as they occur.
+
+    Without rows, all bytes are equally likely. `common_counts` only divides the work between the broadcast and the
+    join; no score depends on it.
     """
-    excerpts = sample_excerpts(docs.select(F.lit("").alias("label"), "text"), sample_documents, excerpt_chars)
-    events, offsets = events_of(pa.array([text for _, text in excerpts], pa.string()))
-    # An excerpt stops at an arbitrary place, so its last space and its end teach nothing.
-    events = events[ranges(offsets[:-1], np.maximum(np.diff(offsets) - 2, 0))]
-    code = PrefixCode.fit(symbols_of(events))
-    counts = ContextCounts.of(count_events(docs), code, common_counts)
-    missing = list(missing_contexts(counts.common.value, events, np.zeros(len(events), int), np.zeros(1, int)))
-    wanted = docs.sparkSession.createDataFrame(pa.concat_tables(map(pa.table, missing)) if missing else [], _WANTED)
-    counters = [counts.common.value, Counters.of(counts.fetch(wanted).toArrow())]
-    return MixingModel(code, counts, Mixer.fit(code, counters, events))
+    events = count_events(docs)
+    symbols = count_symbols(events)
+    code = PrefixCode.fit(symbols)
+    counts = ContextCounts.of(events, code, common_counts)
+    return MixingModel(code, counts, _train_mixer(events, int(symbols.sum()), code, counts))
 
 
 def _wanted_by_texts(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

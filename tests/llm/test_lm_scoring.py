@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from marquee.llm import context_mixing
-from marquee.llm.bit_contexts import contexts_of, events_of, symbols_of
+from marquee.llm.bit_contexts import PrefixCode, contexts_of, events_of, symbols_of
 from marquee.llm.context_counts import Counters, answer_counts
 from marquee.llm.context_mixing import ONLINE_INPUTS, Mixer, Scorer, mixing_scores, train_mixing_model
 from marquee.llm.queries import lm_scores
@@ -157,6 +157,20 @@ def test_rare_contexts_count_the_same_when_they_are_joined(training, model, odd_
         assert row["score"] == model.score(pa.array([row["text"] or ""]))["score"][0]
 
 
+def test_code_mixer_and_map_learn_from_all_text(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_SHARD_EVENTS", 5000)
+    texts = [*(prose(n, 5) for n in range(2000)), prose(0, 500) + " жжж"]
+    model = train_mixing_model(corpus(spark, enumerate(texts)))
+    symbols = symbols_of(events_of(pa.array(texts))[0])
+    assert np.array_equal(model.code.nodes, PrefixCode.fit(np.bincount(symbols, minlength=256)).nodes)
+    nodes = model.code.spell(symbols).nodes
+    weight_uses, map_uses = np.split(model.mixer.uses, [model.mixer.weights.size])
+    assert weight_uses.reshape(model.mixer.weights.shape).sum(axis=1) == pytest.approx(len(nodes), abs=0.5)
+    assert map_uses.reshape(256, -1).sum(axis=1) == pytest.approx(np.bincount(nodes, minlength=256), abs=0.5)
+    last_node = model.code.spell(np.array(["ж".encode()[0]])).nodes[-1]
+    assert model.mixer.corrections.reshape(256, -1)[last_node].any()
+
+
 def test_odd_rows(odd_docs):
     trained = train_mixing_model(odd_docs)
     model, rows = scorer_of(trained), rows_of(mixing_scores(odd_docs, trained))
