@@ -17,19 +17,20 @@ def sample_excerpts(docs: DataFrame, documents: int, max_chars: int) -> list[tup
     Returns (label, excerpt) in a random order. An excerpt has at most `max_chars` characters. All choices are
     hashes of the text, so ids, row order and partitioning have no say. Rows with a null label are not drawn.
     """
-    labelled = docs.where(F.col("label").isNotNull())
-    sizes = labelled.groupBy("label").count().limit(MAX_LABELS + 1).collect()
+    labelled = (
+        docs.where(F.col("label").isNotNull())
+        .select("label", whole_text().alias("text"))
+        .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
+    )
+    # Copies share one draw, so a label's rate must follow its different texts, not its rows.
+    sizes = labelled.groupBy("label").agg(F.count_distinct("draw")).limit(MAX_LABELS + 1).collect()
     if len(sizes) > min(MAX_LABELS, documents):
         raise ValueError(f"There are more than {min(MAX_LABELS, documents)} different labels")
     if not sizes:
         return []
     quota = documents // len(sizes)
     size = F.create_map(*(F.lit(value) for entry in sizes for value in entry))[F.col("label")]
-    drawn = (
-        labelled.select("label", whole_text().alias("text"))
-        .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-        .where(F.col("draw") / _DRAWS < _OVERSAMPLING * quota / size)
-    )
+    drawn = labelled.where(F.col("draw") / _DRAWS < _OVERSAMPLING * quota / size)
     length = max_chars - F.pmod(F.hash("draw"), F.lit(max_chars * 3 // 4 + 1))
     start = F.pmod("draw", F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int")
     cut = F.col("text").substr(start + 1, length)

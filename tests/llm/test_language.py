@@ -71,6 +71,15 @@ def test_the_sample_is_bounded_and_ignores_ids_and_layout(labelled):
     assert sample_excerpts(docs.withColumn("doc_id", -F.col("doc_id")).repartition(3), 30, 50) == excerpts
 
 
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    different = [(lang, prose(n, 20, SYLLABLES[lang])) for lang, size in (("aa", 40), ("bb", 4)) for n in range(size)]
+    docs = spark.createDataFrame(different, "label string, text string")
+    copies = spark.createDataFrame([different[0], different[-1]] * 3000, docs.schema)
+    excerpts = sample_excerpts(docs.union(copies), 20, 50)
+    assert sorted(label for label, _ in excerpts) == ["aa"] * 10 + ["bb"] * 4
+    assert excerpts == sample_excerpts(docs, 20, 50)
+
+
 def test_odd_rows(spark, odd_docs, model):
     rows = rows_of(identify_languages(odd_docs, train_language_model(odd_docs, steps=20)))
     assert len(rows) == len(odd_rows())
