@@ -1,17 +1,27 @@
-"""Running a small Python helper over a text column, in Arrow batches."""
+"""Arrow batches of bounded size, and running a small Python helper over a text column in them."""
 
 from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Results become Arrow data after this many texts, which keeps few Python objects alive at a time.
 _TEXTS_PER_CHUNK = 64
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Spark's default batch is sized for short rows. A session that has set its own size keeps it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def map_texts(texts: Column | str, helper: Callable[[str], Any], result_type: pa.DataType) -> Column:
     """The helper's result for every text; null stays null. Structs are returned as tuples."""
 

@@ -13,21 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marquee.functions.arrow import BATCH_BYTES, bound_batches
 from marquee.llm.corpus import whole_text, with_fields
 
-BATCH_BYTES = 4 << 20
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 Columns = Mapping[str, Any]
 
 
-def _bound_batches(spark: SparkSession) -> None:
-    """Spark's default batch is sized for short rows. A session that has set its own size keeps it."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-
-
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
@@ -41,7 +32,7 @@ def text_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice
 
 def struct_udf(spark: SparkSession, kernel: Callable[..., Iterator[Columns]], schema: str) -> Callable[..., Column]:
     """An Arrow UDF from a kernel that yields the result columns for consecutive parts of its input."""
-    _bound_batches(spark)
+    bound_batches(spark)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
@@ -66,7 +57,7 @@ def map_partitions(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows, which the kernel yields column by column."""
-    _bound_batches(rows.sparkSession)
+    bound_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_record_batch(part, arrow_schema) for part in kernel(batches)), schema)
 

@@ -10,12 +10,13 @@ from itertools import product
 from statistics import fmean, pstdev
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import flag
 from marquee.models.classifiers import SEED, Boosting, Classifier, Examples, TrainRows
-from marquee.models.metrics import f1_per_variant
+from marquee.models.metrics import f1_per_variant, metrics
+from marquee.models.shared_boosting import Fit, Holdout, shared_confusion_counts
 from marquee.operators.ordering import with_position
 from marquee.session import side_by_side
 from marquee.sources.scratch import materialize
@@ -74,42 +75,73 @@ class Folds:
         """Cross-validate the trials, with all their fits running side by side.
 
         A trial is scored only once. Trials that differ only in the number of trees share one fit per fold, because
-        the first trees of a boosted model are the smaller model.
+        the first trees of a boosted model are the smaller model. While the rows fill only one partition, each fit is
+        a task's worth of work and runs on its own; beyond that, all fits share their passes over the rows.
         """
         families = defaultdict(list)
         for trial in sorted(set(trials) - set(self._scores), key=lambda trial: trial.settings.n_trees):
             families[_without_tree_count(trial)].append(trial)
         # The longest fits start first, so that none of them is left to run alone at the end.
         longest_first = sorted(families.values(), key=lambda family: -_tree_levels(family[-1]))
-        fits = [
-            partial(self._score_fold, self.rows_for(family[-1]), family, fold)
-            for family in longest_first
-            for fold in range(self.count)
-        ]
+        steps, by_rows = [], defaultdict(list)
+        for family in longest_first:
+            train, partition_rows = self.rows_for(family[-1]), family[-1].settings.partition_rows
+            if train.count > partition_rows:
+                by_rows[partition_rows, family[-1].inputs].append(family)
+            else:
+                steps += [partial(self._score_fold, train, family, fold) for fold in range(self.count)]
+        steps += [partial(self._score_together, alike) for alike in by_rows.values()]
         per_fold = defaultdict(list)
-        for scores in side_by_side(self.examples.rows.sparkSession, *fits):
-            for trial, score in scores.items():
+        for scores in side_by_side(self.examples.rows.sparkSession, *steps):
+            for trial, score in scores:
                 per_fold[trial].append(score)
         self._scores |= {trial: _over_folds(scores) for trial, scores in per_fold.items()}
         return [self._scores[trial] for trial in trials]
 
-    def _score_fold(self, train: TrainRows, family: list[Trial], fold: int) -> dict[Trial, FoldScore]:
-        """Fit the last and largest of some trials without one fold, and score each trial by its first trees."""
-        largest, is_held_out = family[-1], F.col("fold") == fold
-        reach = math.ceil(largest.share * train.count)
+    def _holdout(self, train: TrainRows, share: float, fold: int) -> Holdout:
+        reach, is_held_out = math.ceil(share * train.count), F.col("fold") == fold
         is_fitted = ~is_held_out & (F.col("position") < reach)
-        fitted = replace(train, rows=train.rows.where(is_fitted), count=reach - len(range(fold, reach, self.count)))
+        return Holdout(is_fitted, reach - len(range(fold, reach, self.count)), is_held_out)
+
+    def _score_fold(self, train: TrainRows, family: list[Trial], fold: int) -> list[tuple[Trial, FoldScore]]:
+        """Fit the last and largest of some trials without one fold, and score each trial by its first trees."""
+        largest = family[-1]
+        is_fitted, count, is_held_out = self._holdout(train, largest.share, fold)
+        fitted = replace(train, rows=train.rows.where(is_fitted), count=count)
         classifier = Classifier.fit_assembled(largest.settings, fitted)
-        tree_counts = [trial.settings.n_trees for trial in family]
-        staged = _staged_classes(classifier, train.rows.where(is_fitted | is_held_out), tree_counts)
-        scores = dict.fromkeys(family, FoldScore(0, 0.0, 0.0))
-        for row in f1_per_variant(staged.withColumn("held_out", is_held_out), F.col("classes"), ["held_out"]).collect():
-            trial = family[row.variant]
-            if row.held_out:
-                scores[trial] = scores[trial]._replace(held_out_f1=row.weighted_f1)
-            else:
-                scores[trial] = scores[trial]._replace(train_rows=row.row_count, train_f1=row.weighted_f1)
-        return scores
+        staged = _staged_classes(classifier, train.rows.where(is_fitted | is_held_out), _tree_counts(family))
+        found = f1_per_variant(staged.withColumn("held_out", is_held_out), F.col("classes"), ["held_out"])
+        return _fold_scores(family, found.collect())
+
+    def _score_together(self, families: list[list[Trial]]) -> list[tuple[Trial, FoldScore]]:
+        """Like `_score_fold` for all folds of some families with the same rows, in passes that all fits share."""
+        train = self.rows_for(families[0][-1])
+        subsets = list(product(sorted({family[-1].share for family in families}), range(self.count)))
+        runs = list(product(families, range(self.count)))
+        fits = [
+            Fit(subsets.index((family[-1].share, fold)), family[-1].settings, _tree_counts(family))
+            for family, fold in runs
+        ]
+        counts = shared_confusion_counts(train, [self._holdout(train, *subset) for subset in subsets], fits)
+        by_fit = defaultdict(list)
+        for row in counts.select("fit", "variant", "held_out", *metrics("row_count", "weighted_f1")).collect():
+            by_fit[row.fit].append(row)
+        return [score for number, (family, _) in enumerate(runs) for score in _fold_scores(family, by_fit[number])]
+
+
+def _fold_scores(family: list[Trial], found: Iterable[Row]) -> list[tuple[Trial, FoldScore]]:
+    scores = dict.fromkeys(family, FoldScore(0, 0.0, 0.0))
+    for row in found:
+        trial = family[row.variant]
+        if row.held_out:
+            scores[trial] = scores[trial]._replace(held_out_f1=row.weighted_f1)
+        else:
+            scores[trial] = scores[trial]._replace(train_rows=row.row_count, train_f1=row.weighted_f1)
+    return list(scores.items())
+
+
+def _tree_counts(family: list[Trial]) -> list[int]:
+    return [trial.settings.n_trees for trial in family]
 
 
 def _without_tree_count(trial: Trial) -> Trial:
