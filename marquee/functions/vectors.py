@@ -1,10 +1,14 @@
 """Fixed-length vectors, held as array columns in Spark and as matrices inside tasks."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NUMBERS_PER_PIECE = 1 << 17
+
 
 def finite_or_null(vector: Column | str, length: int) -> Column:
     """The vector if it holds exactly `length` finite numbers, else null."""
@@ -28,6 +32,12 @@ def unit_length(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda squares, element: squares + element * element, scaled)
 
 
+def in_pieces[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T], length: int) -> Iterator[T]:
+    """The same rows in order, never none and only so many at a time that a matrix of them takes about 1 MB."""
+    rows = max(1, _NUMBERS_PER_PIECE // max(1, length))
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def to_matrix(vectors: pa.Array, length: int) -> np.ndarray:
     """One matrix row per vector; a null vector gives zeros."""
     matrix = np.zeros((len(vectors), length))
@@ -46,7 +56,9 @@ def projected(vector: Column | str, centre: np.ndarray, axes: np.ndarray) -> Col
     """The coordinates of `vector - centre` along the columns of `axes`; a null vector counts as zeros."""
 
     def project(batch: pa.Array) -> pa.Array:
+        matrices = (to_matrix(piece, len(centre)) for piece in in_pieces([batch], len(centre)))
         # einsum treats every row alike, whereas the last bits of a blocked product depend on the row's place.
-        return from_matrix(np.einsum("ij,jk->ik", to_matrix(batch, len(centre)) - centre, axes))
+        parts = [np.einsum("ij,jk->ik", matrix - centre, axes) for matrix in matrices]
+        return from_matrix(np.vstack([np.empty((0, axes.shape[1])), *parts]))
 
     return F.arrow_udf(project, "array<double>")(vector)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.vectors import from_matrix, projected, to_matrix
+from marquee.functions.vectors import from_matrix, in_pieces, projected, to_matrix
 from marquee.operators.vector_sums import sum_vectors
 
 # A variance below this share of the mean square cannot be told from rounding error.
@@ -38,7 +38,7 @@ def moments(rows: DataFrame, vector: Column, length: int) -> Moments:
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((length + 1, length + 1))
-        for batch in batches:
+        for batch in in_pieces(batches, length):
             present = to_matrix(batch[0].drop_null(), length)
             extended = np.column_stack([np.ones(len(present)), present])
             total += extended.T @ extended

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.vectors import from_matrix, to_matrix
+from marquee.functions.arrow import bound_batches
+from marquee.functions.vectors import from_matrix, in_pieces, to_matrix
 
 
 def sum_vectors(
@@ -24,6 +25,7 @@ def sum_vectors(
     With `running_over`, there is a row for each key and value of that column, and it covers all of the key's rows
     up to that value.
     """
+    bound_batches(rows.sparkSession)
     steps = [*keys, running_over] if running_over else list(keys)
     vectors = rows.select(*steps, vector.alias("vector_sum"))
     counted = vectors.select(*steps, F.isnotnull("vector_sum").cast("bigint").alias("vector_count"), "vector_sum")
@@ -47,7 +49,7 @@ def _add_up_runs(
 ) -> Iterator[pa.RecordBatch]:
     """One row per run of equal `steps` in sorted batches, with the totals since `restart_at` last changed."""
     held = None
-    for batch in filter(len, batches):
+    for batch in in_pieces(batches, length):
         labels = batch.select(steps)
         amounts = np.column_stack([batch["vector_count"].to_numpy(), to_matrix(batch["vector_sum"], length)])
         if held is not None:

@@ -1,12 +1,16 @@
 """Vector sums, moments and principal components, against numpy."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.functions.vectors import from_matrix, to_matrix
 from marquee.operators.moments import moments, principal_components
 from marquee.operators.small_tables import small_table
-from marquee.operators.vector_sums import sum_vectors
+from marquee.operators.vector_sums import _add_up_runs, sum_vectors
 from tests.support.compare import assert_same_rows, by_key
 
 
@@ -33,6 +37,21 @@ def test_plain_and_running_sums(spark):
     assert_same_rows(sum_vectors(table, ["key"], F.col("v"), 3, running_over="step"), running)
 
 
+def test_summing_a_large_batch_takes_little_memory():
+    rows, length, seen = 10_000, 384, 0
+    steps, ones = np.arange(rows), from_matrix(np.ones((rows, length)))
+    batch = pa.record_batch({"key": steps // 999, "step": steps, "vector_count": [1] * rows, "vector_sum": ones})
+    tracemalloc.start()
+    try:
+        for part in _add_up_runs(iter([batch]), ["key", "step"], ["key"], length):
+            assert (to_matrix(part["vector_sum"], length).T == steps[seen : seen + len(part)] % 999 + 1).all()
+            seen += len(part)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert seen == rows and peak < batch.nbytes / 3
+
+
 def test_moments_give_a_constant_element_no_variance(spark):
     matrix = np.column_stack([np.random.default_rng(1).normal(5, 2, (90, 2)), np.full(90, 0.1)])
     found = moments(small_table(spark, [(row,) for row in matrix.tolist()], "v array<double>"), F.col("v"), 3)
