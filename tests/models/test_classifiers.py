@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.models.classifiers import Boosting, Classifier, DecisionTree, Examples, RandomForest
 from marquee.models.metrics import confusion_counts, metrics
-from marquee.models.selection import select_inputs
+from marquee.models.selection import _NaiveBayes, select_inputs
 from marquee.models.validation import Folds, Trial, _over_folds
 from marquee.operators.small_tables import small_table
 from tests.support.compare import by_key
@@ -82,6 +82,14 @@ def test_selection_finds_an_effect_that_is_not_monotonic(examples):
     assert first_step["middle"].is_chosen and first_step["middle"].f1 > 0.9 > first_step["noise"].f1
 
 
+def test_selection_keeps_named_cells_only_for_flags_and_adds_them_to_the_numbers(spark):
+    columns = ["int(id % 2 = 0 OR id % 3 = 0) AS success_class", "id % 2 AS odd", "1 AS constant"]
+    rows = spark.range(600).selectExpr("id AS row_id", *columns, "if(id % 3 = 0, array('is_third'), null) AS flags")
+    models = _NaiveBayes(Folds(Examples.from_columns(rows, ["odd", "constant"]).with_flag_names()))
+    assert models._rows.select(F.inline("cells")).count() == 200
+    assert models.f1_with_each(["odd"])["is_third"] == models.f1_with_each(["odd", "is_third"])["constant"] == 1
+
+
 def test_the_size_of_the_cluster_changes_no_fit(spark, monkeypatch):
     columns = ["id AS row_id", "int(id % 7 + hash(id) % 3 > 3) AS success_class", "id % 7 AS a", "hash(-id) AS b"]
 
