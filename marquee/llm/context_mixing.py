@@ -10,6 +10,7 @@ base-2 logarithm the size of the compressed text.
 
 import math
 from collections.abc import Iterator, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -32,7 +33,7 @@ from marquee.llm.context_counts import (
     missing_contexts,
 )
 from marquee.llm.corpus import spare_name, whole_text, with_fields, with_results
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import materialize, releasing_copies
 
 # The last mixer weighs four sums: of the two shortest contexts, the two longer ones, the word, and the map.
 ONLINE_INPUTS = (slice(0, 2), slice(2, 4), slice(4, 5), slice(5, 6))
@@ -301,11 +302,14 @@ def train_mixing_model(docs: DataFrame, *, common_counts: int = 1 << 22) -> Mixi
     Without rows, all bytes are equally likely. `common_counts` only divides the work between the broadcast and the
     join; no score depends on it.
     """
-    events = count_events(docs)
-    symbols = count_symbols(events)
-    code = PrefixCode.fit(symbols)
-    counts = ContextCounts.of(events, code, common_counts)
-    return MixingModel(code, counts, _train_mixer(events, int(symbols.sum()), code, counts))
+    # The counts are made in the caller's context, so that they outlast the copy of the events.
+    caller = copy_context()
+    with releasing_copies():
+        events = count_events(docs)
+        symbols = count_symbols(events)
+        code = PrefixCode.fit(symbols)
+        counts = caller.run(ContextCounts.of, events, code, common_counts)
+        return MixingModel(code, counts, _train_mixer(events, int(symbols.sum()), code, counts))
 
 
 def _wanted_by_texts(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -338,6 +342,7 @@ def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
     key, rare = F.xxhash64(whole_text()), spare_name(docs, "_rare")
     texts = docs.select(key.alias("key"), whole_text().alias("text"))
     found = model.counts.fetch(map_partitions(texts, partial(_wanted_by_texts, common), _WANTED))
-    by_text = found.groupBy("key").agg(F.collect_set(F.struct("context", "followers")).alias(rare))
+    # Writing these down frees the shuffles of the lookup before that of the texts begins.
+    by_text = materialize(found.groupBy("key").agg(F.collect_set(F.struct("context", "followers")).alias(rare)))
     results = struct_udf(docs.sparkSession, score_with_joined, _RESULT)(whole_text(), F.col(rare))
     return with_fields(with_results(docs, key, by_text), results).drop(rare)

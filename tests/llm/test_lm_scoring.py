@@ -13,6 +13,7 @@ from marquee.llm.context_counts import Counters, answer_counts
 from marquee.llm.context_mixing import ONLINE_INPUTS, Mixer, Scorer, mixing_scores, train_mixing_model
 from marquee.llm.queries import lm_scores
 from marquee.llm.unigram import train_unigram_model, unigram_scores
+from marquee.sources.scratch import releasing_copies
 from tests.llm.support import corpus, lower_words_of, odd_rows, prose, sample_rows
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -157,6 +158,15 @@ def test_rare_contexts_count_the_same_when_they_are_joined(training, model, odd_
         assert row["score"] == model.score(pa.array([row["text"] or ""]))["score"][0]
 
 
+def test_training_keeps_only_the_counts_and_their_lookup_ends_before_scoring(training):
+    with releasing_copies() as copies:
+        split = train_mixing_model(training, common_counts=300)
+        assert len(copies) == 1
+        scored = mixing_scores(training, split)
+        assert set(scored.inputFiles()).isdisjoint(split.counts.table.inputFiles())
+        assert len(rows_of(scored)) == 200
+
+
 def test_code_mixer_and_map_learn_from_all_text(spark, monkeypatch):
     monkeypatch.setattr(context_mixing, "_SHARD_EVENTS", 5000)
     texts = [*(prose(n, 5) for n in range(2000)), prose(0, 500) + " жжж"]
