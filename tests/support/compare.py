@@ -24,7 +24,8 @@ def by_key(result: DataFrame | list[dict], key: str, column: str | None = None)
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     """The rows of a DuckDB statement over the raw tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        corpus = [name for name in ("documents", "embeddings") if (Path(data_dir) / f"{name}.parquet").exists()]
+        for name in [*SCHEMAS, *corpus]:
             path = Path(data_dir) / f"{name}.parquet"
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(statement)
