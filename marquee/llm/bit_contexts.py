@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from marquee.llm.arrays import byte_windows, offsets_of, ranges, scramble, text_bytes
+from marquee.llm.batches import text_slices
 
 HISTORY = 4
 
@@ -24,14 +25,17 @@ _SPACE, _END = b" \n"
 # A predictor sees the last one to four symbols, or the word so far.
 PREDICTORS = HISTORY + 1
 
-_SYMBOL_OF = np.frombuffer(bytes.maketrans(b"\t\n\v\f\r", b"     ").lower(), np.uint8)
+# The arrays for this much text fit into the processor's cache.
+_STEP_BYTES = 1 << 16
+
+_SYMBOL_OF = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 _WORD_PLACES = 32
 _LETTER_HASHES = scramble(np.arange(1, _WORD_PLACES * 256 + 1, dtype=np.uint64)).astype(np.uint32)
 
 
 def _symbols(texts: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()), b" \n", b""))
-    symbols = _SYMBOL_OF.take(data)
+    symbols = np.frombuffer(bytearray(data).translate(_SYMBOL_OF), np.uint8)
     symbols[offsets[1:] - 1] = _END
     before = np.roll(symbols, 1)
     return symbols[(symbols != _SPACE) | ((before != _SPACE) & (before != _END))]
@@ -48,8 +52,7 @@ def _word_hashes(symbols: np.ndarray) -> np.ndarray:
     return sums - np.repeat(sums[starts], lengths)
 
 
-def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The events of some texts end to end, and the offsets of the texts among them."""
+def _events_and_sizes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     symbols = _symbols(texts)
     offsets = np.append(0, np.flatnonzero(symbols == _END) + 1)
     events = byte_windows(np.append(np.zeros(HISTORY, np.uint8), symbols))[: len(symbols)]
@@ -57,7 +60,14 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     events |= _word_hashes(symbols).astype(np.uint64) << _WORD_SHIFT
     for place in range(HISTORY):
         events[offsets[:-1][np.diff(offsets) > place] + place] &= ~np.uint64(256 ** (HISTORY - place) - 1)
-    return events, offsets
+    return events, np.diff(offsets)
+
+
+def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The events of some texts end to end, and the offsets of the texts among them."""
+    parts = [_events_and_sizes(texts[rows]) for rows in text_slices(texts, _STEP_BYTES)]
+    events, sizes = map(np.concatenate, zip(*parts, strict=True))
+    return events, offsets_of(sizes)
 
 
 def symbols_of(events: np.ndarray) -> np.ndarray:
@@ -93,8 +103,8 @@ class Decisions:
 class PrefixCode:
     """A Huffman code for all 256 symbols, which needs about half the decisions that the bits of a byte would.
 
-    A symbol's *rank* is its place among the leaves, so every branch covers a range of ranks. Rank after rank, `edges`
-    has the ends of the branches on the way there, and `forks` the three of them that bound each decision's two.
+    A symbol's *rank* is its place among the leaves. For any two ranks, `shared` tells how many decisions get the same
+    answer on the way to both.
     """
 
     offsets: np.ndarray
@@ -102,8 +112,7 @@ class PrefixCode:
     bits: np.ndarray
     ranks: np.ndarray
     depths: np.ndarray
-    edges: np.ndarray
-    forks: np.ndarray
+    shared: np.ndarray
 
     @classmethod
     def fit(cls, counts: np.ndarray) -> "PrefixCode":
@@ -111,43 +120,33 @@ class PrefixCode:
         paths: list[list[tuple[int, int]]] = [[] for _ in range(256)]
         trees = [(int(count) + 1, [symbol]) for symbol, count in enumerate(counts)]
         heapq.heapify(trees)
-        corners = np.empty((255, 3), np.intp)
+        shared = np.zeros((256, 256), np.uint8)
         for node in reversed(range(255)):
             (zero_weight, zeros), (one_weight, ones) = heapq.heappop(trees), heapq.heappop(trees)
             for bit, members in enumerate((zeros, ones)):
                 for symbol in members:
                     paths[symbol].insert(0, (node, bit))
-            corners[node] = zeros[0], ones[0], ones[-1]
+                shared[np.ix_(members, members)] += 1
             heapq.heappush(trees, (zero_weight + one_weight, zeros + ones))
         nodes, bits = np.array([step for path in paths for step in path]).T.copy()
         lengths, leaves = np.array([len(path) for path in paths]), trees[0][1]
-        ranks = np.argsort(leaves)
-        bounds = [ranks[corners[[node for node, _ in paths[leaf]]]] + (0, 0, 1) for leaf in leaves]
-        edges = np.concatenate([np.unique(each) for each in bounds]).astype(np.uint64)
-        forks = np.concatenate([np.unique(each).searchsorted(each) for each in bounds]).T.copy()
-        return cls(
-            offsets_of(lengths), nodes, bits.astype(np.int8), ranks.astype(np.uint64), lengths[leaves], edges, forks
-        )
+        ranks, shared = np.argsort(leaves).astype(np.uint64), shared[np.ix_(leaves, leaves)]
+        return cls(offsets_of(lengths), nodes, bits.astype(np.int8), ranks, lengths[leaves], shared)
 
     def pairs(self, events: np.ndarray) -> Iterator[np.ndarray]:
         """For each predictor, the events as their context times 256 plus the rank of their symbol."""
         ranks = self.ranks.take(symbols_of(events))
         return (contexts << 8 | ranks for contexts in contexts_of(events))
 
+    def lengths_of(self, events: np.ndarray) -> np.ndarray:
+        """How many decisions spell the symbol of each event."""
+        symbols = np.ascontiguousarray(events, "<u8").view(np.uint8)[HISTORY::8]
+        return np.diff(self.offsets).astype(np.uint8)[symbols]
+
     def depths_of(self, pairs: np.ndarray) -> np.ndarray:
         """How many decisions spell the symbol of each pair."""
         return self.depths.take((pairs & 255).view(np.int64))
 
-    def branches(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs' edges as pairs of the same context, how many each has, and each decision's (column) three."""
-        ranks, depths = (pairs & 255).view(np.int64), self.depths_of(pairs)
-        lengths = depths + 2
-        edges = self.edges.take(ranges(offsets_of(self.depths + 2).take(ranks), lengths))
-        edges += np.repeat(pairs >> 8 << 8, lengths)
-        places = self.forks.take(ranges(offsets_of(self.depths).take(ranks), depths), axis=1)
-        places += np.repeat(offsets_of(lengths)[:-1], depths)
-        return edges, lengths, places
-
     def spell(self, symbols: np.ndarray) -> Decisions:
         """The decisions that lead to each symbol."""
         lengths = np.diff(self.offsets).take(symbols)

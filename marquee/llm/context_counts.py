@@ -1,29 +1,47 @@
 """How often each symbol followed each context, as a distributed table that grows with the corpus.
 
-Every context has its own row under its whole key, so one that was never seen has no counts. Only the most used
-contexts, a bounded number, are sent to every task; the rest is joined to the texts that need them.
+Every context has its own counts under its whole key, so one that was never seen has none. Only the most used
+contexts, a bounded number, are sent to every task; the rest is joined to the texts that need them. The table is kept
+in shards, whose number grows with the corpus so that their size does not.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.arrays import changes, offsets_of
+from marquee.llm.arrays import GOLDEN, changes, offsets_of, owners_of, ranges
 from marquee.llm.batches import Columns, map_partitions, share, text_slices
 from marquee.llm.bit_contexts import HISTORY, PrefixCode, contexts_of, events_of
+from marquee.llm.blocks import (
+    BLOCKS,
+    blocks_by,
+    by_shard,
+    gathered,
+    read_groups,
+    records_of,
+    shard_count,
+    shards_of,
+    unpack,
+)
 from marquee.llm.corpus import whole_text
-from marquee.operators.joins import lookup
 from marquee.sources.scratch import materialize
 
-_SLICE_BYTES = 2 << 20
-_PENDING_KEYS = 1 << 21
+_SLICE_BYTES = 1 << 20
+_PENDING_KEYS = 1 << 20
+_TEXT_BYTES_PER_SHARD = 2 << 20
+_EVENTS_PER_SHARD = 1 << 16
+_COUNTER_BYTES = 16
+
+_FREQUENT_EVENTS = 1 << 20
+_FREQUENT_FROM = 16
+_EVENTS_PER_STEP = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -35,12 +53,25 @@ class Counters:
 
     @classmethod
     def of(cls, rows: pa.Table) -> "Counters":
-        """Read rows of `context` and `followers`, in any order. A repeated row counts once."""
-        lists = rows["followers"].combine_chunks()
-        followers = lists.flatten().to_numpy()
-        pairs = np.repeat(rows["context"].to_numpy() << 8, lists.value_lengths().to_numpy()) | followers & 255
-        pairs, firsts = np.unique(pairs.view(np.uint64), return_index=True)
-        return cls(pairs, offsets_of(followers.take(firsts) >> 8))
+        """Read rows of the table, in any order. A repeated row counts once."""
+        return cls.of_records(unpack(rows["block"], 2))
+
+    @classmethod
+    def of_records(cls, records: np.ndarray) -> "Counters":
+        """Read records of a pair and its count, in any order. A repeated record counts once."""
+        pairs = records[:, 0].view(np.uint64)
+        order = pairs.argsort()
+        order = order[changes(pairs[order])]
+        return cls(pairs[order], offsets_of(records[:, 1][order]))
+
+    def followers(self, wanted: np.ndarray) -> Iterator[np.ndarray]:
+        """For records of a key and a context, those of that key with each pair of the context and its count."""
+        for start in range(0, len(wanted), _EVENTS_PER_STEP):
+            some = wanted[start : start + _EVENTS_PER_STEP]
+            keys, contexts = some.take(some[:, 1].argsort(), axis=0).view(np.uint64).T
+            firsts, lengths = self.spans(contexts)
+            places = ranges(firsts, lengths)
+            yield records_of(keys.repeat(lengths), self.pairs[places], self.sums[places + 1] - self.sums[places])
 
     def holds(self, contexts: np.ndarray) -> np.ndarray:
         """Whether each context is among these rows."""
@@ -48,61 +79,130 @@ class Counters:
             return np.zeros(len(contexts), bool)
         return self.pairs.take(self.pairs.searchsorted(contexts << 8), mode="clip") >> 8 == contexts
 
-    def sums_before(self, pairs: np.ndarray) -> np.ndarray:
-        """For each of one or more pairs, the sum of the counts of all smaller ones."""
-        start, end = self.pairs.searchsorted(np.array([pairs.min(), pairs.max()]))
-        return self.sums[start:].take(self.pairs[start:end].searchsorted(pairs))
+    def spans(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pairs of each context start, and how many it has. Equal neighbours are searched for once."""
+        runs = np.flatnonzero(changes(contexts))
+        lowest, repeats = contexts.take(runs) << 8, np.diff(runs, append=len(contexts))
+        firsts = self.pairs.searchsorted(lowest)
+        return firsts.repeat(repeats), (self.pairs.searchsorted(lowest | 255, side="right") - firsts).repeat(repeats)
 
 
-def answer_counts(code: PrefixCode, parts: Sequence[Counters], pairs: np.ndarray) -> np.ndarray:
-    """How often each decision (row) that spells the pairs' symbols got each answer (column) in the pair's context."""
-    edges, lengths, places = code.branches(pairs)
-    sums = np.zeros(len(edges), np.int64)
+def answer_counts(code: PrefixCode, parts: Sequence[Counters], pairs: np.ndarray, own: int = 0) -> np.ndarray:
+    """How often each decision (row) that spells the pairs' symbols got each answer (column) in the pair's context.
+
+    A follower of the context counts for the pair's answers until its own path turns off. `own` is taken off those.
+    """
+    depths, ranks = code.depths_of(pairs), (pairs & 255).view(np.int64)
+    offsets, unknown = offsets_of(depths + 1), np.arange(len(pairs))
+    turning = np.zeros(offsets[-1], np.int64)
     for part in parts:
-        held = np.repeat(part.holds(pairs >> 8), lengths)
-        if held.any():
-            sums[held] = part.sums_before(edges[held])
-    return np.diff(sums.take(places), axis=0).astype(np.float32).T
-
-
-def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> Columns:
-    keys, counts = map(np.concatenate, zip(*parts, strict=True))
-    order = keys.argsort(kind="stable")
-    keys = keys.take(order)
-    starts = np.flatnonzero(changes(keys))
-    return {"key": keys.take(starts).view(np.int64), "count": np.add.reduceat(counts.take(order), starts)}
-
-
-def _partial_sums(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[Columns]:
-    """Add up the counts of equal keys, a bounded number at a time, so that fewer rows leave the task."""
-    pending, size = [], 0
-    for keys, counts in parts:
-        pending.append((keys, counts))
-        size += len(keys)
-        if size >= _PENDING_KEYS:
-            yield _added_up(pending)
-            pending, size = [], 0
-    if size:
-        yield _added_up(pending)
-
-
-def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        firsts, lengths = part.spans(pairs.take(unknown) >> 8)
+        owners, places = unknown.repeat(lengths), ranges(firsts, lengths)
+        turns = code.shared.take((ranks << 8).take(owners) | part.pairs.take(places).view(np.int64) & 255)
+        np.add.at(turning, offsets.take(owners) + turns, part.sums[1:].take(places) - part.sums.take(places))
+        unknown = unknown[lengths == 0]
+    owners, sums = owners_of(depths), turning.cumsum()
+    places = np.arange(len(owners)) + owners
+    same = np.maximum((sums.take(offsets[1:] - 1).take(owners) - sums.take(places)).astype(np.float32) - own, 0)
+    bits = code.bits.take((code.offsets.take(code.ranks.argsort().take(ranks)) - offsets[:-1]).take(owners) + places)
+    counts, given = np.empty(2 * len(places), np.float32), np.arange(0, 2 * len(places), 2) + bits
+    counts[given], counts[given ^ 1] = same, turning.take(places)
+    return counts.reshape(-1, 2)
+
+
+@dataclass(frozen=True)
+class FrequentEvents:
+    """A bounded number of events that have only common contexts, the most frequent first."""
+
+    events: np.ndarray
+
+    def _slots_of(self, events: np.ndarray) -> np.ndarray:
+        bits = (2 * len(self.events)).bit_length() + 1
+        return ((events ^ events >> 29) * GOLDEN >> 64 - bits).view(np.int64)
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        slots = self._slots_of(self.events)
+        places = np.full(slots.max() + 1, len(slots) - 1, np.int32)
+        np.minimum.at(places, slots, np.arange(len(slots), dtype=np.int32))
+        return places
+
+    def places(self, events: np.ndarray) -> np.ndarray:
+        """Each event's place among these; -1 if it has none, or shares its hash with a more frequent one."""
+        if not len(self.events):
+            return np.full(len(events), -1, np.int32)
+        places = np.empty(len(events), np.int32)
+        for start in range(0, len(events), _EVENTS_PER_STEP):
+            step = slice(start, start + _EVENTS_PER_STEP)
+            places[step] = self._slots.take(self._slots_of(events[step]), mode="clip")
+            places[step][self.events.take(places[step]) != events[step]] = -1
+        return places
+
+
+def _added_up(records: np.ndarray) -> np.ndarray:
+    order = records[:, 0].argsort(kind="stable")
+    records = records.take(order, axis=0)
+    np.cumsum(records[:, 1], out=records[:, 1])
+    sums = records.take(np.flatnonzero(np.roll(changes(records[:, 0]), -1)), axis=0)
+    sums[:, 1] = np.diff(sums[:, 1], prepend=0)
+    return sums
+
+
+def _sums(parts: Iterable[np.ndarray], most: float = np.inf) -> Iterator[np.ndarray]:
+    """Add up records of a key and a count by their keys, starting afresh whenever there are `most` different ones."""
+    sums = np.empty((0, 2), np.int64)
+    for records in gathered(parts, _PENDING_KEYS // 2):
+        sums = _added_up(np.concatenate([sums, records]))
+        if len(sums) >= most:
+            yield sums
+            sums = np.empty((0, 2), np.int64)
+    if len(sums):
+        yield sums
+
+
+def _count_events(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     slices = (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"], _SLICE_BYTES))
-    return _partial_sums(np.unique(events_of(texts)[0], return_counts=True) for texts in slices)
+    parts = (records_of(*np.unique(events_of(texts)[0], return_counts=True)) for texts in slices)
+    return (blocks_by(shards_of(sums[:, 0], shards), sums) for sums in _sums(parts, _PENDING_KEYS))
+
+
+def _total_events(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for _, parts in read_groups(batches, 2, "shard"):
+        for sums in _sums(parts):
+            yield {"event": sums[:, 0], "count": sums[:, 1]}
+
 
+def _count_pairs(code: PrefixCode, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def sorted_pairs() -> Iterator[np.ndarray]:
+        for counted in gathered(records_of(batch["event"].to_numpy(), batch["count"].to_numpy()) for batch in batches):
+            for pairs in code.pairs(counted[:, 0].astype(np.uint64)):
+                yield _added_up(records_of(pairs, counted[:, 1]).take(pairs.argsort(), axis=0))
 
-def _count_pairs(code: PrefixCode, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    return _partial_sums(
-        (pairs, batch["count"].to_numpy())
-        for batch in batches
-        for pairs in code.pairs(batch["event"].to_numpy().view(np.uint64))
-    )
+    for sums in _sums(sorted_pairs(), _PENDING_KEYS):
+        yield blocks_by(shards_of(sums[:, 0].view(np.uint64) >> 8, shards), sums)
+
+
+def _total_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each shard's counts by the `use` of their context: the logarithm of its mean count, with ties split by shard."""
+    for (shard,), parts in read_groups(batches, 2, "shard"):
+        for sums in _sums(parts):
+            starts = np.flatnonzero(changes(sums[:, 0] >> 8))
+            lengths = np.diff(starts, append=len(sums))
+            levels = (16 * np.log2(np.add.reduceat(sums[:, 1], starts) / lengths)).astype(np.int64)
+            rows = blocks_by((16 * levels + shard % 16).repeat(lengths), sums, "use")
+            yield {"shard": np.full(len(rows["use"]), shard), **rows}
+
+
+def text_shards(docs: DataFrame) -> int:
+    """How many shards keep something bounded that grows with the size of the texts."""
+    size = docs.agg(F.zeroifnull(F.sum(F.octet_length(F.col("text").cast("string"))))).first()[0]
+    return shard_count(size, _TEXT_BYTES_PER_SHARD)
 
 
 def count_events(docs: DataFrame) -> DataFrame:
     """The `count` of each `event` in all texts, repeated rows as often as they occur."""
-    parts = map_partitions(docs.select(whole_text().alias("text")), _count_events, "key bigint, count bigint")
-    return materialize(parts.groupBy(F.col("key").alias("event")).agg(F.sum("count").alias("count")))
+    parts = map_partitions(docs.select(whole_text().alias("text")), partial(_count_events, text_shards(docs)), BLOCKS)
+    return materialize(map_partitions(by_shard(parts), _total_events, "event bigint, count bigint"), repetitive=False)
 
 
 def count_symbols(events: DataFrame) -> np.ndarray:
@@ -112,43 +212,87 @@ def count_symbols(events: DataFrame) -> np.ndarray:
     return np.array([counts.get(symbol, 0) for symbol in range(256)])
 
 
-def missing_contexts(common: Counters, events: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> Iterator[Columns]:
-    """Each `context` of the events that is not common, once per `key`. `owners` are the events' places in `keys`."""
-    numbers, different = pd.factorize(events, size_hint=len(events) // 4 + 1)
-    for seen in contexts_of(different):
-        context_numbers, contexts = pd.factorize(seen, sort=True)
-        places = np.flatnonzero((~common.holds(contexts)).take(context_numbers).take(numbers))
-        wanted = pd.unique(owners.take(places) << 32 | context_numbers.take(numbers.take(places)))
-        if len(wanted):
-            yield {"key": keys.take(wanted >> 32), "context": contexts.take(wanted & 2**32 - 1).view(np.int64)}
+def missing_contexts(
+    common: Counters, events: np.ndarray, owners: np.ndarray, keys: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Records of a key and each context of its events that is not common. `owners` are the events' places in `keys`."""
+    for seen in contexts_of(events):
+        contexts = np.sort(seen)
+        contexts = contexts[changes(contexts)]
+        missing = contexts[~common.holds(contexts)]
+        if len(missing):
+            numbers = pd.Index(missing).get_indexer(seen)
+            places = np.flatnonzero(numbers >= 0)
+            wanted = np.sort(numbers.take(places) << 32 | owners.take(places))
+            wanted = wanted[changes(wanted)]
+            yield records_of(keys.take(wanted & 2**32 - 1), missing.take(wanted >> 32))
+
+
+def _most_used(rows: DataFrame, use: Column, size: Column, room: int) -> tuple[DataFrame, bool]:
+    """The rows of the highest levels of `use` whose sizes fit into the room, and whether these are all."""
+    levels = sorted(rows.groupBy(use).agg(F.sum(size)).collect(), reverse=True)
+    fitting = int((np.cumsum([total for _, total in levels]) <= room).sum())
+    return (rows, True) if fitting == len(levels) else (rows.where(use > levels[fitting][0]), False)
+
+
+def _frequent_events(events: DataFrame, common: Counters) -> FrequentEvents:
+    repeated = events.where(F.col("count") >= _FREQUENT_FROM)
+    chosen, _ = _most_used(repeated, F.floor(16 * F.log2("count")), F.lit(1), _FREQUENT_EVENTS)
+    found = chosen.toArrow().sort_by([("count", "descending")])["event"].to_numpy().view(np.uint64)
+    return FrequentEvents(found[np.logical_and.reduce([common.holds(contexts) for contexts in contexts_of(found)])])
+
+
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Hold one shard's counts at a time, and stream past them however many records ask for them."""
+    held = {}
+    for (shard, asking), parts in read_groups(batches, 2, "shard", "asking"):
+        if not asking:
+            held = {shard: Counters.of_records(np.concatenate(list(parts)))}
+        elif shard in held:
+            for wanted in parts:
+                yield from held[shard].followers(wanted)
 
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """The table of each `context` with its `followers`, its `common` part as `Counters`, and whether that is all.
+    """The table of all counts, its `common` part as `Counters`, whether that is all, and the `FrequentEvents`.
 
-    A follower is a count times 256 plus the rank of its symbol in the code, so a row has at most 256 of them.
+    A row of the table is a `block` of pairs with their counts. All pairs of a context are in the same `shard`.
     """
 
     table: DataFrame
+    shards: int
     common: Broadcast
     all_common: bool
+    frequent: Broadcast
 
     @classmethod
     def of(cls, events: DataFrame, code: PrefixCode, common_counts: int) -> "ContextCounts":
         """Sum up the result of `count_events`. The common contexts have at most `common_counts` followers in all."""
-        parts = map_partitions(events, partial(_count_pairs, code), "key bigint, count bigint")
-        pairs = parts.groupBy("key").agg(F.sum("count").alias("count"))
-        followers = F.collect_list(F.col("count") * 256 + F.col("key").bitwiseAND(255)).alias("followers")
-        use = F.floor(16 * F.log2(F.sum("count") / F.count("*"))).alias("use")
-        table = materialize(pairs.groupBy(F.shiftrightunsigned("key", 8).alias("context")).agg(followers, use))
-
-        levels = sorted(table.groupBy("use").agg(F.sum(F.size("followers"))).collect(), reverse=True)
-        fitting = int((np.cumsum([size for _, size in levels]) <= common_counts).sum())
-        all_common = fitting == len(levels)
-        common = table if all_common else table.where(F.col("use") > levels[fitting][0])
-        return cls(table.drop("use"), share(events.sparkSession, Counters.of(common.drop("use").toArrow())), all_common)
-
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add `followers` to rows from `missing_contexts`, and drop those whose context was never seen."""
-        return lookup(wanted, self.table, "context", "inner")
+        spark, shards = events.sparkSession, shard_count(events.count(), _EVENTS_PER_SHARD)
+        parts = map_partitions(events, partial(_count_pairs, code, shards), BLOCKS)
+        table = materialize(map_partitions(by_shard(parts), _total_pairs, f"{BLOCKS}, use bigint"), repetitive=False)
+        chosen, all_common = _most_used(table, F.col("use"), F.length("block"), common_counts * _COUNTER_BYTES)
+        common = Counters.of(chosen.select("block").toArrow())
+        frequent = _frequent_events(events, common)
+        return cls(table.drop("use"), shards, share(spark, common), all_common, share(spark, frequent))
+
+    def fetch(
+        self,
+        rows: DataFrame,
+        wanted: Callable[[Counters, FrequentEvents, Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+        shard_of_key: Callable[[np.ndarray], np.ndarray],
+    ) -> DataFrame:
+        """Blocks of `Counters.followers` for the `missing_contexts` that `wanted` finds in the rows, by their keys."""
+        shards, common, frequent = self.shards, self.common, self.frequent
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for records in gathered(wanted(common.value, frequent.value, batches)):
+                yield blocks_by(shards_of(records[:, 1], shards), records)
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return (blocks_by(shard_of_key(records[:, 0]), records) for records in gathered(_answers(batches)))
+
+        questions = map_partitions(rows, ask, BLOCKS).withColumn("asking", F.lit(1))
+        both = self.table.withColumn("asking", F.lit(0)).unionByName(questions)
+        return map_partitions(by_shard(both, "asking"), answer, BLOCKS)

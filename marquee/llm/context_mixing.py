@@ -11,26 +11,41 @@ base-2 logarithm the size of the compressed text.
 import math
 from collections.abc import Iterator, Sequence
 from contextvars import copy_context
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.arrays import offsets_of, owners_of, ranges
-from marquee.llm.batches import Columns, map_partitions, struct_udf, text_slices, with_text_results
+from marquee.llm.arrays import changes, offsets_of, owners_of, ranges
+from marquee.llm.batches import Columns, map_partitions, share, struct_udf, text_slices
 from marquee.llm.bit_contexts import PREDICTORS, PrefixCode, events_of, symbols_of
+from marquee.llm.blocks import (
+    BLOCKS,
+    blocks_by,
+    by_shard,
+    gathered,
+    pack,
+    read_groups,
+    records_of,
+    shard_count,
+    shards_of,
+    unpack,
+)
 from marquee.llm.context_counts import (
     ContextCounts,
     Counters,
+    FrequentEvents,
     answer_counts,
     count_events,
     count_symbols,
     missing_contexts,
+    text_shards,
 )
 from marquee.llm.corpus import spare_name, whole_text, with_fields, with_results
 from marquee.sources.scratch import materialize, releasing_copies
@@ -39,7 +54,7 @@ from marquee.sources.scratch import materialize, releasing_copies
 ONLINE_INPUTS = (slice(0, 2), slice(2, 4), slice(4, 5), slice(5, 6))
 
 _RESULT = "score double, n_bytes bigint, bits_per_byte double"
-_WANTED = "key bigint, context bigint"
+_BY_TEXT = "key bigint, block binary"
 _LEARNED = "place int, value double, uses double"
 
 _PRIOR = 0.4
@@ -48,6 +63,10 @@ _GATES = _EVIDENCE_LEVELS**2
 _MAP_BUCKETS = 32
 _SLICE_BYTES = 1 << 20
 _EVENTS_PER_STEP = 8192
+_EVENTS_PER_LOOKUP = 1 << 17
+_PAIRS_PER_STEP = 4096
+_TEXTS_PER_STEP = 48
+_SPARE_TERMS = 1 << 19
 
 _SHARD_EVENTS = 1 << 19
 _TRAINING_DECISIONS_PER_STEP = 2048
@@ -88,14 +107,11 @@ class _Opinions:
     @classmethod
     def of(cls, code: PrefixCode, counters: Sequence[Counters], pairs: np.ndarray, own: int = 0) -> "_Opinions":
         """Look up each different pair once. `own` is taken off the count of every answer given."""
-        numbers, different = pd.factorize(pairs, sort=True)
-        offsets, symbols = offsets_of(code.depths_of(different)), np.argsort(code.ranks)
+        different, numbers = np.unique(pairs, return_inverse=True)
+        offsets = offsets_of(code.depths_of(different))
         log_odds, evidence = np.empty(offsets[-1], np.float32), np.empty(offsets[-1], np.uint8)
-        for step in _steps(len(different), _EVENTS_PER_STEP):
-            counts = answer_counts(code, counters, different[step])
-            if own:
-                bits = code.spell(symbols[different[step] & 255]).bits
-                counts = np.maximum(counts - own * np.stack([1 - bits, bits]).T, 0)
+        for step in _steps(len(different), _PAIRS_PER_STEP):
+            counts = answer_counts(code, counters, different[step], own)
             rows = slice(offsets[step.start], offsets[step.start] + len(counts))
             log_odds[rows], evidence[rows] = _log_odds(counts), _evidence(counts)
         return cls(offsets.take(numbers), log_odds, evidence)
@@ -105,7 +121,9 @@ def _inputs(
     opinions: Sequence[_Opinions], chosen: slice | np.ndarray, lengths: np.ndarray
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """For the decisions of the chosen events, each predictor's log-odds, and the weight sets that mix them."""
-    rows = [(each, ranges(each.starts[chosen], lengths)) for each in opinions]
+    owners = owners_of(lengths)
+    nth = np.arange(len(owners)) - offsets_of(lengths).take(owners)
+    rows = [(each, each.starts[chosen].take(owners) + nth) for each in opinions]
     gates = Mixer.gates([each.evidence.take(places) for each, places in rows[-2:]])
     return [each.log_odds.take(places) for each, places in rows], gates
 
@@ -191,37 +209,83 @@ class Mixer:
         return cls(mixer.values, np.append(np.tile(gate_uses, PREDICTORS), cell_uses))
 
 
-def _read_online(terms: np.ndarray, rows: np.ndarray, offsets: np.ndarray, gains: np.ndarray) -> np.ndarray:
-    """The cost of each text in nats. After every block of decisions, the text's `gains` move towards what it said.
-
-    `rows` names the terms of all decisions, text after text. The texts advance side by side.
+@dataclass(frozen=True)
+class _ReadyTerms:
+    """The terms of the frequent events, with spare rows behind them, and where each event's start."""
+
+    frequent: FrequentEvents
+    terms: np.ndarray
+    offsets: np.ndarray
+
+    def followed_by(self, others: np.ndarray) -> np.ndarray:
+        """These terms and then the others, valid until the next call."""
+        start = self.offsets[-1]
+        if start + len(others) > len(self.terms):
+            return np.concatenate([self.terms[:start], others])
+        self.terms[start : start + len(others)] = others
+        return self.terms
+
+
+def _decision_rows(starts: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The `ranges` of the events' terms with a block of padding, and their offsets. Short ranges add up faster."""
+    offsets = offsets_of(depths)
+    rows = np.ones(offsets[-1] + _DECISIONS_PER_UPDATE, np.int32)
+    jumps = np.append(starts, np.int32(0))
+    jumps[1:] -= starts + depths - 1
+    rows[offsets[-1] :] = 0
+    rows[offsets] = jumps
+    return np.cumsum(rows, dtype=np.int32, out=rows), offsets
+
+
+def _read_online(
+    terms: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, gains: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cost of each text in nats, and its `gains`, which after every block of decisions move towards what it said.
+
+    `rows` names the terms of all decisions. The texts come in order of rising length and advance side by side.
     """
     width, places = _DECISIONS_PER_UPDATE, np.arange(_DECISIONS_PER_UPDATE)
-    blocks = np.lib.stride_tricks.sliding_window_view(np.append(rows, np.zeros(width, rows.dtype)), width)
-    lengths, costs = np.diff(offsets), np.zeros(len(gains))
-    for done in range(0, lengths.max(), width):
-        reading = np.flatnonzero(lengths > done)
-        inputs = terms.take(blocks[offsets[reading] + done], axis=0)
-        odds_against = np.exp(np.minimum((inputs @ -gains[reading, :, None])[:, :, 0], _LARGEST_LOG_ODDS))
-        odds_against[places >= (lengths[reading] - done)[:, None]] = 0
-        costs[reading] += np.log1p(odds_against).sum(axis=1)
+    blocks = np.lib.stride_tricks.sliding_window_view(rows, width)
+    costs = np.zeros(len(gains))
+    ended = lengths.searchsorted(np.arange(0, lengths[-1] + width, width), side="right").tolist()
+    for block, (first, going_on) in enumerate(pairwise(ended)):
+        done, current = block * width, gains[first:]
+        inputs = terms.take(blocks[starts[first:] + done], axis=0)
+        odds_against = np.exp(np.minimum((inputs @ -current[:, :, None])[:, :, 0], _LARGEST_LOG_ODDS))
+        if going_on > first:
+            odds_against[: going_on - first][places >= (lengths[first:going_on] - done)[:, None]] = 0
+        costs[first:] += np.log1p(odds_against).sum(axis=1)
         gradient = ((odds_against / (1 + odds_against))[:, None, :] @ inputs)[:, 0]
-        gains[reading] = (gains[reading] + _ONLINE_RATE * gradient).clip(0, _LARGEST_GAIN)
-    return costs
+        np.minimum(np.maximum(current + _ONLINE_RATE * gradient, 0), _LARGEST_GAIN, out=current)
+    return costs, gains
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """A model as one task has it. Between them, the `counters` must hold all known contexts of the texts it scores."""
+    """A model as one task has it. Between them, the `counters` must hold all known contexts of the texts it scores.
+
+    `ready` saves looking up the frequent events again and again, and changes no score.
+    """
 
     code: PrefixCode
     counters: Sequence[Counters]
     mixer: Mixer
+    ready: _ReadyTerms | None = None
 
-    def _terms(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def prepared_for(self, frequent: FrequentEvents) -> "Scorer":
+        """The same scorer with the terms of these events worked out in advance."""
+        terms, offsets = self._terms(frequent.events, _SPARE_TERMS)
+        return replace(self, ready=_ReadyTerms(frequent, terms, offsets.astype(np.int32)))
+
+    def _terms(self, events: np.ndarray, spare: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Per decision, the parts of the log-odds of the answer given; and where each event's decisions start."""
-        offsets = offsets_of(np.diff(self.code.offsets).take(symbols_of(events)))
-        terms = np.empty((offsets[-1], len(ONLINE_INPUTS)), np.float32)
+        offsets = offsets_of(self.code.lengths_of(events))
+        terms = np.empty((offsets[-1] + spare, len(ONLINE_INPUTS)), np.float32)
+        for some in _steps(len(events), _EVENTS_PER_LOOKUP):
+            self._fill(terms, offsets[some], events[some])
+        return terms, offsets
+
+    def _fill(self, terms: np.ndarray, offsets: np.ndarray, events: np.ndarray) -> None:
         opinions = [_Opinions.of(self.code, self.counters, pairs) for pairs in self.code.pairs(events)]
         for step in _steps(len(events), _EVENTS_PER_STEP):
             decisions = self.code.spell(symbols_of(events[step]))
@@ -231,21 +295,36 @@ class Scorer:
             signs, start = (2 * decisions.bits - 1).astype(np.float32), offsets[step.start]
             for column, members in enumerate(ONLINE_INPUTS):
                 np.multiply(reduce(np.add, parts[members]), signs, out=terms[start : start + len(signs), column])
-        return terms, offsets
+
+    def _look_up(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of the events, and where each one's start. Events that repeat are looked up only once."""
+        ready = self.ready or self.prepared_for(FrequentEvents(events[:0])).ready
+        places = ready.frequent.places(events)
+        starts, others = ready.offsets.take(places), np.flatnonzero(places < 0)
+        different, numbers = np.unique(events.take(others), return_inverse=True)
+        terms, offsets = self._terms(different)
+        starts[others] = offsets.take(numbers) + ready.offsets[-1]
+        return ready.followed_by(terms), starts
 
     def score(self, texts: pa.Array) -> Columns:
-        """The result columns of `mixing_scores` for some texts. Events that repeat are looked up only once."""
+        """The result columns of `mixing_scores` for some texts. It is fastest if neighbours are of similar length."""
         events, offsets = events_of(texts)
         sizes, nats = np.diff(offsets), np.zeros(len(texts))
         gains = np.ones((len(texts), len(ONLINE_INPUTS)), np.float32)
         for done in range(0, sizes.max(initial=0), _SLICE_BYTES // 4):
             lengths = (sizes - done).clip(0, _SLICE_BYTES // 4)
-            read = events.take(ranges(offsets[:-1] + done, lengths))
-            numbers, different = pd.factorize(read, size_hint=len(read) // 4 + 1)
-            terms, term_offsets = self._terms(different)
-            decisions = np.diff(term_offsets).take(numbers)
-            rows = ranges(term_offsets.take(numbers), decisions, np.int32)
-            nats += _read_online(terms, rows, offsets_of(decisions)[offsets_of(lengths)], gains)
+            bounds = offsets_of(lengths)
+            read = events if bounds[-1] == len(events) else events.take(ranges(offsets[:-1] + done, lengths))
+            (terms, starts), depths = self._look_up(read), self.code.lengths_of(read)
+            for some in _steps(len(texts), _TEXTS_PER_STEP):
+                ends = bounds[some.start : some.stop + 1]
+                rows, row_offsets = _decision_rows(starts[ends[0] : ends[-1]], depths[ends[0] : ends[-1]])
+                firsts = row_offsets[ends - ends[0]]
+                decisions = np.diff(firsts)
+                order = decisions.argsort()
+                chosen = some.start + order
+                costs, gains[chosen] = _read_online(terms, rows, firsts[order], decisions[order], gains[chosen])
+                nats[chosen] += costs
         return {"score": -nats / math.log(10), "n_bytes": sizes, "bits_per_byte": nats / math.log(2) / sizes}
 
 
@@ -258,10 +337,20 @@ class MixingModel:
     mixer: Mixer
 
 
-def _wanted_by_shards(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _dealt_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    parts = (records_of(*(batch[name].to_numpy() for name in ("shard", "event", "count"))) for batch in batches)
+    return (blocks_by(records[:, 0], records[:, 1:]) for records in gathered(parts))
+
+
+def _wanted_by_shards(
+    common: Counters, frequent: FrequentEvents, batches: Iterator[pa.RecordBatch]
+) -> Iterator[np.ndarray]:
     for batch in batches:
-        owners, keys = pd.factorize(batch["shard"].to_numpy())
-        yield from missing_contexts(common.value, batch["event"].to_numpy().view(np.uint64), owners, keys)
+        records, (owners, keys) = unpack(batch["block"], 2), pd.factorize(batch["shard"].to_numpy())
+        owners = owners.repeat(pc.binary_length(batch["block"]).to_numpy() // records[0].nbytes)
+        events = records[:, 0].astype(np.uint64)
+        others = np.flatnonzero(frequent.places(events) < 0)
+        yield from missing_contexts(common, events.take(others), owners.take(others), keys)
 
 
 def _train_mixer(events: DataFrame, symbols: int, code: PrefixCode, counts: ContextCounts) -> Mixer:
@@ -272,24 +361,26 @@ def _train_mixer(events: DataFrame, symbols: int, code: PrefixCode, counts: Cont
     """
     unit, common = max(1, symbols // max(events.count(), _SHARD_EVENTS)), counts.common
     pieces = F.ceil(F.col("count") / unit)
-    shards = max(1, math.ceil(events.agg(F.zeroifnull(F.sum(pieces))).first()[0] / _SHARD_EVENTS))
+    shards = shard_count(events.agg(F.zeroifnull(F.sum(pieces))).first()[0], _SHARD_EVENTS)
     spread = events.withColumn("parts", F.least(pieces, F.lit(shards)))
     dealt = spread.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         F.pmod(F.hash("event") + F.col("part"), F.lit(shards)).alias("shard"),
         "event",
         F.expr("(count + part) div parts").alias("count"),
     )
-    found = counts.fetch(map_partitions(dealt, partial(_wanted_by_shards, common), _WANTED))
+    blocks = materialize(map_partitions(dealt, _dealt_blocks, BLOCKS), repetitive=False)
+    found = counts.fetch(blocks, _wanted_by_shards, lambda keys: keys)
 
     def fit_shard(shard: pa.Table, joined: pa.Table) -> pa.Table:
-        shard = shard.sort_by("event")
-        read, amounts = shard["event"].to_numpy().view(np.uint64), shard["count"].to_numpy() / unit
-        fitted = Mixer.fit(code, [common.value, Counters.of(joined)], read, amounts)
+        records = unpack(shard["block"], 2)
+        read, occurrences = records.take(records[:, 0].argsort(), axis=0).T
+        counters = [common.value, Counters.of_records(unpack(joined["block"], 3)[:, 1:])]
+        fitted = Mixer.fit(code, counters, read.astype(np.uint64), occurrences / unit)
         used = np.flatnonzero(fitted.uses).astype(np.int32)
         return pa.table({"place": used, "value": fitted.values[used].astype(float), "uses": fitted.uses[used] * unit})
 
     rare = found.limit(0) if counts.all_common else found
-    learned = materialize(dealt.groupBy("shard").cogroup(rare.groupBy("key")).applyInArrow(fit_shard, _LEARNED))
+    learned = materialize(blocks.groupBy("shard").cogroup(rare.groupBy("shard")).applyInArrow(fit_shard, _LEARNED))
     mixer, mean = Mixer.untrained(), F.sum(F.col("value") * F.col("uses")) / F.sum("uses")
     for place, value, uses in learned.groupBy("place").agg(mean, F.sum("uses")).collect():
         mixer.values[place], mixer.uses[place] = value, uses
@@ -312,12 +403,25 @@ def train_mixing_model(docs: DataFrame, *, common_counts: int = 1 << 22) -> Mixi
         return MixingModel(code, counts, _train_mixer(events, int(symbols.sum()), code, counts))
 
 
-def _wanted_by_texts(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _wanted_by_texts(
+    common: Counters, frequent: FrequentEvents, batches: Iterator[pa.RecordBatch]
+) -> Iterator[np.ndarray]:
     for batch in batches:
-        for rows in text_slices(batch["text"], _SLICE_BYTES):
+        (owners, keys), parts = pd.factorize(batch["key"].to_numpy()), []
+        for rows in text_slices(batch["text"], _SLICE_BYTES // 4):
             events, offsets = events_of(batch["text"][rows])
-            keys = batch["key"][rows].to_numpy()
-            yield from missing_contexts(common.value, events, owners_of(np.diff(offsets)), keys)
+            others = np.flatnonzero(frequent.places(events) < 0)
+            parts.append(records_of(events.take(others), owners[rows].repeat(np.diff(others.searchsorted(offsets)))))
+        for records in gathered(parts):
+            yield from missing_contexts(common, records[:, 0].astype(np.uint64), records[:, 1], keys)
+
+
+def _counts_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for _, parts in read_groups(batches, 3, "shard"):
+        records = np.concatenate(list(parts))
+        records = records.take(records[:, 0].argsort(), axis=0)
+        starts = np.flatnonzero(changes(records[:, 0]))
+        yield {"key": records[starts, 0], "block": pack(records[:, 1:], starts)}
 
 
 def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -327,22 +431,30 @@ def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
     symbol. Rows are scored one by one, so null or repeated ids make no difference. Unless all contexts are common,
     the texts are shuffled once, to meet the counts of their other contexts.
     """
-    code, common, mixer = model.code, model.counts.common, model.mixer
-
-    def score(texts: pa.Array, *joined: Counters) -> Columns:
-        return Scorer(code, [common.value, *joined], mixer).score(texts)
-
-    def score_with_joined(texts: pa.Array, joined: pa.Array) -> Iterator[Columns]:
-        for rows in text_slices(texts, _SLICE_BYTES):
-            yield score(texts[rows], Counters.of(pa.Table.from_struct_array(joined[rows].flatten())))
-
+    spark, code, mixer = docs.sparkSession, model.code, model.mixer
+    # A broadcast value outlasts a task, so each worker prepares its scorer only once.
+    common, frequent, kept = model.counts.common, model.counts.frequent, share(spark, [])
+
+    def score_slice(texts: pa.Array, *joined: pa.Array) -> Columns:
+        if not kept.value:
+            kept.value.append(Scorer(code, [common.value], mixer).prepared_for(frequent.value))
+        counters = [common.value, *(Counters.of_records(unpack(blocks, 2)) for blocks in joined)]
+        return replace(kept.value[0], counters=counters).score(texts)
+
+    def score(*columns: pa.Array) -> Iterator[Columns]:
+        order = pc.binary_length(columns[0]).to_numpy().argsort()
+        columns, back = [column.take(order) for column in columns], order.argsort()
+        parts = [score_slice(*(column[rows] for column in columns)) for rows in text_slices(columns[0], _SLICE_BYTES)]
+        yield {name: np.concatenate([part[name] for part in parts]).take(back) for name in parts[0]}
+
+    results = struct_udf(spark, score, _RESULT)
     if model.counts.all_common:
-        return with_text_results(docs, score, _RESULT, _SLICE_BYTES)
-    # Different texts with the same hash only get some rows that they do not need.
+        return with_fields(docs, results(whole_text()))
+    # Different texts with the same hash only get some counts that they do not need.
     key, rare = F.xxhash64(whole_text()), spare_name(docs, "_rare")
     texts = docs.select(key.alias("key"), whole_text().alias("text"))
-    found = model.counts.fetch(map_partitions(texts, partial(_wanted_by_texts, common), _WANTED))
+    found = model.counts.fetch(texts, _wanted_by_texts, partial(shards_of, shards=text_shards(docs)))
     # Writing these down frees the shuffles of the lookup before that of the texts begins.
-    by_text = materialize(found.groupBy("key").agg(F.collect_set(F.struct("context", "followers")).alias(rare)))
-    results = struct_udf(docs.sparkSession, score_with_joined, _RESULT)(whole_text(), F.col(rare))
-    return with_fields(with_results(docs, key, by_text), results).drop(rare)
+    by_text = materialize(map_partitions(by_shard(found), _counts_by_text, _BY_TEXT), repetitive=False)
+    joined = with_results(docs, key, by_text.withColumnRenamed("block", rare))
+    return with_fields(joined, results(whole_text(), F.col(rare))).drop(rare)

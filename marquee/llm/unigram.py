@@ -25,6 +25,7 @@ from marquee.sources.scratch import materialize
 END = ""
 
 _LONGEST_COMMON_TOKEN = 64
+_PENDING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -37,11 +38,26 @@ class UnigramModel:
     ends: int
 
 
+def _added_up(parts: list[tuple[pa.Array, np.ndarray]]) -> Columns:
+    tokens, counts = zip(*parts, strict=True)
+    encoded = pa.concat_arrays(tokens).dictionary_encode()
+    sums = np.bincount(encoded.indices.to_numpy(), np.concatenate(counts))
+    return {"token": encoded.dictionary, "count": sums.astype(np.int64)}
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Add up the counts of several batches, a bounded amount at a time, so that fewer rows leave the task."""
+    pending, size = [], 0
     for batch in batches:
         words = Words.of(pc.ascii_lower(batch["text"]))
-        yield {"token": words.vocabulary, "count": np.bincount(words.numbers)}
+        pending.append((words.vocabulary, np.bincount(words.numbers)))
+        size += words.vocabulary.nbytes
+        if size >= _PENDING_BYTES:
+            yield _added_up(pending)
+            pending, size = [], 0
         yield {"token": [END], "count": [len(batch)]}
+    if pending:
+        yield _added_up(pending)
 
 
 def train_unigram_model(docs: DataFrame) -> UnigramModel:

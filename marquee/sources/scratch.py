@@ -68,18 +68,22 @@ def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
-def materialize(rows: DataFrame, schema: StructType | None = None, *, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, schema: StructType | None = None, *, partition_by: str | None = None, repetitive: bool = True
+) -> DataFrame:
     """Compute the rows once and continue from a written copy, read back as `schema` if that is given.
 
     Unlike a cache, the copy survives lost executors, lets each reader prune columns, and tells the optimizer its
-    true size. It lasts to the end of the enclosing `releasing_copies` block, or else of the application.
+    true size. It lasts to the end of the enclosing `releasing_copies` block, or else of the application. Rows that are
+    not `repetitive` are written without trying a dictionary of their values.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     if (copies := _copies.get()) is not None:
         copies.append(Location(spark, folder))
+    writer = rows.write if repetitive else rows.write.option("parquet.enable.dictionary", "false")
     with dropping_shuffle_files(spark):
-        rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+        writer.parquet(f"{folder}/rows", partitionBy=partition_by)
     return spark.read.schema(schema or rows.schema).parquet(f"{folder}/rows")
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marquee.llm import context_mixing
+from marquee.llm import context_counts, context_mixing
 from marquee.llm.bit_contexts import PrefixCode, contexts_of, events_of, symbols_of
 from marquee.llm.context_counts import Counters, answer_counts
 from marquee.llm.context_mixing import ONLINE_INPUTS, Mixer, Scorer, mixing_scores, train_mixing_model
@@ -158,6 +158,40 @@ def test_rare_contexts_count_the_same_when_they_are_joined(training, model, odd_
         assert row["score"] == model.score(pa.array([row["text"] or ""]))["score"][0]
 
 
+def test_frequent_events_are_not_looked_up_again_and_score_the_same(spark, monkeypatch):
+    familiar, looked_up = prose(1, 300), []
+    trained = train_mixing_model(corpus(spark, [(n, familiar) for n in range(20)]))
+    plain = scorer_of(trained)
+    monkeypatch.setattr(context_mixing, "_SPARE_TERMS", 2000)
+    prepared = plain.prepared_for(trained.counts.frequent.value)
+    # Made-up noise, whose terms do not fit into the spare rows.
+    noise = "".join(random.Random(0).choices("abcdefghijklmnopéд  ", k=2000))
+    for texts in ([familiar, "", "Zq 9 ü"], [noise, familiar], [prose(n, n % 7) for n in range(100)]):
+        expected = [plain.score(pa.array([text]))["score"][0] for text in texts]
+        assert prepared.score(pa.array(texts))["score"].tolist() == expected
+
+    def counting(code, parts, pairs, own):
+        looked_up.append(len(pairs))
+        return answer_counts(code, parts, pairs, own)
+
+    monkeypatch.setattr(context_mixing, "answer_counts", counting)
+    prepared.score(pa.array([familiar]))
+    few = sum(looked_up)
+    plain.score(pa.array([familiar]))
+    assert 4 * few < sum(looked_up) - few
+
+
+def test_counts_travel_in_blocks_and_their_shards_change_no_score(training, model, monkeypatch):
+    monkeypatch.setattr(context_counts, "_TEXT_BYTES_PER_SHARD", 10_000)
+    monkeypatch.setattr(context_counts, "_EVENTS_PER_SHARD", 1000)
+    split = train_mixing_model(training, common_counts=300)
+    assert split.counts.shards > 1
+    assert 10 * split.counts.table.count() < len(model.counters[0].pairs)
+    rows = rows_of(mixing_scores(training.union(training), split))
+    assert len(rows) == 400
+    assert [row["score"] for row in rows] == model.score(pa.array([row["text"] for row in rows]))["score"].tolist()
+
+
 def test_training_keeps_only_the_counts_and_their_lookup_ends_before_scoring(training):
     with releasing_copies() as copies:
         split = train_mixing_model(training, common_counts=300)
