@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marquee.llm.arrays import byte_windows, offsets_of, ranges, scramble, text_bytes
+from marquee.llm.arrays import offsets_of, ranges, scramble, text_bytes
 from marquee.llm.batches import text_slices
 
 HISTORY = 4
@@ -30,44 +30,44 @@ _STEP_BYTES = 1 << 16
 
 _SYMBOL_OF = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 _WORD_PLACES = 32
-_LETTER_HASHES = scramble(np.arange(1, _WORD_PLACES * 256 + 1, dtype=np.uint64)).astype(np.uint32)
+_LETTER_HASHES = scramble(np.arange(1, _WORD_PLACES * 256 + 1, dtype=np.uint64)).astype(np.uint32) << 8
 
 
-def _symbols(texts: pa.Array) -> np.ndarray:
+def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of the texts end to end, after `HISTORY` ends, and the offsets of the texts after those."""
     data, offsets = text_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()), b" \n", b""))
-    symbols = np.frombuffer(bytearray(data).translate(_SYMBOL_OF), np.uint8)
-    symbols[offsets[1:] - 1] = _END
-    before = np.roll(symbols, 1)
-    return symbols[(symbols != _SPACE) | ((before != _SPACE) & (before != _END))]
+    symbols = np.frombuffer((bytearray(HISTORY) + data.data).translate(_SYMBOL_OF), np.uint8)
+    symbols[:HISTORY] = symbols[offsets[1:] + HISTORY - 1] = _END
+    spaces = symbols == _SPACE
+    spaces[1:] &= spaces[:-1] | (symbols[:-1] == _END)
+    return symbols[~spaces], offsets - np.flatnonzero(spaces).searchsorted(offsets + HISTORY)
 
 
 def _word_hashes(symbols: np.ndarray) -> np.ndarray:
-    """For each symbol, a hash of those before it in its word."""
-    ends = np.flatnonzero((symbols == _SPACE) | (symbols == _END)) + 1
-    lengths = np.diff(ends, prepend=0)
-    starts = ends - lengths
-    places = np.arange(len(symbols), dtype=np.uint32) - np.repeat(starts.astype(np.uint32), lengths)
+    """For each symbol, a hash of those before it in its word, in the upper 24 of 32 bits."""
+    starts = np.append(0, np.flatnonzero((symbols == _SPACE) | (symbols == _END)) + 1)
+    starts, lengths = starts[:-1], np.diff(starts)
+    places = np.arange(len(symbols), dtype=np.uint32).astype(np.uint16) - starts.astype(np.uint16).repeat(lengths)
     letters = _LETTER_HASHES.take((places & (_WORD_PLACES - 1)) << 8 | symbols)
-    sums = np.cumsum(letters, dtype=np.uint32) - letters
-    return sums - np.repeat(sums[starts], lengths)
-
-
-def _events_and_sizes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    symbols = _symbols(texts)
-    offsets = np.append(0, np.flatnonzero(symbols == _END) + 1)
-    events = byte_windows(np.append(np.zeros(HISTORY, np.uint8), symbols))[: len(symbols)]
-    events &= np.uint64(2**_WORD_SHIFT - 1)
-    events |= _word_hashes(symbols).astype(np.uint64) << _WORD_SHIFT
-    for place in range(HISTORY):
-        events[offsets[:-1][np.diff(offsets) > place] + place] &= ~np.uint64(256 ** (HISTORY - place) - 1)
-    return events, np.diff(offsets)
+    sums = np.cumsum(letters, dtype=np.uint32)
+    sums -= letters
+    sums -= sums.take(starts).repeat(lengths)
+    return sums
 
 
 def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The events of some texts end to end, and the offsets of the texts among them."""
-    parts = [_events_and_sizes(texts[rows]) for rows in text_slices(texts, _STEP_BYTES)]
-    events, sizes = map(np.concatenate, zip(*parts, strict=True))
-    return events, offsets_of(sizes)
+    symbols, offsets = _symbols(texts)
+    events = np.empty(offsets[-1], "<u8")
+    histories, rest = events.view("<u4").reshape(-1, 2).T
+    for rows in text_slices(texts, _STEP_BYTES):
+        start, end = offsets[rows.start], offsets[rows.stop]
+        own = symbols[start + HISTORY : end + HISTORY]
+        histories[start:end] = np.ndarray(end - start, "<u4", symbols, start, strides=(1,))
+        rest[start:end] = _word_hashes(own) | own
+    for place in range(HISTORY):
+        events[offsets[:-1][np.diff(offsets) > place] + place] &= ~np.uint64(256 ** (HISTORY - place) - 1)
+    return events, offsets
 
 
 def symbols_of(events: np.ndarray) -> np.ndarray:
@@ -141,7 +141,7 @@ class PrefixCode:
     def lengths_of(self, events: np.ndarray) -> np.ndarray:
         """How many decisions spell the symbol of each event."""
         symbols = np.ascontiguousarray(events, "<u8").view(np.uint8)[HISTORY::8]
-        return np.diff(self.offsets).astype(np.uint8)[symbols]
+        return np.frombuffer(symbols.copy().tobytes().translate(np.diff(self.offsets).astype(np.uint8)), np.uint8)
 
     def depths_of(self, pairs: np.ndarray) -> np.ndarray:
         """How many decisions spell the symbol of each pair."""

@@ -99,7 +99,9 @@ def answer_counts(code: PrefixCode, parts: Sequence[Counters], pairs: np.ndarray
         firsts, lengths = part.spans(pairs.take(unknown) >> 8)
         owners, places = unknown.repeat(lengths), ranges(firsts, lengths)
         turns = code.shared.take((ranks << 8).take(owners) | part.pairs.take(places).view(np.int64) & 255)
-        np.add.at(turning, offsets.take(owners) + turns, part.sums[1:].take(places) - part.sums.take(places))
+        # An unpickled array has its own copy of its type, with which `at` is thirty times slower.
+        amounts = (part.sums[1:].take(places) - part.sums.take(places)).view(np.int64)
+        np.add.at(turning, offsets.take(owners) + turns, amounts)
         unknown = unknown[lengths == 0]
     owners, sums = owners_of(depths), turning.cumsum()
     places = np.arange(len(owners)) + owners
@@ -127,15 +129,23 @@ class FrequentEvents:
         np.minimum.at(places, slots, np.arange(len(slots), dtype=np.int32))
         return places
 
+    @cached_property
+    def _displaced(self) -> tuple[pd.Index, np.ndarray]:
+        """The events whose slot went to a more frequent one, and their places with a -1 behind them."""
+        places = np.flatnonzero(self._slots.take(self._slots_of(self.events)) != np.arange(len(self.events)))
+        return pd.Index(self.events.take(places)), np.append(places, -1).astype(np.int32)
+
     def places(self, events: np.ndarray) -> np.ndarray:
-        """Each event's place among these; -1 if it has none, or shares its hash with a more frequent one."""
+        """Each event's place among these; -1 if it has none."""
         if not len(self.events):
             return np.full(len(events), -1, np.int32)
-        places = np.empty(len(events), np.int32)
+        places, missed = np.empty(len(events), np.int32), np.empty(len(events), bool)
         for start in range(0, len(events), _EVENTS_PER_STEP):
             step = slice(start, start + _EVENTS_PER_STEP)
-            places[step] = self._slots.take(self._slots_of(events[step]), mode="clip")
-            places[step][self.events.take(places[step]) != events[step]] = -1
+            self._slots.take(self._slots_of(events[step]), mode="clip", out=places[step])
+            np.not_equal(self.events.take(places[step]), events[step], out=missed[step])
+        others, (displaced, their_places) = np.flatnonzero(missed), self._displaced
+        places[others] = their_places.take(displaced.get_indexer(events.take(others)))
         return places
 
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextvars import copy_context
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import islice, pairwise, zip_longest
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.arrays import changes, offsets_of, owners_of, ranges
 from marquee.llm.batches import Columns, map_partitions, share, struct_udf, text_slices
-from marquee.llm.bit_contexts import PREDICTORS, PrefixCode, events_of, symbols_of
+from marquee.llm.bit_contexts import HISTORY, PREDICTORS, PrefixCode, events_of, symbols_of
 from marquee.llm.blocks import (
     BLOCKS,
     blocks_by,
@@ -117,6 +117,31 @@ class _Opinions:
         return cls(offsets.take(numbers), log_odds, evidence)
 
 
+@dataclass(frozen=True)
+class _ReadyOpinions:
+    """One predictor's opinions on some different pairs, worked out in advance."""
+
+    pairs: pd.Index
+    opinions: _Opinions
+
+    @classmethod
+    def of(cls, code: PrefixCode, counters: Sequence[Counters], pairs: np.ndarray) -> "_ReadyOpinions":
+        """Prepare the pairs, which may repeat."""
+        different = pd.unique(pairs)
+        return cls(pd.Index(different), _Opinions.of(code, counters, different))
+
+    def on(self, code: PrefixCode, counters: Sequence[Counters], pairs: np.ndarray) -> _Opinions:
+        """The opinions on any pairs. Only those that are not ready are looked up."""
+        ready, places = self.opinions, self.pairs.get_indexer(pairs)
+        others = np.flatnonzero(places < 0)
+        rest = _Opinions.of(code, counters, pairs.take(others))
+        if len(others) == len(pairs):
+            return rest
+        starts = ready.starts.take(places)
+        starts[others] = rest.starts + len(ready.log_odds)
+        return _Opinions(starts, np.append(ready.log_odds, rest.log_odds), np.append(ready.evidence, rest.evidence))
+
+
 def _inputs(
     opinions: Sequence[_Opinions], chosen: slice | np.ndarray, lengths: np.ndarray
 ) -> tuple[list[np.ndarray], np.ndarray]:
@@ -204,8 +229,9 @@ class Mixer:
             weights += _MIXER_RATE * gradient / np.sqrt(weight_squares)
 
             gradient = np.bincount(cells, sizes * (bits - _chance_of_one(mixed + corrections[cells])), len(corrections))
-            correction_squares += gradient**2
-            corrections += _MAP_RATE * gradient / np.sqrt(correction_squares)
+            moved = np.flatnonzero(gradient != 0)
+            correction_squares[moved] += gradient[moved] ** 2
+            corrections[moved] += _MAP_RATE * gradient[moved] / np.sqrt(correction_squares[moved])
         return cls(mixer.values, np.append(np.tile(gate_uses, PREDICTORS), cell_uses))
 
 
@@ -251,7 +277,9 @@ def _read_online(
     for block, (first, going_on) in enumerate(pairwise(ended)):
         done, current = block * width, gains[first:]
         inputs = terms.take(blocks[starts[first:] + done], axis=0)
-        odds_against = np.exp(np.minimum((inputs @ -current[:, :, None])[:, :, 0], _LARGEST_LOG_ODDS))
+        # A few long rows multiply much faster than many short ones.
+        odds_against = (-current[:, None, :] @ inputs.transpose(0, 2, 1).copy())[:, 0]
+        np.exp(np.minimum(odds_against, _LARGEST_LOG_ODDS, out=odds_against), out=odds_against)
         if going_on > first:
             odds_against[: going_on - first][places >= (lengths[first:going_on] - done)[:, None]] = 0
         costs[first:] += np.log1p(odds_against).sum(axis=1)
@@ -264,18 +292,22 @@ def _read_online(
 class Scorer:
     """A model as one task has it. Between them, the `counters` must hold all known contexts of the texts it scores.
 
-    `ready` saves looking up the frequent events again and again, and changes no score.
+    `ready` saves looking up the frequent events again and again, and `short` their contexts of a few symbols, which
+    most rare events share. Neither changes a score.
     """
 
     code: PrefixCode
     counters: Sequence[Counters]
     mixer: Mixer
     ready: _ReadyTerms | None = None
+    short: Sequence[_ReadyOpinions] = ()
 
     def prepared_for(self, frequent: FrequentEvents) -> "Scorer":
         """The same scorer with the terms of these events worked out in advance."""
-        terms, offsets = self._terms(frequent.events, _SPARE_TERMS)
-        return replace(self, ready=_ReadyTerms(frequent, terms, offsets.astype(np.int32)))
+        short_pairs = islice(self.code.pairs(frequent.events), HISTORY)
+        scorer = replace(self, short=[_ReadyOpinions.of(self.code, self.counters, pairs) for pairs in short_pairs])
+        terms, offsets = scorer._terms(frequent.events, _SPARE_TERMS)
+        return replace(scorer, ready=_ReadyTerms(frequent, terms, offsets.astype(np.int32)))
 
     def _terms(self, events: np.ndarray, spare: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Per decision, the parts of the log-odds of the answer given; and where each event's decisions start."""
@@ -286,7 +318,10 @@ class Scorer:
         return terms, offsets
 
     def _fill(self, terms: np.ndarray, offsets: np.ndarray, events: np.ndarray) -> None:
-        opinions = [_Opinions.of(self.code, self.counters, pairs) for pairs in self.code.pairs(events)]
+        opinions = [
+            (ready.on if ready else _Opinions.of)(self.code, self.counters, pairs)
+            for pairs, ready in zip_longest(self.code.pairs(events), self.short)
+        ]
         for step in _steps(len(events), _EVENTS_PER_STEP):
             decisions = self.code.spell(symbols_of(events[step]))
             inputs, gates = _inputs(opinions, step, decisions.lengths)

@@ -7,14 +7,16 @@ distributed table. Only its most frequent words, a fixed number, are sent to eve
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.arrays import Words, lists_of, offsets_of, owners_of
+from marquee.llm.arrays import Words, byte_windows, hash_pairs, lists_of, owners_of, text_bytes
 from marquee.llm.batches import Columns, map_partitions, share, with_text_results
 from marquee.llm.corpus import spare_name, whole_text, with_results
 from marquee.operators.joins import lookup
@@ -26,6 +28,7 @@ END = ""
 
 _LONGEST_COMMON_TOKEN = 64
 _PENDING_BYTES = 8 << 20
+_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,42 @@ class UnigramModel:
     ends: int
 
 
+def _quick_hashes(tokens: pa.Array) -> np.ndarray:
+    """A hash of each token's length and its first and last eight bytes."""
+    data, offsets = text_bytes(tokens)
+    windows, lengths = byte_windows(np.append(data, np.uint8(0))), np.diff(offsets)
+    places = np.stack([offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - 8)])
+    first, last = windows.take(places) & _FIRST_BYTES.take(lengths, mode="clip")
+    return hash_pairs(first, last) + lengths.view(np.uint64)
+
+
+@dataclass(frozen=True)
+class _CommonTokens:
+    """Some different tokens and their counts, which each worker indexes only once."""
+
+    tokens: pa.Array
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_CommonTokens":
+        """Of tokens that share a hash, only the first is kept."""
+        tokens = rows["token"].combine_chunks()
+        kept = np.sort(np.unique(_quick_hashes(tokens), return_index=True)[1])
+        return cls(tokens.take(kept), rows["count"].to_numpy().take(kept))
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(_quick_hashes(self.tokens))
+
+    def counts_of(self, tokens: pa.Array) -> np.ndarray:
+        """The count of each token; 0 if it is not among these."""
+        places, counts = self._index.get_indexer(_quick_hashes(tokens)), np.zeros(len(tokens), np.int64)
+        found = np.flatnonzero(places >= 0)
+        found = found[pc.equal(tokens.take(found), self.tokens.take(places[found])).to_numpy(zero_copy_only=False)]
+        counts[found] = self.counts.take(places[found])
+        return counts
+
+
 def _added_up(parts: list[tuple[pa.Array, np.ndarray]]) -> Columns:
     tokens, counts = zip(*parts, strict=True)
     encoded = pa.concat_arrays(tokens).dictionary_encode()
@@ -76,22 +115,21 @@ def unigram_scores(docs: DataFrame, model: UnigramModel, *, common_tokens: int =
     `common_tokens` only divides the work between the broadcast and the join; the result does not depend on it.
     """
     short = model.counts.where(F.octet_length("token") <= _LONGEST_COMMON_TOKEN)
-    common = share(docs.sparkSession, short.orderBy(F.desc("count")).limit(common_tokens).toArrow().combine_chunks())
+    common = share(docs.sparkSession, _CommonTokens.of(short.orderBy(F.desc("count")).limit(common_tokens).toArrow()))
     row, rare = spare_name(docs, "_row"), spare_name(docs, "_rare")
     end_known, end_log_count = int(model.ends > 0), math.log10(model.ends + 1)
 
     def score_common_tokens(texts: pa.Array) -> Columns:
         words = Words.of(pc.ascii_lower(texts))
-        places = pc.index_in(words.vocabulary, common.value["token"])
-        counts = common.value["count"].take(places).fill_null(0).to_numpy()
+        counts = common.value.counts_of(words.vocabulary)
         log_counts = np.bincount(owners_of(words.counts), np.log10(counts + 1)[words.numbers], len(texts))
-        is_rare = (counts == 0)[words.numbers]
-        rare_offsets = offsets_of(is_rare)[words.offsets]
+        rare_places = np.flatnonzero((counts == 0).take(words.numbers))
+        rare_offsets = rare_places.searchsorted(words.offsets)
         return {
             "n_tokens": words.counts + 1,
             "n_known": words.counts - np.diff(rare_offsets) + end_known,
             "base_score": log_counts + end_log_count,
-            rare: lists_of(words.vocabulary.take(words.numbers[is_rare]), rare_offsets),
+            rare: lists_of(words.vocabulary.take(words.numbers[rare_places]), rare_offsets),
         }
 
     schema = f"n_tokens bigint, n_known bigint, base_score double, {rare} array<string>"

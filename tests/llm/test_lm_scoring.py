@@ -1,15 +1,17 @@
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from marquee.llm import context_counts, context_mixing
-from marquee.llm.bit_contexts import PrefixCode, contexts_of, events_of, symbols_of
-from marquee.llm.context_counts import Counters, answer_counts
+from marquee.llm import context_counts, context_mixing, unigram
+from marquee.llm.bit_contexts import HISTORY, PrefixCode, contexts_of, events_of, symbols_of
+from marquee.llm.context_counts import Counters, FrequentEvents, answer_counts
 from marquee.llm.context_mixing import ONLINE_INPUTS, Mixer, Scorer, mixing_scores, train_mixing_model
 from marquee.llm.queries import lm_scores
 from marquee.llm.unigram import train_unigram_model, unigram_scores
@@ -181,6 +183,48 @@ def test_frequent_events_are_not_looked_up_again_and_score_the_same(spark, monke
     assert 4 * few < sum(looked_up) - few
 
 
+def test_frequent_events_are_found_even_if_they_share_a_slot():
+    events = np.random.default_rng(0).integers(2**64, size=6000, dtype=np.uint64)
+    assert FrequentEvents(events[:5000]).places(events).tolist() == [*range(5000), *[-1] * 1000]
+    assert FrequentEvents(events[:1]).places(events[:2]).tolist() == [0, -1]
+
+
+def test_a_new_word_of_familiar_parts_needs_no_lookup_of_short_contexts(model, monkeypatch):
+    texts = pa.array(["kalomirentu"])
+    expected = model.score(texts)["score"].tolist()
+    prepared = model.prepared_for(FrequentEvents(np.unique(events_of(pa.array(["kalomiren", "lomirentu"]))[0])))
+    monkeypatch.setattr(context_mixing, "answer_counts", lookups := Mock(wraps=answer_counts))
+    assert prepared.score(texts)["score"].tolist() == expected
+    word_pairs = list(model.code.pairs(events_of(texts)[0]))[HISTORY]
+    assert lookups.call_count == 1 and np.isin(lookups.call_args.args[2], word_pairs).all()
+
+
+def test_counts_that_came_by_broadcast_are_added_as_native_numbers(model, monkeypatch):
+    pairs = next(model.code.pairs(events_of(pa.array([prose(1, 20)]))[0]))
+    expected, received = answer_counts(model.code, model.counters, pairs), pickle.loads(pickle.dumps(model.counters))
+    monkeypatch.setattr(np, "add", add := Mock(wraps=np.add))
+    assert np.array_equal(answer_counts(model.code, received, pairs), expected)
+    totals, _, amounts = add.at.call_args.args
+    assert amounts.dtype is totals.dtype
+
+
+def test_common_tokens_are_indexed_once(monkeypatch):
+    common = unigram._CommonTokens.of(pa.table({"token": ["", "a", "é", "abcdefghi"], "count": [9, 7, 5, 3]}))
+    monkeypatch.setattr(unigram, "_quick_hashes", hashes := Mock(wraps=unigram._quick_hashes))
+    for _ in range(3):
+        assert common.counts_of(pa.array(["abcdefghi", "a\0", "é", "abcdefgh", "a"])).tolist() == [3, 0, 5, 0, 7]
+    assert sum(call.args[0] is common.tokens for call in hashes.call_args_list) == 1
+
+
+@pytest.mark.parametrize("common_tokens", [0, 100])
+def test_tokens_that_differ_only_in_the_middle_keep_their_own_counts(spark, common_tokens):
+    often, once, never = (f"abcdefgh{middle}ijklmnop" for middle in "xyz")
+    training, documents = [often, often, once], list(enumerate([often, once, never, ""]))
+    model = train_unigram_model(corpus(spark, enumerate(training)))
+    scored = unigram_scores(corpus(spark, documents), model, common_tokens=common_tokens)
+    assert_same_rows(scored.select(*BASE_COLUMNS), unigram_rows(documents, training))
+
+
 def test_counts_travel_in_blocks_and_their_shards_change_no_score(training, model, monkeypatch):
     monkeypatch.setattr(context_counts, "_TEXT_BYTES_PER_SHARD", 10_000)
     monkeypatch.setattr(context_counts, "_EVENTS_PER_SHARD", 1000)
